@@ -3,7 +3,8 @@
 Pages never leave the JVM. Each step cuts markup into smaller markup: a page into tables, a table
 into rows, a row into cells. Tag case, quote style and attribute order do not matter, and end tags
 may be missing, as on a page that was cut short. A table nested in a cell is part of that cell.
-All repetitions are possessive, so long pages neither backtrack nor grow the stack.
+Comment markers are ignored, so commented-out tables are read unless `without_comments` is applied.
+Groups repeat possessively, so long pages neither backtrack nor grow the stack.
 """
 
 import json
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 from courtform.functions.binding import let
 
 _NAME_END = r"(?=[\s/>])"
-_QUOTED = r""""[^"]*+"|'[^']*+'"""
-_REST_OF_TAG = rf"(?:[^>=]++|=\s*+(?:{_QUOTED})?+)*+(?:>|\z)"
-_ANY_ATTRIBUTE = rf"[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+[\s/]*+"
-_ANY_VALUE = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?+"""
-_ANY_TAG = rf"(?i)<[/!]?[a-z]{_REST_OF_TAG}"
-_INNER_TABLE = rf"table{_NAME_END}(?:[^<]++|<(?!/?table{_NAME_END}))*+</table"
+_QUOTED = r""""[^"]*"|'[^']*'"""
+_REST_OF_TAG = rf"[^>=]*(?:=\s*(?:{_QUOTED})?[^>=]*)*+>?"
+_ANY_ATTRIBUTE = rf"[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?[\s/]*"
+_ANY_VALUE = r"""(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
+_ANY_TAG = rf"(?i)<[/!]?[a-z]{_REST_OF_TAG}|<!--|-->"
+_INNER_TABLE = rf"table{_NAME_END}(?:[^<]+|<(?!/?table{_NAME_END}))*+</table"
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_SCRIPT = rf"(?:script|style){_NAME_END}(?:[^<]++|<(?!/script|/style))*+"
+_SCRIPT = rf"(?:script|style){_NAME_END}(?:[^<]+|<(?!/script|/style))*+"
 _ENTITY = r"^&((?:#[0-9]+|#[xX][0-9a-fA-F]{1,15}|[A-Za-z][A-Za-z0-9]*);?)"
 
 # Named characters, commonest (lowest) first, and the numbers that HTML reads as Windows-1252.
@@ -41,12 +42,12 @@ def _up_to_attribute(name: str) -> str:
 
 def _attribute_matching(name: str, value: str) -> str:
     exact = f"(?-i:{value})"
-    return rf"""{_up_to_attribute(name)}\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
+    return rf"""{_up_to_attribute(name)}\s*=\s*(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
 
 
 def _content_before(tags: str, inner_table: str = _INNER_TABLE) -> str:
     """Everything up to the next start or end tag of ``tags``, stepping over inner tables."""
-    return rf"[^<]*+(?:<(?:{inner_table}|(?!/?{tags}{_NAME_END}))[^<]*+)*+"
+    return rf"[^<]*(?:<(?:{inner_table}|(?!/?{tags}{_NAME_END}))[^<]*)*+"
 
 
 _CELL_CONTENT = _content_before("t[dh]")
@@ -67,11 +68,6 @@ def without_comments(html: Column) -> Column:
     return F.regexp_replace(html, _COMMENT, "")
 
 
-def uncommented(html: Column) -> Column:
-    """A page without comment markers, so that commented-out tables become visible."""
-    return F.replace(F.replace(html, F.lit("<!--")), F.lit("-->"))
-
-
 def tables(html: Column, id_pattern: str) -> Column:
     """The tables whose id matches, in page order, as an array of (``id``, ``markup``)."""
     wanted = f"table{_attribute_matching('id', id_pattern)}"
@@ -136,9 +132,9 @@ def has_element(markup: Column, tag: str) -> Column:
 
 
 def strip_tags(markup: Column) -> Column:
-    """The markup without its tags, not yet decoded."""
-    stripped = F.regexp_replace(markup, _ANY_TAG, "")
-    return F.when(F.contains(markup, F.lit("<")), stripped).otherwise(markup)
+    """The markup without its tags and comment markers, not yet decoded."""
+    has_markup = F.contains(markup, F.lit("<")) | F.contains(markup, F.lit("-->"))
+    return F.when(has_markup, F.regexp_replace(markup, _ANY_TAG, "")).otherwise(markup)
 
 
 def decode(encoded: Column) -> Column:

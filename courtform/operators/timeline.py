@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from courtform.operators.frames import stack
 from courtform.operators.rolling import KNOWN_RUN, with_run_length
 from courtform.sources.scratch import materialize
 
@@ -36,6 +37,8 @@ class Timeline:
     order: tuple[str, ...]
     # The block number of a row of a long history, null for other rows. None if nothing is cut.
     block: Column | None = None
+    # The number of tasks for a table too small to fill the cluster. None leaves it to Spark.
+    tasks: int | None = None
 
     def fitted_to(self, rows: DataFrame) -> "Timeline":
         """This timeline with cuts through the histories that are long in ``rows``.
@@ -48,7 +51,9 @@ class Timeline:
         wanted = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         block_rows = max(wanted, total // MAX_CUTS)
         block = self._block_number(places, block_rows) if total > block_rows else None
-        return replace(self, block=block)
+        # Spark sizes tasks by bytes, which leaves most cores idle on a few narrow but costly rows.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return replace(self, block=block, tasks=cores if total <= cores * block_rows else None)
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window to use inside `scan`, optionally divided further by ``within``."""
@@ -68,10 +73,10 @@ class Timeline:
         ``within`` columns, and may take run lengths of ``run_of`` among the latter.
         """
         if self.block is None:
-            return compute(rows)
+            return compute(self._distributed(rows))
         own = materialize(rows.withColumn(_BLOCK, self.block))
         borrowed = self._lead_ins(own, look_back, run_of, within).withColumn(_BORROWED, F.lit(True))
-        computed = compute(own.unionByName(borrowed, allowMissingColumns=True))
+        computed = compute(self._distributed(stack([own, borrowed])))
         return computed.where(F.isnull(_BORROWED)).drop(_BLOCK, _BORROWED, KNOWN_RUN)
 
     def numbered(
@@ -93,9 +98,15 @@ class Timeline:
         number = F.col(name) + F.coalesce("_offset", F.lit(0))
         return placed.select(*rows.columns, number.cast("int").alias(name))
 
+    @property
+    def _unit(self) -> tuple[str, ...]:
+        return self.entity if self.block is None else (*self.entity, _BLOCK)
+
     def _partitions(self, *within: str) -> WindowSpec:
-        block = [] if self.block is None else [_BLOCK]
-        return Window.partitionBy(*self.entity, *block, *within)
+        return Window.partitionBy(*self._unit, *within)
+
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks, *self._unit) if self.tasks else rows
 
     def _block_number(self, places: DataFrame, block_rows: int) -> Column | None:
         """Cut each history at every n-th row of a repeatable sample; short ones never reach n."""

@@ -2,6 +2,9 @@
 
 A page is parsed into one row of nested arrays, and the functions below flatten one part each.
 Spark prunes the parts that a query does not use, and with them the work of parsing those.
+
+These pages are the bulk of the data and are seldom fetched twice. They are parsed in the task that
+reads them and the current fetch is chosen among the far smaller results, so no HTML is shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -42,7 +45,7 @@ def parse_box_fetches(
     if paths is not None:
         fetches = fetches.join(paths, "page_path", "left_semi")
     ids = "|".join([*_SUMMARY_TABLES, f"""box-[^"'<>]*-(?:{'|'.join(periods)})-basic"""])
-    found = let(markup.tables(markup.uncommented(F.col("html")), ids), _first_of_each_id)
+    found = let(markup.tables(F.col("html"), ids), _first_of_each_id)
     is_player_table = F.filter("tables", lambda table: ~table["id"].isin(*_SUMMARY_TABLES))
     pages = with_outcome(fetches).withColumn("tables", found).withColumn("boxes", is_player_table)
     return pages.select(

@@ -1,8 +1,4 @@
-"""Choosing among the fetches of a page.
-
-Pages are parsed in the task that reads them, and the current fetch is chosen among the far smaller
-results, so HTML is not shuffled.
-"""
+"""Choosing among the fetches of a page."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +20,9 @@ def with_outcome(fetches: DataFrame) -> DataFrame:
     return marked.select("page_path", *FETCH_ORDER, "html")
 
 
-def current_pages(parsed: DataFrame) -> DataFrame:
+def current_pages(outcomes: DataFrame) -> DataFrame:
     """One fetch per path: the latest successful one, or a failed one if none succeeded."""
-    return keep_latest(parsed, ["page_path"], FETCH_ORDER)
+    return keep_latest(outcomes, ["page_path"], FETCH_ORDER)
 
 
 def fetched_paths(fetches: DataFrame) -> DataFrame:

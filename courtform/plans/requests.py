@@ -59,8 +59,9 @@ def resolve_requests(requests: DataFrame, games: DataFrame) -> DataFrame:
 
 def month_chunks(resolved: DataFrame) -> DataFrame:
     """Each valid request's range, split at month ends into numbered pieces."""
-    months = F.posexplode(dates.months_touched("start_date", "end_date")).alias("index", "month")
-    return resolved.where("status = 'ok'").select("*", months).selectExpr(
+    # Other requests have no months. A filter on the status would parse their payloads again.
+    months = F.when(F.col("status") == "ok", dates.months_touched("start_date", "end_date"))
+    return resolved.select("*", F.posexplode(months).alias("index", "month")).selectExpr(
         "request_id",
         "index + 1 AS chunk_no",
         "greatest(month, start_date) AS chunk_start",

@@ -34,17 +34,22 @@ def _row_fields(row: Column) -> Column:
     return F.transform(F.concat(special, plain), markup.decode)
 
 
-def parse_schedule_fetches(fetches: DataFrame) -> DataFrame:
-    """One row per fetch, with the fields of each body row of its schedule in ``listings``."""
+def current_schedules(fetches: DataFrame) -> DataFrame:
+    """The current fetch of each path, with the fields of its schedule's rows in ``listings``.
+
+    Schedules are fetched again and again, and shuffling a page costs far less than parsing it, so
+    the current fetch is chosen first.
+    """
     table = F.get(markup.tables(markup.without_comments(F.col("html")), "schedule"), 0)
     listings = F.transform(markup.body_rows(table["markup"]), _row_fields)
-    pages = with_outcome(use_all_cores(fetches, "fetch_id"))
+    pages = current_pages(with_outcome(use_all_cores(fetches, "page_path")))
     return pages.select("page_path", *FETCH_ORDER, listings.alias("listings"))
 
 
 def listings_of(parsed_pages: DataFrame) -> DataFrame:
     """One row per dated body row of parsed schedule pages."""
-    fields = parsed_pages.select("page_path", F.posexplode("listings")).selectExpr(
+    # A plain explode would make Spark filter on the array first, and so parse each page twice.
+    fields = parsed_pages.select("page_path", F.posexplode_outer("listings")).selectExpr(
         "page_path",
         "pos + 1 AS row_no",
         *(f"col[{index}] AS {name}" for index, name in enumerate(_ROW_FIELDS)),
@@ -62,7 +67,7 @@ def listings_of(parsed_pages: DataFrame) -> DataFrame:
 
 def listed_games(fetches: DataFrame) -> DataFrame:
     """Every game on the current schedule pages, played or not, repeated listings included."""
-    return listings_of(current_pages(parse_schedule_fetches(fetches)))
+    return listings_of(current_schedules(fetches))
 
 
 def finished(listings: DataFrame) -> DataFrame:

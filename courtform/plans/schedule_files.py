@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.json_text import json_object
 from courtform.functions.verdicts import fixture_label
+from courtform.operators.frames import use_all_cores
 from courtform.schemas import UPCOMING_COLUMNS
 
 _ROW_INDEX = r"^(?:0|[1-9][0-9]{0,8})\z"
@@ -29,7 +30,8 @@ def fixtures(files: DataFrame) -> DataFrame:
     Cells are unnested and regrouped by index. Looking each index up in Spark's maps instead would
     take quadratic time on a long file.
     """
-    columns = files.select("file_id", F.explode(_content()).alias("column_name", "cells"))
+    entries = F.explode(_content()).alias("column_name", "cells")
+    columns = use_all_cores(files, "file_id").select("file_id", entries)
     cells = columns.where(F.col("column_name").isin(*UPCOMING_COLUMNS)).selectExpr(
         "file_id", "column_name", "explode(cells) AS (index, text)"
     )

@@ -17,6 +17,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def partitions(self, path: str) -> list[str]:
+        """The names of a folder's ``column=value`` subfolders, in order."""
+        folders = self._system.globStatus(self._path(f"{path}/*=*"))
+        return sorted(folder.getPath().getName() for folder in folders)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -26,7 +26,7 @@ from courtform.sources.scratch import scratch_folder
 _MONTH = "stored_month"
 
 # Each folder of a table, with the month of its rows, or None if they may be of any month.
-Layout = dict[str, str | None]
+Layout = dict[str, int | None]
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,12 @@ class Table:
     dated_by: str | None = None
 
     def month(self) -> Column:
-        return F.date_format(self.dated_by, "yyyy-MM")
+        """A row's month as a number such as 202103."""
+        return F.expr(f"100 * year({self.dated_by}) + month({self.dated_by})")
+
+    def never_null(self) -> list[str]:
+        """The columns in which a null fails a write."""
+        return sorted({*self.required, *self.key, self.dated_by} - {None})
 
 
 class Store:
@@ -143,26 +148,22 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> tuple[Layout, int]:
         """Write rows to a new folder, counting and checking them on the way."""
         rows = aligned(rows, table.schema)
-        required = sorted({*table.required, *table.key, table.dated_by} - {None})
-        measures = [F.count("*").alias("_rows"), *null_counts(required)]
-        partitions = []
         if table.dated_by:
             # Rebalancing packs small months together and splits large ones over many tasks.
             rows = rows.withColumn(_MONTH, table.month()).hint("rebalance", _MONTH)
-            measures.append(F.concat_ws(",", F.collect_set(_MONTH)).alias("_months"))
-            partitions = [_MONTH]
 
         folder, observation = self._new_folder(table.name), Observation()
-        rows.observe(observation, *measures).write.partitionBy(partitions).parquet(folder)
-        seen = observation.get
-        fail_on_nulls(table.name, {column: seen[column] for column in required})
-
-        if not seen["_rows"]:
-            return {}, 0
-        if not table.dated_by:
-            return {folder: None}, seen["_rows"]
-        months = sorted(seen["_months"].split(","))
-        return {f"{folder}/{_MONTH}={month}": month for month in months}, seen["_rows"]
+        measures = F.count("*").alias("_rows"), *null_counts(table.never_null())
+        writer = rows.observe(observation, *measures).write
+        writer.parquet(folder, partitionBy=table.dated_by and _MONTH)
+        nulls = dict(observation.get)
+        count = nulls.pop("_rows")
+        fail_on_nulls(table.name, nulls)
+
+        if table.dated_by:
+            months = [name.removeprefix(f"{_MONTH}=") for name in self._files.partitions(folder)]
+            return {f"{folder}/{_MONTH}={month}": int(month) for month in months}, count
+        return {folder: None} if count else {}, count
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:

@@ -61,7 +61,7 @@ def maintain_raw_tables(
         return schedule.listings_of(store.read(_SCHEDULE_PAGES))
 
     def apply(new_schedules: DataFrame, new_boxes: DataFrame) -> None:
-        schedules, boxes = schedule.parse_schedule_fetches(new_schedules), parse_box_fetches(new_boxes)
+        schedules, boxes = schedule.current_schedules(new_schedules), parse_box_fetches(new_boxes)
         if backlog.is_kept:
             schedules, boxes = materialize(schedules), materialize(boxes)
             relisted = schedule.listings_of(with_displaced(store, _SCHEDULE_PAGES, schedules))
@@ -86,7 +86,7 @@ def maintain_schedule(
     """Publish the upcoming games again whenever schedule pages arrive."""
 
     def apply(batch: DataFrame) -> None:
-        merge_latest(store, _UPCOMING_PAGES, schedule.parse_schedule_fetches(batch), FETCH_ORDER)
+        merge_latest(store, _UPCOMING_PAGES, schedule.current_schedules(batch), FETCH_ORDER)
         start, end = schedule.upcoming_range(today(), days)
         pages = store.read(_UPCOMING_PAGES).where(schedule.page_covers(start, end))
         export(store, UPCOMING_GAMES, schedule.announced(schedule.listings_of(pages), start, end), "json")
