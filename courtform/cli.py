@@ -9,6 +9,7 @@ from courtform.jobs import backfill, daily, features, ingest, predictions, publi
 from courtform.jobs.ingest import Pages, parse_day
 from courtform.plans.schedule import SCHEDULE_DAYS
 from courtform.plans.training import split_by_day
+from courtform.queries.index import all_queries
 from courtform.schemas import model_inputs
 from courtform.session import build_session
 from courtform.sources.inputs import Inputs
@@ -110,6 +111,12 @@ def _stream(store: Store, inputs: Inputs, options: Options) -> None:
     start(store, *tables, every=options.every).awaitTermination()
 
 
+def _query(store: Store, inputs: Inputs, options: Options) -> None:
+    """Run a named query over the input tables and publish its result as Parquet."""
+    result = all_queries()[options.name](inputs.spark, inputs.folder)
+    print(store.publish(f"queries/{options.name}", result.write.parquet))
+
+
 def _now(options: Options) -> datetime:
     return datetime.combine(options.today, datetime.now().time())
 
@@ -155,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("predict", _predict)
     command("forecast", _forecast)
+    command("query", _query).add_argument("name", choices=all_queries(), metavar="name")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)

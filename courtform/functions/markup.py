@@ -106,7 +106,7 @@ def named_cell(row: Column, tag: str, stat: str) -> Column:
 def named_contents(row: Column, stats: Sequence[str]) -> Column:
     """For each of ``stats``, the content of the first ``td`` with that ``data-stat``, or null."""
     cell = f"<td{_up_to_attribute('data-stat')}{_ANY_VALUE}{_REST_OF_TAG}({_CELL_CONTENT})"
-    found = F.struct(_matches(row, cell, 1).alias("stats"), _matches(row, cell, 2).alias("contents"))
+    found = F.struct(_matches(row, cell).alias("stats"), _matches(row, cell, 2).alias("contents"))
     return let(
         found,
         lambda cells: F.transform(

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.dates import month_start, page_month
-from courtform.jobs.ingest import Pages, append_batch, deduplicate_raw_tables, parse_day, prepare_batch
+from courtform.jobs.ingest import (
+    Pages,
+    append_batch,
+    deduplicate_raw_tables,
+    parse_day,
+    prepare_batch,
+)
 from courtform.jobs.tables import GAMES, PLAYER_BOX, REJECTS
 from courtform.operators.frames import stack
 from courtform.plans.requests import stored_page_counts
+from courtform.sources.scratch import scratch_scope
 from courtform.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -48,13 +55,15 @@ def backfill(
         return f"{max(month, first)}/{min(month_end, last)}"
 
     finished = set(store.recall(_FINISHED_MONTHS) or [])
-    months = [month for month in _stored_months(pages, first, last) if days_of(month) not in finished]
+    available = _stored_months(pages, first, last)
+    months = [month for month in available if days_of(month) not in finished]
     own_month = page_month(F.col("page_path"))
     in_range = F.col("game_date").between(first, last) & (month_start("game_date") == own_month)
     for offset in range(0, len(months), months_per_step):
         step = months[offset : offset + months_per_step]
-        linked = prepare_batch(store, pages, own_month.isin(step) & in_range, strict)
-        append_batch(store, linked, run_at)
+        with scratch_scope():
+            linked = prepare_batch(store, pages, own_month.isin(step) & in_range, strict)
+            append_batch(store, linked, run_at)
         finished.update(map(days_of, step))
         store.record(_FINISHED_MONTHS, sorted(finished))
         log.info("finished the months from %s to %s", step[0], step[-1])
@@ -65,9 +74,9 @@ def backfill(
 def monthly_totals(store: Store) -> DataFrame:
     """Per month, the stored games, player rows and rejects."""
     tables = {"games_loaded": GAMES, "player_rows_loaded": PLAYER_BOX, "games_rejected": REJECTS}
+    month = month_start("game_date").alias("month_start")
     rows = stack(
-        store.read(table).select(month_start("game_date").alias("month_start"), F.lit(1).alias(name))
-        for name, table in tables.items()
+        store.read(table).select(month, F.lit(1).alias(name)) for name, table in tables.items()
     )
     return rows.groupBy("month_start").agg(*(F.count(name).alias(name) for name in tables))
 

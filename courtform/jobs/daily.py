@@ -33,7 +33,9 @@ def run_day(store: Store, pages: Pages, today: date) -> None:
     _run_stages(store, f"runs/day_{today:%Y%m%d}", stages)
 
 
-def set_up(store: Store, games: DataFrame, player_box: DataFrame, pages: Pages, today: date) -> None:
+def set_up(
+    store: Store, games: DataFrame, player_box: DataFrame, pages: Pages, today: date
+) -> None:
     """Import the raw tables, run the day's jobs, freeze training data and train the baseline."""
 
     def import_once(table: Table, rows: DataFrame) -> None:
@@ -55,7 +57,7 @@ def set_up(store: Store, games: DataFrame, player_box: DataFrame, pages: Pages,
 
 
 def inventory(store: Store, as_of: date) -> DataFrame:
-    """The size and date range of everything that `set_up` stores, and the model's training error."""
+    """The size and date range of all that `set_up` stores, and the model's training error."""
     training_rows = training.read_training_set(store, as_of)
     if catalog_entry(store, training.BASELINE_MODEL).isEmpty():
         fitted = training_rows.limit(0).withColumn("predicted_spread", F.lit(None).cast("double"))

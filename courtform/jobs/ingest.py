@@ -2,20 +2,21 @@
 
 import logging
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.dates import wall_clock
 from courtform.jobs.merge import Backlog, deduplicate
 from courtform.jobs.tables import CHANGED_GAMES, GAMES, PLAYER_BOX, REJECTS
 from courtform.operators.checks import refuse_any, require
+from courtform.operators.frames import stack, with_keys
 from courtform.plans import assembly
 from courtform.plans.box_scores import current_box_pages
 from courtform.plans.raw import last_game_date
-from courtform.plans.schedule import listed_games, page_covers
+from courtform.plans.schedule import listed_between, listed_games
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Store, Table
 
@@ -98,41 +99,40 @@ def prepare_batch(store: Store, pages: Pages, scope: Column, strict: bool) -> Da
     games = materialize(assembly.finished_games(listed_games(pages.schedules).where(scope)))
     require(games if strict else games.where("game_key IS NOT NULL"), GAMES.required, "the batch")
 
-    links = games.selectExpr("box_score_url AS page_path")
-    box_pages = current_box_pages(pages.box_scores, paths=links)
+    box_pages = current_box_pages(pages.box_scores, paths=assembly.linked_paths(games))
     linked = materialize(assembly.link_box_pages(games, box_pages))
     rejects = assembly.rejected(linked)
     out_of_scope = store.read(REJECTS).where(~F.coalesce(scope, F.lit(False)))
-    log.info("%d games await their pages", store.replace(REJECTS, out_of_scope.unionByName(rejects)))
+    waiting = store.replace(REJECTS, out_of_scope.unionByName(rejects))
+    log.info("%s: %d games wait for complete pages", REJECTS.name, waiting)
     if strict:
         refuse_any(rejects, "some finished games cannot be loaded")
     return linked
 
 
 def append_batch(store: Store, linked: DataFrame, loaded_at: datetime) -> LoadReport:
-    """Append a prepared batch's games and then its player rows, stamped with the load time."""
-    stamp = {"load_datetime": wall_clock(loaded_at)}
-    games = assembly.game_rows(linked).drop("box_fetch_id").withColumns(stamp)
-    players = assembly.player_rows(linked).withColumns(stamp)
-    return LoadReport(
-        games=append_raw(store, GAMES, games),
-        player_rows=append_raw(store, PLAYER_BOX, players),
-        game_keys=games.select("game_key"),
-    )
+    """Append a prepared batch's games and then its player rows. An empty one writes nothing."""
+    games, players = assembly.stamped_rows(linked, loaded_at)
+    game_keys = games.select("game_key")
+    if game_keys.isEmpty():
+        return LoadReport(game_keys=game_keys)
+    game_count = append_raw(store, GAMES, games)
+    return LoadReport(game_count, append_raw(store, PLAYER_BOX, players), game_keys)
 
 
 def append_raw(store: Store, table: Table, rows: DataFrame) -> int:
     """Append to a raw table by column name, and note the games for the next feature refresh."""
-    Backlog(store, CHANGED_GAMES).add_batch(table, rows.to(table.schema))
+    superseded = with_keys(store.read(table), rows.select(*table.key).distinct())
+    Backlog(store, CHANGED_GAMES).add(stack([rows, superseded]))
     count = store.append(table, rows)
     log.info("%s: loaded %d rows", table.name, count)
     return count
 
 
-def append_batches(store: Store, table: Table, batches: list[DataFrame]) -> list[int]:
-    """`append_raw` for several batches whose columns may differ. Returns the rows of each."""
-    counts = [append_raw(store, table, batch) for batch in batches]
-    log.info("%s: loaded %d rows in %d batches", table.name, sum(counts), len(counts))
+def append_batches(store: Store, table: Table, batches: Sequence[DataFrame]) -> list[int]:
+    """`append_raw` for batches whose columns may differ, skipping empty ones. Counts each."""
+    counts = [0 if batch.isEmpty() else append_raw(store, table, batch) for batch in batches]
+    log.info("%s: loaded %d rows in batches of %s", table.name, sum(counts), counts)
     return counts
 
 
@@ -150,8 +150,7 @@ def _next_load_date(store: Store) -> date | None:
 def _load_range(
     store: Store, pages: Pages, first: date, last: date, run_at: datetime, strict: bool
 ) -> LoadReport:
-    scope = page_covers(first, last) & F.col("game_date").between(first, last)
-    linked = prepare_batch(store, pages, scope, strict)
+    linked = prepare_batch(store, pages, listed_between(first, last), strict)
     store.record(_UNFINISHED_LOAD, {"range": [str(first), str(last)], "run_at": str(run_at)})
     report = append_batch(store, linked, run_at)
     store.record(_UNFINISHED_LOAD, None)

@@ -1,53 +1,60 @@
 """Keyed changes to stored tables. Each rewrites only the months that hold a displaced row."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from courtform.operators.frames import with_keys, without_keys
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
+from courtform.sources.scratch import materialize, scratch_scope
 from courtform.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows that match a row of ``keys`` in all its columns. None stands for every key."""
-    return rows if keys is None else _filter_by_keys(rows, keys, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that `with_keys` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti")
-
-
+@scratch_scope()
 def deduplicate(store: Store, table: Table) -> bool:
-    """Keep the latest load of each key, if any key is repeated. Returns whether one was."""
+    """Keep the latest load of each key if there are more rows than keys. Returns whether so."""
     rows = store.read(table)
     repeated = RepeatedKeys.of(rows, table.key)
-    if repeated.count:
-        store.rewrite(table, repeated.candidates(rows), repeated.resolve)
-    log.info("%s: %d keys were held more than once", table.name, repeated.count)
-    return repeated.count > 0
+    log.info("%s: %d rows for %d keys", table.name, repeated.row_count, repeated.key_count)
+    if repeated.row_count == repeated.key_count:
+        return False
+    store.rewrite(table, repeated.candidates(rows), repeated.resolve)
+    return True
 
 
+@scratch_scope()
 def merge_latest(
-    store: Store, table: Table, batch: DataFrame, order: Sequence[str] | None = None
+    store: Store,
+    table: Table,
+    batch: DataFrame,
+    order: Sequence[str] | None = None,
+    note: Callable[[DataFrame], None] = lambda rows: None,
 ) -> None:
     """Upsert a batch, keeping the greatest row of each key by ``order``: by default, by load.
 
     The outcome does not depend on how rows are divided into batches or how often one is merged.
+    Before the table changes, ``note`` is given the new rows and those that they may displace.
     """
     order = order or load_order(batch, table.key)
-    keys = batch.select(*table.key).distinct()
-
-    def merged(stored: DataFrame) -> DataFrame:
-        winners = keep_latest(with_keys(stored, keys).unionByName(batch), table.key, order)
-        return without_keys(stored, keys).unionByName(winners)
-
-    store.rewrite(table, with_keys(store.read(table), keys), merged)
+    arrivals = keep_latest(batch, table.key, order)
+    if store.is_empty(table):
+        note(arrivals)
+        store.replace(table, arrivals)
+        return
+
+    arrivals = materialize(arrivals)
+    if arrivals.isEmpty():
+        return
+    keys = arrivals.select(*table.key)
+    displaced = materialize(with_keys(store.read(table), keys))
+    rivals = displaced.unionByName(arrivals)
+    note(rivals)
+    winners = keep_latest(rivals, table.key, order)
+    store.rewrite(table, displaced, lambda old: without_keys(old, keys).unionByName(winners))
 
 
 def replace_keys(store: Store, table: Table, keys: DataFrame | None, rows: DataFrame) -> int:
@@ -70,37 +77,20 @@ class Backlog:
     store: Store
     table: Table
 
-    @property
-    def is_kept(self) -> bool:
-        return self.store.exists(self.table)
-
     def add(self, rows: DataFrame) -> None:
         """Note the keys of these rows."""
-        if self.is_kept:
+        if self.store.exists(self.table):
             self.store.append(self.table, rows.select(*self.table.schema.names).distinct())
 
-    def add_batch(self, source: Table, batch: DataFrame) -> None:
-        """Note the keys of a batch for ``source``, and of the stored rows that it may displace."""
-        if self.is_kept:
-            self.add(with_displaced(self.store, source, batch))
-
     def pending(self) -> DataFrame | None:
         """The noted keys, or None if everything is pending."""
-        return self.store.read(self.table) if self.is_kept else None
+        return self.store.read(self.table) if self.store.exists(self.table) else None
 
     def is_clear(self) -> bool:
-        return self.is_kept and self.store.is_empty(self.table)
+        """Whether the derived table is complete and up to date."""
+        return self.store.exists(self.table) and self.store.is_empty(self.table)
 
     def clear(self) -> None:
-        self.store.clear(self.table)
-
-
-def with_displaced(store: Store, table: Table, batch: DataFrame) -> DataFrame:
-    """A batch together with the stored rows that have its keys."""
-    return with_keys(store.read(table), batch.select(*table.key).distinct()).unionByName(batch)
-
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join in which null is a key like any other."""
-    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    return rows.join(renamed, [F.expr(f"{name} <=> _key_{name}") for name in keys.columns], how)
+        """Record that the derived table is up to date."""
+        if not self.is_clear():
+            self.store.clear(self.table)

@@ -1,4 +1,4 @@
-"""Files for other systems. A new publication replaces the earlier one whole, stale parts included."""
+"""Files for other systems. A publication replaces the earlier one whole, stale parts included."""
 
 from datetime import date
 

@@ -22,9 +22,9 @@ CHANGED_GAMES = Table("changed_games", schemas.schema_of(["game_key"]))
 
 
 def team_form_table(window: int = WINDOW) -> Table:
-    """The feature table, stored together with the rows held back from it, which a refresh needs."""
+    """The feature table, together with the rows held back from it, which a refresh needs."""
     return Table(
-        "team_form",
+        f"team_form_{window}",
         team_form_schema(window),
         key=("game_key", "is_home_team"),
         required=("game_key", "team", "opponent"),

@@ -85,11 +85,8 @@ def tune_regressor(
 ) -> DataFrame:
     """Search models on the train days, save the best and all errors, and return all rows scored."""
     search = search_regressors(train_rows(split_rows), inputs)
-    results = local_frame(
-        store.spark,
-        [(name, tried, error, tried == search.description) for tried, error in search.errors.items()],
-        SEARCH_RESULTS.schema,
-    )
+    tried = [(name, one, error, one == search.description) for one, error in search.errors.items()]
+    results = local_frame(store.spark, tried, SEARCH_RESULTS.schema)
     replace_keys(store, SEARCH_RESULTS, results.select("model_name"), results)
     if search.model.training_rows:
         save_model(store, name, search.model)

@@ -62,15 +62,15 @@ def held_out_error(errors: DataFrame) -> float | None:
 def walk_forward(
     training: DataFrame, inputs: Sequence[str], min_rows: int = MIN_TRAINING_ROWS
 ) -> DataFrame:
-    """Per month, the error of a fit to all earlier months. Two passes serve any number of months."""
+    """Per month, the error of a fit to all earlier months. Two passes serve all months."""
+    months = Moments.by_group(training, inputs, month_start("game_date"))
     fits, earlier = [], Moments.empty(inputs)
-    for month, moments in sorted(Moments.by_group(training, inputs, month_start("game_date")).items()):
+    for month in sorted(months):
         if earlier.rows >= min_rows:
             fit = earlier.fit()
-            fits.append(
-                (month, earlier.rows, earlier.label_mean, fit.intercept, fit.weights, fit.fill_values)
-            )
-        earlier += moments
+            coefficients = fit.intercept, fit.weights, fit.fill_values
+            fits.append((month, earlier.rows, earlier.label_mean, *coefficients))
+        earlier += months[month]
 
     schema = typed_schema(
         month_start=DATE,
@@ -90,11 +90,13 @@ def walk_forward(
     return _errors(scored, "month_start", "training_rows")
 
 
-def with_intervals(split_rows: DataFrame, inputs: Sequence[str], coverage: float = 0.8) -> DataFrame:
+def with_intervals(
+    split_rows: DataFrame, inputs: Sequence[str], coverage: float = 0.8
+) -> DataFrame:
     """Add a least-squares prediction and a range that should hold ``coverage`` of the spreads.
 
-    The range is that quantile of the train rows' absolute errors, widened because a fit with p
-    weights errs less on its own n rows than on new ones, by a factor of (n - p) / (n + p) in variance.
+    The range is that quantile of the train rows' absolute errors, slightly widened: a fit with p
+    weights has only (n - p) / (n + p) of the error variance on its own n rows as on new ones.
     """
     model = Moments.of(train_rows(split_rows), inputs).fit()
     scored, predicted = model.predict(split_rows), F.col("predicted_spread")

@@ -7,7 +7,7 @@ refits, ridge penalties and a whole forward selection cost no further pass over
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +46,8 @@ class LinearModel:
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per input and one for the intercept; none if nothing was fitted."""
-        terms = [*zip(self.inputs, self.weights, self.fill_values), ("intercept", self.intercept, None)]
+        terms = list(zip(self.inputs, self.weights, self.fill_values))
+        terms.append(("intercept", self.intercept, None))
         return local_frame(
             spark,
             [(*term, self.training_rows) for term in terms if self.training_rows],
@@ -70,16 +71,19 @@ class Moments:
     highs: np.ndarray
 
     @classmethod
-    def empty(cls, inputs: Sequence[str]) -> "Moments":
+    def empty(cls, inputs: Sequence[str]) -> Self:
+        """The moments of no rows."""
         size = len(inputs) + 1
-        return cls(inputs, *np.zeros((3, size, size)), np.full(size, np.inf), np.full(size, -np.inf))
+        counts, means, co_moments = np.zeros((3, size, size))
+        return cls(inputs, counts, means, co_moments, np.full(size, np.inf), np.full(size, -np.inf))
 
     @classmethod
-    def of(cls, rows: DataFrame, inputs: Sequence[str]) -> "Moments":
+    def of(cls, rows: DataFrame, inputs: Sequence[str]) -> Self:
+        """The moments of all rows that have a label."""
         return cls.by_group(rows, inputs, F.lit(True)).get(True, cls.empty(inputs))
 
     @classmethod
-    def by_group(cls, rows: DataFrame, inputs: Sequence[str], group: Column) -> dict[Any, "Moments"]:
+    def by_group(cls, rows: DataFrame, inputs: Sequence[str], group: Column) -> dict[Any, Self]:
         """Moments for each value of ``group``, which should have few, such as months."""
         labelled = rows.where(F.isnotnull(LABEL)).withColumn("_group", group)
         found: dict[Any, Moments] = {}
@@ -118,7 +122,8 @@ class Moments:
 
     @property
     def input_means(self) -> list[float | None]:
-        return [float(self.means[i, i]) if self.counts[i, i] else None for i in range(len(self.inputs))]
+        columns = zip(self.means.diagonal().tolist(), self.counts.diagonal())
+        return [mean if count else None for mean, count in columns][:-1]
 
     def fit(self, ridge: float = 0.0) -> LinearModel:
         """The least-squares fit. Constant and empty inputs get weight 0.
@@ -156,7 +161,8 @@ class Moments:
         weights = np.zeros(len(self.inputs))
         if used:
             scale = np.sqrt(scatter.diagonal()[used])
-            system = scatter[np.ix_(used, used)] / np.outer(scale, scale) + ridge * np.eye(len(used))
+            correlations = scatter[np.ix_(used, used)] / np.outer(scale, scale)
+            system = correlations + ridge * np.eye(len(used))
             weights[used] = np.linalg.lstsq(system, scatter[used, -1] / scale, _NOISE)[0] / scale
         error = scatter[-1, -1] - weights @ scatter[:-1, -1]
         return weights, error if error > _NOISE * scatter[-1, -1] else 0.0

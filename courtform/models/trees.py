@@ -40,7 +40,9 @@ def fit_win_classifier(
     rows: DataFrame, inputs: Sequence[str], trees: int = 12, depth: int = 3, step: float = 0.2
 ) -> TreeModel | None:
     """Boosted trees for the chance of ``is_win``; None without rows."""
-    learner = GBTClassifier(labelCol="is_win", maxIter=trees, maxDepth=depth, stepSize=step, seed=_SEED)
+    learner = GBTClassifier(
+        labelCol="is_win", maxIter=trees, maxDepth=depth, stepSize=step, seed=_SEED
+    )
     return _fit(learner, rows, inputs)
 
 

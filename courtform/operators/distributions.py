@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.operators.frames import local_frame
+from courtform.operators.lookup import Lookup
 from courtform.operators.moments import value_pairs
 from courtform.schemas import DOUBLE, INT, typed_schema
 from courtform.sources.scratch import materialize
@@ -22,11 +23,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str], name: str) -> DataFram
 
 
 def with_frequency(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add how many rows share each row's value (null for a null). ``rows`` is read twice.
+    """Add how many rows share each row's value (null for a null). ``rows`` is read repeatedly.
 
     Joining the counts back, unlike a window, never gathers a common value's rows in one task.
     """
-    return rows.join(value_counts(rows, [column], name), column, "left").select(*rows.columns, name)
+    counts = Lookup(value_counts(rows, [column], name), [column])
+    return counts.join(rows).select(*rows.columns, name)
 
 
 def histogram(rows: DataFrame, column: str, bins: int, name: str) -> DataFrame:

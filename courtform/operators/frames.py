@@ -1,10 +1,11 @@
-"""Building, aligning and distributing DataFrames."""
+"""Building, aligning, filtering and distributing DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,7 +34,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def use_all_cores(scan: DataFrame, *unique_columns: str) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that match a row of ``keys`` in all its columns. None stands for every key."""
+    return rows if keys is None else _filter_by_keys(rows, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `with_keys` leaves out."""
+    return _filter_by_keys(rows, keys, "left_anti")
+
+
+def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
     """Spread a scan of few files over all cores before heavy work on each row.
 
     Text compresses so well that a single split can hold minutes of parsing. A scan that already
@@ -42,4 +53,10 @@ def use_all_cores(scan: DataFrame, *unique_columns: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, *unique_columns)
+    return scan.repartition(cores, *by)
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
+    return rows.join(renamed, [F.expr(f"{name} <=> _key_{name}") for name in keys.columns], how)

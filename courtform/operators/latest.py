@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from courtform.sources.scratch import materialize_counted
+from courtform.sources.scratch import materialize
 
 # The most key hashes (8 bytes each) that are sent to every executor.
-MAX_BROADCAST_HASHES = 4_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def keep_latest(
@@ -41,27 +42,42 @@ class RepeatedKeys:
 
     key: tuple[str, ...]
     hashes: DataFrame
-    count: int
+    row_count: int
+    key_count: int
+    repeated_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> "RepeatedKeys":
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Count the rows of each key, reading only the key columns."""
+        totals = Observation()
         counts = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
-        return cls(tuple(key), *materialize_counted(counts.where("count > 1").drop("count")))
+        observed = counts.observe(
+            totals,
+            F.expr("coalesce(sum(count), 0) AS row_count"),
+            F.expr("count(*) AS key_count"),
+            F.expr("count_if(count > 1) AS repeated_count"),
+        )
+        hashes = materialize(observed.where("count > 1").drop("count"))
+        return cls(tuple(key), hashes, **totals.get)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be repeated."""
         return self._join(rows, "left_semi")
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        """The latest load of each key."""
-        if self.count == 0:
+        """The latest load of each key. With too many repeated keys, all rows are shuffled."""
+        if not self.repeated_count:
             return rows
         order = load_order(rows, self.key)
-        if self.count > MAX_BROADCAST_HASHES:
+        if not self._is_small:
             return keep_latest(rows, self.key, order)
         winners = keep_latest(self.candidates(rows), self.key, order)
         return self._join(rows, "left_anti").unionByName(winners)
 
+    @property
+    def _is_small(self) -> bool:
+        return self.repeated_count <= MAX_BROADCAST_HASHES
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        hashes = F.broadcast(self.hashes) if self.count <= MAX_BROADCAST_HASHES else self.hashes
+        hashes = F.broadcast(self.hashes) if self._is_small else self.hashes
         return rows.join(hashes, F.xxhash64(*self.key) == F.col("_key_hash"), how)

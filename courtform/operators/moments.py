@@ -11,9 +11,12 @@ from courtform.schemas import INT, TEXT, typed_schema
 
 
 def value_pairs(
-    rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], by: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    pairs: Sequence[tuple[int, int]],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per row and pair of column positions ``i`` and ``j``, the values ``x`` and ``y`` if both exist.
+    """Per row and pair of column positions ``i`` and ``j``, the non-null values ``x`` and ``y``.
 
     Meant to be aggregated at once: the pairs then exist only inside the task that reads the row,
     and a handful of aggregates replaces hundreds of generated ones.
@@ -41,16 +44,16 @@ def pair_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
             F.min("x").alias("x_min"),
             F.max("x").alias("x_max"),
             F.regr_sxy("y", "x").alias("co_moment"),
-            correlation("x", "y").alias("correlation"),
+            correlation("x", "y"),
         )
     )
 
 
 def correlation(x: str, y: str) -> Column:
-    """Pearson's correlation of two columns without nulls; null if either is constant."""
+    """The aggregate ``correlation`` of two columns without nulls; null if either is constant."""
     both_vary = (F.max(x) > F.min(x)) & (F.max(y) > F.min(y))
     ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(both_vary, ratio)
+    return F.when(both_vary, ratio).alias("correlation")
 
 
 def correlation_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -34,7 +34,8 @@ def describe_numbers(rows: DataFrame) -> DataFrame:
     )
     bracketed = values.join(F.broadcast(summary.select("column_name", "brackets")), "column_name")
     quartiles = exact_quartiles(bracketed, ["column_name"], "brackets")
-    return _for_every_column(columns, summary.join(quartiles, "column_name"), ["value_count"]).select(
+    described = summary.join(quartiles, "column_name")
+    return _for_every_column(columns, described, ["value_count"]).select(
         "column_name", "value_count", "mean_value", "std_value",
         "min_value", *QUARTILES, "max_value",
     )
@@ -59,8 +60,9 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
     def entry(name: str, kind: DataType) -> str:
         empty = f"count_if(`{name}` = '')" if name in texts else "0L"
+        type_name = kind.typeName().removesuffix("_ntz")
         return (
-            f"struct('{name}' AS column_name, '{kind.typeName().removesuffix('_ntz')}' AS data_type,"
+            f"struct('{name}' AS column_name, '{type_name}' AS data_type,"
             f" count(`{name}`) AS non_null_rows, count(*) - count(`{name}`) AS null_rows,"
             f" {empty} AS empty_rows)"
         )

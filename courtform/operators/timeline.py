@@ -8,6 +8,7 @@ whole, and if there is no long one the plan is a plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,17 +31,24 @@ _BORROWED = "_borrowed"
 
 
 @dataclass(frozen=True, eq=False)
+class Cuts:
+    """Whether a row belongs to a long history, and if so the number of its block."""
+
+    is_long: Column
+    block: Column
+
+
+@dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``entity`` and totally ordered by the non-null columns ``order``."""
 
     entity: tuple[str, ...]
     order: tuple[str, ...]
-    # The block number of a row of a long history, null for other rows. None if nothing is cut.
-    block: Column | None = None
+    cuts: Cuts | None = None
     # The number of tasks for a table too small to fill the cluster. None leaves it to Spark.
     tasks: int | None = None
 
-    def fitted_to(self, rows: DataFrame) -> "Timeline":
+    def fitted_to(self, rows: DataFrame) -> Self:
         """This timeline with cuts through the histories that are long in ``rows``.
 
         Cuts decide only how work is shared, never the result, so ``rows`` may be a cheap
@@ -50,10 +58,10 @@ class Timeline:
         total = places.count()
         wanted = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         block_rows = max(wanted, total // MAX_CUTS)
-        block = self._block_number(places, block_rows) if total > block_rows else None
+        cuts = self._find_cuts(places, block_rows) if total > block_rows else None
         # Spark sizes tasks by bytes, which leaves most cores idle on a few narrow but costly rows.
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return replace(self, block=block, tasks=cores if total <= cores * block_rows else None)
+        return replace(self, cuts=cuts, tasks=cores if total <= cores * block_rows else None)
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window to use inside `scan`, optionally divided further by ``within``."""
@@ -72,9 +80,9 @@ class Timeline:
         It may look ``look_back`` rows back, in the whole history or among the rows with equal
         ``within`` columns, and may take run lengths of ``run_of`` among the latter.
         """
-        if self.block is None:
+        if self.cuts is None:
             return compute(self._distributed(rows))
-        own = materialize(rows.withColumn(_BLOCK, self.block))
+        own = materialize(rows.withColumn(_BLOCK, self.cuts.block))
         borrowed = self._lead_ins(own, look_back, run_of, within).withColumn(_BORROWED, F.lit(True))
         computed = compute(self._distributed(stack([own, borrowed])))
         return computed.where(F.isnull(_BORROWED)).drop(_BLOCK, _BORROWED, KNOWN_RUN)
@@ -82,16 +90,19 @@ class Timeline:
     def numbered(
         self, rows: DataFrame, name: str, within: Sequence[str] = (), newest_first: bool = False
     ) -> DataFrame:
-        """Number each entity's rows from 1, separately for each value of ``within``."""
+        """Number each entity's rows from 1, separately for each non-null value of ``within``.
+
+        The long histories are read a second time, to count the rows of each block.
+        """
         direction = F.desc if newest_first else F.asc
         place = F.row_number().over(self._partitions(*within).orderBy(*map(direction, self.order)))
-        if self.block is None:
+        if self.cuts is None:
             return rows.withColumn(name, place)
 
-        blocked = materialize(rows.withColumn(_BLOCK, self.block))
+        blocked = rows.withColumn(_BLOCK, self.cuts.block)
         group = [*self.entity, *within]
         earlier_blocks = Window.partitionBy(*group).orderBy(direction(_BLOCK))
-        sizes = blocked.where(F.isnotnull(_BLOCK)).groupBy(*group, _BLOCK).count()
+        sizes = blocked.where(self.cuts.is_long).groupBy(*group, _BLOCK).count()
         offset = F.sum("count").over(earlier_blocks) - F.col("count")
         offsets = sizes.select(*group, _BLOCK, offset.alias("_offset"))
         placed = blocked.withColumn(name, place).join(offsets, [*group, _BLOCK], "left")
@@ -100,7 +111,7 @@ class Timeline:
 
     @property
     def _unit(self) -> tuple[str, ...]:
-        return self.entity if self.block is None else (*self.entity, _BLOCK)
+        return self.entity if self.cuts is None else (*self.entity, _BLOCK)
 
     def _partitions(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self._unit, *within)
@@ -108,7 +119,7 @@ class Timeline:
     def _distributed(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.tasks, *self._unit) if self.tasks else rows
 
-    def _block_number(self, places: DataFrame, block_rows: int) -> Column | None:
+    def _find_cuts(self, places: DataFrame, block_rows: int) -> Cuts | None:
         """Cut each history at every n-th row of a repeatable sample; short ones never reach n."""
         stride = max(1, block_rows // _SAMPLES_PER_BLOCK)
         sample = places.where(F.pmod(F.xxhash64(*places.columns), F.lit(stride)) == 0).distinct()
@@ -121,7 +132,8 @@ class Timeline:
         if not count:
             return None
         cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema))
-        return F.when(entity.isin(long_entities), _count_below(cuts, count, place))
+        is_long = entity.isin(long_entities)
+        return Cuts(is_long, F.when(is_long, _count_below(cuts, count, place)))
 
     def _lead_ins(
         self, rows: DataFrame, look_back: int, run_of: str | None, within: Sequence[str]

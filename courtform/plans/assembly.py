@@ -1,8 +1,11 @@
 """Following finished games to their box-score pages, to form the rows of the two raw tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.dates import wall_clock
 from courtform.functions.keys import player_stat_key
 from courtform.operators.latest import keep_latest
 from courtform.plans import box_scores
@@ -15,8 +18,13 @@ def finished_games(listings: DataFrame) -> DataFrame:
     return one_listing_per_game(finished(listings))
 
 
+def linked_paths(games: DataFrame) -> DataFrame:
+    """The distinct ``page_path`` values that games link to."""
+    return games.selectExpr("box_score_url AS page_path").distinct()
+
+
 def link_box_pages(games: DataFrame, box_pages: DataFrame) -> DataFrame:
-    """`finished_games` with their parsed pages, and a ``reject_reason`` if they cannot be loaded."""
+    """`finished_games` with their parsed pages, and a ``reject_reason`` if one cannot be loaded."""
     pages = box_pages.withColumnsRenamed({"page_path": "box_score_url", "fetch_id": "box_fetch_id"})
     has_away, has_home = (
         F.array_contains("player_tables", box_scores.player_table_id(F.col(code)))
@@ -50,11 +58,17 @@ def player_rows(linked: DataFrame) -> DataFrame:
     lines = box_scores.player_lines(
         linked.where("reject_reason IS NULL"), ["game_key", "game_date", "home_abbr", "away_abbr"]
     )
+    side = F.expr("if(team_abbrev = home_abbr, 'h', 'a')")
+    line_key = player_stat_key(F.col("game_key"), F.col("player_key"), F.col("stat_period"))
     placed = lines.where("team_abbrev IN (home_abbr, away_abbr)").withColumns(
-        {
-            "h_or_a": F.expr("if(team_abbrev = home_abbr, 'h', 'a')"),
-            "player_stat_key": player_stat_key(*map(F.col, ["game_key", "player_key", "stat_period"])),
-        }
+        {"h_or_a": side, "player_stat_key": line_key}
     )
     key, *others = PLAYER_COLUMNS
     return keep_latest(placed.select(key, *others), [key], others)
+
+
+def stamped_rows(linked: DataFrame, loaded_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """`game_rows` and `player_rows` as they are stored, with the time of their load."""
+    stamp = {"load_datetime": wall_clock(loaded_at)}
+    games = game_rows(linked).drop("box_fetch_id")
+    return games.withColumns(stamp), player_rows(linked).withColumns(stamp)

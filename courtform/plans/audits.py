@@ -26,7 +26,8 @@ def missing_games(listings: DataFrame, games: DataFrame, box_fetches: DataFrame)
     passed_by = F.col("game_date") <= last_game_date(games).scalar()
     return (
         absent.join(pages, "box_score_url", "left")
-        .select("game_key", "game_date", "box_score_url", passed_by.alias("needs_explicit_range"), "has_page")
+        .withColumn("needs_explicit_range", passed_by)
+        .select("game_key", "game_date", "box_score_url", "needs_explicit_range", "has_page")
         .fillna(False)
     )
 

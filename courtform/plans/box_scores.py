@@ -8,6 +8,7 @@ reads them and the current fetch is chosen among the far smaller results, so no
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from courtform.functions import markup
 from courtform.functions.binding import let
 from courtform.functions.numbers import read_int
-from courtform.operators.frames import use_all_cores
+from courtform.operators.frames import use_all_cores, with_keys
 from courtform.plans.pages import FETCH_ORDER, current_pages, with_outcome
 from courtform.schemas import PLAYER_LINE_COLUMNS, PLAYER_STATS, RATES, STORED_PERIODS
 
@@ -41,21 +42,9 @@ def parse_box_fetches(
     ``line_score`` and ``four_factors`` hold the away and then the home side's cells, and are null
     unless the page has both. ``player_tables`` holds table ids and ``player_lines`` their lines.
     """
-    fetches = use_all_cores(fetches, "fetch_id")
-    if paths is not None:
-        fetches = fetches.join(paths, "page_path", "left_semi")
-    ids = "|".join([*_SUMMARY_TABLES, f"""box-[^"'<>]*-(?:{'|'.join(periods)})-basic"""])
-    found = let(markup.tables(F.col("html"), ids), _first_of_each_id)
-    is_player_table = F.filter("tables", lambda table: ~table["id"].isin(*_SUMMARY_TABLES))
-    pages = with_outcome(fetches).withColumn("tables", found).withColumn("boxes", is_player_table)
-    return pages.select(
-        "page_path",
-        *FETCH_ORDER,
-        _both_sides("line_score", _period_cells).alias("line_score"),
-        _both_sides("four_factors", _rate_cells).alias("four_factors"),
-        F.col("boxes.id").alias("player_tables"),
-        F.transform("boxes.markup", _player_lines).alias("player_lines"),
-    )
+    wanted = with_keys(use_all_cores(fetches, "fetch_id"), paths)
+    pages = with_outcome(wanted).withColumn("tables", _wanted_tables(periods))
+    return pages.select("page_path", *FETCH_ORDER, *_table_contents())
 
 
 def current_box_pages(
@@ -124,6 +113,24 @@ def player_lines(pages: DataFrame, keep: Sequence[str] = ("page_path",)) -> Data
     )
 
 
+def _wanted_tables(periods: Sequence[str]) -> Column:
+    player_tables = f"""box-[^"'<>]*-(?:{"|".join(periods)})-basic"""
+    found = markup.tables(F.col("html"), "|".join([*_SUMMARY_TABLES, player_tables]))
+    return let(found, _first_of_each_id)
+
+
+@cache
+def _table_contents() -> tuple[Column, ...]:
+    """The parsed parts of ``tables``. Building them takes long enough to do it only once."""
+    boxes = F.filter("tables", lambda table: ~table["id"].isin(*_SUMMARY_TABLES))
+    return (
+        _both_sides("line_score", _period_cells).alias("line_score"),
+        _both_sides("four_factors", _rate_cells).alias("four_factors"),
+        boxes["id"].alias("player_tables"),
+        F.transform(boxes["markup"], _player_lines).alias("player_lines"),
+    )
+
+
 def _first_of_each_id(tables: Column) -> Column:
     return F.filter(tables, lambda table, at: F.array_position(tables["id"], table["id"]) == at + 1)
 

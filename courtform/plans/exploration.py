@@ -93,7 +93,7 @@ def compare_windows(metrics: DataFrame, timeline: Timeline, windows: Sequence[in
         )
         .where("longest IS NOT NULL")
         .groupBy("window_size", "metric_name")
-        .agg(F.count("*").alias("game_count"), correlation("spread", "average").alias("correlation"))
+        .agg(F.expr("count(*) AS game_count"), correlation("spread", "average"))
     )
     grid = local_frame(metrics.sparkSession, cases, typed_schema(window_size=INT, metric_name=TEXT))
     return grid.join(F.broadcast(measured), grid.columns, "left").fillna(0, ["game_count"])

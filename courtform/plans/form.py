@@ -143,13 +143,13 @@ def live_form(perspective: DataFrame, timeline: Timeline, window: int = WINDOW)
 
     sides = perspective.select("team", *GAME_ORDER, "is_win", *LIVE_METRICS)
     figures = ["streak_counter_is_win", *average_columns(window, LIVE_METRICS)]
-    teams = (
+    last_game = F.max(F.struct(*GAME_ORDER, *figures)).alias("last_game")
+    return (
         timeline.scan(sides, compute, look_back=window, run_of="is_win")
         .groupBy("team")
-        .agg(F.count("*").alias("games_played"), F.max(F.struct(*GAME_ORDER, *figures)).alias("last"))
-    )
-    return teams.selectExpr(
-        "team", "games_played", "last.game_date AS last_game_date", *(f"last.{name}" for name in figures)
+        .agg(F.count("*").alias("games_played"), last_game)
+        .select("team", "games_played", "last_game.*")
+        .selectExpr("team", "games_played", "game_date AS last_game_date", *figures)
     )
 
 
@@ -171,6 +171,5 @@ def _with_rest(rows: DataFrame, history: WindowSpec, first_game: int) -> DataFra
 def _with_streaks(rows: DataFrame, history: WindowSpec) -> DataFrame:
     runs = with_run_length(rows, history, "is_win", "streak_counter_is_win")
     signed = F.expr("if(is_win = 1, streak_counter_is_win, -streak_counter_is_win)")
-    return runs.withColumns(
-        {"streak_counter_is_win": signed, "incoming_is_win_streak": F.lag(signed, 1, 0).over(history)}
-    )
+    incoming = F.lag(signed, 1, 0).over(history)
+    return runs.withColumns({"streak_counter_is_win": signed, "incoming_is_win_streak": incoming})

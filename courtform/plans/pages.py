@@ -16,7 +16,8 @@ def succeeded() -> Column:
 
 def with_outcome(fetches: DataFrame) -> DataFrame:
     """Fetches with ``succeeded`` in place of the status, and no HTML for the failed ones."""
-    marked = fetches.withColumns({"succeeded": succeeded(), "html": F.when(succeeded(), F.col("html"))})
+    html = F.when(succeeded(), F.col("html"))
+    marked = fetches.withColumns({"succeeded": succeeded(), "html": html})
     return marked.select("page_path", *FETCH_ORDER, "html")
 
 

@@ -54,9 +54,11 @@ def approximate_quartiles(players: DataFrame) -> DataFrame:
             percentile_approx({stat}, array({shares}), {_QUANTILE_ACCURACY}) AS quartiles)"""
         for stat in PLAYER_METRICS
     )
-    teams = typed_players(players).groupBy("team_abbrev").agg(F.expr(f"array({summaries}) AS stats"))
     return (
-        teams.select("team_abbrev", F.inline("stats"))
+        typed_players(players)
+        .groupBy("team_abbrev")
+        .agg(F.expr(f"array({summaries}) AS stats"))
+        .select("team_abbrev", F.inline("stats"))
         .where("value_count > 0")
         .selectExpr(
             "team_abbrev",

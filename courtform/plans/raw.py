@@ -21,7 +21,9 @@ GAME_READERS: Readers = {
     **dict.fromkeys(RATE_COLUMNS, read_double),
 }
 PLAYER_READERS: Readers = {
-    stat: read_double if stat.endswith("_pct") else read_int for stat in PLAYER_STATS if stat != "mp"
+    stat: read_double if stat.endswith("_pct") else read_int
+    for stat in PLAYER_STATS
+    if stat != "mp"
 }
 
 

@@ -1,6 +1,7 @@
 """From stored schedule pages to listed, finished and upcoming games."""
 
 from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +35,20 @@ def _row_fields(row: Column) -> Column:
     return F.transform(F.concat(special, plain), markup.decode)
 
 
+@cache
+def _page_listings() -> Column:
+    table = F.get(markup.tables(markup.without_comments(F.col("html")), "schedule"), 0)
+    return F.transform(markup.body_rows(table["markup"]), _row_fields)
+
+
 def current_schedules(fetches: DataFrame) -> DataFrame:
     """The current fetch of each path, with the fields of its schedule's rows in ``listings``.
 
     Schedules are fetched again and again, and shuffling a page costs far less than parsing it, so
     the current fetch is chosen first.
     """
-    table = F.get(markup.tables(markup.without_comments(F.col("html")), "schedule"), 0)
-    listings = F.transform(markup.body_rows(table["markup"]), _row_fields)
     pages = current_pages(with_outcome(use_all_cores(fetches, "page_path")))
-    return pages.select("page_path", *FETCH_ORDER, listings.alias("listings"))
+    return pages.select("page_path", *FETCH_ORDER, _page_listings().alias("listings"))
 
 
 def listings_of(parsed_pages: DataFrame) -> DataFrame:
@@ -88,6 +93,11 @@ def page_covers(start: date, end: date) -> Column:
     return page_month(F.col("page_path")).between(start.replace(day=1), end)
 
 
+def listed_between(start: date, end: date) -> Column:
+    """Whether a listing is dated in the range, ends included, and on one of the range's pages."""
+    return page_covers(start, end) & F.col("game_date").between(start, end)
+
+
 def upcoming_range(today: date, days: int = SCHEDULE_DAYS) -> tuple[date, date]:
     """The first and last day of the published schedule."""
     if type(days) is not int:

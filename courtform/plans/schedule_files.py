@@ -1,4 +1,4 @@
-"""Reading column-oriented schedule files, ``{column: {row index: text}}``, back into rows."""
+"""Column-oriented schedule files, ``{column: {row index: text}}``, to rows and back."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from courtform.functions.json_text import json_object
 from courtform.functions.verdicts import fixture_label
 from courtform.operators.frames import use_all_cores
+from courtform.operators.ordering import number_globally
 from courtform.schemas import UPCOMING_COLUMNS
 
+GAMES_PER_FILE = 1_000
+
 _ROW_INDEX = r"^(?:0|[1-9][0-9]{0,8})\z"
 
 
@@ -21,7 +24,8 @@ def unreadable_files(files: DataFrame) -> DataFrame:
         """CASE WHEN file_json IS NULL THEN 'missing' WHEN trim(file_json) = '' THEN 'empty'
            WHEN try_parse_json(file_json) IS NULL THEN 'broken_json' ELSE 'wrong_layout' END"""
     )
-    return files.where(F.isnull(_content())).select("file_id", "written_at", problem.alias("problem"))
+    unreadable = files.where(F.isnull(_content()))
+    return unreadable.select("file_id", "written_at", problem.alias("problem"))
 
 
 def fixtures(files: DataFrame) -> DataFrame:
@@ -35,7 +39,10 @@ def fixtures(files: DataFrame) -> DataFrame:
     cells = columns.where(F.col("column_name").isin(*UPCOMING_COLUMNS)).selectExpr(
         "file_id", "column_name", "explode(cells) AS (index, text)"
     )
-    values = [F.expr(f"max(text) FILTER (WHERE column_name = '{name}') AS {name}") for name in UPCOMING_COLUMNS]
+    values = [
+        F.expr(f"max(text) FILTER (WHERE column_name = '{name}') AS {name}")
+        for name in UPCOMING_COLUMNS
+    ]
     rows = (
         cells.where(F.col("index").rlike(_ROW_INDEX))
         .groupBy("file_id", F.expr("int(index) AS row_index"))
@@ -45,3 +52,17 @@ def fixtures(files: DataFrame) -> DataFrame:
         "visitor_team_name", "home_team_name", "game_start_time", "game_day", "game_date"
     )
     return rows.withColumn("fixture_label", label)
+
+
+def as_files(upcoming: DataFrame, games_per_file: int = GAMES_PER_FILE) -> DataFrame:
+    """Upcoming games in order of date as numbered files, each small enough to be read whole."""
+    numbered = number_globally(upcoming, [F.asc("game_date"), F.asc("game_key")], "place")
+    entries = numbered.selectExpr(
+        f"(place - 1) DIV {games_per_file} + 1 AS file_id",
+        f"struct((place - 1) % {games_per_file} AS index, *) AS game",
+    )
+    files = entries.groupBy("file_id").agg(F.sort_array(F.collect_list("game")).alias("games"))
+    columns = [
+        F.map_from_arrays("games.index", f"games.{name}").alias(name) for name in UPCOMING_COLUMNS
+    ]
+    return files.select("file_id", F.to_json(F.struct(*columns)).alias("file_json"))

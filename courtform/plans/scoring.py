@@ -3,9 +3,6 @@
 Models are data, not code: each lists named inputs with weights. Every input that can be supplied
 has a slot in one array of values per matchup, so a single join and one expression score any mix
 of models without multiplying the rows.
-
-Team documents grow with the data, so no broadcast is forced. The planner broadcasts a side that
-is below its size threshold, and otherwise adaptive execution splits the popular teams' partitions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +13,7 @@ from courtform.functions.binding import let
 from courtform.functions.keys import team_doc_id
 from courtform.functions.numbers import finite
 from courtform.operators.as_of import last_before
+from courtform.operators.lookup import Lookup
 from courtform.schemas import WINDOW, average_columns, incoming_columns, model_inputs
 from courtform.sources.scratch import materialize
 
@@ -52,7 +50,9 @@ def bind_models(models: DataFrame, window: int = WINDOW) -> DataFrame:
     return bound.withColumn("model_usable", usable)
 
 
-def input_catalog(models: DataFrame, averages_from: str = "away", window: int = WINDOW) -> DataFrame:
+def input_catalog(
+    models: DataFrame, averages_from: str = "away", window: int = WINDOW
+) -> DataFrame:
     """One row per model input, with the side whose document supplies it."""
     sources = {
         "is_home_team": "constant",
@@ -76,37 +76,33 @@ def with_current_form(
     matchups: DataFrame, forms: DataFrame, team: str = "team_doc_id", window: int = WINDOW
 ) -> DataFrame:
     """Add ``home_form`` and ``away_form`` from one row per ``team``; null for an unknown team."""
-    for side in _SIDES:
-        known = forms.select(F.col(team).alias(f"{side}_team"), _form(window).alias(f"{side}_form"))
-        matchups = matchups.join(known, f"{side}_team", "left")
-    return matchups
+    known = Lookup(forms.select(F.col(team).alias("id"), _form(window).alias("form")), ["id"])
+    return _with_both_forms(matchups, known)
 
 
-def with_form_at_request(matchups: DataFrame, features: DataFrame, window: int = WINDOW) -> DataFrame:
+def with_form_at_request(
+    matchups: DataFrame, features: DataFrame, window: int = WINDOW
+) -> DataFrame:
     """Add the form that each team had after its last game before the day of the request."""
     dated = matchups.withColumn("day", F.to_date("requested_at"))
     asked = dated.select(F.explode(F.array("home_team", "away_team")).alias("id"), "day")
-    ties = ["game_key", "is_home_team"]
-    history = features.select(
-        team_doc_id("team").alias("id"), F.expr("game_date AS day"), _form(window).alias("form"), *ties
+    history = features.withColumns(
+        {"id": team_doc_id("team"), "day": F.col("game_date"), "form": _form(window)}
     )
-    forms = materialize(last_before(history, asked, "id", "day", ties, "form"))
-    for side in _SIDES:
-        known = forms.withColumnsRenamed({"id": f"{side}_team", "form": f"{side}_form"})
-        dated = dated.join(known, [f"{side}_team", "day"], "left")
-    return dated.drop("day")
+    forms = last_before(history, asked, "id", "day", ["game_key", "is_home_team"], "form")
+    return _with_both_forms(dated, Lookup(materialize(forms), ["id", "day"])).drop("day")
 
 
 def with_named_model(rows: DataFrame, models: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add the bound model that each row names in ``model_name``; nulls if there is none."""
-    return rows.join(bind_models(models, window), "model_name", "left")
+    return Lookup(bind_models(models, window), ["model_name"]).join(rows)
 
 
 def with_every_model(rows: DataFrame, models: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Each row once per usable model. The catalog is curated by hand and does not grow with data."""
+    """Each row once per usable model. The catalog is kept by hand and does not grow with data."""
     usable = bind_models(models, window).where("model_usable")
     names = usable.agg(F.collect_list("model_name")).scalar()
-    return rows.withColumn("model_name", F.explode(names)).join(usable, "model_name")
+    return with_named_model(rows.withColumn("model_name", F.explode(names)), models, window)
 
 
 def input_values(bound: DataFrame, averages_from: str = "away") -> DataFrame:
@@ -137,8 +133,9 @@ def score(bound: DataFrame, averages_from: str = "away") -> DataFrame:
     spread, home, away = F.col("point_spread"), F.col("home_team"), F.col("away_team")
     winner, loser = verdicts.winner(spread, home, away), verdicts.winner(spread, away, home)
     message = verdicts.prediction_message(winner, loser, spread, F.col("model_name"))
+    predicted = F.when(both_known, _apply(_matchup_values(averages_from)))
     return (
-        bound.withColumn("predicted_spread", F.when(both_known, _apply(_matchup_values(averages_from))))
+        bound.withColumn("predicted_spread", predicted)
         .withColumn("point_spread", verdicts.point_spread(F.col("predicted_spread")))
         .withColumns({"status": status, "winner": winner, "loser": loser, "message": message})
     )
@@ -171,8 +168,8 @@ def compare_average_sources(bound: DataFrame) -> DataFrame:
 
 def predict_pairings(pairs: DataFrame, snapshot: DataFrame, models: DataFrame) -> DataFrame:
     """Every usable model's answer for the distinct ``team`` and ``opponent`` pairs in ``pairs``."""
-    matchups = pairs.where("team != opponent").selectExpr("team AS home_team", "opponent AS away_team")
-    known = with_current_form(matchups.distinct(), snapshot, "team").dropna()
+    matchups = pairs.selectExpr("team AS home_team", "opponent AS away_team").distinct()
+    known = with_current_form(matchups.where("home_team != away_team"), snapshot, "team").dropna()
     return score(with_every_model(known, models), "home").select(
         "home_team", "away_team", "model_name", "predicted_spread", "point_spread", "winner"
     )
@@ -209,9 +206,15 @@ def backtest(training: DataFrame, models: DataFrame, window: int = WINDOW) -> Da
     )
 
 
+def _with_both_forms(matchups: DataFrame, forms: Lookup) -> DataFrame:
+    for side in _SIDES:
+        matchups = forms.join(matchups, id=f"{side}_team", form=f"{side}_form")
+    return matchups
+
+
 def _form(window: int) -> Column:
-    averages = F.array(*map(finite, average_columns(window)))
-    return F.struct("game_date", F.expr("streak_counter_is_win AS streak"), averages.alias("averages"))
+    averages = F.array(*map(finite, average_columns(window))).alias("averages")
+    return F.struct("game_date", F.expr("streak_counter_is_win AS streak"), averages)
 
 
 def _matchup_values(averages_from: str) -> Column:

@@ -32,8 +32,13 @@ def team_perspective(games: DataFrame) -> DataFrame:
 
 def lineup_stats(players: DataFrame) -> DataFrame:
     """Per game and side, the starters' share of the time and the bench's plus/minus."""
-    sides = _played(players).groupBy("game_key", "h_or_a").agg(_lineup("true").alias("lineup"))
-    return sides.where("lineup IS NOT NULL").select("game_key", "h_or_a", "lineup.*")
+    return (
+        _played(players)
+        .groupBy("game_key", "h_or_a")
+        .agg(F.min("game_date").alias("game_date"), _lineup("true").alias("lineup"))
+        .where("lineup IS NOT NULL")
+        .select("game_key", "h_or_a", "game_date", "lineup.*")
+    )
 
 
 def scored_sides(games: DataFrame, players: DataFrame) -> DataFrame:
@@ -60,7 +65,8 @@ def team_game_metrics(games: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def _played(players: DataFrame) -> DataFrame:
-    return typed_players(players.select("game_key", "h_or_a", "starter_flag", "mp", "plus_minus"))
+    needed = ["game_key", "game_date", "h_or_a", "starter_flag", "mp", "plus_minus"]
+    return typed_players(players.select(needed))
 
 
 def _lineup(is_member: str) -> Column:

@@ -31,7 +31,9 @@ def day_is_drawn(share: float, seed: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "game_date"), F.lit(_DRAW_RANGE)) < share * _DRAW_RANGE
 
 
-def split_by_day(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: str = "train") -> DataFrame:
+def split_by_day(
+    rows: DataFrame, train_share: float = TRAIN_SHARE, seed: str = "train"
+) -> DataFrame:
     """Add ``data_split``, ``train`` or ``test``, keeping all games of a day together."""
     split = F.when(day_is_drawn(train_share, seed), "train").otherwise("test")
     return rows.withColumn("data_split", split)

@@ -14,6 +14,7 @@ from courtform.sources.inputs import Inputs
 from courtform.sources.store import Store, Table
 
 # No query reads the clock. These are the dates that they assume unless told otherwise.
+FIRST_DAY = date(1999, 10, 1)
 TODAY = date(2021, 3, 10)
 RUN_AT = datetime(2021, 3, 10, 6)
 LAST_FEATURE_BUILD = datetime(2021, 1, 18)

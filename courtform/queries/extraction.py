@@ -1,11 +1,13 @@
 """Reading games and players out of stored pages."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.jobs.tables import REJECTS
 from courtform.operators import checks
 from courtform.plans import assembly, audits, box_scores, schedule
-from courtform.queries.dataset import Dataset
+from courtform.queries.dataset import FIRST_DAY, TODAY, Dataset
 from courtform.schemas import REQUIRED_GAME_COLUMNS
 from courtform.sources.inputs import Inputs
 from courtform.sources.store import Store
@@ -16,6 +18,14 @@ def extract_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).listings
 
 
+def completed_games(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = TODAY
+) -> DataFrame:
+    """The games of a range that have been played, once each: what a load of it would attempt."""
+    listings = Dataset(spark, data_dir).listings.where(schedule.listed_between(start, end))
+    return assembly.finished_games(listings)
+
+
 def extract_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides' first six period scores on each current box-score page."""
     return box_scores.line_scores(Dataset(spark, data_dir).box_pages)

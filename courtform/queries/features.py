@@ -11,7 +11,7 @@ from courtform.jobs import features
 from courtform.jobs.tables import team_docs_table
 from courtform.plans import audits, form, players, ratings, raw, refresh, team_games
 from courtform.queries.dataset import LAST_FEATURE_BUILD, Dataset
-from courtform.schemas import METRICS, WINDOW, average_columns, incoming_columns
+from courtform.schemas import METRICS, WINDOW
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Store
 
@@ -32,7 +32,7 @@ def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each side relied on its starters, and how its bench did."""
-    return team_games.lineup_stats(Dataset(spark, data_dir).players)
+    return team_games.lineup_stats(Dataset(spark, data_dir).players).drop("game_date")
 
 
 def team_game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,8 @@ def refresh_model_game(
     is_later = F.col("load_datetime") >= wall_clock(built_at)
     changed = refresh.changed_games(player_box, games.where(is_later), player_box.where(is_later))
     features.refresh_features(store, games, player_box, materialize(changed))
-    return features.read_features(store).join(existing, list(_SIDE), "left").fillna(True, ["is_new"])
+    refreshed = features.read_features(store)
+    return refreshed.join(existing, list(_SIDE), "left").fillna(True, ["is_new"])
 
 
 def refresh_worklist(
@@ -122,6 +123,8 @@ def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_form(data.players, players.player_timeline(data.player_loads))
 
 
-def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+def opponent_adjusted_ratings(
+    spark: SparkSession, data_dir: str, iterations: int = 10
+) -> DataFrame:
     """Each team's rating per season, corrected for the strength of its opponents."""
     return ratings.opponent_adjusted_ratings(Dataset(spark, data_dir).perspective, iterations)

@@ -17,7 +17,9 @@ from courtform.queries import (
     streams,
 )
 
-_MODULES = (extraction, loading, features, daily, modelling, scoring, profiling, publishing, streams)
+_MODULES = (
+    daily, extraction, features, loading, modelling, profiling, publishing, scoring, streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from courtform.jobs import backfill
 from courtform.jobs.ingest import ingest
-from courtform.jobs.merge import deduplicate, with_keys
+from courtform.jobs.merge import deduplicate
 from courtform.jobs.tables import GAMES, PLAYER_BOX
 from courtform.operators.checks import refuse_any
-from courtform.operators.frames import stack
+from courtform.operators.frames import stack, with_keys
 from courtform.operators.profile import key_audit
 from courtform.plans import audits, raw, requests
-from courtform.queries.dataset import RUN_AT, Dataset
+from courtform.queries.dataset import FIRST_DAY, RUN_AT, Dataset
 from courtform.sources.inputs import Inputs
 from courtform.sources.store import Store, Table
 
@@ -51,7 +51,7 @@ def reload_date_range(
 def historical_backfill(
     spark: SparkSession,
     data_dir: str,
-    start: str | date = "1999-10-01",
+    start: str | date = FIRST_DAY,
     end: str | date = "2021-03-09",
     run_at: datetime = RUN_AT,
 ) -> DataFrame:
@@ -126,7 +126,8 @@ def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid load request, split at month ends into units of work."""
-    return requests.month_chunks(resolve_load_requests(spark, data_dir).where("job_name = 'ingest'"))
+    loads = resolve_load_requests(spark, data_dir).where("job_name = 'ingest'")
+    return requests.month_chunks(loads)
 
 
 def _repaired(data: Dataset, table: Table) -> DataFrame:

@@ -29,7 +29,8 @@ def training_set(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> Dat
 def train_spread_model(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Fit and save the baseline linear model, and return its terms."""
     rows = Dataset(spark, data_dir).training(as_of)
-    return training_jobs.train_linear_model(Store.temporary(spark), rows, model_inputs()).terms(spark)
+    model = training_jobs.train_linear_model(Store.temporary(spark), rows, model_inputs())
+    return model.terms(spark)
 
 
 def split_by_day(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
@@ -51,7 +52,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, as_of: date = TODA
 
 
 def train_win_classifier(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Fit and save boosted trees on the train days, and give every game its chance of a home win."""
+    """Fit and save boosted trees on the train days, and give each game its chance of a home win."""
     rows = _split_examples(spark, data_dir, as_of)
     scored = training_jobs.train_classifier(Store.temporary(spark), rows, model_inputs())
     return scored.select(*_SPLIT_GAME, "is_win", "win_probability", "predicted_win")
@@ -68,13 +69,15 @@ def prediction_intervals(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, coverage: float = 0.8
 ) -> DataFrame:
     """Every game's predicted spread with a range that should usually hold the real one."""
-    rows = evaluation.with_intervals(_split_examples(spark, data_dir, as_of), model_inputs(), coverage)
+    examples = _split_examples(spark, data_dir, as_of)
+    rows = evaluation.with_intervals(examples, model_inputs(), coverage)
     return rows.select(*_SPLIT_GAME, "spread", "predicted_spread", "spread_low", "spread_high")
 
 
 def select_model_inputs(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """The model's inputs in the order of a forward selection, with the error after each."""
-    ranking = Moments.of(Dataset(spark, data_dir).training(as_of), model_inputs()).forward_selection()
+    rows = Dataset(spark, data_dir).training(as_of)
+    ranking = Moments.of(rows, model_inputs()).forward_selection()
     return local_frame(
         spark,
         [(number, name, rmse) for number, (name, rmse) in enumerate(ranking, start=1)],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.operators import distributions, moments, profile
-from courtform.operators.frames import stack
+from courtform.operators.frames import stack, use_all_cores
 from courtform.operators.ordering import first_ranked
 from courtform.plans import exploration, players, raw
 from courtform.queries.dataset import TODAY, Dataset
@@ -26,7 +26,8 @@ def describe_numbers(spark: SparkSession, data_dir: str, as_of: date = TODAY) ->
 
 def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct values and commonest value of each text column of the raw tables."""
-    return _per_raw_table(Inputs(spark, data_dir), profile.describe_text)
+    inputs = Inputs(spark, data_dir)
+    return _per_raw_table(inputs, lambda rows: profile.describe_text(use_all_cores(rows)))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,11 @@ def correlation_pairs(spark: SparkSession, data_dir: str, as_of: date = TODAY) -
     return moments.correlation_pairs(Dataset(spark, data_dir).training(as_of), _PLOTTED)
 
 
+def correlation_matrix(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+    """The same correlations as a square table, for reading."""
+    return moments.correlation_matrix(Dataset(spark, data_dir).training(as_of), _PLOTTED)
+
+
 def rarest_spreads(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, count: int = 30
 ) -> DataFrame:
@@ -65,7 +71,8 @@ def drop_rare_spreads(
     counted = distributions.with_frequency(training, "spread", "spread_count")
     judged = counted.withColumn("is_kept", F.col("spread_count") >= min_count)
     kept = Table(f"common_spreads_{as_of:%Y%m%d}", training.schema, key=("game_key",))
-    (store or Store.temporary(spark)).replace(kept, judged.where("is_kept").select(training.columns))
+    store = store or Store.temporary(spark)
+    store.replace(kept, judged.where("is_kept").select(training.columns))
     return judged.select("game_key", "spread", "spread_count", "is_kept")
 
 
@@ -82,11 +89,14 @@ def spread_distribution(spark: SparkSession, data_dir: str, as_of: date = TODAY)
 
 def spread_density(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """The smooth density of the spread per season: the outline of a violin plot."""
-    curves = distributions.kernel_density(Dataset(spark, data_dir).training(as_of), "spread", "season")
+    training = Dataset(spark, data_dir).training(as_of)
+    curves = distributions.kernel_density(training, "spread", "season")
     return curves.withColumnRenamed("point", "spread_point")
 
 
-def pair_density(spark: SparkSession, data_dir: str, as_of: date = TODAY, bins: int = 10) -> DataFrame:
+def pair_density(
+    spark: SparkSession, data_dir: str, as_of: date = TODAY, bins: int = 10
+) -> DataFrame:
     """Games per grid cell for each two of a team's own variables, without blowout wins."""
     training = Dataset(spark, data_dir).training(as_of)
     games = training.where(F.col("spread") <= exploration.BLOWOUT_SPREAD)
@@ -108,7 +118,10 @@ def slice_team_season(
 
 
 def sort_by_feature(
-    spark: SparkSession, data_dir: str, as_of: date = TODAY, feature: str = "incoming_wma_20_off_rtg"
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = TODAY,
+    feature: str = "incoming_wma_20_off_rtg",
 ) -> DataFrame:
     """All home wins short of a blowout, numbered in the order of one feature."""
     wins = exploration.within_spreads(Dataset(spark, data_dir).training(as_of))
@@ -124,7 +137,7 @@ def window_size_comparison(
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct lines, games, players and teams in the player table, by month and in all."""
+    """Estimated distinct lines, games, players and teams of the player table, monthly and total."""
     return players.approximate_key_counts(Inputs(spark, data_dir).read("player_box"))
 
 

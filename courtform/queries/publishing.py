@@ -45,6 +45,19 @@ def fixture_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_files.fixtures(files)
 
 
+def unreadable_schedule_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier schedule files that `fixture_labels` skips, and what is wrong with each."""
+    return schedule_files.unreadable_files(Inputs(spark, data_dir).read("upcoming_files"))
+
+
+def columnar_schedule_files(
+    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = SCHEDULE_DAYS
+) -> DataFrame:
+    """The coming games in the column-oriented JSON that readers of the earlier files expect."""
+    fetches = Inputs(spark, data_dir).read("schedule_pages")
+    return schedule_files.as_files(upcoming_games(fetches, today, days))
+
+
 def player_box_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw player table as CSV, and return it imported again."""
     store = Store.temporary(spark)
@@ -54,8 +67,8 @@ def player_box_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_model_game_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feature table partitioned by game date, and summarize each partition."""
-    features = Dataset(spark, data_dir).features
-    stored = publish.publish_partitioned(Store.temporary(spark), "model_game", features, "game_date")
+    features, store = Dataset(spark, data_dir).features, Store.temporary(spark)
+    stored = publish.publish_partitioned(store, "model_game", features, "game_date")
     return stored.groupBy("game_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("game_key").alias("game_count"),

@@ -50,7 +50,8 @@ def predict_upcoming(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     train_linear_model(store, training.training_set(features, data.timeline, today), model_inputs())
     upcoming = schedule.upcoming_games(data.inputs.read("schedule_pages"), today)
     saved = catalog_entry(store, BASELINE_MODEL)
-    return scoring.predict_fixtures(upcoming, form.team_snapshot(features), saved).drop("model_name")
+    forecast = scoring.predict_fixtures(upcoming, form.team_snapshot(features), saved)
+    return forecast.drop("model_name")
 
 
 def predict_all_pairings(spark: SparkSession, data_dir: str, season: int = 2021) -> DataFrame:

@@ -7,7 +7,8 @@ WITH files AS (
 ), file_cells AS (
     SELECT file_id, name, unnest(map_keys(cells)) AS position, unnest(map_values(cells)) AS cell
     FROM file_columns
-    WHERE regexp_full_match(name, 'game_(key|date|day|start_time)|(visitor|home)_team_name|(away|home)_abbr')
+    WHERE name IN ('game_key', 'game_date', 'game_day', 'game_start_time',
+        'visitor_team_name', 'away_abbr', 'home_team_name', 'home_abbr')
 )
 SELECT *, concat(
     coalesce(visitor_team_name, 'None'), ' vs. ', coalesce(home_team_name, 'None'),

@@ -10,6 +10,7 @@ SELECT team, games_played, last_game_date,
     ((2 * is_win[1] - 1) * coalesce(list_position(is_win, 1 - is_win[1]) - 1, games_played))::INT
         AS streak_counter_is_win,
     CASE WHEN list_count(COLUMNS('pace|.*off_rtg')[:20]) = 20
-        THEN list_sum(list_transform(COLUMNS('pace|.*off_rtg')[:20], lambda x, i: x * (21 - i))) / 210
+        THEN list_sum(list_transform(
+            COLUMNS('pace|.*off_rtg')[:20], lambda x, i: x * (21 - i))) / 210
     END AS "wma_20_\0"
 FROM newest_first

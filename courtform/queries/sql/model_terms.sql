@@ -5,7 +5,8 @@ WITH terms AS (
     FROM spread_models
 ), bound AS (
     SELECT *,
-        CASE WHEN input_name = 'opponent_incoming_is_win_streak' THEN 'incoming_is_win_streak_opponent'
+        CASE WHEN input_name = 'opponent_incoming_is_win_streak'
+                THEN 'incoming_is_win_streak_opponent'
             WHEN starts_with(input_name, 'incoming_wma_')
                 THEN replace(input_name, 'opponnent', 'opponent')
             ELSE input_name END AS name,

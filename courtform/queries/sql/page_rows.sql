@@ -16,21 +16,28 @@ WITH current_pages AS (
     FROM (
         SELECT kind, page_path, fetch_id,
             unnest(found) AS markup, generate_subscripts(found, 1) AS table_no
-        FROM (SELECT *, regexp_extract_all(html, '(?is)<table.*?</table>') AS found FROM current_pages)
+        FROM (
+            SELECT *, regexp_extract_all(html, '(?is)<table.*?</table>') AS found FROM current_pages
+        )
     )
     ORDER BY table_no
 ), table_rows AS (
-    SELECT * EXCLUDE (markup, found), unnest(found) AS markup, generate_subscripts(found, 1) AS place
+    SELECT * EXCLUDE (markup, found),
+        unnest(found) AS markup, generate_subscripts(found, 1) AS place
     FROM (
         SELECT *, regexp_extract_all(markup, '(?is)<tr.*?</tr>') AS found,
             len(regexp_extract_all(regexp_extract(markup, '(?is)^.*?<tbody'), '(?i)<tr')) AS above,
-            len(regexp_extract_all(regexp_extract(markup, '(?is)<tbody.*</tbody'), '(?i)<tr')) AS body
+            len(regexp_extract_all(regexp_extract(markup, '(?is)<tbody.*</tbody'), '(?i)<tr'))
+                AS body
         FROM page_tables
         WHERE table_id NOT LIKE '%-advanced'
     )
 ), raw_cells AS (
-    SELECT * EXCLUDE (markup, found), unnest(found) AS cell, generate_subscripts(found, 1) AS cell_no
-    FROM (SELECT *, regexp_extract_all(markup, '(?is)<t[dh][ >].*?</t[dh]>') AS found FROM table_rows)
+    SELECT * EXCLUDE (markup, found),
+        unnest(found) AS cell, generate_subscripts(found, 1) AS cell_no
+    FROM (
+        SELECT *, regexp_extract_all(markup, '(?is)<t[dh][ >].*?</t[dh]>') AS found FROM table_rows
+    )
 ), cells AS (
     SELECT *, string_split(regexp_replace(cell, '<[^>]*>', '', 'g'), '&') AS pieces FROM raw_cells
 )

@@ -2,7 +2,8 @@
 WITH played AS (
     SELECT player_stat_key, player_key, game_date, starter_flag,
         row_number() OVER history AS place,
-        row_number() OVER (PARTITION BY player_key, starter_flag ORDER BY game_date, player_stat_key)
+        row_number()
+            OVER (PARTITION BY player_key, starter_flag ORDER BY game_date, player_stat_key)
             AS place_among_equals,
         list(COLUMNS('^(?:seconds_played|pts|plus_minus)$'))
             OVER (history ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS "incoming_wma_10_\0"

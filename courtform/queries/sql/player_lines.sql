@@ -1,7 +1,8 @@
 -- Every player's line in every basic table.
 WITH lines AS (
     SELECT page_path, th['player'] AS who,
-        regexp_extract(table_id, '^box-(.*)-([^-]*)-basic$', ['team_abbrev', 'stat_period']) AS part,
+        regexp_extract(table_id, '^box-(.*)-([^-]*)-basic$', ['team_abbrev', 'stat_period'])
+            AS part,
         row_number() OVER (PARTITION BY page_path, table_id ORDER BY body_row)::INT AS slot_no,
         [nullif(td[stat].text, '') FOR stat IN [
             'reason', 'mp', 'fg', 'fga', 'fg_pct', 'fg3', 'fg3a', 'fg3_pct', 'ft', 'fta', 'ft_pct',

@@ -1,5 +1,5 @@
 -- Nulls in the required columns of the finished listings.
-SELECT column_name, rows_checked, rows_checked - filled AS null_rows, rows_checked = filled AS passed
+SELECT column_name, rows_checked, rows_checked - filled AS null_rows, null_rows = 0 AS passed
 FROM (
     SELECT count(*) AS rows_checked, count(COLUMNS('^game_key$|^game_date$|_name$|_abbr$'))
     FROM listed_games

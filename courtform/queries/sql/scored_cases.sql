@@ -1,7 +1,8 @@
 -- Status, prediction and winner for the rows of a table "cases"; see bound_values.
 WITH sums AS (
     SELECT case_id, bool_or(NOT is_bound OR weight IS NULL) AS is_bad,
-        bool_or(input_value IS NULL) AS is_missing, sum(weight * input_value ORDER BY input_no) AS total
+        bool_or(input_value IS NULL) AS is_missing,
+        sum(weight * input_value ORDER BY input_no) AS total
     FROM bound_values
     GROUP BY case_id
 )

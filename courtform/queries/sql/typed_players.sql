@@ -2,7 +2,8 @@
 SELECT *, seconds_played IS NOT NULL AND plus_minus IS NOT NULL AS has_played
 FROM (
     SELECT
-        COLUMNS('^(player.*|game_.*|h_or_a|team_abbrev|stat_period|reason|mp|starter_flag|load_.*)$'),
+        COLUMNS('^player|^game_'), h_or_a, team_abbrev, stat_period, reason, mp, starter_flag,
+        load_datetime,
         TRY_CAST(regexp_extract(
             COLUMNS('^(fg3?a?|fta?|[odt]rb|ast|stl|blk|tov|pf|pts|plus_minus)$'),
             '^ *([+-]?[0-9]{1,9}) *$', 1) AS INT),

@@ -4,7 +4,8 @@ WITH histories AS (
         PARTITION BY metric_name, team ORDER BY game_date, game_key, is_home_team
         ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS earlier
     FROM (SELECT * FROM team_game_metrics)
-    UNPIVOT INCLUDE NULLS (value FOR metric_name IN (COLUMNS('pace|_pct|_rate|_rtg|_proportion|_minus')))
+    UNPIVOT INCLUDE NULLS (
+        value FOR metric_name IN (COLUMNS('pace|_pct|_rate|_rtg|_proportion|_minus')))
 ), averaged AS (
     SELECT *, CASE WHEN is_home_team = 1 AND list_count(earlier) = 20 THEN
         list_sum(list_transform(earlier[21 - window_size:], lambda x, weight: x * weight))

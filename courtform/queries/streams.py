@@ -48,7 +48,7 @@ def stream_lineup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's lineup figures, kept from a stream of player loads."""
     store = Store.temporary(spark)
     loads.maintain_lineups(store, Inputs(spark, data_dir).stream("player_box")).awaitTermination()
-    return store.read(loads.LINEUPS)
+    return store.read(loads.LINEUPS).drop("game_date")
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system the session can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -39,9 +41,14 @@ class Files:
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"{path} was created by another writer")
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def create_temporary_folder(self, path: str) -> Callable[[], object]:
+        """Create a folder that goes when the application ends, or when the result is called.
+
+        The path must be new, so nothing but what this run put there is ever removed.
+        """
         if self.exists(path):
             raise FileExistsError(path)
-        self._system.mkdirs(self._path(path))
-        self._system.deleteOnExit(self._path(path))
+        folder = self._path(path)
+        self._system.mkdirs(folder)
+        self._system.deleteOnExit(folder)
+        return lambda: self._system.delete(folder, True)

@@ -1,33 +1,40 @@
 """Intermediate results in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from courtform.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that all executors share and that lasts as long as the application."""
+    """A new folder that all executors share.
+
+    It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
     folder = f"{_shared_folder(spark)}/courtform-{uuid4().hex}"
-    Files(spark, folder).create_temporary_folder(folder)
+    remove = Files(spark, folder).create_temporary_folder(folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside, for work that has stored its results by the end."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result with several readers.
 
@@ -39,8 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return tempfile.gettempdir()

@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from courtform.jobs.features import update_features
-from courtform.jobs.merge import Backlog, merge_latest, replace_keys, with_displaced, with_keys
+from courtform.jobs.merge import Backlog, merge_latest, replace_keys
 from courtform.jobs.tables import CHANGED_GAMES, GAMES, PLAYER_BOX
+from courtform.operators.frames import with_keys
 from courtform.plans.audits import load_counts
 from courtform.plans.form import LIVE_METRICS, live_form, team_timeline
 from courtform.plans.team_games import appearances, lineup_stats, team_perspective
-from courtform.schemas import DATE, DOUBLE, INT, LONG, TEXT, average_columns, schema_of, typed_schema
+from courtform.schemas import DATE, DOUBLE, INT, LONG, TEXT, average_columns, typed_schema
 from courtform.sources.store import Store, Table
 from courtform.streaming.runner import start, start_batches
 
 LINEUPS = Table(
     "lineup_stats",
     typed_schema(
-        game_key=TEXT, h_or_a=TEXT, starter_minutes_played_proportion=DOUBLE, bench_plus_minus=LONG
+        game_key=TEXT,
+        h_or_a=TEXT,
+        game_date=DATE,
+        starter_minutes_played_proportion=DOUBLE,
+        bench_plus_minus=LONG,
     ),
     key=("game_key", "h_or_a"),
+    dated_by="game_date",
 )
 LIVE_FORM = Table(
     "live_team_form",
@@ -49,16 +55,17 @@ LOAD_COUNTS = Table(
 # These two streams remember their own current rows, so they can run beside the feature stream.
 _LINEUP_PLAYERS = replace(PLAYER_BOX, name="lineup_players")
 _LIVE_GAMES = replace(GAMES, name="live_games")
-_CHANGED_LINEUPS = Table("changed_lineups", schema_of(["game_key"]))
-_CHANGED_TEAMS = Table("changed_teams", schema_of(["team"]))
+_CHANGED_LINEUPS = Table("changed_lineups", typed_schema(game_key=TEXT))
+_CHANGED_TEAMS = Table("changed_teams", typed_schema(team=TEXT))
 
 
-def maintain_players(store: Store, player_box: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_players(
+    store: Store, player_box: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the latest load of every player line."""
 
     def apply(batch: DataFrame) -> None:
-        Backlog(store, CHANGED_GAMES).add_batch(PLAYER_BOX, batch)
-        merge_latest(store, PLAYER_BOX, batch)
+        merge_latest(store, PLAYER_BOX, batch, note=Backlog(store, CHANGED_GAMES).add)
 
     return start_batches(store, "players", every, apply, player_box)
 
@@ -70,23 +77,24 @@ def maintain_features(
     backlog = Backlog(store, CHANGED_GAMES)
 
     def apply(new_games: DataFrame, new_players: DataFrame) -> None:
-        for table, batch in ((GAMES, new_games), (PLAYER_BOX, new_players)):
-            backlog.add_batch(table, batch)
-            merge_latest(store, table, batch)
+        merge_latest(store, GAMES, new_games, note=backlog.add)
+        merge_latest(store, PLAYER_BOX, new_players, note=backlog.add)
         update_features(store)
 
     return start_batches(store, "features", every, apply, games, player_box)
 
 
-def maintain_lineups(store: Store, player_box: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_lineups(
+    store: Store, player_box: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `LINEUPS` current by redoing the games whose player lines change."""
     backlog = Backlog(store, _CHANGED_LINEUPS)
 
     def apply(batch: DataFrame) -> None:
-        backlog.add_batch(_LINEUP_PLAYERS, batch)
-        merge_latest(store, _LINEUP_PLAYERS, batch)
+        merge_latest(store, _LINEUP_PLAYERS, batch, note=backlog.add)
         games = backlog.pending()
-        replace_keys(store, LINEUPS, games, lineup_stats(with_keys(store.read(_LINEUP_PLAYERS), games)))
+        players = with_keys(store.read(_LINEUP_PLAYERS), games)
+        replace_keys(store, LINEUPS, games, lineup_stats(players))
         backlog.clear()
 
     return start_batches(store, "lineups", every, apply, player_box)
@@ -97,8 +105,7 @@ def maintain_live_form(store: Store, games: DataFrame, every: str | None = None)
     backlog = Backlog(store, _CHANGED_TEAMS)
 
     def apply(batch: DataFrame) -> None:
-        backlog.add(appearances(with_displaced(store, _LIVE_GAMES, batch)))
-        merge_latest(store, _LIVE_GAMES, batch)
+        merge_latest(store, _LIVE_GAMES, batch, note=lambda rows: backlog.add(appearances(rows)))
         teams, current = backlog.pending(), store.read(_LIVE_GAMES)
         sides = with_keys(team_perspective(current), teams)
         replace_keys(store, LIVE_FORM, teams, live_form(sides, team_timeline(current)))

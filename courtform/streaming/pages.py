@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from courtform.functions.dates import wall_clock
-from courtform.jobs.merge import Backlog, merge_latest, replace_keys, with_displaced, with_keys
+from courtform.jobs.merge import Backlog, merge_latest, replace_keys
 from courtform.jobs.publish import UPCOMING_GAMES, export
 from courtform.jobs.tables import CHANGED_GAMES, GAMES, PLAYER_BOX, REJECTS
+from courtform.operators.frames import with_keys
 from courtform.plans import assembly, schedule
 from courtform.plans.box_scores import parse_box_fetches
 from courtform.plans.pages import FETCH_ORDER
-from courtform.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, schema_of, typed_schema
+from courtform.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, typed_schema
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Store, Table
 from courtform.streaming.runner import start_batches
@@ -27,8 +27,8 @@ _GRID = ArrayType(ArrayType(TEXT))
 
 
 def _parsed_pages(name: str, **content: ArrayType) -> Table:
-    schema = typed_schema(page_path=TEXT, succeeded=BOOLEAN, fetched_at=TIMESTAMP, fetch_id=LONG, **content)
-    return Table(name, schema, key=("page_path",), dated_by="fetched_at")
+    fetch = {"page_path": TEXT, "succeeded": BOOLEAN, "fetched_at": TIMESTAMP, "fetch_id": LONG}
+    return Table(name, typed_schema(**fetch, **content), key=("page_path",), dated_by="fetched_at")
 
 
 _UPCOMING_PAGES = _parsed_pages("parsed_upcoming_pages", listings=_GRID)
@@ -40,7 +40,7 @@ _BOX_PAGES = _parsed_pages(
     player_tables=ArrayType(TEXT),
     player_lines=ArrayType(_GRID),
 )
-_RELISTED_GAMES = Table("relisted_games", schema_of(["game_key"]))
+_RELISTED_GAMES = Table("relisted_games", typed_schema(game_key=TEXT))
 
 
 def maintain_raw_tables(
@@ -53,26 +53,30 @@ def maintain_raw_tables(
     """Keep the games, player and rejects tables equal to what the current pages say.
 
     A batch redoes the games that its schedules list or used to list, and those that link to its
-    box pages.
+    box pages. Stored games that no streamed schedule has listed are left alone.
     """
     backlog = Backlog(store, _RELISTED_GAMES)
 
     def listings() -> DataFrame:
         return schedule.listings_of(store.read(_SCHEDULE_PAGES))
 
+    def note_schedules(pages: DataFrame) -> None:
+        backlog.add(schedule.listings_of(pages))
+
+    def note_box_scores(pages: DataFrame) -> None:
+        backlog.add(with_keys(listings(), pages.selectExpr("page_path AS box_score_url")))
+
     def apply(new_schedules: DataFrame, new_boxes: DataFrame) -> None:
         schedules, boxes = schedule.current_schedules(new_schedules), parse_box_fetches(new_boxes)
-        if backlog.is_kept:
-            schedules, boxes = materialize(schedules), materialize(boxes)
-            relisted = schedule.listings_of(with_displaced(store, _SCHEDULE_PAGES, schedules))
-            refetched = with_keys(listings(), boxes.selectExpr("page_path AS box_score_url"))
-            backlog.add(relisted.unionByName(refetched))
-        merge_latest(store, _SCHEDULE_PAGES, schedules, FETCH_ORDER)
-        merge_latest(store, _BOX_PAGES, boxes, FETCH_ORDER)
+        merge_latest(store, _SCHEDULE_PAGES, schedules, FETCH_ORDER, note_schedules)
+        merge_latest(store, _BOX_PAGES, boxes, FETCH_ORDER, note_box_scores)
         if not backlog.is_clear():
             _reassemble(store, listings(), backlog.pending(), clock())
             backlog.clear()
 
+    # On a store that other jobs have filled, go key by key from the very first batch.
+    if store.exists(GAMES) and not store.exists(_SCHEDULE_PAGES):
+        backlog.clear()
     return start_batches(store, "raw_tables", every, apply, schedule_fetches, box_fetches)
 
 
@@ -89,7 +93,8 @@ def maintain_schedule(
         merge_latest(store, _UPCOMING_PAGES, schedule.current_schedules(batch), FETCH_ORDER)
         start, end = schedule.upcoming_range(today(), days)
         pages = store.read(_UPCOMING_PAGES).where(schedule.page_covers(start, end))
-        export(store, UPCOMING_GAMES, schedule.announced(schedule.listings_of(pages), start, end), "json")
+        upcoming = schedule.announced(schedule.listings_of(pages), start, end)
+        export(store, UPCOMING_GAMES, upcoming, "json")
 
     return start_batches(store, "schedule", every, apply, schedule_fetches)
 
@@ -97,11 +102,11 @@ def maintain_schedule(
 def _reassemble(store: Store, listings: DataFrame, keys: DataFrame | None, now: datetime) -> None:
     """Replace all that is stored for the game ``keys`` by what the current pages give."""
     games = materialize(assembly.finished_games(with_keys(listings, keys)))
-    pages = with_keys(store.read(_BOX_PAGES), games.selectExpr("box_score_url AS page_path"))
+    pages = with_keys(store.read(_BOX_PAGES), assembly.linked_paths(games))
     linked = assembly.link_box_pages(games, pages)
     Backlog(store, CHANGED_GAMES).add(games if keys is None else keys)
 
-    stamp = {"load_datetime": wall_clock(now)}
-    replace_keys(store, GAMES, keys, assembly.game_rows(linked).drop("box_fetch_id").withColumns(stamp))
-    replace_keys(store, PLAYER_BOX, keys, assembly.player_rows(linked).withColumns(stamp))
+    game_rows, player_rows = assembly.stamped_rows(linked, now)
+    replace_keys(store, GAMES, keys, game_rows)
+    replace_keys(store, PLAYER_BOX, keys, player_rows)
     replace_keys(store, REJECTS, keys, assembly.rejected(linked))

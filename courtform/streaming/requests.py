@@ -18,7 +18,11 @@ _ANSWER_SCHEMA = schema_of(
 
 
 def answer_stream(
-    store: Store, matchups: DataFrame, team_docs: DataFrame, models: DataFrame, every: str | None = None
+    store: Store,
+    matchups: DataFrame,
+    team_docs: DataFrame,
+    models: DataFrame,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append one answer per request. Spark's file sink commits each batch exactly once."""
     writer = answer_requests(matchups, team_docs, models).writeStream.format("parquet")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from courtform.operators.frames import stack
+from courtform.sources.scratch import scratch_scope
 from courtform.sources.store import Store
 
 
@@ -24,13 +25,14 @@ def start_batches(
 
     The streams share one query, so the store has a single writer and one position to resume from.
     """
-    numbered = [stream.withColumn("_stream", F.lit(number)) for number, stream in enumerate(streams)]
+    numbered = [rows.withColumn("_stream", F.lit(number)) for number, rows in enumerate(streams)]
 
     def split_and_apply(batch: DataFrame, _batch_id: int) -> None:
         parts = (
             batch.where(F.col("_stream") == number).select(*stream.columns)
             for number, stream in enumerate(streams)
         )
-        apply(*parts)
+        with scratch_scope():
+            apply(*parts)
 
     return start(stack(numbered).writeStream.foreachBatch(split_and_apply), store, name, every)

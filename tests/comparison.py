@@ -30,7 +30,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, matched by name, with the same types and the same rows."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    actual_types, expected_types = ({(f.name, f.type) for f in t.schema} for t in (actual, expected))
+    actual_types = {(field.name, field.type) for field in actual.schema}
+    expected_types = {(field.name, field.type) for field in expected.schema}
     assert actual_types == expected_types, actual_types ^ expected_types
     assert_same_rows(_rows(actual), _rows(expected.select(actual.column_names)))
 

@@ -39,7 +39,9 @@ def add_file(folder: Path, table: str, rows: Sequence[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_SCHEMAS[table])), path)
 
 
-def game(key: str, day: date, home: str, away: str, home_pts="100", visitor_pts="90", **more) -> dict:
+def game(
+    key: str, day: date, home: str, away: str, home_pts="100", visitor_pts="90", **more
+) -> dict:
     """A raw game with readable rates."""
     return {
         "game_key": key,
@@ -56,7 +58,9 @@ def game(key: str, day: date, home: str, away: str, home_pts="100", visitor_pts=
     }
 
 
-def line(of: dict, side: str, player: str, starts: bool, mp="24:00", plus_minus="+1", **more) -> dict:
+def line(
+    of: dict, side: str, player: str, starts: bool, mp="24:00", plus_minus="+1", **more
+) -> dict:
     """A raw player line of the game ``of``."""
     return {
         "player_stat_key": f"{of['game_key']}|{player}|game",
@@ -78,11 +82,12 @@ def line(of: dict, side: str, player: str, starts: bool, mp="24:00", plus_minus=
 def lineups(of: dict) -> list[dict]:
     """A starter and a reserve for each side of a game."""
     draw = random.Random(of["game_key"])
-    return [
-        line(of, side, f"{side}{slot}", slot == 0, f"{draw.randint(5, 40)}:30", str(draw.randint(-9, 9)))
-        for side in "ha"
-        for slot in range(2)
-    ]
+
+    def random_line(side: str, slot: int) -> dict:
+        mp, plus_minus = f"{draw.randint(5, 40)}:30", str(draw.randint(-9, 9))
+        return line(of, side, f"{side}{slot}", slot == 0, mp, plus_minus)
+
+    return [random_line(side, slot) for side in "ha" for slot in range(2)]
 
 
 def league(seed: int, size: int = 90) -> tuple[list[dict], list[dict]]:
@@ -105,7 +110,8 @@ def league(seed: int, size: int = 90) -> tuple[list[dict], list[dict]]:
 def corrections(seed: int, games: list[dict], players: list[dict]) -> tuple[list[dict], list[dict]]:
     """Later loads of every kind that a league may get."""
     draw = random.Random(seed)
-    first, second, third, fourth = ({**row, "load_datetime": RELOADED} for row in draw.sample(games, 4))
+    reloaded = [{**row, "load_datetime": RELOADED} for row in draw.sample(games, 4)]
+    first, second, third, fourth = reloaded
     late = game(f"L{seed}", date(2019, 6, 3), "Owls", "Pikes", load_datetime=RELOADED)
     new = game(f"N{seed}", date(2019, 10, 2), "Rovers", "Owls", load_datetime=RELOADED)
     new_games = [

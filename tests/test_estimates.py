@@ -29,7 +29,7 @@ def test_distinct_counts_are_close_and_ignore_repeated_rows(spark, large_dir):
 def test_quartiles_are_values_near_the_right_rank(spark, large_dir):
     lines = duckdb_over(large_dir).sql(statement("typed_players")).to_arrow_table().to_pandas()
     values = lines.melt("team_abbrev", ["seconds_played", "pts", "plus_minus"]).dropna()
-    groups = {key: np.sort(group.value) for key, group in values.groupby(["team_abbrev", "variable"])}
+    groups = {key: np.sort(rows.value) for key, rows in values.groupby(["team_abbrev", "variable"])}
 
     estimates = profiling.approx_player_quartiles(spark, large_dir).collect()
     assert len(estimates) == len(groups)

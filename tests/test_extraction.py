@@ -48,7 +48,8 @@ def test_player_lines_survive_any_style_of_markup(spark):
             name, key = draw.choice(values[:-1]), f"p'{slot}"
             link = draw.choice([None, "/p?a=1&b=2"])
             stats = {stat: draw.choice(values) for stat in ("reason", *schemas.PLAYER_STATS)}
-            expected.append((f"/{page}", "A-B", "game", slot, name, link, key, *(v or None for v in stats.values()), slot <= 5))
+            read = [value or None for value in stats.values()]
+            expected.append((f"/{page}", "A-B", "game", slot, name, link, key, *read, slot <= 5))
             cells = [
                 element(draw, "td", element(draw, "span", html.escape(value)), data_stat=stat)
                 for stat, value in stats.items()
@@ -58,7 +59,8 @@ def test_player_lines_survive_any_style_of_markup(spark):
             who = element(draw, "a", html.escape(name), **({"href": link} if link else {}))
             head = element(draw, "th", who, data_stat="player", data_append_csv=key)
             rows.append(element(draw, "tr", head + "".join(cells)))
-        table = element(draw, "table", element(draw, "tbody", "".join(rows)), id="box-A-B-game-basic")
+        body = element(draw, "tbody", "".join(rows))
+        table = element(draw, "table", body, id="box-A-B-game-basic")
         fetches.append(fetch(f"/{page}", draw.choice([table, f"<div><!--\n{table}--></div>"])))
     assert_same_rows(box_scores.player_lines(parsed(spark, *fetches)).collect(), expected)
 
@@ -76,7 +78,8 @@ def test_only_real_players_take_slots(spark):
         attribute = f' data-append-csv="{key}"' if key is not None else ""
         return f'<tr><th data-stat="player"{attribute}>{name}</th></tr>'
 
-    body = row("One") + row("Reserves") + row("No id", None) + "<tr></tr>" + row("Two", "") + row("One")
+    no_players = row("Reserves") + row("No id", None) + "<tr></tr>"
+    body = row("One") + no_players + row("Two", "") + row("One")
     table = f"<thead>{row('Starters')}</thead><tbody>{body}</tbody><tfoot>{row('Totals')}</tfoot>"
     page = fetch(
         "/",
@@ -99,17 +102,20 @@ def test_third_overtimes_appear_only_in_long_form(spark):
         fetch("/whole", f"<!--<table id=line_score>{HEADERS}{side}{side}</table>-->"),
         fetch("/one-side", f"<table id=line_score>{HEADERS}{side}</table>"),
     )
-    assert box_scores.line_scores(pages).collect() == [("/whole", *2 * ["1", None, "x", "4", "5", " 6"])]
+    wide = ["1", None, "x", "4", "5", " 6"]
+    assert box_scores.line_scores(pages).collect() == [("/whole", *wide, *wide)]
     home = box_scores.period_scores(pages).where("h_or_a = 'h'").drop("page_path", "h_or_a")
     points = [1, None, None, 4, 5, 6, 7]
     assert_same_rows(home.collect(), [(n, n > 4, value) for n, value in enumerate(points, start=1)])
 
 
 def test_scripts_inner_tables_and_cut_pages_do_no_harm(spark):
-    side = "<tr><td data-stat=pace>9<table><tr><td data-stat=efg_pct>8</table><td data-stat=ft_rate>"
+    inner = "<table><tr><td data-stat=efg_pct>8</table>"
+    side = f"<tr><td data-stat=pace>9{inner}<td data-stat=ft_rate>"
     decoy = f"<script>'<table id=four_factors>{HEADERS}<tr><tr></table>'</script>"
     filler = "<p>x</p>" * 200_000
-    page = fetch("/", f"{decoy}{filler}<table><td><table id=four_factors>{HEADERS}{side}{side}.2</t")
+    cut_short = f"<table><td><table id=four_factors>{HEADERS}{side}{side}.2</t"
+    page = fetch("/", decoy + filler + cut_short)
     away, home = (["98", None, None, None, rate, None] for rate in ("", ".2"))
     assert box_scores.four_factors(parsed(spark, page)).collect() == [("/", *away, *home)]
 
@@ -125,8 +131,9 @@ def test_schedule_rows_are_numbered_among_all_visible_body_rows(spark):
         game.replace(' csk="AAA.0"', ""),
     )
     page["html"] = f'<!-- <table id="schedule">{game}</table> -->{page["html"]}'
+    games = listed(spark, page).select("row_no", "game_key", "visitor_team_name", "attendance")
     assert_same_rows(
-        listed(spark, page).select("row_no", "game_key", "visitor_team_name", "attendance").collect(),
+        games.collect(),
         [(3, "AAA20210301BBB730p", "Team AAA", None), (4, None, "Team AAA", None)],
     )
 
@@ -161,7 +168,8 @@ def test_every_finished_game_is_loaded_or_rejected_for_the_first_reason(spark):
     )
     linked = assembly.link_box_pages(assembly.finished_games(games), pages)
     assert assembly.game_rows(linked).select("home_abbr", "home_pts").collect() == [("GOOD", "101")]
-    assert dict(assembly.player_rows(linked).groupBy("h_or_a").count().collect()) == {"a": 6, "h": 6}
+    sides = assembly.player_rows(linked).groupBy("h_or_a").count()
+    assert dict(sides.collect()) == {"a": 6, "h": 6}
     assert dict(assembly.rejected(linked).select("row_no", "reject_reason").collect()) == {
         3: "no_page",
         4: "fetch_failed",

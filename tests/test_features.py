@@ -16,6 +16,7 @@ from tests.conftest import Stopped
 from tests.samples import RELOADED, corrections, frame, game, league, line, lineups
 
 WINDOW = 3
+FORM = team_form_table(WINDOW)
 
 
 def tables(spark, games, players):
@@ -24,7 +25,8 @@ def tables(spark, games, players):
 
 def team_form(spark, games, players):
     game_loads, player_loads = tables(spark, games, players)
-    sides = team_games.scored_sides(raw.current_games(game_loads), raw.current_players(player_loads))
+    current = raw.current_games(game_loads), raw.current_players(player_loads)
+    sides = team_games.scored_sides(*current)
     return form.team_form(sides, form.team_timeline(game_loads), WINDOW)
 
 
@@ -35,7 +37,7 @@ def load(store: Store, games, players) -> None:
 
 def assert_equals_rebuild(store: Store, games, players) -> None:
     rebuilt = team_form(store.spark, games, players).toArrow()
-    assert_same_table(store.read(team_form_table(WINDOW)), rebuilt)
+    assert_same_table(store.read(FORM), rebuilt)
     snapshot = form.team_snapshot(form.model_game(store.spark.createDataFrame(rebuilt)), WINDOW)
     assert_same_table(features.read_documents(store), form.team_documents(snapshot))
 
@@ -51,14 +53,14 @@ def test_lineups_count_only_players_with_time_and_margin(spark):
         line(second, "a", "s", True, "0:00"),
         line(second, "a", "b", False, "0:00"),
     ]
-    stats = team_games.lineup_stats(frame(spark, players, schemas.PLAYER_BOX))
+    stats = team_games.lineup_stats(frame(spark, players, schemas.PLAYER_BOX)).drop("game_date")
     assert_same_rows(stats.collect(), [("A", "h", 0.75, -3), ("B", "a", None, 1)])
 
 
 def test_a_game_without_lineups_counts_for_rest_but_not_for_form(spark):
-    played = [(1, "100", "10"), (2, "100", "20"), (5, "90", "30"), (6, "100", "99"), (9, "80", "40")]
+    played = [(1, 100, 10), (2, 100, 20), (5, 90, 30), (6, 100, 99), (9, 80, 40)]
     games = [
-        game(f"G{day}", date(2021, 3, day), "Owls", f"Guest {day}", points, h_ff_pace=pace)
+        game(f"G{day}", date(2021, 3, day), "Owls", f"Guest{day}", str(points), h_ff_pace=str(pace))
         for day, points, pace in played
     ]
     players = [row for one in games if one["game_key"] != "G6" for row in lineups(one)]
@@ -73,12 +75,13 @@ def test_a_game_without_lineups_counts_for_rest_but_not_for_form(spark):
 def test_a_result_never_reaches_its_own_incoming_columns(spark):
     games, players = league(1)
     last = max(games, key=lambda row: row["game_date"])
-    changed = {**last, "home_pts": "1", **dict.fromkeys(schemas.RATE_COLUMNS, "7"), "load_datetime": RELOADED}
+    other_rates = dict.fromkeys(schemas.RATE_COLUMNS, "7")
+    changed = {**last, **other_rates, "home_pts": "1", "load_datetime": RELOADED}
     before, after = (
         team_form(spark, loads, players).where(f"game_key = '{last['game_key']}'").toArrow()
         for loads in (games, [*games, changed])
     )
-    incoming = ["is_home_team", *(name for name in before.column_names if name.startswith("incoming"))]
+    incoming = ["is_home_team", *(name for name in before.column_names if "incoming" in name)]
     assert before.num_rows == 2 and before["spread"] != after["spread"]
     assert_same_table(before.select(incoming), after.select(incoming))
 
@@ -86,7 +89,7 @@ def test_a_result_never_reaches_its_own_incoming_columns(spark):
 def test_a_strict_build_refuses_unreadable_numbers(spark, store):
     with pytest.raises(DataQualityError, match="n/a"):
         features.build_features(store, *tables(spark, *league(1)), WINDOW, strict=True)
-    assert not store.exists(team_form_table(WINDOW))
+    assert not store.exists(FORM)
 
 
 @pytest.mark.parametrize("cut", [False, True])
@@ -106,25 +109,25 @@ def test_a_refresh_continues_a_long_streak_and_leaves_earlier_months_alone(store
     games = [game(f"G{day}", date(2021, 1, day), "Owls", "Pikes") for day in range(1, 13)]
     load(store, games, [row for one in games for row in lineups(one)])
     features.update_features(store, WINDOW)
-    january = store.folders(team_form_table().name)
+    january = store.folders(FORM.name)
     assert features.update_features(store) == 0
-    assert store.folders(team_form_table().name) == january
+    assert store.folders(FORM.name) == january
 
     new = game("N", date(2021, 2, 1), "Owls", "Pikes")
     load(store, [new], lineups(new))
     assert features.update_features(store) == 2
-    assert set(january) < set(store.folders(team_form_table().name))
+    assert set(january) < set(store.folders(FORM.name))
     streaks = features.read_documents(store).select("team_doc_id", "streak_counter_is_win")
     assert dict(streaks.collect()) == {"Owls": 13, "Pikes": -13}
 
 
-@pytest.mark.parametrize("table", [team_form_table(), team_docs_table()], ids=lambda t: t.name)
+@pytest.mark.parametrize("table", [FORM, team_docs_table()], ids=lambda t: t.name)
 def test_a_stopped_refresh_is_completed_by_the_next(store, stop_at, table):
     games, players = league(6, size=60)
     load(store, games, players)
     features.update_features(store, WINDOW)
     last = max(games, key=lambda row: row["game_date"])
-    renamed = {**last, "home_team_name": "New", "visitor_team_name": "Newer", "load_datetime": RELOADED}
+    renamed = dict(last, home_team_name="New", visitor_team_name="Newer", load_datetime=RELOADED)
     load(store, [renamed], [])
 
     stop_at(table.name)

@@ -33,7 +33,7 @@ def test_numbers_are_read_strictly_under_either_ansi_setting(spark, configure, a
 
 def test_only_finite_values_pass(spark):
     values = frame(spark, zip([1.5, float("nan"), float("-inf"), None]), f"{VALUE} double")
-    assert [row[0] for row in values.select(numbers.finite(VALUE)).collect()] == [1.5, None, None, None]
+    assert values.select(numbers.finite(VALUE)).collect() == [(1.5,), (None,), (None,), (None,)]
 
 
 def test_seasons_start_in_july_but_in_november_2020(spark):
@@ -51,7 +51,8 @@ def test_dates_must_be_real_and_in_the_expected_form(spark):
     listed = {"Mon, Mar 1, 2021": date(2021, 3, 1), "Fri, Mar 01, 2021": date(2021, 3, 1)}
     unlisted = dict.fromkeys(["TBD", "Mar 1, 2021", "Tue, Feb 30, 2021", "", None])
     assert_maps(spark, dates.listed_date(F.col(VALUE)), listed | unlisted)
-    not_iso = dict.fromkeys(["2021-02-29", "2020-2-9", "2020-02-29T00", "0000-01-01", "2020-02-29\n"])
+    malformed = ["2020-2-9", "2020-02-29T00", "2020-02-29\n"]
+    not_iso = dict.fromkeys(["2021-02-29", "0000-01-01", *malformed])
     assert_maps(spark, dates.iso_date(F.col(VALUE)), {"2020-02-29": date(2020, 2, 29)} | not_iso)
 
 
@@ -77,12 +78,14 @@ def test_game_keys_need_codes_but_no_start_time(spark):
 
 
 def test_spreads_are_rounded_half_to_even(spark):
-    spreads = {3.26: 3.3, -3.26: -3.3, 0.25: 0.2, 0.35: 0.4, -0.25: -0.2, 0.25 + 1e-12: 0.2, 0.2501: 0.3}
+    halves = {0.25: 0.2, 0.35: 0.4, -0.25: -0.2, 0.25 + 1e-12: 0.2}
+    spreads = {3.26: 3.3, -3.26: -3.3, 0.2501: 0.3, **halves}
     assert_maps(spark, verdicts.point_spread(F.col(VALUE)), spreads, "double")
     assert_maps(spark, verdicts.point_spread(F.col(VALUE)).cast("string"), {-0.04: "0.0"}, "double")
 
 
 def test_only_whole_standard_json_objects_are_parsed(spark):
     objects = {' {"a": "b", "c": 1} ': {"a": "b", "c": "1"}, "{}": {}, '{"a": null}': {"a": None}}
-    others = ["", "[]", "null", "3", "{'a': 'b'}", '{"a": 1} x', '{"a": 1}}', '{"a"', '{},"b":{}', None]
+    broken = ["", "{'a': 'b'}", '{"a": 1} x', '{"a": 1}}', '{"a"', '{},"b":{}']
+    others = ["[]", "null", "3", None, *broken]
     assert_maps(spark, json_object(F.col(VALUE), "string"), objects | dict.fromkeys(others))

@@ -16,7 +16,8 @@ from tests.samples import box_page, frame, game, listing, schedule_page
 
 RUN_AT = datetime(2021, 3, 10, 6)
 MISSED, LAST_LOADED = date(2021, 1, 5), date(2021, 1, 20)
-NEW, NO_PAGE, YESTERDAY, TODAY = date(2021, 1, 21), date(2021, 3, 1), date(2021, 3, 9), RUN_AT.date()
+NEW, NO_PAGE = date(2021, 1, 21), date(2021, 3, 1)
+YESTERDAY, TODAY = date(2021, 3, 9), RUN_AT.date()
 
 
 def pages_with(spark, box_days=(MISSED, NEW, YESTERDAY, TODAY)) -> Pages:
@@ -42,7 +43,8 @@ def pages(spark) -> Pages:
 @pytest.fixture
 def started(spark, store):
     """A store whose games table holds one game twice."""
-    store.replace(GAMES, frame(spark, 2 * [game("OLD", LAST_LOADED, "Owls", "Pikes")], schemas.GAMES))
+    old = game("OLD", LAST_LOADED, "Owls", "Pikes")
+    store.replace(GAMES, frame(spark, [old, old], schemas.GAMES))
     return store
 
 
@@ -102,8 +104,9 @@ def test_a_strict_load_appends_nothing_if_a_game_is_rejected(store, pages):
 
 def test_a_strict_load_writes_nothing_if_a_required_column_is_null(spark, store, pages):
     keyless = schedule_page("2021_games-january", listing(NEW, "AAA", "BBB").replace("csk", "x"))
+    incomplete = Pages(frame(spark, [keyless], schemas.PAGES), pages.box_scores)
     with pytest.raises(DataQualityError, match="home_abbr"):
-        ingest(store, Pages(frame(spark, [keyless], schemas.PAGES), pages.box_scores), RUN_AT, NEW, strict=True)
+        ingest(store, incomplete, RUN_AT, NEW, strict=True)
     assert not store.exists(GAMES) and not store.exists(REJECTS)
 
 
@@ -122,8 +125,9 @@ def test_a_backfill_resumes_with_the_month_in_which_it_stopped(store, pages, sto
 
 def test_the_schedule_includes_both_ends_and_replaces_the_earlier_one(store, pages):
     publish.publish_schedule(store, pages.schedules, TODAY)
+    published = publish.published_schedule(store)
     assert_same_rows(
-        publish.published_schedule(store).select("game_date", "game_day", "home_team_name").collect(),
+        published.select("game_date", "game_day", "home_team_name").collect(),
         [("2021-03-10", "Wednesday", "Team BBB"), ("2021-03-24", "Wednesday", "Île \"d'Or\", N/S")],
     )
     publish.publish_schedule(store, pages.schedules, date(2021, 6, 1), days=3)

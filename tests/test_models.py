@@ -56,7 +56,8 @@ def train_and_test(scored) -> tuple[pd.DataFrame, pd.DataFrame]:
 @pytest.mark.parametrize("size", [1, 3, 300])
 def test_constant_empty_and_duplicate_inputs_do_not_disturb_a_fit(spark, size):
     draw = np.random.default_rng(size)
-    table = pd.DataFrame({"far": 1e7 + draw.normal(size=size), "tiny": 1e-4 * draw.normal(size=size)})
+    far, tiny = 1e7 + draw.normal(size=size), 1e-4 * draw.normal(size=size)
+    table = pd.DataFrame({"far": far, "tiny": tiny})
     table = table.assign(twin=table.far, constant=0.1, empty=np.nan, gappy=draw.normal(size=size))
     table["spread"] = table.far - 1e7 + 1e4 * table.tiny + draw.normal(size=size)
     table.loc[1::3, "gappy"] = np.nan
@@ -73,7 +74,8 @@ def test_the_baseline_model_is_the_least_squares_fit(spark, small_dir, rows):
     terms = modelling.train_spread_model(spark, small_dir).toPandas().set_index("term")
     assert set(terms.training_rows) == {len(rows)} and terms.weight["is_home_team"] == 0
     np.testing.assert_allclose(terms.fill_value[INPUTS], rows[INPUTS].mean())
-    predicted = rows[INPUTS].fillna(terms.fill_value) @ terms.weight[INPUTS] + terms.weight["intercept"]
+    filled = rows[INPUTS].fillna(terms.fill_value)
+    predicted = filled @ terms.weight[INPUTS] + terms.weight["intercept"]
     np.testing.assert_allclose(predicted, least_squares(rows, rows), atol=1e-7)
 
 
@@ -134,12 +136,14 @@ def test_upcoming_games_are_scored_with_the_home_teams_averages(spark, small_dir
         winner = game.home_team_name if round(spread, 1) > 0 else game.visitor_team_name
         expected.append((game.game_key, "ok", spread, winner))
     predicted = scoring.predict_upcoming(spark, small_dir)
-    assert_same_rows(predicted.select("game_key", "status", "predicted_spread", "winner").collect(), expected)
+    answers = predicted.select("game_key", "status", "predicted_spread", "winner")
+    assert_same_rows(answers.collect(), expected)
 
 
 def test_setup_stores_what_the_steps_give_one_by_one(spark, small_dir):
     def after_load(name: str) -> pd.DataFrame:
-        loaded = f"g AS ({statement('games_after_daily_load')}), p AS ({statement('players_after_daily_load')})"
+        games, players = statement("games_after_daily_load"), statement("players_after_daily_load")
+        loaded = f"g AS ({games}), p AS ({players})"
         renamed = "games AS (FROM g), player_box AS (FROM p)"
         return table_of(small_dir, f"WITH {loaded} FROM (WITH {renamed} FROM ({statement(name)}))")
 

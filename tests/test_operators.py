@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from courtform.operators import checks, distributions, latest, moments, profile
+from courtform.operators import checks, distributions, latest, lookup, moments, profile
 from courtform.operators.as_of import last_before
 from courtform.operators.ordering import first_ranked, number_globally
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, assert_same_table
 from tests.samples import frame
 
 
@@ -20,11 +20,14 @@ def with_none(table: pd.DataFrame) -> list[tuple]:
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_the_latest_load_wins_whole_and_ties_go_to_the_greatest_row(spark, monkeypatch, broadcast_limit):
+def test_the_latest_load_wins_whole_and_ties_go_to_the_greatest_row(
+    spark, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(latest, "MAX_BROADCAST_HASHES", broadcast_limit)
     winners = [("a", None, None, 2), ("b", "é", False, 1), ("c", "", True, 1), ("A", "x", True, 0)]
     losers = [("a", "z", True, 1), ("b", "z", True, 1), ("c", None, True, 1), ("c", "", False, 1)]
-    rows = frame(spark, losers + winners + winners[:1], "key string, x string, y boolean, load_datetime int")
+    schema = "key string, x string, y boolean, load_datetime int"
+    rows = frame(spark, losers + winners + winners[:1], schema)
     assert_same_rows(latest.RepeatedKeys.of(rows, ["key"]).resolve(rows).collect(), winners)
 
 
@@ -55,7 +58,11 @@ def test_text_is_described_exactly(spark):
     )
     assert_same_rows(
         profile.null_profile(table).collect(),
-        [("word", "string", 5, 0, 1), ("nothing", "string", 0, 5, 0), ("number", "integer", 4, 1, 0)],
+        [
+            ("word", "string", 5, 0, 1),
+            ("nothing", "string", 0, 5, 0),
+            ("number", "integer", 4, 1, 0),
+        ],
     )
 
 
@@ -77,7 +84,8 @@ def test_histograms_match_numpy(spark, values):
 
 
 def test_a_density_covers_nearly_all_probability_and_needs_two_values(spark):
-    rows = frame(spark, [(1, x) for x in (-9, -2, 0, 0, 3, 11)] + [(2, 5), (2, 5), (3, 1)], "g int, x int")
+    varied = [(1, x) for x in (-9, -2, 0, 0, 3, 11)]
+    rows = frame(spark, [*varied, (2, 5), (2, 5), (3, 1)], "g int, x int")
     curve = distributions.kernel_density(rows, "x", "g").orderBy("point_no").toPandas()
     assert set(curve.g) == {1}
     assert 0.98 < np.trapezoid(curve.density, curve.point) < 1
@@ -124,7 +132,23 @@ def test_a_lookup_sees_the_last_value_of_earlier_days_only(spark):
 
 def test_required_columns_may_be_blank_but_not_null(spark):
     rows = frame(spark, [("", None), (" ", "x")], "a string, b string")
-    assert checks.required_report(rows, ["a", "b"]).collect() == [("a", 2, 0, True), ("b", 2, 1, False)]
+    report = checks.required_report(rows, ["a", "b"])
+    assert report.collect() == [("a", 2, 0, True), ("b", 2, 1, False)]
     checks.require(rows, ["a"], "the rows")
     with pytest.raises(checks.DataQualityError, match=r"b \(1\)"):
         checks.require(rows, ["a", "b"], "the rows")
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_large_lookup_salts_popular_keys_and_loses_no_row(spark, monkeypatch, configure, how):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(9_000).selectExpr("id", "array(7, NULL, id % 500)[id % 3] AS wanted")
+    table = spark.range(400).selectExpr("id AS key", "-id AS value")
+
+    joined = lookup.Lookup(table, ["key"]).join(rows, how, key="wanted")
+    assert_same_table(joined, rows.join(table.withColumnRenamed("key", "wanted"), "wanted", how))
+    per_task = joined.select(F.spark_partition_id().alias("task"), "*").toPandas().task
+    assert per_task.value_counts(normalize=True).max() < 0.25

@@ -15,6 +15,7 @@ from courtform.queries import (
     scoring,
     streams,
 )
+from courtform.queries.index import all_queries
 from courtform.queries.sql import statement
 from courtform.sources.inputs import INPUT_SCHEMAS
 from tests.comparison import assert_same_table, duckdb_over
@@ -23,6 +24,7 @@ from tests.samples import add_file
 STATEMENTS = {
     daily.daily_run: "documents_after_daily_run",
     extraction.extract_schedule: "listed_games",
+    extraction.completed_games: "completed_games",
     extraction.extract_line_scores: "line_scores",
     extraction.extract_period_scores: "period_scores",
     extraction.extract_four_factors: "four_factors",
@@ -67,6 +69,7 @@ STATEMENTS = {
     profiling.describe_text: "text_summaries",
     profiling.null_profile: "null_profile",
     profiling.correlation_pairs: "correlation_pairs",
+    profiling.correlation_matrix: "correlation_matrix",
     profiling.rarest_spreads: "rarest_spreads",
     profiling.games_per_month_day: "games_per_month_day",
     profiling.drop_rare_spreads: "spread_frequencies",
@@ -80,6 +83,7 @@ STATEMENTS = {
     publishing.publish_upcoming_games: "upcoming_games",
     publishing.export_by_weekday: "weekday_exports",
     publishing.fixture_labels: "fixture_labels",
+    publishing.unreadable_schedule_files: "unreadable_files",
     publishing.player_box_csv_round_trip: "players_after_csv",
     publishing.write_model_game_by_date: "features_per_date",
     scoring.model_catalog: "model_catalog",
@@ -99,20 +103,6 @@ STATEMENTS = {
     streams.stream_load_counts: "load_counts",
     streams.stream_predict_spreads: "answers",
 }
-WITHOUT_STATEMENT = [
-    daily.initial_setup,
-    modelling.train_spread_model,
-    modelling.split_by_day,
-    modelling.evaluate_spread_model,
-    modelling.walk_forward_backtest,
-    modelling.train_win_classifier,
-    modelling.tune_spread_regressor,
-    modelling.prediction_intervals,
-    modelling.select_model_inputs,
-    profiling.approx_distinct_keys,
-    profiling.approx_player_quartiles,
-    scoring.predict_upcoming,
-]
 OVER_HISTORIES = [
     features.rest_days,
     features.win_streaks,
@@ -128,6 +118,7 @@ ROWS_WITHOUT_INPUT = {
     extraction.check_required: 6,
     loading.duplicate_audit: 2,
     profiling.approx_distinct_keys: 1,
+    profiling.correlation_matrix: 16,
     profiling.correlation_pairs: 256,
     profiling.describe_numbers: 51,
     profiling.describe_text: 64,
@@ -136,7 +127,9 @@ ROWS_WITHOUT_INPUT = {
 }
 
 # Python on executors, pairing all rows, and a window without partitions.
-UNSCALABLE = re.compile(r"EvalPython|InPandas|InArrow|Cartesian|NestedLoop|Sort .*\n.*SinglePartition")
+UNSCALABLE = re.compile(
+    r"EvalPython|InPandas|InArrow|Cartesian|NestedLoop|Sort .*\n.*SinglePartition"
+)
 
 
 def name_of(query) -> str:
@@ -168,6 +161,6 @@ def test_cutting_histories_changes_no_result(spark, tiny_dir, short_blocks, quer
     assert_same_table(query(spark, tiny_dir), expected(query, tiny_dir))
 
 
-@pytest.mark.parametrize("query", [*STATEMENTS, *WITHOUT_STATEMENT], ids=name_of)
+@pytest.mark.parametrize("query", list(all_queries().values()), ids=name_of)
 def test_empty_tables_are_no_error(spark, empty_dir, query):
     assert len(query(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(query, 0)

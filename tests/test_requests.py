@@ -1,11 +1,13 @@
 """Job requests and column-oriented schedule files. The broken JSON is made up for the tests."""
 
 import json
+import math
 from datetime import date, datetime
 
 from courtform import schemas
 from courtform.plans import requests, schedule_files
-from tests.comparison import assert_same_rows
+from courtform.queries import publishing
+from tests.comparison import assert_same_rows, assert_same_table
 from tests.samples import LOADED, frame, game
 
 TODAY, YESTERDAY, NEXT_LOAD = date(2021, 3, 10), date(2021, 3, 9), date(2021, 1, 25)
@@ -26,7 +28,8 @@ def assert_resolves(spark, job: str, cases: dict, has_games: bool = True) -> Non
 
 
 def test_ingest_requests(spark):
-    broken = ["", "[]", "null", '{"StartDate": null}', '{"StartDate": 20210101}', '{"EndDate": "2021-02-30"}']
+    not_dates = ['{"StartDate": null}', '{"StartDate": 20210101}', '{"EndDate": "2021-02-30"}']
+    broken = ["", "[]", "null", *not_dates]
     assert_resolves(
         spark,
         "ingest",
@@ -74,13 +77,28 @@ def test_schedule_files_are_matched_by_index_and_bad_ones_are_reported(spark):
         "visitor_team_name": {"2": None, "10": 76},
         "unknown": {"5": "no"},
     }
-    texts = [json.dumps(content), "{}", None, " ", '{"game_key": {"0"', "[]", '{"game_key": {"0": "k"}, "b": 1}']
-    files = frame(spark, [(n, LOADED, text) for n, text in enumerate(texts)], schemas.UPCOMING_FILES)
+    unreadable = [None, " ", '{"game_key": {"0"', "[]", '{"game_key": {"0": "k"}, "b": 1}']
+    texts = enumerate([json.dumps(content), "{}", *unreadable])
+    files = frame(spark, [(number, LOADED, text) for number, text in texts], schemas.UPCOMING_FILES)
     assert_same_rows(
         schedule_files.fixtures(files).select("file_id", "row_index", "fixture_label").collect(),
-        [(0, 2, "None vs. Île at None on None, None"), (0, 10, "76 vs. O'Neill's at None on None, None")],
+        [
+            (0, 2, "None vs. Île at None on None, None"),
+            (0, 10, "76 vs. O'Neill's at None on None, None"),
+        ],
     )
     problems = schedule_files.unreadable_files(files).select("file_id", "problem")
     assert dict(problems.collect()) == {
         2: "missing", 3: "empty", 4: "broken_json", 5: "wrong_layout", 6: "wrong_layout"
     }
+
+
+def test_written_schedule_files_read_back_exactly(spark, small_dir):
+    upcoming = publishing.publish_upcoming_games(spark, small_dir)
+    short_files = schedule_files.as_files(upcoming, games_per_file=12)
+    assert short_files.count() == math.ceil(upcoming.count() / 12) > 1
+    for files in (publishing.columnar_schedule_files(spark, small_dir), short_files):
+        assert_same_table(schedule_files.fixtures(files).select(upcoming.columns), upcoming)
+
+    first = json.loads(short_files.where("file_id = 1").first().file_json)
+    assert all(list(cells) == [str(index) for index in range(12)] for cells in first.values())

@@ -10,9 +10,12 @@ from tests.comparison import assert_same_rows
 from tests.samples import LOADED, frame
 
 DOCUMENTS = [
-    {"team_doc_id": "Owls", "game_date": date(2021, 3, 1), "streak_counter_is_win": 3, "wma_20_pace": 100.0},
-    {"team_doc_id": "N\\S", "game_date": date(2021, 3, 3), "streak_counter_is_win": -2, "wma_20_pace": 90.0},
-    {"team_doc_id": "Odd", "game_date": date(2021, 3, 3), "streak_counter_is_win": 1, "wma_20_pace": float("nan")},
+    {"team_doc_id": team, "game_date": day, "streak_counter_is_win": streak, "wma_20_pace": pace}
+    for team, day, streak, pace in [
+        ("Owls", date(2021, 3, 1), 3, 100.0),
+        ("N\\S", date(2021, 3, 3), -2, 90.0),
+        ("Odd", date(2021, 3, 3), 1, float("nan")),
+    ]
 ]
 MODELS = [
     ("pace", -95.0, [("incoming_wma_20_pace", 1.0)]),
@@ -27,8 +30,9 @@ MODELS = [
 @pytest.fixture
 def answer(spark):
     def answer_all(requests, averages_from="away"):
+        matchups = [(number, LOADED, *request) for number, request in enumerate(requests)]
         answers = scoring.answer_requests(
-            frame(spark, [(n, LOADED, *request) for n, request in enumerate(requests)], schemas.MATCHUPS),
+            frame(spark, matchups, schemas.MATCHUPS),
             frame(spark, DOCUMENTS, schemas.team_docs_schema()),
             frame(spark, MODELS, schemas.SPREAD_MODELS),
             averages_from,
@@ -47,7 +51,8 @@ def test_inputs_come_from_the_right_team(answer):
         (-17.0, -17.0, "N\\S"),
         (0.04, 0.0, "N\\S"),
     ]
-    assert answers[0].message == "I predict the N\\S will beat the Owls by 5.0 points using the pace model!"
+    sentence = "I predict the N\\S will beat the Owls by 5.0 points using the pace model!"
+    assert answers[0].message == sentence
     assert answer(requests, "home")[0].predicted_spread == 5.0
 
 
@@ -61,12 +66,14 @@ def test_a_bad_request_gets_the_first_status_that_applies_and_nothing_else(answe
         ("Owls", "Owls", "weightless"): "bad_input",
         ("Owls", "Odd", "pace"): "missing_value",
     }
-    assert [row[1:] for row in answer(statuses)] == [(status, *[None] * 5) for status in statuses.values()]
+    expected = [(status, None, None, None, None, None) for status in statuses.values()]
+    assert [row[1:] for row in answer(statuses)] == expected
 
 
 def test_the_catalog_tells_why_a_model_cannot_be_used(spark):
+    catalog = scoring.input_catalog(frame(spark, MODELS[3:], schemas.SPREAD_MODELS))
     assert_same_rows(
-        scoring.input_catalog(frame(spark, MODELS[3:], schemas.SPREAD_MODELS)).drop("input_name").collect(),
+        catalog.drop("input_name").collect(),
         [
             ("travel", 1, 1.0, "none", False),
             ("travel", 2, 1.0, "away", False),

@@ -11,7 +11,7 @@ from courtform.jobs import publish
 from courtform.jobs.merge import deduplicate, merge_latest, replace_keys
 from courtform.operators.checks import DataQualityError
 from courtform.schemas import DATE, INT, TEXT, UPCOMING, typed_schema
-from courtform.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from courtform.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from courtform.sources.store import Store, Table
 from tests.comparison import assert_same_rows
 from tests.conftest import Stopped
@@ -83,7 +83,8 @@ def test_merging_ignores_older_loads_and_can_be_repeated(spark, filled):
 
 def test_replacing_keys_can_remove_rows_and_matches_null(spark, filled):
     filled.append(TABLE, frame(spark, [("c", MARCH, None, 1)], SCHEMA))
-    replace_keys(filled, TABLE, frame(spark, zip(["x", None]), "value string"), frame(spark, [], SCHEMA))
+    values = frame(spark, zip(["x", None]), "value string")
+    replace_keys(filled, TABLE, values, frame(spark, [], SCHEMA))
     assert filled.read(TABLE).collect() == ROWS[1:]
 
 
@@ -101,6 +102,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = Path(scratch_folder(spark))
+    with scratch_scope():
+        outer = Path(scratch_folder(spark))
+        with scratch_scope():
+            inner = Path(scratch_folder(spark))
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and not outer.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -111,20 +122,22 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_awkward_text_survives_an_export(spark, store, file_format):
     # Text made up to trip a parser.
     texts = [
-        "a,b", '"', '""', 'say "hi", ok', "\\", '\\"', "x\\", "a\nb", "a\r\nb", "a\rb", "\n", " pad ",
-        " ", "\t", "#note", "﻿mark", "nul\0x", "Žoë 🏀", "+5", ".500", "null", "NaN", "first",
-        "x" * 100_000, None,
+        "a,b", '"', '""', 'say "hi", ok', "\\", '\\"', "x\\", "a\nb", "a\r\nb", "a\rb", "\n",
+        " pad ", " ", "\t", "#note", "\N{BYTE ORDER MARK}mark", "nul\0x", "Žoë 🏀", "+5", ".500",
+        "null", "NaN", "first", "x" * 100_000, None,
     ]
     moment = datetime(2021, 3, 14, 2, 30, 0, 123456)
     rows = [(text, MARCH, True, moment, text) for text in texts] + [(None,) * 5]
-    table = frame(spark, rows, "first string, day date, flag boolean, at timestamp_ntz, last string")
+    schema = "first string, day date, flag boolean, at timestamp_ntz, last string"
+    table = frame(spark, rows, schema)
     publish.export(store, "texts", table, file_format)
     assert_same_rows(publish.read_export(store, "texts", file_format, table.schema).collect(), rows)
 
 
 def test_each_weekday_gets_its_own_output_and_stale_ones_vanish(spark, store):
     def games(*days):
-        return frame(spark, [{"game_key": day, "game_day": day, "home_abbr": ""} for day in days], UPCOMING)
+        rows = [{"game_key": day, "game_day": day, "home_abbr": ""} for day in days]
+        return frame(spark, rows, UPCOMING)
 
     publish.export_weekdays(store, games("Monday", "Friday"))
     publish.export_weekdays(store, games("Friday", "Sunday"))

@@ -14,7 +14,17 @@ from courtform.queries.dataset import Dataset
 from courtform.sources.inputs import Inputs
 from courtform.streaming import loads, pages, requests
 from tests.comparison import assert_same_table
-from tests.samples import RELOADED, add_file, box_page, corrections, league, listing, schedule_page
+from tests.samples import (
+    RELOADED,
+    add_file,
+    box_page,
+    corrections,
+    frame,
+    game,
+    league,
+    listing,
+    schedule_page,
+)
 
 
 @pytest.fixture
@@ -77,7 +87,11 @@ def page_deliveries() -> list[dict]:
                 box_page(early, "AAA", "BBB", at=RELOADED, status=503),
             ],
         },
-        {"schedule_pages": [schedule_page(march, keyless, *games(early, late, spoiled), at=newest)]},
+        {
+            "schedule_pages": [
+                schedule_page(march, keyless, *games(early, late, spoiled), at=newest)
+            ],
+        },
     ]
 
 
@@ -105,7 +119,8 @@ def test_live_form_forgets_a_team_whose_only_game_is_corrected(store, inputs, co
     mistaken = {**deliveries[1]["games"][0], "home_team_name": "Typo"}
     deliveries[0]["games"].append({**mistaken, "load_datetime": datetime(2020, 1, 1)})
     whole = consume(start, deliveries, loads.LIVE_FORM.name)
-    assert_same_table(store.read(loads.LIVE_FORM), form.live_form(whole.perspective, whole.timeline))
+    expected = form.live_form(whole.perspective, whole.timeline)
+    assert_same_table(store.read(loads.LIVE_FORM), expected)
 
 
 def test_features_and_documents(store, inputs, consume):
@@ -116,7 +131,8 @@ def test_features_and_documents(store, inputs, consume):
     stored = features.read_features(store)
     assert stored.count() > 100
     assert_same_table(stored, whole.features)
-    assert_same_table(features.read_documents(store), form.team_documents(form.team_snapshot(stored)))
+    documents = form.team_documents(form.team_snapshot(stored))
+    assert_same_table(features.read_documents(store), documents)
 
 
 def test_load_counts(store, inputs, consume):
@@ -124,21 +140,33 @@ def test_load_counts(store, inputs, consume):
         return loads.count_loads(store, inputs.stream("games"), inputs.stream("player_box"))
 
     whole = consume(start, load_deliveries(5), loads.LOAD_COUNTS.name)
-    assert_same_table(store.read(loads.LOAD_COUNTS), audits.load_counts(whole.game_loads, whole.player_loads))
+    expected = audits.load_counts(whole.game_loads, whole.player_loads)
+    assert_same_table(store.read(loads.LOAD_COUNTS), expected)
 
 
 def test_raw_tables_follow_the_current_pages(store, inputs, consume):
     def start():
-        return pages.maintain_raw_tables(store, inputs.stream("schedule_pages"), inputs.stream("box_pages"))
+        fetches = inputs.stream("schedule_pages"), inputs.stream("box_pages")
+        return pages.maintain_raw_tables(store, *fetches)
 
     linked = consume(start, page_deliveries(), PLAYER_BOX.name).linked_games
     games = store.read(GAMES).drop("load_datetime")
-    assert {row.game_date.day: row.home_pts for row in games.collect()} == {11: "101", 12: "101", 15: "55"}
+    points = {row.game_date.day: row.home_pts for row in games.collect()}
+    assert points == {11: "101", 12: "101", 15: "55"}
     assert_same_table(games, assembly.game_rows(linked).drop("box_fetch_id"))
     assert_same_table(store.read(PLAYER_BOX).drop("load_datetime"), assembly.player_rows(linked))
     assert_same_table(store.read(REJECTS), assembly.rejected(linked))
 
 
+def test_streamed_pages_leave_games_from_other_loads_alone(spark, store, inputs, tmp_path):
+    store.replace(GAMES, frame(spark, [game("OLD", date(2020, 1, 1), "A", "B")], GAMES.schema))
+    for table, rows in page_deliveries()[0].items():
+        add_file(tmp_path / "arrivals", table, rows)
+    fetches = inputs.stream("schedule_pages"), inputs.stream("box_pages")
+    pages.maintain_raw_tables(store, *fetches).awaitTermination()
+    assert sorted(row.game_date.day for row in store.read(GAMES).collect()) == [1, 13, 14, 15]
+
+
 def test_the_published_schedule_follows_the_current_pages(store, inputs, consume):
     today = date(2021, 3, 10)
 
@@ -147,7 +175,8 @@ def test_the_published_schedule_follows_the_current_pages(store, inputs, consume
 
     whole = consume(start, page_deliveries(), UPCOMING_GAMES)
     assert published_schedule(store).count() == 4
-    assert_same_table(published_schedule(store), schedule.upcoming_games(whole.pages.schedules, today))
+    expected = schedule.upcoming_games(whole.pages.schedules, today)
+    assert_same_table(published_schedule(store), expected)
 
 
 def test_each_request_is_answered_once(spark, store, inputs, tmp_path, tiny_dir):
@@ -159,4 +188,5 @@ def test_each_request_is_answered_once(spark, store, inputs, tmp_path, tiny_dir)
             add_file(tmp_path / "arrivals", "matchups", matchups[part::3])
         stream = inputs.stream("matchups", files_per_batch=1)
         requests.answer_stream(store, stream, *lookups).awaitTermination()
-    assert_same_table(requests.read_answers(store), scoring.answer_requests(given.read("matchups"), *lookups))
+    expected = scoring.answer_requests(given.read("matchups"), *lookups)
+    assert_same_table(requests.read_answers(store), expected)
