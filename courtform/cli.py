@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 from courtform.jobs import backfill, daily, features, ingest, predictions, publish, training
 from courtform.jobs.ingest import Pages, parse_day
+from courtform.plans.raw import RawTables
 from courtform.plans.schedule import SCHEDULE_DAYS
 from courtform.plans.training import split_by_day
 from courtform.queries.index import all_queries
@@ -25,8 +26,8 @@ def _pages(inputs: Inputs) -> Pages:
 
 def _setup(store: Store, inputs: Inputs, options: Options) -> None:
     """Import the raw tables, run the daily jobs and train the baseline model."""
-    raw_tables = inputs.read("games"), inputs.read("player_box")
-    daily.set_up(store, *raw_tables, _pages(inputs), options.today)
+    raw = RawTables(inputs.read("games"), inputs.read("player_box"))
+    daily.set_up(store, raw, _pages(inputs), options.today)
     daily.inventory(store, options.today).show(truncate=False)
 
 

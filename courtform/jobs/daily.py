@@ -15,6 +15,7 @@ from courtform.jobs.tables import GAMES, PLAYER_BOX
 from courtform.models.catalog import catalog_entry, load_model
 from courtform.models.evaluation import mean_absolute_error
 from courtform.operators.frames import stack
+from courtform.plans.raw import RawTables
 from courtform.schemas import model_inputs
 from courtform.sources.store import Store, Table
 
@@ -33,9 +34,7 @@ def run_day(store: Store, pages: Pages, today: date) -> None:
     _run_stages(store, f"runs/day_{today:%Y%m%d}", stages)
 
 
-def set_up(
-    store: Store, games: DataFrame, player_box: DataFrame, pages: Pages, today: date
-) -> None:
+def set_up(store: Store, raw: RawTables, pages: Pages, today: date) -> None:
     """Import the raw tables, run the day's jobs, freeze training data and train the baseline."""
 
     def import_once(table: Table, rows: DataFrame) -> None:
@@ -47,8 +46,8 @@ def set_up(
         training.train_linear_model(store, rows, model_inputs(stored_window(store)))
 
     stages = {
-        "import games": lambda: import_once(GAMES, games),
-        "import players": lambda: import_once(PLAYER_BOX, player_box),
+        "import games": lambda: import_once(GAMES, raw.game_loads),
+        "import players": lambda: import_once(PLAYER_BOX, raw.player_loads),
         "daily jobs": lambda: run_day(store, pages, today),
         "training set": lambda: training.freeze_training_set(store, today),
         "model": train,

@@ -15,6 +15,7 @@ from courtform.operators.checks import refuse_any, require
 from courtform.operators.frames import stack, with_keys
 from courtform.plans import assembly
 from courtform.plans.box_scores import current_box_pages
+from courtform.plans.pages import span_holding
 from courtform.plans.raw import last_game_date
 from courtform.plans.schedule import listed_between, listed_games
 from courtform.sources.scratch import materialize
@@ -99,7 +100,8 @@ def prepare_batch(store: Store, pages: Pages, scope: Column, strict: bool) -> Da
     games = materialize(assembly.finished_games(listed_games(pages.schedules).where(scope)))
     require(games if strict else games.where("game_key IS NOT NULL"), GAMES.required, "the batch")
 
-    box_pages = current_box_pages(pages.box_scores, paths=assembly.linked_paths(games))
+    paths = assembly.linked_paths(games)
+    box_pages = current_box_pages(span_holding(pages.box_scores, paths), paths=paths)
     linked = materialize(assembly.link_box_pages(games, box_pages))
     rejects = assembly.rejected(linked)
     out_of_scope = store.read(REJECTS).where(~F.coalesce(scope, F.lit(False)))

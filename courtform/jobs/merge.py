@@ -17,13 +17,16 @@ log = logging.getLogger(__name__)
 @scratch_scope()
 def deduplicate(store: Store, table: Table) -> bool:
     """Keep the latest load of each key if there are more rows than keys. Returns whether so."""
+    if _is_known_unique(store, table):
+        return False
     rows = store.read(table)
     repeated = RepeatedKeys.of(rows, table.key)
     log.info("%s: %d rows for %d keys", table.name, repeated.row_count, repeated.key_count)
-    if repeated.row_count == repeated.key_count:
-        return False
-    store.rewrite(table, repeated.candidates(rows), repeated.resolve)
-    return True
+    has_repeats = repeated.row_count != repeated.key_count
+    if has_repeats:
+        store.rewrite(table, repeated.candidates(rows), repeated.resolve)
+    _mark_unique(store, table)
+    return has_repeats
 
 
 @scratch_scope()
@@ -40,21 +43,22 @@ def merge_latest(
     Before the table changes, ``note`` is given the new rows and those that they may displace.
     """
     order = order or load_order(batch, table.key)
-    arrivals = keep_latest(batch, table.key, order)
+    was_unique = _is_known_unique(store, table)
     if store.is_empty(table):
-        note(arrivals)
-        store.replace(table, arrivals)
-        return
+        note(batch)
+        store.replace(table, keep_latest(batch, table.key, order))
+    elif not batch.isEmpty():
+        arrivals = materialize(keep_latest(batch, table.key, order))
+        keys = arrivals.select(*table.key)
 
-    arrivals = materialize(arrivals)
-    if arrivals.isEmpty():
-        return
-    keys = arrivals.select(*table.key)
-    displaced = materialize(with_keys(store.read(table), keys))
-    rivals = displaced.unionByName(arrivals)
-    note(rivals)
-    winners = keep_latest(rivals, table.key, order)
-    store.rewrite(table, displaced, lambda old: without_keys(old, keys).unionByName(winners))
+        def merged(months: DataFrame) -> DataFrame:
+            rivals = with_keys(months, keys).unionByName(arrivals)
+            note(rivals)
+            return without_keys(months, keys).unionByName(keep_latest(rivals, table.key, order))
+
+        store.rewrite(table, with_keys(store.read(table), keys), merged)
+    if was_unique:
+        _mark_unique(store, table)
 
 
 def replace_keys(store: Store, table: Table, keys: DataFrame | None, rows: DataFrame) -> int:
@@ -94,3 +98,13 @@ class Backlog:
         """Record that the derived table is up to date."""
         if not self.is_clear():
             self.store.clear(self.table)
+
+
+def _is_known_unique(store: Store, table: Table) -> bool:
+    """Whether the table is empty, or unchanged since it was found to repeat no key."""
+    checked = store.recall(f"unique/{table.name}")
+    return store.is_empty(table) or checked == store.version(table.name)
+
+
+def _mark_unique(store: Store, table: Table) -> None:
+    store.record(f"unique/{table.name}", store.version(table.name))

@@ -15,7 +15,8 @@ from courtform.functions.keys import side_key, team_doc_id
 from courtform.operators.latest import keep_latest
 from courtform.operators.rolling import with_run_length, with_weighted_averages
 from courtform.operators.timeline import Timeline
-from courtform.plans.team_games import appearances
+from courtform.plans.raw import RawTables
+from courtform.plans.team_games import appearances, scored_sides
 from courtform.schemas import (
     BOOLEAN,
     METRICS,
@@ -72,8 +73,8 @@ def team_form_schema(window: int = WINDOW) -> StructType:
     return model_game_schema(window).add("has_lineups", BOOLEAN).add("coverage", TEXT)
 
 
-def own_form(scored_sides: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
-    """Add rest, streaks, averages and ``coverage`` to every scored side, in one shuffle."""
+def own_form(sides: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
+    """Add rest, streaks, averages and ``coverage`` to all `scored_sides`, in one shuffle."""
     counted = timeline.window("has_lineups")
     coverage = (
         F.when(~F.col("has_lineups"), "no_lineup")
@@ -87,9 +88,7 @@ def own_form(scored_sides: DataFrame, timeline: Timeline, window: int = WINDOW)
         averaged = with_weighted_averages(_with_streaks(rested, counted), counted, METRICS, window)
         return averaged.withColumn("coverage", coverage)
 
-    return timeline.scan(
-        scored_sides, compute, look_back=window, run_of="is_win", within=["has_lineups"]
-    )
+    return timeline.scan(sides, compute, look_back=window, run_of="is_win", within=["has_lineups"])
 
 
 def with_opponent_form(both_sides: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -111,9 +110,9 @@ def with_opponent_form(both_sides: DataFrame, window: int = WINDOW) -> DataFrame
     return linked.selectExpr(*team_form_schema(window).names)
 
 
-def team_form(scored_sides: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
+def team_form(sides: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
     """Own and opponent form for every scored side, whether or not it can be modelled."""
-    return with_opponent_form(own_form(scored_sides, timeline, window), window)
+    return with_opponent_form(own_form(sides, timeline, window), window)
 
 
 def model_game(form: DataFrame) -> DataFrame:
@@ -121,6 +120,11 @@ def model_game(form: DataFrame) -> DataFrame:
     return form.where("coverage = 'modelled'").drop("has_lineups", "coverage")
 
 
+def features_of(raw: RawTables, timeline: Timeline, window: int = WINDOW) -> DataFrame:
+    """The feature table, straight from the raw tables."""
+    return model_game(team_form(scored_sides(raw.games, raw.players), timeline, window))
+
+
 def team_snapshot(features: DataFrame, window: int = WINDOW) -> DataFrame:
     """Each team's form after its last row in the feature table."""
     return keep_latest(features, ["team"], GAME_ORDER).selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.operators.frames import with_keys
 from courtform.operators.latest import keep_latest
 
 # Any successful fetch beats every failed one; then the latest wins.
@@ -26,6 +27,16 @@ def current_pages(outcomes: DataFrame) -> DataFrame:
     return keep_latest(outcomes, ["page_path"], FETCH_ORDER)
 
 
+def span_holding(fetches: DataFrame, paths: DataFrame) -> DataFrame:
+    """The fetches from the first to the last id that any of the ``page_path`` values has.
+
+    The ids are found without reading HTML. They mostly grow with time, so for recent pages this
+    lets the scan skip nearly all of the archive, even if the paths are too many to broadcast.
+    """
+    first, last = with_keys(fetches, paths).agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    return fetches.where(F.col("fetch_id").between(F.lit(first), F.lit(last)))
+
+
 def fetched_paths(fetches: DataFrame) -> DataFrame:
     """The distinct paths that were ever fetched successfully. Reads no HTML."""
     return fetches.where(succeeded()).select("page_path").distinct()

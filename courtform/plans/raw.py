@@ -1,11 +1,14 @@
 """The two raw tables: their current rows, and their scraped text as numbers."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.dates import season
+from courtform.functions.dates import season, wall_clock
 from courtform.functions.numbers import clock_seconds, read_double, read_grouped_int, read_int
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
 from courtform.schemas import PERIOD_COLUMNS, PLAYER_STATS, RATE_COLUMNS
@@ -43,6 +46,34 @@ def current_players(player_box: DataFrame) -> DataFrame:
     return RepeatedKeys.of(player_box, ["player_stat_key"]).resolve(player_box)
 
 
+@dataclass(frozen=True)
+class RawTables:
+    """All loads of games and player lines. ``is_unique`` promises that no key is repeated."""
+
+    game_loads: DataFrame
+    player_loads: DataFrame
+    is_unique: bool = False
+
+    @cached_property
+    def games(self) -> DataFrame:
+        """The current games."""
+        return self.game_loads if self.is_unique else current_games(self.game_loads)
+
+    @cached_property
+    def players(self) -> DataFrame:
+        """The current player lines."""
+        return self.player_loads if self.is_unique else current_players(self.player_loads)
+
+    def split_at(self, moment: datetime) -> tuple["RawTables", "RawTables"]:
+        """The loads before a moment, and those from it on."""
+        is_earlier = F.col("load_datetime") < wall_clock(moment)
+        return self._where(is_earlier), self._where(~is_earlier)
+
+    def _where(self, condition: Column) -> "RawTables":
+        loads = self.game_loads.where(condition), self.player_loads.where(condition)
+        return RawTables(*loads, self.is_unique)
+
+
 def last_game_date(games: DataFrame) -> DataFrame:
     """One row with the greatest ``game_date``, null if there are no games."""
     return games.agg(F.max("game_date").alias("game_date"))

@@ -37,11 +37,12 @@ def bind_models(models: DataFrame, window: int = WINDOW) -> DataFrame:
             .otherwise(name)
         )
         position = F.array_position(F.lit(model_inputs(window)), current).cast("int")
-        fill_value = term["fill_value"] if has_fill_values else F.lit(None).cast("double")
+        # A trained model lacks a fill value only for an input that it never saw and does not weigh.
+        fill_value = F.coalesce(term["fill_value"], F.lit(0)) if has_fill_values else F.lit(None)
         return F.struct(
             name.alias("input_name"),
             term["weight"].alias("weight"),
-            fill_value.alias("fill_value"),
+            fill_value.cast("double").alias("fill_value"),
             F.when(position > 0, position - 1).alias("slot"),
         )
 

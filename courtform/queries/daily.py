@@ -24,5 +24,5 @@ def daily_run(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFr
 def initial_setup(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Set up an empty store from the raw tables and pages, and list what it then holds."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
-    daily.set_up(store, data.game_loads, data.player_loads, data.pages, today)
+    daily.set_up(store, data.raw, data.pages, today)
     return daily.inventory(store, today)

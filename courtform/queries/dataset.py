@@ -4,12 +4,11 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from courtform.functions.dates import wall_clock
 from courtform.jobs.ingest import Pages
 from courtform.operators.timeline import Timeline
-from courtform.plans import assembly, box_scores, form, raw, schedule, team_games, training
+from courtform.plans import assembly, box_scores, form, schedule, team_games, training
+from courtform.plans.raw import RawTables
 from courtform.sources.inputs import Inputs
 from courtform.sources.store import Store, Table
 
@@ -21,12 +20,11 @@ LAST_FEATURE_BUILD = datetime(2021, 1, 18)
 
 
 class Dataset:
-    """Plans over one folder of tables. With ``loaded_before``, later raw loads are ignored."""
+    """Plans over one folder of tables. Each is planned once; no rows are cached."""
 
-    def __init__(self, spark: SparkSession, folder: str, loaded_before: datetime | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.inputs = Inputs(spark, folder)
-        self._loaded_before = loaded_before
 
     def working_copy(self, *tables: Table) -> Store:
         """A temporary store that starts with these input tables."""
@@ -52,46 +50,24 @@ class Dataset:
         return assembly.link_box_pages(assembly.finished_games(self.listings), self.box_pages)
 
     @cached_property
-    def game_loads(self) -> DataFrame:
-        return self._loads("games")
-
-    @cached_property
-    def player_loads(self) -> DataFrame:
-        return self._loads("player_box")
-
-    @cached_property
-    def games(self) -> DataFrame:
-        return raw.current_games(self.game_loads)
-
-    @cached_property
-    def players(self) -> DataFrame:
-        return raw.current_players(self.player_loads)
+    def raw(self) -> RawTables:
+        return RawTables(self.inputs.read("games"), self.inputs.read("player_box"))
 
     @cached_property
     def timeline(self) -> Timeline:
-        return form.team_timeline(self.game_loads)
+        return form.team_timeline(self.raw.game_loads)
 
     @cached_property
     def perspective(self) -> DataFrame:
-        return team_games.team_perspective(self.games)
-
-    @cached_property
-    def scored_sides(self) -> DataFrame:
-        return team_games.scored_sides(self.games, self.players)
+        return team_games.team_perspective(self.raw.games)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return team_games.team_game_metrics(self.games, self.players)
+        return team_games.team_game_metrics(self.raw.games, self.raw.players)
 
     @cached_property
     def features(self) -> DataFrame:
-        return form.model_game(form.team_form(self.scored_sides, self.timeline))
+        return form.features_of(self.raw, self.timeline)
 
     def training(self, as_of: date) -> DataFrame:
         return training.training_set(self.features, self.timeline, as_of)
-
-    def _loads(self, name: str) -> DataFrame:
-        rows = self.inputs.read(name)
-        if self._loaded_before is None:
-            return rows
-        return rows.where(F.col("load_datetime") < wall_clock(self._loaded_before))

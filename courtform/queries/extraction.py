@@ -82,4 +82,4 @@ def check_required(spark: SparkSession, data_dir: str, strict: bool = False) ->
 def missing_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished games that were never loaded, and whether loading them needs an explicit range."""
     data = Dataset(spark, data_dir)
-    return audits.missing_games(data.listings, data.game_loads, data.pages.box_scores)
+    return audits.missing_games(data.listings, data.raw.game_loads, data.pages.box_scores)

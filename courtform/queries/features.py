@@ -4,9 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from courtform.functions.dates import wall_clock
 from courtform.jobs import features
 from courtform.jobs.tables import team_docs_table
 from courtform.plans import audits, form, players, ratings, raw, refresh, team_games
@@ -32,7 +30,7 @@ def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each side relied on its starters, and how its bench did."""
-    return team_games.lineup_stats(Dataset(spark, data_dir).players).drop("game_date")
+    return team_games.lineup_stats(Dataset(spark, data_dir).raw.players).drop("game_date")
 
 
 def team_game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +56,7 @@ def weighted_moving_averages(
 def model_game(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Build and store the form that both teams brought into every game, and return it."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
-    features.build_features(store, data.game_loads, data.player_loads, window)
+    features.build_features(store, data.raw, window)
     return features.read_features(store)
 
 
@@ -66,15 +64,12 @@ def refresh_model_game(
     spark: SparkSession, data_dir: str, built_at: datetime = LAST_FEATURE_BUILD
 ) -> DataFrame:
     """Refresh the feature table of an earlier moment with all later loads, marking new rows."""
-    then, now = Dataset(spark, data_dir, loaded_before=built_at), Dataset(spark, data_dir)
-    store = Store.temporary(spark)
-    features.build_features(store, then.game_loads, then.player_loads)
+    loads, store = Dataset(spark, data_dir).raw, Store.temporary(spark)
+    earlier, increment = loads.split_at(built_at)
+    features.build_features(store, earlier)
     existing = features.read_features(store).selectExpr(*_SIDE, "false AS is_new")
 
-    games, player_box = now.game_loads, now.player_loads
-    is_later = F.col("load_datetime") >= wall_clock(built_at)
-    changed = refresh.changed_games(player_box, games.where(is_later), player_box.where(is_later))
-    features.refresh_features(store, games, player_box, materialize(changed))
+    features.refresh_features(store, loads, materialize(refresh.changed_games(loads, increment)))
     refreshed = features.read_features(store)
     return refreshed.join(existing, list(_SIDE), "left").fillna(True, ["is_new"])
 
@@ -83,9 +78,10 @@ def refresh_worklist(
     spark: SparkSession, data_dir: str, built_at: datetime = LAST_FEATURE_BUILD
 ) -> DataFrame:
     """All games of every team with a game that an earlier moment's feature table lacks."""
-    then, now = Dataset(spark, data_dir, loaded_before=built_at), Dataset(spark, data_dir)
-    games = raw.current_games(now.game_loads, through="home_team_name")
-    return refresh.worklist(games, now.players, then.features)
+    data = Dataset(spark, data_dir)
+    earlier, _ = data.raw.split_at(built_at)
+    games = raw.current_games(data.raw.game_loads, through="home_team_name")
+    return refresh.worklist(games, data.raw.players, form.features_of(earlier, data.timeline))
 
 
 def team_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,20 +103,21 @@ def upsert_team_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's games, home or away, numbered from the newest."""
     data = Dataset(spark, data_dir)
-    games = raw.current_games(data.game_loads, through="home_team_name")
+    games = raw.current_games(data.raw.game_loads, through="home_team_name")
     return form.recency_rank(games, data.timeline)
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season and team, how many games reached the feature table and why others did not."""
     data = Dataset(spark, data_dir)
-    return audits.feature_coverage(data.games, form.own_form(data.scored_sides, data.timeline))
+    sides = team_games.scored_sides(data.raw.games, data.raw.players)
+    return audits.feature_coverage(data.raw.games, form.own_form(sides, data.timeline))
 
 
 def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's run as starter or reserve, and ten-game averages before every game."""
     data = Dataset(spark, data_dir)
-    return players.player_form(data.players, players.player_timeline(data.player_loads))
+    return players.player_form(data.raw.players, players.player_timeline(data.raw.player_loads))
 
 
 def opponent_adjusted_ratings(

@@ -43,7 +43,7 @@ def reload_date_range(
     data = Dataset(spark, data_dir)
     store = data.working_copy(GAMES, PLAYER_BOX)
     keys = ingest(store, data.pages, run_at, start, end).game_keys
-    before = raw.current_games(with_keys(data.game_loads, keys))
+    before = raw.current_games(with_keys(data.raw.game_loads, keys))
     changes = audits.game_changes(before, with_keys(store.read(GAMES), keys))
     return raw.with_player_rows(changes, with_keys(store.read(PLAYER_BOX), keys))
 
@@ -84,23 +84,23 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_day_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games of the most recent day that has any."""
-    return raw.latest_day_games(Dataset(spark, data_dir).game_loads)
+    return raw.latest_day_games(Dataset(spark, data_dir).raw.game_loads)
 
 
 def cast_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current games with numbers in place of text, their home spread and their season."""
-    return raw.typed_games(Dataset(spark, data_dir).games)
+    return raw.typed_games(Dataset(spark, data_dir).raw.games)
 
 
 def cast_player_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current player lines with numbers in place of text, and the seconds played."""
-    return raw.typed_players(Dataset(spark, data_dir).players)
+    return raw.typed_players(Dataset(spark, data_dir).raw.players)
 
 
 def cast_failures(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every scraped value that is not a readable number. With ``strict``, any is an error."""
     data = Dataset(spark, data_dir)
-    failures = raw.unreadable_values(data.games, data.players)
+    failures = raw.unreadable_values(data.raw.games, data.raw.players)
     if strict:
         refuse_any(failures, "some numbers cannot be read")
     return failures
@@ -109,7 +109,7 @@ def cast_failures(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 def load_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game, whether the two raw tables agree."""
     data = Dataset(spark, data_dir)
-    return audits.load_consistency(data.games, data.players)
+    return audits.load_consistency(data.raw.games, data.raw.players)
 
 
 def resolve_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:

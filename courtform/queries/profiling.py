@@ -78,7 +78,7 @@ def drop_rare_spreads(
 
 def spread_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """The number of games in equally wide bins of the home team's spread."""
-    games = raw.typed_games(Dataset(spark, data_dir).games)
+    games = raw.typed_games(Dataset(spark, data_dir).raw.games)
     return distributions.histogram(games, "home_spread", bins, "game_count")
 
 
@@ -143,7 +143,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_player_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the players' time, points and plus/minus for every team."""
-    return players.approximate_quartiles(Dataset(spark, data_dir).players)
+    return players.approximate_quartiles(Dataset(spark, data_dir).raw.players)
 
 
 def _per_raw_table(inputs: Inputs, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:

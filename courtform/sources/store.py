@@ -11,7 +11,7 @@ A table takes one writer at a time.
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,18 +57,28 @@ class Store:
         self.root = self._files.absolute(root)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Store":
+    def temporary(cls, spark: SparkSession) -> Self:
         """An empty store in the shared checkpoint folder, gone when the application ends."""
         return cls(spark, scratch_folder(spark))
 
+    def version(self, name: str) -> int:
+        """How often ``name`` was recorded. Notes have no gaps, so this needs no listing of them."""
+        last, step = 0, 1
+        while step:
+            if self._files.exists(self._note(name, last + step)):
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        return last
+
     def recall(self, name: str) -> Any:
         """The value last recorded under ``name``, or None."""
-        number = self._last_note(name)
+        number = self.version(name)
         return json.loads(self._files.read_text(self._note(name, number))) if number else None
 
     def record(self, name: str, value: Any) -> None:
         """Durably replace the JSON value under ``name``."""
-        path = self._note(name, self._last_note(name) + 1)
+        path = self._note(name, self.version(name) + 1)
         self._files.create_text(path, json.dumps(value), draft=f"{path}.{uuid4().hex}")
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
@@ -127,7 +137,8 @@ class Store:
     ) -> int:
         """Replace the months that hold the ``touched`` rows by ``change`` of their contents.
 
-        Other months keep their files; rows that ``change`` returns for them are added.
+        Only the dates of ``touched`` are computed. Other months keep their files, and rows that
+        ``change`` returns for them are added.
         """
         layout = self._layout(table)
         outdated = self._folders_holding(table, layout, touched)
@@ -178,13 +189,3 @@ class Store:
 
     def _note(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/_notes/{number:09d}.json"
-
-    def _last_note(self, name: str) -> int:
-        """Notes are numbered from 1 without gaps, so the last is found without listing them."""
-        last, step = 0, 1
-        while step:
-            if self._files.exists(self._note(name, last + step)):
-                last, step = last + step, step * 2
-            else:
-                step //= 2
-        return last

@@ -87,8 +87,9 @@ def test_a_result_never_reaches_its_own_incoming_columns(spark):
 
 
 def test_a_strict_build_refuses_unreadable_numbers(spark, store):
+    loads = raw.RawTables(*tables(spark, *league(1)))
     with pytest.raises(DataQualityError, match="n/a"):
-        features.build_features(store, *tables(spark, *league(1)), WINDOW, strict=True)
+        features.build_features(store, loads, WINDOW, strict=True)
     assert not store.exists(FORM)
 
 

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from courtform import schemas
+from courtform.models.catalog import catalog_entry, save_model
+from courtform.models.linear import LinearModel
 from courtform.plans import scoring
 from tests.comparison import assert_same_rows
 from tests.samples import LOADED, frame
@@ -81,3 +83,14 @@ def test_the_catalog_tells_why_a_model_cannot_be_used(spark):
             ("weightless", 2, None, "none", False),
         ],
     )
+
+
+def test_a_trained_model_fills_missing_averages_instead_of_refusing(spark, store):
+    inputs = ["incoming_wma_20_pace", "incoming_wma_20_ft_rate"]
+    save_model(store, "trained", LinearModel(inputs, [2.0, 0.0], [95.0, None], 1.0, 10))
+    (answer,) = scoring.answer_requests(
+        frame(spark, [(1, LOADED, "Owls", "Odd", "trained")], schemas.MATCHUPS),
+        frame(spark, DOCUMENTS, schemas.team_docs_schema()),
+        catalog_entry(store, "trained"),
+    ).collect()
+    assert (answer.status, answer.predicted_spread) == ("ok", 191.0)

@@ -134,6 +134,13 @@ def test_awkward_text_survives_an_export(spark, store, file_format):
     assert_same_rows(publish.read_export(store, "texts", file_format, table.schema).collect(), rows)
 
 
+def test_csv_returns_empty_text_as_null(spark, store):
+    table = frame(spark, [("", "x"), ("x", "")], "first string, last string")
+    publish.export(store, "texts", table, "csv")
+    imported = publish.read_export(store, "texts", "csv", table.schema)
+    assert_same_rows(imported.collect(), [(None, "x"), ("x", None)])
+
+
 def test_each_weekday_gets_its_own_output_and_stale_ones_vanish(spark, store):
     def games(*days):
         rows = [{"game_key": day, "game_day": day, "home_abbr": ""} for day in days]

@@ -100,7 +100,7 @@ def test_current_players(store, inputs, consume):
         return loads.maintain_players(store, inputs.stream("player_box"))
 
     whole = consume(start, load_deliveries(1), PLAYER_BOX.name)
-    assert_same_table(store.read(PLAYER_BOX), whole.players)
+    assert_same_table(store.read(PLAYER_BOX), whole.raw.players)
 
 
 def test_lineups(store, inputs, consume):
@@ -108,7 +108,7 @@ def test_lineups(store, inputs, consume):
         return loads.maintain_lineups(store, inputs.stream("player_box"))
 
     whole = consume(start, load_deliveries(2), loads.LINEUPS.name)
-    assert_same_table(store.read(loads.LINEUPS), team_games.lineup_stats(whole.players))
+    assert_same_table(store.read(loads.LINEUPS), team_games.lineup_stats(whole.raw.players))
 
 
 def test_live_form_forgets_a_team_whose_only_game_is_corrected(store, inputs, consume):
@@ -140,7 +140,7 @@ def test_load_counts(store, inputs, consume):
         return loads.count_loads(store, inputs.stream("games"), inputs.stream("player_box"))
 
     whole = consume(start, load_deliveries(5), loads.LOAD_COUNTS.name)
-    expected = audits.load_counts(whole.game_loads, whole.player_loads)
+    expected = audits.load_counts(whole.raw.game_loads, whole.raw.player_loads)
     assert_same_table(store.read(loads.LOAD_COUNTS), expected)
 
 
