@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 
 from courtform.functions.binding import let
 
+# The parts of a tag. A quote counts only after "=", and a ">" between quotes does not end the tag.
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r""""[^"]*"|'[^']*'"""
 _REST_OF_TAG = rf"[^>=]*(?:=\s*(?:{_QUOTED})?[^>=]*)*+>?"
 _ANY_ATTRIBUTE = rf"[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?[\s/]*"
+# Captures a value without its quotes. Spark returns one group, so it looks back at the quote used.
 _ANY_VALUE = r"""(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
-_ANY_TAG = rf"(?i)<[/!]?[a-z]{_REST_OF_TAG}|<!--|-->"
+
+# Whole elements that are stepped over, from after their "<".
 _INNER_TABLE = rf"table{_NAME_END}(?:[^<]+|<(?!/?table{_NAME_END}))*+</table"
-_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _SCRIPT = rf"(?:script|style){_NAME_END}(?:[^<]+|<(?!/script|/style))*+"
+
+# What is not plain text.
+_ANY_TAG = rf"(?i)<[/!]?[a-z]{_REST_OF_TAG}|<!--|-->"
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _ENTITY = r"^&((?:#[0-9]+|#[xX][0-9a-fA-F]{1,15}|[A-Za-z][A-Za-z0-9]*);?)"
 
 # Named characters, commonest (lowest) first, and the numbers that HTML reads as Windows-1252.

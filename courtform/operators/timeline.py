@@ -176,7 +176,11 @@ def _count_below(ordered: Column, size: int, value: Column) -> Column:
 
 
 def _join_runs(tails: DataFrame, across_blocks: WindowSpec, column: str) -> DataFrame:
-    """Extend the run lengths of the blocks' last rows by what the earlier blocks add to them."""
+    """Extend the run lengths of the blocks' last rows by what the earlier blocks add to them.
+
+    A row continues the run of the tail row before it if they have the same value and its run
+    within the block covers all the rows between them.
+    """
     same_block = F.lag(_BLOCK).over(across_blocks) == F.col(_BLOCK)
     same_value = F.lag(F.struct(column)).over(across_blocks) == F.struct(column)
     stepped = tails.withColumns(
