@@ -108,8 +108,8 @@ _STREAMS = {
 def _stream(store: Store, inputs: Inputs, options: Options) -> None:
     """Run a streaming job over the files that arrive in the input folders."""
     start, streamed, static = _STREAMS[options.job]
-    tables = [*map(inputs.stream, streamed), *map(inputs.read, static)]
-    start(store, *tables, every=options.every).awaitTermination()
+    streams = [inputs.stream(name, options.files_per_batch) for name in streamed]
+    start(store, *streams, *map(inputs.read, static), every=options.every).awaitTermination()
 
 
 def _query(store: Store, inputs: Inputs, options: Options) -> None:
@@ -168,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="by default, all that are new")
     return parser
 
 

@@ -87,7 +87,8 @@ class Moments:
         """Moments for each value of ``group``, which should have few, such as months."""
         labelled = rows.where(F.isnotnull(LABEL)).withColumn("_group", group)
         found: dict[Any, Moments] = {}
-        for pair in pair_moments(labelled, [*inputs, LABEL], ["_group"]).collect():
+        pairs = pair_moments(labelled, [*inputs, LABEL], ["_group"]).drop("correlation")
+        for pair in pairs.collect():
             if pair["_group"] not in found:
                 found[pair["_group"]] = cls.empty(inputs)
             moments, i, j = found[pair["_group"]], pair.i, pair.j

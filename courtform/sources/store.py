@@ -9,6 +9,7 @@ A table takes one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any, Self
@@ -24,6 +25,10 @@ from courtform.sources.files import Files
 from courtform.sources.scratch import scratch_folder
 
 _MONTH = "stored_month"
+# Far more shuffle slots than months, so that two large months rarely have to share a task.
+_MONTH_SLOTS = 1_000
+# A month that frequent small changes have spread over this many folders is written anew.
+MAX_FOLDERS_PER_MONTH = 32
 
 # Each folder of a table, with the month of its rows, or None if they may be of any month.
 Layout = dict[str, int | None]
@@ -141,17 +146,21 @@ class Store:
         ``change`` returns for them are added.
         """
         layout = self._layout(table)
-        outdated = self._folders_holding(table, layout, touched)
+        outdated = self._folders_to_rewrite(table, layout, touched)
         written, count = self._write(table, change(self._scan(table, outdated)))
+        if self._layout(table) != layout:
+            raise RuntimeError(f"another writer changed {table.name} during a rewrite")
         kept = {folder: month for folder, month in layout.items() if folder not in outdated}
         self.record(table.name, kept | written)
         return count
 
     @staticmethod
-    def _folders_holding(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
+    def _folders_to_rewrite(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
         if not layout or not table.dated_by:
             return list(layout)
         months = set(rows.agg(F.collect_set(table.month())).first()[0])
+        per_month = Counter(layout.values())
+        months.update(month for month in per_month if per_month[month] >= MAX_FOLDERS_PER_MONTH)
         if not months:
             return []
         return [folder for folder, month in layout.items() if month is None or month in months]
@@ -161,7 +170,7 @@ class Store:
         rows = aligned(rows, table.schema)
         if table.dated_by:
             # Rebalancing packs small months together and splits large ones over many tasks.
-            rows = rows.withColumn(_MONTH, table.month()).hint("rebalance", _MONTH)
+            rows = rows.withColumn(_MONTH, table.month()).hint("rebalance", _MONTH_SLOTS, _MONTH)
 
         folder, observation = self._new_folder(table.name), Observation()
         measures = F.count("*").alias("_rows"), *null_counts(table.never_null())

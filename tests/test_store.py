@@ -81,6 +81,25 @@ def test_merging_ignores_older_loads_and_can_be_repeated(spark, filled):
     assert january in filled.folders(TABLE.name)
 
 
+def test_many_small_merges_do_not_pile_up_folders(spark, filled, monkeypatch):
+    monkeypatch.setattr("courtform.sources.store.MAX_FOLDERS_PER_MONTH", 2)
+    added = [(key, JANUARY, "z", 1) for key in "cdef"]
+    for row in added:
+        merge_latest(filled, TABLE, frame(spark, [row], SCHEMA))
+        assert len(filled.folders(TABLE.name)) <= 3
+    assert_same_rows(filled.read(TABLE).collect(), ROWS + added)
+
+
+def test_a_rewrite_fails_rather_than_lose_another_writers_rows(spark, filled):
+    def change_while_another_appends(rows):
+        filled.append(TABLE, frame(spark, [("c", MARCH, "z", 1)], SCHEMA))
+        return rows
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        filled.rewrite(TABLE, filled.read(TABLE), change_while_another_appends)
+    assert filled.read(TABLE).count() == 3
+
+
 def test_replacing_keys_can_remove_rows_and_matches_null(spark, filled):
     filled.append(TABLE, frame(spark, [("c", MARCH, None, 1)], SCHEMA))
     values = frame(spark, zip(["x", None]), "value string")
