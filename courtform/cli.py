@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int, help="by default, all that are new")
+    stream.add_argument("--files-per-batch", type=int, help="by default, 1 GiB per core")
     return parser
 
 

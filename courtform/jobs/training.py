@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtform.jobs.features import read_features, stored_window
 from courtform.jobs.merge import replace_keys
 from courtform.jobs.tables import training_table
-from courtform.models.catalog import save_model
+from courtform.models.catalog import load_model, save_model
 from courtform.models.evaluation import search_regressors, train_rows
 from courtform.models.linear import LinearModel, Moments
 from courtform.models.trees import fit_win_classifier
@@ -56,12 +56,13 @@ def read_training_set(store: Store, as_of: date) -> DataFrame:
 def train_linear_model(
     store: Store, training: DataFrame, inputs: Sequence[str], name: str = BASELINE_MODEL
 ) -> LinearModel:
-    """Fit the spread by least squares and save the model, unless there was nothing to fit."""
+    """Fit the spread by least squares and return the model as saved. No rows save no model."""
     model = Moments.of(training, inputs).fit()
-    if model.training_rows:
-        save_model(store, name, model)
     log.info("%s: fitted on %d rows", name, model.training_rows)
-    return model
+    if not model.training_rows:
+        return model
+    save_model(store, name, model)
+    return load_model(store, name)
 
 
 def train_classifier(

@@ -10,7 +10,7 @@ from courtform.jobs.ingest import ingest
 from courtform.jobs.merge import deduplicate
 from courtform.jobs.tables import GAMES, PLAYER_BOX
 from courtform.operators.checks import refuse_any
-from courtform.operators.frames import stack, with_keys
+from courtform.operators.frames import stack, use_all_cores, with_keys
 from courtform.operators.profile import key_audit
 from courtform.plans import audits, raw, requests
 from courtform.queries.dataset import FIRST_DAY, RUN_AT, Dataset
@@ -94,13 +94,13 @@ def cast_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_player_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current player lines with numbers in place of text, and the seconds played."""
-    return raw.typed_players(Dataset(spark, data_dir).raw.players)
+    return raw.typed_players(_players_on_all_cores(Dataset(spark, data_dir)))
 
 
 def cast_failures(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every scraped value that is not a readable number. With ``strict``, any is an error."""
     data = Dataset(spark, data_dir)
-    failures = raw.unreadable_values(data.raw.games, data.raw.players)
+    failures = raw.unreadable_values(data.raw.games, _players_on_all_cores(data))
     if strict:
         refuse_any(failures, "some numbers cannot be read")
     return failures
@@ -130,6 +130,10 @@ def month_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.month_chunks(loads)
 
 
+def _players_on_all_cores(data: Dataset) -> DataFrame:
+    return raw.current_players(use_all_cores(data.raw.player_loads, *PLAYER_BOX.key))
+
+
 def _repaired(data: Dataset, table: Table) -> DataFrame:
     store = data.working_copy(table)
     deduplicate(store, table)

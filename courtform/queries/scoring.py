@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtform.jobs.training import BASELINE_MODEL, train_linear_model
 from courtform.models.catalog import catalog_entry
+from courtform.operators.frames import use_all_cores
 from courtform.plans import exploration, form, raw, schedule, scoring, training
 from courtform.queries.dataset import TODAY, Dataset
 from courtform.schemas import model_inputs
@@ -34,8 +35,9 @@ def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every prediction request, or the reason why there is none."""
-    tables = map(Inputs(spark, data_dir).read, ["matchups", "team_docs", "spread_models"])
-    return scoring.answer_requests(*tables)
+    inputs = Inputs(spark, data_dir)
+    documents, models = inputs.read("team_docs"), inputs.read("spread_models")
+    return scoring.answer_requests(_requests(inputs), documents, models)
 
 
 def predict_spreads_home_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def predict_all_pairings(spark: SparkSession, data_dir: str, season: int = 2021)
 def replay_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past requests, answered with the form that both teams had on the day."""
     data = Dataset(spark, data_dir)
-    matchups = scoring.with_form_at_request(data.inputs.read("matchups"), data.features)
+    matchups = scoring.with_form_at_request(_requests(data.inputs), data.features)
     bound = scoring.with_named_model(matchups, data.inputs.read("spread_models"))
     return scoring.score(bound).selectExpr(
         "matchup_id",
@@ -82,6 +84,10 @@ def backtest_stored_models(spark: SparkSession, data_dir: str, as_of: date = TOD
     return scoring.backtest(data.training(as_of), data.inputs.read("spread_models"))
 
 
+def _requests(inputs: Inputs) -> DataFrame:
+    return use_all_cores(inputs.read("matchups"), "matchup_id")
+
+
 def _bound_requests(inputs: Inputs) -> DataFrame:
-    matchups = scoring.with_current_form(inputs.read("matchups"), inputs.read("team_docs"))
+    matchups = scoring.with_current_form(_requests(inputs), inputs.read("team_docs"))
     return scoring.with_named_model(matchups, inputs.read("spread_models"))

@@ -18,6 +18,9 @@ INPUT_SCHEMAS = {
     "spread_models": schemas.SPREAD_MODELS,
 }
 
+# A long backlog is taken in several batches, so that a stop does not lose all of the work.
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -34,9 +37,12 @@ class Inputs:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as they arrive; by default each batch takes all that are new."""
+        """The table's files as they arrive, in batches that suit the size of the cluster."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

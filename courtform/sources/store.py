@@ -156,7 +156,7 @@ class Store:
 
     @staticmethod
     def _folders_to_rewrite(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
-        if not layout or not table.dated_by:
+        if all(month is None for month in layout.values()):
             return list(layout)
         months = set(rows.agg(F.collect_set(table.month())).first()[0])
         per_month = Counter(layout.values())
