@@ -18,13 +18,13 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        self.table = table
+        self._table = table
         self._key = key
         self._is_small = table.count() <= MAX_BROADCAST_ROWS
 
     def join(self, rows: DataFrame, how: str = "left", **renamed: str) -> DataFrame:
         """Join ``rows`` to the table, whose columns (the key's too) are first ``renamed``."""
-        table = self.table.withColumnsRenamed(renamed)
+        table = self._table.withColumnsRenamed(renamed)
         key = [renamed.get(name, name) for name in self._key]
         if self._is_small:
             return rows.join(F.broadcast(table), key, how)
