@@ -118,6 +118,13 @@ def _query(store: Store, inputs: Inputs, options: Options) -> None:
     print(store.publish(f"queries/{options.name}", result.write.parquet))
 
 
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _now(options: Options) -> datetime:
     return datetime.combine(options.today, datetime.now().time())
 
@@ -126,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="courtform", description=__doc__)
     parser.add_argument("--store", required=True, help="folder that the jobs write to")
     parser.add_argument("--data", default=".", help="folder of input tables")
-    parser.add_argument("--today", type=parse_day, default=date.today(), help="YYYY-MM-DD")
+    parser.add_argument("--today", type=_day, default=date.today(), help="YYYY-MM-DD")
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -138,13 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     command("daily", _daily)
 
     load = command("ingest", _ingest)
-    load.add_argument("--start", type=parse_day)
-    load.add_argument("--end", type=parse_day)
+    load.add_argument("--start", type=_day)
+    load.add_argument("--end", type=_day)
     load.add_argument("--strict", action="store_true", help="fail if any game cannot be loaded")
 
     history = command("backfill", _backfill)
-    history.add_argument("--start", type=parse_day, required=True)
-    history.add_argument("--end", type=parse_day, required=True)
+    history.add_argument("--start", type=_day, required=True)
+    history.add_argument("--end", type=_day, required=True)
     history.add_argument("--months-per-step", type=int, default=backfill.MONTHS_PER_STEP)
 
     command("dedupe", _dedupe)
