@@ -9,12 +9,24 @@ _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "
 
 
 def json_object(text: Column, value_type: str) -> Column:
-    """A JSON object as a map to ``value_type``; null for any other text.
+    """A JSON object as a map to ``value_type``; null for any other text."""
+    return _read_whole(text, f"map<string, {value_type}>")["content"]
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is one JSON value of any kind, and nothing more."""
+    return _read_whole(text, "string").isNotNull()
+
+
+def _read_whole(text: Column, content_type: str) -> Column:
+    """A map with the text's value as ``content``; null unless all of it has ``content_type``.
 
     Spark stops reading after the first value and would accept ``{} junk``. Wrapping the text in
-    an outer object makes it read to the end.
+    an outer object makes it read to the end. The key that marks the end is the text's own digest,
+    which no text can hold, so none can close the wrapper early.
     """
-    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"end":null}'))
-    parsed = F.from_json(wrapped, f"map<string, map<string, {value_type}>>", _STANDARD_JSON_ONLY)
-    outer_keys = F.lit(["content", "end"])
-    return let(parsed, lambda outer: F.when(F.map_keys(outer) == outer_keys, outer["content"]))
+    end = F.sha2(text, 256)
+    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"'), end, F.lit('":null}'))
+    parsed = F.from_json(wrapped, f"map<string, {content_type}>", _STANDARD_JSON_ONLY)
+    outer_keys = F.array(F.lit("content"), end)
+    return let(parsed, lambda outer: F.when(F.map_keys(outer) == outer_keys, outer))

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from courtform.functions.binding import let
 
+# In a pattern for an id, this stands for any text up to the end of the attribute's value.
+ANY_TEXT = "<any>"
+
 # The parts of a tag. A quote counts only after "=", and a ">" between quotes does not end the tag.
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r""""[^"]*"|'[^']*'"""
@@ -31,7 +34,10 @@ _SCRIPT = rf"(?:script|style){_NAME_END}(?:[^<]+|<(?!/script|/style))*+"
 # What is not plain text.
 _ANY_TAG = rf"(?i)<[/!]?[a-z]{_REST_OF_TAG}|<!--|-->"
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_ENTITY = r"^&((?:#[0-9]+|#[xX][0-9a-fA-F]{1,15}|[A-Za-z][A-Za-z0-9]*);?)"
+_ENTITY = r"^&((?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);?)"
+# The longest of the old names that need no semicolon, and so may run on into a word.
+_OLD_NAMES = sorted((name for name in entities.html5 if name[-1] != ";"), key=len, reverse=True)
+_OPEN_ENTITY = f"^&({'|'.join(_OLD_NAMES)})"
 
 # Named characters, commonest (lowest) first, and the numbers that HTML reads as Windows-1252.
 _CHARACTERS = json.dumps(
@@ -47,8 +53,10 @@ def _up_to_attribute(name: str) -> str:
 
 
 def _attribute_matching(name: str, value: str) -> str:
-    exact = f"(?-i:{value})"
-    return rf"""{_up_to_attribute(name)}\s*=\s*(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
+    double, single, bare = (
+        f"(?-i:{value.replace(ANY_TEXT, f'[^{ends}]*')})" for ends in ('"', "'", r"\s>")
+    )
+    return rf"""{_up_to_attribute(name)}\s*=\s*(?:"{double}"|'{single}'|{bare}(?=[\s>]))"""
 
 
 def _content_before(tags: str, inner_table: str = _INNER_TABLE) -> str:
@@ -75,7 +83,7 @@ def without_comments(html: Column) -> Column:
 
 
 def tables(html: Column, id_pattern: str) -> Column:
-    """The tables whose id matches, in page order, as an array of (``id``, ``markup``)."""
+    """The tables whose id matches, in page order, as an array of (decoded ``id``, ``markup``)."""
     wanted = f"table{_attribute_matching('id', id_pattern)}"
     content = _content_before("table", inner_table=f"(?!{wanted}){_INNER_TABLE}")
     found = F.array_remove(_matches(html, f"<(?:{_SCRIPT}|({wanted}{content}))"), "")
@@ -83,7 +91,7 @@ def tables(html: Column, id_pattern: str) -> Column:
     return F.transform(
         found,
         lambda table: F.struct(
-            F.regexp_extract(table, read_id, 1).alias("id"), table.alias("markup")
+            let(F.regexp_extract(table, read_id, 1), decode).alias("id"), table.alias("markup")
         ),
     )
 
@@ -156,7 +164,8 @@ def text(markup: Column) -> Column:
 
 def _decode_leading_entity(piece: Column) -> Column:
     def replace(entity: Column) -> Column:
-        hexadecimal = F.conv(F.regexp_extract(entity, "^#[xX]([0-9a-fA-F]+)", 1), 16, 10)
+        # Seven significant digits are beyond Unicode already, so more would change nothing.
+        hexadecimal = F.conv(F.regexp_extract(entity, "^#[xX]0*([0-9a-fA-F]{1,7})", 1), 16, 10)
         number = F.coalesce(hexadecimal, _first_match(entity, "^#0*([0-9]+)"))
         characters = F.from_json(F.lit(_CHARACTERS), "map<string, string>")
         character = F.coalesce(
@@ -164,9 +173,15 @@ def _decode_leading_entity(piece: Column) -> Column:
             F.when(F.isnotnull(number), let(number.try_cast("int"), _character_of)),
         )
         rest = F.substr(piece, F.length(entity) + 2)
-        return F.coalesce(F.concat(character, rest), piece)
-
-    return let(F.regexp_extract(piece, _ENTITY, 1), replace)
+        return F.concat(character, rest)
+
+    readings = F.array(*(F.regexp_extract(piece, entity, 1) for entity in (_ENTITY, _OPEN_ENTITY)))
+    return F.aggregate(
+        readings,
+        F.lit(None).cast("string"),
+        lambda decoded, entity: F.coalesce(decoded, replace(entity)),
+        lambda decoded: F.coalesce(decoded, piece),
+    )
 
 
 def _character_of(code_point: Column) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"^ *[+-]?[0-9]{1,9} *\z"
-# More than about 300 whole digits would overflow to infinity.
-_DECIMAL = r"^ *[+-]?(?:[0-9]{1,300}(?:\.[0-9]*)?|\.[0-9]+) *\z"
+_DECIMAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
 _CLOCK = r"^ *[0-9]{1,6}:[0-9]{1,6}(?::| *\z)"
 
 
@@ -18,6 +17,10 @@ def _if_matching(text: str, pattern: str, value: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} END")
 
 
+def _if_finite(value: str) -> str:
+    return f"CASE WHEN abs({value}) < double('infinity') THEN {value} END"
+
+
 def read_int(column: str) -> Column:
     """An optional sign and one to nine digits, as an integer."""
     return _if_matching(f"`{column}`", _INTEGER, f"int(`{column}`)")
@@ -30,8 +33,8 @@ def read_grouped_int(column: str) -> Column:
 
 
 def read_double(column: str) -> Column:
-    """An optional sign and digits with at most one point, such as ``.512``."""
-    return _if_matching(f"`{column}`", _DECIMAL, f"double(`{column}`)")
+    """An optional sign and digits with at most one point, such as ``.512``, if finite."""
+    return _if_matching(f"`{column}`", _DECIMAL, _if_finite(f"double(`{column}`)"))
 
 
 def clock_seconds(column: str) -> Column:
@@ -43,4 +46,4 @@ def clock_seconds(column: str) -> Column:
 
 def finite(column: str) -> Column:
     """The value, or null if it is infinite or NaN (which Spark sorts above infinity)."""
-    return F.expr(f"CASE WHEN abs(`{column}`) < double('infinity') THEN `{column}` END")
+    return F.expr(_if_finite(f"`{column}`"))

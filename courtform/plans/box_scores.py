@@ -114,7 +114,7 @@ def player_lines(pages: DataFrame, keep: Sequence[str] = ("page_path",)) -> Data
 
 
 def _wanted_tables(periods: Sequence[str]) -> Column:
-    player_tables = f"""box-[^"'<>]*-(?:{"|".join(periods)})-basic"""
+    player_tables = f"box-{markup.ANY_TEXT}-(?:{'|'.join(periods)})-basic"
     found = markup.tables(F.col("html"), "|".join([*_SUMMARY_TABLES, player_tables]))
     return let(found, _first_of_each_id)
 

@@ -25,7 +25,7 @@ def resolve_requests(requests: DataFrame, games: DataFrame) -> DataFrame:
         F.to_date("received_at").alias("today"),
         F.date_add(last_game_date(games).scalar(), 1).alias("next_load_date"),
         json_object(payload, "string").alias("texts"),
-        json_object(payload, "variant").alias("values"),
+        F.from_json(payload, "ScheduleDays variant").alias("values"),
     )
     texts = F.col("texts")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.json_text import json_object
+from courtform.functions.json_text import is_json, json_object
 from courtform.functions.verdicts import fixture_label
 from courtform.operators.frames import use_all_cores
 from courtform.operators.ordering import number_globally
@@ -20,9 +20,11 @@ def _content() -> Column:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that are not a JSON object of objects, each with its ``problem``."""
-    problem = F.expr(
-        """CASE WHEN file_json IS NULL THEN 'missing' WHEN trim(file_json) = '' THEN 'empty'
-           WHEN try_parse_json(file_json) IS NULL THEN 'broken_json' ELSE 'wrong_layout' END"""
+    problem = (
+        F.when(F.isnull("file_json"), "missing")
+        .when(F.trim("file_json") == "", "empty")
+        .when(is_json(F.col("file_json")), "wrong_layout")
+        .otherwise("broken_json")
     )
     unreadable = files.where(F.isnull(_content()))
     return unreadable.select("file_id", "written_at", problem.alias("problem"))

@@ -179,3 +179,18 @@ def test_every_finished_game_is_loaded_or_rejected_for_the_first_reason(spark):
         8: "missing_team",
         9: "missing_team",
     }
+
+
+def test_team_codes_may_hold_quotes_and_entities(spark):
+    away, home = "O'B", "A&amp;M"
+    games = listed(spark, schedule_page("2021_games-march", listing(DAY, away, home)))
+    page = box_page(DAY, away, home) | {"page_path": box_path(DAY, "A&M")}
+    linked = assembly.link_box_pages(assembly.finished_games(games), parsed(spark, page))
+    sides = assembly.player_rows(linked).groupBy("h_or_a", "team_abbrev").count()
+    assert_same_rows(sides.collect(), [("a", "O'B", 6), ("h", "A&M", 6)])
+
+
+def test_open_and_very_long_entities_are_read_as_a_browser_does(spark):
+    texts = ["Ren&eacutee", "&notit; &notin;", "&ampx &unknown", f"&#x{'0' * 30}41;&#x{'f' * 30};"]
+    decoded = frame(spark, zip(texts), "text string").select(markup.decode(F.col("text")))
+    assert [text for (text,) in decoded.collect()] == list(map(html.unescape, texts))

@@ -25,7 +25,7 @@ def test_numbers_are_read_strictly_under_either_ansi_setting(spark, configure, a
     integers = {" +6 ": 6, "-0": 0, "999999999": 999999999, "1234567890": None, "2.0": None}
     assert_maps(spark, numbers.read_int(VALUE), junk | integers)
     decimals = {".512": 0.512, "-7.": -7.0, " 98 ": 98.0, ".": None, "1.2.3": None, "9" * 400: None}
-    assert_maps(spark, numbers.read_double(VALUE), junk | decimals)
+    assert_maps(spark, numbers.read_double(VALUE), junk | decimals | {"0" * 400 + "1.5": 1.5})
     assert_maps(spark, numbers.read_grouped_int(VALUE), {"18,997": 18997, ",": None})
     clocks = {"34:12": 2052, " 0:07 ": 7, "12:30:00": 750, "1:2:x": 62, "34": None, "1: 2": None}
     assert_maps(spark, numbers.clock_seconds(VALUE), junk | clocks)
@@ -87,5 +87,5 @@ def test_spreads_are_rounded_half_to_even(spark):
 def test_only_whole_standard_json_objects_are_parsed(spark):
     objects = {' {"a": "b", "c": 1} ': {"a": "b", "c": "1"}, "{}": {}, '{"a": null}': {"a": None}}
     broken = ["", "{'a': 'b'}", '{"a": 1} x', '{"a": 1}}', '{"a"', '{},"b":{}']
-    others = ["[]", "null", "3", None, *broken]
+    others = ["[]", "null", "3", None, '{},"end":null} junk', *broken]
     assert_maps(spark, json_object(F.col(VALUE), "string"), objects | dict.fromkeys(others))

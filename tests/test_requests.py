@@ -56,6 +56,8 @@ def test_schedule_requests(spark):
         {
             '{"StartDate": 1}': (TODAY, date(2021, 3, 24), "ok"),
             '{"ScheduleDays": 0}': (TODAY, TODAY, "ok"),
+            '{"ScheduleDays":3,"x":{"a":1,"a":2}}': (TODAY, date(2021, 3, 13), "ok"),
+            '{},"end":null} junk': BAD,
             '{"ScheduleDays": -1}': (TODAY, YESTERDAY, "reversed"),
             **{f'{{"ScheduleDays": {value}}}': BAD for value in not_days},
         },
@@ -78,7 +80,8 @@ def test_schedule_files_are_matched_by_index_and_bad_ones_are_reported(spark):
         "unknown": {"5": "no"},
     }
     unreadable = [None, " ", '{"game_key": {"0"', "[]", '{"game_key": {"0": "k"}, "b": 1}']
-    texts = enumerate([json.dumps(content), "{}", *unreadable])
+    closes_early = '{"game_key": {"0": "k"}},"end":null} junk'
+    texts = enumerate([json.dumps(content), "{}", *unreadable, closes_early])
     files = frame(spark, [(number, LOADED, text) for number, text in texts], schemas.UPCOMING_FILES)
     assert_same_rows(
         schedule_files.fixtures(files).select("file_id", "row_index", "fixture_label").collect(),
@@ -89,7 +92,8 @@ def test_schedule_files_are_matched_by_index_and_bad_ones_are_reported(spark):
     )
     problems = schedule_files.unreadable_files(files).select("file_id", "problem")
     assert dict(problems.collect()) == {
-        2: "missing", 3: "empty", 4: "broken_json", 5: "wrong_layout", 6: "wrong_layout"
+        2: "missing", 3: "empty", 4: "broken_json", 5: "wrong_layout", 6: "wrong_layout",
+        7: "broken_json",
     }
 
 
