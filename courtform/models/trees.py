@@ -16,6 +16,7 @@ from courtform.models.linear import LABEL
 _SEED = 7
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_USUAL_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,9 @@ def _fit(learner: Estimator, rows: DataFrame, inputs: Sequence[str]) -> TreeMode
     if not count:
         return None
     # MLlib samples by partition and position. Arranging the rows by key makes the model depend on
-    # them alone, and not on how they were stored or what was stored beside them.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, ceil(count / _MIN_ROWS_PER_TASK)), ceil(count / _MAX_ROWS_PER_TASK))
+    # them alone, and not on the cluster, how they were stored or what was stored beside them.
+    fewest, most = ceil(count / _MAX_ROWS_PER_TASK), ceil(count / _MIN_ROWS_PER_TASK)
+    tasks = max(min(_USUAL_TASKS, most), fewest)
     arranged = rows.repartition(tasks, "game_key").sortWithinPartitions("game_key")
     examples = arranged.select(learner.getLabelCol(), _features(inputs, means).alias("features"))
     return TreeModel(inputs, means, learner.fit(examples), count)
