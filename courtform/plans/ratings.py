@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.operators.lookup import Lookup
 from courtform.sources.scratch import materialize
 
 # Lineage is cut this often, so that neither the plan nor the cost of a lost executor keeps growing.
 _ITERATIONS_PER_CHECKPOINT = 5
+EDGES_PER_SALT = 100_000
 
 
 def opponent_adjusted_ratings(perspective: DataFrame, iterations: int = 10) -> DataFrame:
@@ -15,7 +17,8 @@ def opponent_adjusted_ratings(perspective: DataFrame, iterations: int = 10) -> D
     Each iteration moves a rating halfway to the team's mean of spread plus opponent's rating.
     That is a sparse matrix product. Games are first reduced to one weighted edge per pair of
     teams, and an edge from each team to itself carries the half that it keeps, so an iteration
-    reads the ratings once: one join and one sum.
+    reads the ratings once: one join and one sum. The edges to a team that meets very many others
+    are spread over salts, and its rating is copied to each.
     """
     if iterations < 1:
         raise ValueError(f"ratings need at least one iteration, not {iterations}")
@@ -24,24 +27,44 @@ def opponent_adjusted_ratings(perspective: DataFrame, iterations: int = 10) -> D
             F.count("*").alias("games"), F.sum("spread").alias("spread")
         )
     )
-    teams = meetings.groupBy("season", "team").agg(
-        F.sum("games").alias("games_played"), F.expr("sum(spread) / sum(games) AS mean_spread")
-    )
-    to_opponents = meetings.join(teams, ["season", "team"]).selectExpr(
-        "season", "team", "opponent", "games / games_played / 2 AS weight", "0D AS gain"
-    )
-    to_self = teams.selectExpr(
-        "season", "team", "team AS opponent", "0.5D AS weight", "mean_spread / 2 AS gain"
+    teams = materialize(
+        meetings.groupBy("season", "team").agg(
+            F.sum("games").alias("games_played"),
+            F.expr("sum(spread) / sum(games) AS mean_spread"),
+            F.ceil(F.count("*") / EDGES_PER_SALT).alias("salts"),
+        )
     )
-    edges = materialize(to_opponents.unionByName(to_self))
+    edges = materialize(_edges(meetings, teams))
 
-    ratings = teams.selectExpr("season", "team", "mean_spread / 2 AS rating")
+    ratings = teams.selectExpr("season", "team", "salts", "mean_spread / 2 AS rating")
     for done in range(1, iterations):
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             ratings = materialize(ratings)
         ratings = (
-            edges.join(ratings.withColumnRenamed("team", "opponent"), ["season", "opponent"])
-            .groupBy("season", "team")
+            _with_opponent_rating(edges, ratings)
+            .groupBy("season", "team", "salts")
             .agg(F.expr("sum(weight * rating + gain) AS rating"))
         )
-    return teams.join(ratings, ["season", "team"])
+    return teams.join(ratings, ["season", "team", "salts"]).drop("salts")
+
+
+def _edges(meetings: DataFrame, teams: DataFrame) -> DataFrame:
+    """Weighted edges with the team's own number of ``salts``, and one ``salt`` of its opponent."""
+    totals = Lookup(teams.drop("mean_spread"), ["season", "team"])
+    theirs = {"team": "opponent", "games_played": "their_games", "salts": "their_salts"}
+    to_opponents = totals.join(totals.join(meetings), **theirs).selectExpr(
+        *["season", "team", "salts", "opponent", "pmod(xxhash64(team), their_salts) AS salt"],
+        *["games / games_played / 2 AS weight", "0D AS gain"],
+    )
+    to_self = teams.selectExpr(
+        *["season", "team", "salts", "team AS opponent", "0L AS salt"],
+        *["0.5D AS weight", "mean_spread / 2 AS gain"],
+    )
+    return to_opponents.unionByName(to_self)
+
+
+def _with_opponent_rating(edges: DataFrame, ratings: DataFrame) -> DataFrame:
+    copies = ratings.selectExpr(
+        "season", "team AS opponent", "explode(sequence(0L, salts - 1)) AS salt", "rating"
+    )
+    return edges.join(copies, ["season", "opponent", "salt"])
