@@ -7,7 +7,6 @@ the language of the centroid with the greatest cosine, and is rejected if even t
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -67,9 +67,8 @@ def made_up_examples(spark: SparkSession, count: int = 5000, seed: int = 0) -> D
 
         return F.array_join(F.transform(F.split(shape, ""), character), "")
 
-    alphabets = F.map_from_arrays(
-        F.lit(list(_PLACEHOLDERS)), F.array(*(F.split(F.lit(a), "") for a in _PLACEHOLDERS.values()))
-    )
+    letters = (F.split(F.lit(alphabet), "") for alphabet in _PLACEHOLDERS.values())
+    alphabets = F.map_from_arrays(F.lit(list(_PLACEHOLDERS)), F.array(*letters))
     cases = F.split(F.lit("\n".join("\t".join(case) for case in _cases())), "\n")
     kind, shape, cues = (F.col("case")[at] for at in range(3))
     cue = F.concat(pick(F.split(cues, ","), "cue"), pick(F.lit(list(_LINKS)), "link"))
@@ -79,8 +78,8 @@ def made_up_examples(spark: SparkSession, count: int = 5000, seed: int = 0) -> D
         .withColumn("case", F.split(pick(cases, "case"), "\t"))
         .withColumn("lead", lead)
     )
-    start = F.length("lead")
-    span = F.struct(kind.alias("kind"), start.alias("start"), (start + F.length(shape)).alias("end"))
+    start, end = F.length("lead"), F.length("lead") + F.length(shape)
+    span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
     text = filled(F.concat("lead", shape, pick(F.lit(list(_TAILS)), "tail")), "text")
     return sentences.select(
         text.alias("text"), F.array_compact(F.array(F.when(kind != "", span))).alias("spans")
