@@ -4,9 +4,11 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from inspect import signature
 
 from courtform.jobs import backfill, daily, features, ingest, predictions, publish, training
 from courtform.jobs.ingest import Pages, parse_day
+from courtform.models.catalog import import_models
 from courtform.plans.raw import RawTables
 from courtform.plans.schedule import SCHEDULE_DAYS
 from courtform.plans.training import split_by_day
@@ -55,9 +57,9 @@ def _dedupe(store: Store, _inputs: Inputs, _options: Options) -> None:
 def _schedule(store: Store, inputs: Inputs, options: Options) -> None:
     """Publish the upcoming games as JSON."""
     fetches = inputs.read("schedule_pages")
-    print(publish.publish_schedule(store, fetches, options.today, options.days))
-    if options.by_weekday:
-        publish.export_weekdays(store, publish.published_schedule(store))
+    print(publish.publish_schedule(store, fetches, options.today, options.days, options.to))
+    if options.by_weekday is not None:
+        publish.export_weekdays(store, publish.published_schedule(store), options.by_weekday)
 
 
 def _features(store: Store, _inputs: Inputs, options: Options) -> None:
@@ -73,24 +75,32 @@ def _freeze(store: Store, _inputs: Inputs, options: Options) -> None:
 def _train(store: Store, _inputs: Inputs, options: Options) -> None:
     """Train and save a model on the training set frozen today."""
     rows = training.read_training_set(store, options.today)
-    inputs = options.input or model_inputs(features.stored_window(store))
+    inputs = options.input or model_inputs(training.frozen_window(store, options.today))
     name = {"name": options.name} if options.name else {}
     if options.kind == "linear":
         training.train_linear_model(store, rows, inputs, **name)
+    elif options.kind == "forest":
+        training.train_forest(store, rows, inputs, **name)
     elif options.kind == "classifier":
         training.train_classifier(store, split_by_day(rows), inputs, **name)
     else:
         training.tune_regressor(store, split_by_day(rows), inputs, **name)
 
 
-def _predict(store: Store, inputs: Inputs, _options: Options) -> None:
+def _import(store: Store, inputs: Inputs, _options: Options) -> None:
+    """Add the input folder's models, and its documents of teams that the store does not know."""
+    import_models(store, inputs.read("spread_models"))
+    predictions.import_documents(store, inputs.read("team_docs"))
+
+
+def _predict(store: Store, inputs: Inputs, options: Options) -> None:
     """Answer all prediction requests from the store's documents and models."""
-    print(predictions.publish_answers(store, inputs.read("matchups")))
+    print(predictions.publish_answers(store, inputs.read("matchups"), path=options.to))
 
 
-def _forecast(store: Store, _inputs: Inputs, _options: Options) -> None:
+def _forecast(store: Store, _inputs: Inputs, options: Options) -> None:
     """Predict the published games with every saved model."""
-    print(predictions.publish_forecast(store))
+    print(predictions.publish_forecast(store, options.to))
 
 
 _STREAMS = {
@@ -101,7 +111,8 @@ _STREAMS = {
     "lineups": (loads.maintain_lineups, ["player_box"], []),
     "live-form": (loads.maintain_live_form, ["games"], []),
     "load-counts": (loads.count_loads, ["games", "player_box"], []),
-    "requests": (requests.answer_stream, ["matchups"], ["team_docs", "spread_models"]),
+    "requests": (requests.serve_current_form, ["matchups"], []),
+    "fixed-requests": (requests.answer_stream, ["matchups"], ["team_docs", "spread_models"]),
 }
 
 
@@ -114,8 +125,11 @@ def _stream(store: Store, inputs: Inputs, options: Options) -> None:
 
 def _query(store: Store, inputs: Inputs, options: Options) -> None:
     """Run a named query over the input tables and publish its result as Parquet."""
-    result = all_queries()[options.name](inputs.spark, inputs.folder)
-    print(store.publish(f"queries/{options.name}", result.write.parquet))
+    query = all_queries()[options.name]
+    dates = {"today": options.today, "as_of": options.today, "run_at": _now(options)}
+    given = {name: dates[name] for name in signature(query).parameters if name in dates}
+    writer = query(inputs.spark, inputs.folder, **given).write.format("parquet")
+    print(store.publish(f"queries/{options.name}", writer, options.to))
 
 
 def _day(text: str) -> date:
@@ -136,9 +150,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--today", type=_day, default=date.today(), help="YYYY-MM-DD")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, publishes: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        if publishes:
+            added.add_argument("--to", metavar="PATH", help="where to publish from now on")
         return added
 
     command("setup", _setup)
@@ -156,21 +172,25 @@ def _parser() -> argparse.ArgumentParser:
 
     command("dedupe", _dedupe)
 
-    schedule = command("schedule", _schedule)
+    schedule = command("schedule", _schedule, publishes=True)
     schedule.add_argument("--days", type=int, default=SCHEDULE_DAYS)
-    schedule.add_argument("--by-weekday", action="store_true", help="also export each weekday")
+    schedule.add_argument(
+        "--by-weekday", nargs="?", const="", metavar="PATH", help="also export each weekday"
+    )
 
     command("features", _features).add_argument("--window", type=int, help="games per average")
     command("freeze", _freeze)
 
     train = command("train", _train)
-    train.add_argument("kind", choices=["linear", "classifier", "tuned"])
+    train.add_argument("kind", choices=["linear", "forest", "classifier", "tuned"])
     train.add_argument("--name", help="name to save the model under")
     train.add_argument("--input", action="append", help="a column to learn from; repeatable")
 
-    command("predict", _predict)
-    command("forecast", _forecast)
-    command("query", _query).add_argument("name", choices=all_queries(), metavar="name")
+    command("import", _import)
+    command("predict", _predict, publishes=True)
+    command("forecast", _forecast, publishes=True)
+    query = command("query", _query, publishes=True)
+    query.add_argument("name", choices=all_queries(), metavar="name")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)

@@ -2,6 +2,7 @@
 
 import logging
 from calendar import monthrange
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -10,21 +11,24 @@ from pyspark.sql import functions as F
 from courtform.functions.dates import month_start, page_month
 from courtform.jobs.ingest import (
     Pages,
-    append_batch,
     deduplicate_raw_tables,
+    note_changes,
     parse_day,
     prepare_batch,
 )
 from courtform.jobs.tables import GAMES, PLAYER_BOX, REJECTS
 from courtform.operators.frames import stack
+from courtform.plans.assembly import stamped_rows
 from courtform.plans.requests import stored_page_counts
 from courtform.sources.scratch import scratch_scope
-from courtform.sources.store import Store
+from courtform.sources.store import Layout, Store, Table
 
 log = logging.getLogger(__name__)
 
-# Each step scans the page tables once. Fewer months per step lose less work in a stop.
+# Small months are parsed together, since each step has a fixed cost. A step ends at either limit,
+# which bounds the parsing that a stop can lose; a large month is a step of its own.
 MONTHS_PER_STEP = 24
+SCHEDULES_PER_STEP = 2_000
 
 _FINISHED_MONTHS = "backfilled_months"
 
@@ -40,8 +44,8 @@ def backfill(
 ) -> list[date]:
     """Load each month of the range from its own schedule pages, and return the months loaded.
 
-    Finished months are recorded after every step and not loaded again. Months without a stored
-    schedule are skipped but not recorded, so a later run picks them up.
+    Months are appended and recorded one by one, and finished ones are not loaded again. Months
+    without a stored schedule are skipped but not recorded, so a later run picks them up.
     """
     first, last = parse_day(start), parse_day(end)
     if last < first:
@@ -56,19 +60,22 @@ def backfill(
 
     finished = set(store.recall(_FINISHED_MONTHS) or [])
     available = _stored_months(pages, first, last)
-    months = [month for month in available if days_of(month) not in finished]
+    months = {month: size for month, size in available.items() if days_of(month) not in finished}
     own_month = page_month(F.col("page_path"))
     in_range = F.col("game_date").between(first, last) & (month_start("game_date") == own_month)
-    for offset in range(0, len(months), months_per_step):
-        step = months[offset : offset + months_per_step]
+    for step in _steps(months, months_per_step):
         with scratch_scope():
             linked = prepare_batch(store, pages, own_month.isin(step) & in_range, strict)
-            append_batch(store, linked, run_at)
-        finished.update(map(days_of, step))
-        store.record(_FINISHED_MONTHS, sorted(finished))
-        log.info("finished the months from %s to %s", step[0], step[-1])
+            staged = list(_stage(store, linked, run_at))
+        for month in step:
+            for table, layout in staged:
+                due = [folder for folder, part in layout.items() if part <= int(f"{month:%Y%m}")]
+                store.add(table, {folder: layout.pop(folder) for folder in due})
+            finished.add(days_of(month))
+            store.record(_FINISHED_MONTHS, sorted(finished))
+            log.info("finished the month from %s", month)
     deduplicate_raw_tables(store)
-    return months
+    return list(months)
 
 
 def monthly_totals(store: Store) -> DataFrame:
@@ -81,7 +88,26 @@ def monthly_totals(store: Store) -> DataFrame:
     return rows.groupBy("month_start").agg(*(F.count(name).alias(name) for name in tables))
 
 
-def _stored_months(pages: Pages, first: date, last: date) -> list[date]:
-    months = stored_page_counts(pages.schedules).select("month_start")
-    in_range = months.where(F.col("month_start").between(first.replace(day=1), last))
-    return sorted(row.month_start for row in in_range.collect())
+def _stored_months(pages: Pages, first: date, last: date) -> dict[date, int]:
+    """The months of a range in order, each with its number of stored schedule pages."""
+    in_range = F.col("month_start").between(first.replace(day=1), last)
+    return dict(sorted(stored_page_counts(pages.schedules).where(in_range).collect()))
+
+
+def _steps(months: dict[date, int], months_per_step: int) -> Iterator[list[date]]:
+    step = []
+    for month in months:
+        is_full = sum(map(months.get, [*step, month])) > SCHEDULES_PER_STEP
+        if step and (is_full or len(step) >= months_per_step):
+            yield step
+            step = []
+        step.append(month)
+    if step:
+        yield step
+
+
+def _stage(store: Store, linked: DataFrame, run_at: datetime) -> Iterator[tuple[Table, Layout]]:
+    """Write a step's games and player rows into monthly folders, without appending them yet."""
+    for table, rows in zip((GAMES, PLAYER_BOX), stamped_rows(linked, run_at)):
+        note_changes(store, table, rows)
+        yield table, store.stage(table, rows)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.jobs import training
-from courtform.jobs.features import read_documents, read_features, stored_window, update_features
+from courtform.jobs.features import read_documents, read_features, update_features
 from courtform.jobs.ingest import Pages, ingest
 from courtform.jobs.publish import publish_schedule, published_schedule
 from courtform.jobs.tables import GAMES, PLAYER_BOX
@@ -42,8 +42,8 @@ def set_up(store: Store, raw: RawTables, pages: Pages, today: date) -> None:
             store.replace(table, rows)
 
     def train() -> None:
-        rows = training.read_training_set(store, today)
-        training.train_linear_model(store, rows, model_inputs(stored_window(store)))
+        inputs = model_inputs(training.frozen_window(store, today))
+        training.train_linear_model(store, training.read_training_set(store, today), inputs)
 
     stages = {
         "import games": lambda: import_once(GAMES, raw.game_loads),

@@ -9,13 +9,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.jobs.merge import Backlog, deduplicate
+from courtform.jobs.merge import Backlog, deduplicate, stored_rows
 from courtform.jobs.tables import CHANGED_GAMES, GAMES, PLAYER_BOX, REJECTS
 from courtform.operators.checks import refuse_any, require
-from courtform.operators.frames import stack, with_keys
+from courtform.operators.frames import stack
 from courtform.plans import assembly
 from courtform.plans.box_scores import current_box_pages
-from courtform.plans.pages import span_holding
+from courtform.plans.pages import files_holding
 from courtform.plans.raw import last_game_date
 from courtform.plans.schedule import listed_between, listed_games
 from courtform.sources.scratch import materialize
@@ -94,14 +94,14 @@ def ingest(
 def prepare_batch(store: Store, pages: Pages, scope: Column, strict: bool) -> DataFrame:
     """Parse and check the finished games whose ``page_path`` and ``game_date`` are in ``scope``.
 
-    Only the box pages that those games link to are parsed, once each. The scope's earlier rejects
-    are replaced by the new ones.
+    Only the box pages that those games link to are parsed, once each, and only the files that
+    hold them are read. The scope's earlier rejects are replaced by the new ones.
     """
     games = materialize(assembly.finished_games(listed_games(pages.schedules).where(scope)))
     require(games if strict else games.where("game_key IS NOT NULL"), GAMES.required, "the batch")
 
     paths = assembly.linked_paths(games)
-    box_pages = current_box_pages(span_holding(pages.box_scores, paths), paths=paths)
+    box_pages = current_box_pages(files_holding(pages.box_scores, paths), paths=paths)
     linked = materialize(assembly.link_box_pages(games, box_pages))
     rejects = assembly.rejected(linked)
     out_of_scope = store.read(REJECTS).where(~F.coalesce(scope, F.lit(False)))
@@ -124,13 +124,19 @@ def append_batch(store: Store, linked: DataFrame, loaded_at: datetime) -> LoadRe
 
 def append_raw(store: Store, table: Table, rows: DataFrame) -> int:
     """Append to a raw table by column name, and note the games for the next feature refresh."""
-    superseded = with_keys(store.read(table), rows.select(*table.key).distinct())
-    Backlog(store, CHANGED_GAMES).add(stack([rows, superseded]))
+    note_changes(store, table, rows)
     count = store.append(table, rows)
     log.info("%s: loaded %d rows", table.name, count)
     return count
 
 
+def note_changes(store: Store, table: Table, rows: DataFrame) -> None:
+    """Have the next feature refresh redo the games of new rows, and of the rows they supersede."""
+    if store.exists(CHANGED_GAMES):
+        superseded = stored_rows(store, table, rows.select(*table.key).distinct())
+        Backlog(store, CHANGED_GAMES).add(stack([rows, superseded]))
+
+
 def append_batches(store: Store, table: Table, batches: Sequence[DataFrame]) -> list[int]:
     """`append_raw` for batches whose columns may differ, skipping empty ones. Counts each."""
     counts = [0 if batch.isEmpty() else append_raw(store, table, batch) for batch in batches]

@@ -1,4 +1,4 @@
-"""Keyed changes to stored tables. Each rewrites only the months that hold a displaced row."""
+"""Keyed changes to stored tables. Each rewrites only the parts that hold a displaced row."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -14,17 +14,28 @@ from courtform.sources.store import Store, Table
 log = logging.getLogger(__name__)
 
 
+def stored_rows(store: Store, table: Table, keys: DataFrame | None) -> DataFrame:
+    """The stored rows that match ``keys``, from only the parts that can hold any; None is all."""
+    return with_keys(store.read(table, near=keys), keys)
+
+
 @scratch_scope()
 def deduplicate(store: Store, table: Table) -> bool:
-    """Keep the latest load of each key if there are more rows than keys. Returns whether so."""
+    """Keep the latest load of each key if there are more rows than keys. Returns whether so.
+
+    Once a table was found unique, only rows added since and those with their keys are counted.
+    """
     if _is_known_unique(store, table):
         return False
-    rows = store.read(table)
+    checked = store.recall(f"unique/{table.name}")
+    keys = None if checked is None else store.read_added(table, checked).select(*table.key)
+    rows = stored_rows(store, table, keys)
     repeated = RepeatedKeys.of(rows, table.key)
-    log.info("%s: %d rows for %d keys", table.name, repeated.row_count, repeated.key_count)
-    has_repeats = repeated.row_count != repeated.key_count
+    log.info("%s: checked %d rows for repeated keys", table.name, repeated.row_count)
+    repeats = repeated.confirmed(rows)
+    has_repeats = repeated.hash_count > 0 and not repeats.isEmpty()
     if has_repeats:
-        store.rewrite(table, repeated.candidates(rows), repeated.resolve)
+        store.rewrite(table, repeats, repeated.resolve)
     _mark_unique(store, table)
     return has_repeats
 
@@ -56,7 +67,7 @@ def merge_latest(
             note(rivals)
             return without_keys(months, keys).unionByName(keep_latest(rivals, table.key, order))
 
-        store.rewrite(table, with_keys(store.read(table), keys), merged)
+        store.rewrite(table, stored_rows(store, table, keys), merged)
     if was_unique:
         _mark_unique(store, table)
 
@@ -65,7 +76,7 @@ def replace_keys(store: Store, table: Table, keys: DataFrame | None, rows: DataF
     """Put ``rows`` in the place of all stored rows that match ``keys``; None replaces them all."""
     if keys is None:
         return store.replace(table, rows)
-    displaced = with_keys(store.read(table), keys)
+    displaced = stored_rows(store, table, keys)
     return store.rewrite(table, displaced, lambda old: without_keys(old, keys).unionByName(rows))
 
 

@@ -1,31 +1,70 @@
-"""Predictions from a store's own team documents and saved linear models."""
+"""Predictions from a store's own team documents and saved models, linear or not."""
+
+import logging
 
 from pyspark.sql import DataFrame
 
 from courtform.jobs.features import read_documents, read_features, stored_window
 from courtform.jobs.publish import export, published_schedule
-from courtform.models.catalog import MODELS
+from courtform.jobs.tables import team_docs_table
+from courtform.models.catalog import MODELS, load_tree_regressors
+from courtform.operators.frames import without_keys
 from courtform.plans.form import team_snapshot
-from courtform.plans.scoring import answer_requests, predict_fixtures
+from courtform.plans.scoring import answer_requests, bind_models, predict_fixtures
+from courtform.schemas import DATE, DOUBLE, schema_of
+from courtform.sources.scratch import materialize, scratch_scope
 from courtform.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 ANSWERS = "request_answers"
 FORECAST = "forecast"
+FORECAST_SCHEMA = schema_of(
+    [
+        "game_key", "model_name", "game_date", "home_team_name", "visitor_team_name",
+        "status", "predicted_spread", "point_spread", "winner",
+    ],
+    game_date=DATE,
+    predicted_spread=DOUBLE,
+    point_spread=DOUBLE,
+)
+
+
+def import_documents(store: Store, team_docs: DataFrame) -> int:
+    """Add the documents of teams that the store does not know yet, and count them."""
+    table = team_docs_table()
+    return store.append(table, without_keys(team_docs, store.read(table).select(*table.key)))
 
 
-def publish_answers(store: Store, matchups: DataFrame, averages_from: str = "home") -> str:
-    """Publish an answer to each request as JSON Lines, and return the folder.
+def current_answers(store: Store, matchups: DataFrame, averages_from: str = "home") -> DataFrame:
+    """An answer to each request from the documents and models as they are now, with their dates.
 
     The saved models were trained on the home team's averages, so those are the default here.
     """
     documents, models = read_documents(store), store.read(MODELS)
-    answers = answer_requests(matchups, documents, models, averages_from, stored_window(store))
-    return export(store, ANSWERS, answers, "json")
+    window, trees = stored_window(store), load_tree_regressors(store)
+    return answer_requests(
+        matchups, documents, models, averages_from, window, trees, with_form_dates=True
+    )
 
 
-def publish_forecast(store: Store) -> str:
-    """Publish every model's prediction of the upcoming games as JSON Lines; returns the folder."""
-    window = stored_window(store)
-    snapshot = team_snapshot(read_features(store), window)
-    forecast = predict_fixtures(published_schedule(store), snapshot, store.read(MODELS), window)
-    return export(store, FORECAST, forecast, "json")
+def publish_answers(
+    store: Store, matchups: DataFrame, averages_from: str = "home", path: str | None = None
+) -> str:
+    """Publish the `current_answers` as JSON Lines, and return their path."""
+    answers = current_answers(store, matchups, averages_from)
+    return export(store, ANSWERS, answers, "json", path=path)
+
+
+@scratch_scope()
+def publish_forecast(store: Store, path: str | None = None) -> str:
+    """Publish every model's prediction of the upcoming games as JSON Lines, and return its path.
+
+    A model that cannot predict a spread from the stored form is logged, and its rows say so.
+    """
+    window, models, trees = stored_window(store), store.read(MODELS), load_tree_regressors(store)
+    snapshot = materialize(team_snapshot(read_features(store), window))
+    forecast = predict_fixtures(published_schedule(store), snapshot, models, window, trees)
+    for model in bind_models(models, window, trees).where("NOT model_usable").collect():
+        log.warning("%s cannot predict a spread from the stored form", model.model_name)
+    return export(store, FORECAST, forecast.select(FORECAST_SCHEMA.names), "json", path=path)

@@ -1,4 +1,7 @@
-"""Files for other systems. A publication replaces the earlier one whole, stale parts included."""
+"""Files for other systems, each at one fixed path that the caller may name.
+
+A publication replaces the earlier one whole, stale parts included; see `Store.publish`.
+"""
 
 from datetime import date
 
@@ -11,16 +14,21 @@ from courtform.plans.schedule import SCHEDULE_DAYS, upcoming_games
 from courtform.schemas import UPCOMING
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Store
-from courtform.sources.text_formats import FORMATS, read_text, write_text
+from courtform.sources.text_formats import FORMATS, read_text, text_writer
 
 UPCOMING_GAMES = "upcoming_games"
 
 
 def export(
-    store: Store, name: str, rows: DataFrame, file_format: str, split_by: str | None = None
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    file_format: str,
+    split_by: str | None = None,
+    path: str | None = None,
 ) -> str:
     """Publish rows as CSV or JSON Lines, and return the folder."""
-    return store.publish(name, lambda folder: write_text(rows, folder, file_format, split_by))
+    return store.publish(name, text_writer(rows, file_format, split_by), path)
 
 
 def read_export(store: Store, name: str, file_format: str, schema: StructType) -> DataFrame:
@@ -29,10 +37,15 @@ def read_export(store: Store, name: str, file_format: str, schema: StructType) -
 
 
 def publish_schedule(
-    store: Store, schedule_fetches: DataFrame, today: date, days: int = SCHEDULE_DAYS
+    store: Store,
+    schedule_fetches: DataFrame,
+    today: date,
+    days: int = SCHEDULE_DAYS,
+    path: str | None = None,
 ) -> str:
     """Publish the games of today and the next ``days`` days as JSON Lines."""
-    return export(store, UPCOMING_GAMES, upcoming_games(schedule_fetches, today, days), "json")
+    upcoming = upcoming_games(schedule_fetches, today, days)
+    return export(store, UPCOMING_GAMES, upcoming, "json", path=path)
 
 
 def published_schedule(store: Store) -> DataFrame:
@@ -40,11 +53,12 @@ def published_schedule(store: Store) -> DataFrame:
     return read_export(store, UPCOMING_GAMES, "json", UPCOMING)
 
 
-def export_weekdays(store: Store, upcoming: DataFrame) -> None:
-    """Publish one CSV and one JSON folder per weekday. Empty text becomes null, so both agree."""
+def export_weekdays(store: Store, upcoming: DataFrame, path: str | None = None) -> None:
+    """Publish a folder per weekday under ``csv`` and ``json``. Empty text becomes null in both."""
     games = materialize(upcoming.replace("", None))
     for file_format in FORMATS:
-        export(store, f"weekdays_{file_format}", games, file_format, split_by="game_day")
+        folder = path and f"{path}/{file_format}"
+        export(store, f"weekdays_{file_format}", games, file_format, "game_day", folder)
 
 
 def exported_weekdays(store: Store) -> DataFrame:
@@ -57,10 +71,13 @@ def exported_weekdays(store: Store) -> DataFrame:
     )
 
 
-def publish_partitioned(store: Store, name: str, rows: DataFrame, by: str) -> DataFrame:
+def publish_partitioned(
+    store: Store, name: str, rows: DataFrame, by: str, path: str | None = None
+) -> DataFrame:
     """Publish Parquet with one partition per value of ``by``, and return it read back.
 
     Rebalancing writes one file for a small partition and shares a large one among tasks.
     """
-    folder = store.publish(name, rows.hint("rebalance", by).write.partitionBy(by).parquet)
+    writer = rows.hint("rebalance", by).write.partitionBy(by).format("parquet")
+    folder = store.publish(name, writer, path)
     return store.spark.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)

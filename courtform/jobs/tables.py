@@ -13,32 +13,43 @@ GAMES = Table(
     key=("game_key",),
     required=schemas.REQUIRED_GAME_COLUMNS,
     dated_by="game_date",
+    dated_keys=("game_key",),
+)
+PLAYER_BOX = Table(
+    "player_box",
+    schemas.PLAYER_BOX,
+    key=("player_stat_key",),
+    dated_by="game_date",
+    dated_keys=("player_stat_key", "game_key"),
 )
-PLAYER_BOX = Table("player_box", schemas.PLAYER_BOX, key=("player_stat_key",), dated_by="game_date")
 REJECTS = Table("rejected_games", schemas.REJECTS, key=("page_path", "row_no"))
 
 # Games whose raw rows changed since the team form was last brought up to date.
 CHANGED_GAMES = Table("changed_games", schemas.schema_of(["game_key"]))
 
 
-def team_form_table(window: int = WINDOW) -> Table:
+def team_form_table(window: int = WINDOW, buckets: int = 1) -> Table:
     """The feature table, together with the rows held back from it, which a refresh needs."""
     return Table(
-        f"team_form_{window}",
+        f"team_form_{window}" + (f"_in_{buckets}" if buckets > 1 else ""),
         team_form_schema(window),
         key=("game_key", "is_home_team"),
         required=("game_key", "team", "opponent"),
         dated_by="game_date",
+        dated_keys=("game_key",),
+        bucketed_by="team",
+        buckets=buckets,
     )
 
 
 def team_docs_table(window: int = WINDOW) -> Table:
-    """Each team's latest form, as scoring reads it."""
-    return Table("team_docs", schemas.team_docs_schema(window), key=("team_doc_id",))
+    """Each team's latest form, as scoring reads it. Every window has its own documents."""
+    name = "team_docs" if window == WINDOW else f"team_docs_{window}"
+    return Table(name, schemas.team_docs_schema(window), key=("team_doc_id",))
 
 
 def training_table(as_of: date, window: int = WINDOW) -> Table:
     """The training rows frozen on one day."""
     schema = schemas.model_game_schema(window)
     schema.add("season_game_number", INT).add("rest_days_difference", INT)
-    return Table(f"training_set_{as_of:%Y%m%d}", schema, key=("game_key",))
+    return Table(f"training_set_{as_of:%Y%m%d}/window_{window}", schema, key=("game_key",))

@@ -13,7 +13,7 @@ from courtform.jobs.tables import training_table
 from courtform.models.catalog import load_model, save_model
 from courtform.models.evaluation import search_regressors, train_rows
 from courtform.models.linear import LinearModel, Moments
-from courtform.models.trees import fit_win_classifier
+from courtform.models.trees import fit_spread_forest, fit_win_classifier
 from courtform.operators.frames import local_frame
 from courtform.plans.form import team_timeline
 from courtform.plans.training import training_set
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 BASELINE_MODEL = "baseline_linear_model"
 WIN_CLASSIFIER = "boosted_win_classifier"
 TUNED_MODEL = "tuned_spread_model"
+NONLINEAR_MODEL = "nonlinear_model"
 
 SEARCH_RESULTS = Table(
     "model_searches",
@@ -41,16 +42,22 @@ def freeze_training_set(store: Store, as_of: date) -> DataFrame:
 
 def save_training_set(store: Store, rows: DataFrame, as_of: date) -> DataFrame:
     """Keep training rows for one date, leaving the sets of other dates alone."""
-    store.replace(training_table(as_of, stored_window(store)), rows)
+    window = stored_window(store)
+    store.replace(training_table(as_of, window), rows)
+    store.record(_window_note(as_of), window)
     return read_training_set(store, as_of)
 
 
+def frozen_window(store: Store, as_of: date) -> int:
+    """The number of games in the averages that were frozen on a date, whatever it is today."""
+    if not (window := store.recall(_window_note(as_of))):
+        raise FileNotFoundError(f"no training set was frozen on {as_of}")
+    return window
+
+
 def read_training_set(store: Store, as_of: date) -> DataFrame:
     """The training rows that were frozen on a date."""
-    table = training_table(as_of, stored_window(store))
-    if not store.exists(table):
-        raise FileNotFoundError(f"no training set was frozen on {as_of}")
-    return store.read(table)
+    return store.read(training_table(as_of, frozen_window(store, as_of)))
 
 
 def train_linear_model(
@@ -65,6 +72,14 @@ def train_linear_model(
     return load_model(store, name)
 
 
+def train_forest(
+    store: Store, training: DataFrame, inputs: Sequence[str], name: str = NONLINEAR_MODEL
+) -> None:
+    """Fit and save the random forest that `tune_regressor` tries. No rows save no model."""
+    if model := fit_spread_forest(training, inputs):
+        save_model(store, name, model)
+
+
 def train_classifier(
     store: Store, split_rows: DataFrame, inputs: Sequence[str], name: str = WIN_CLASSIFIER
 ) -> DataFrame:
@@ -92,3 +107,7 @@ def tune_regressor(
     if search.model.training_rows:
         save_model(store, name, search.model)
     return search.model.predict(split_rows).withColumn("chosen_model", F.lit(search.description))
+
+
+def _window_note(as_of: date) -> str:
+    return f"training_set_{as_of:%Y%m%d}"

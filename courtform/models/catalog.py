@@ -1,7 +1,7 @@
 """Named models and their inputs, kept in a store.
 
 The catalog has the shape that scoring reads, so a saved linear model can answer requests at once.
-Tree ensembles are listed without weights, and their files are published beside it.
+Tree ensembles are listed without weights, and their files are kept beside it.
 """
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from courtform.models.linear import LinearModel
 from courtform.models.trees import TreeModel
-from courtform.operators.frames import local_frame
+from courtform.operators.frames import local_frame, stack, without_keys
 from courtform.schemas import DOUBLE, LONG, TEXT, typed_schema
 from courtform.sources.store import Store, Table
 
@@ -41,13 +41,22 @@ def save_model(store: Store, name: str, model: Model) -> None:
         family, intercept, weights, files = _LINEAR, model.intercept, model.weights, None
     else:
         family, intercept, weights = type(model.ensemble).__name__, None, [None] * len(model.inputs)
-        files = store.publish(f"models/{name}", model.ensemble.save)
+        files = store.new_folder(f"models/{name}")
+        model.ensemble.save(files)
     inputs = list(zip(model.inputs, weights, model.fill_values))
     entry = (name, intercept, inputs, family, model.training_rows, files)
     others = store.read(MODELS).where(F.col("model_name") != name)
     store.replace(MODELS, others.unionByName(local_frame(store.spark, [entry], MODELS.schema)))
 
 
+def import_models(store: Store, models: DataFrame) -> None:
+    """Add linear models with hand-set weights, in place of their namesakes. They fill no nulls."""
+    terms = "transform(inputs, term -> struct(term.input_name, term.weight, NULL AS fill_value))"
+    imported = models.withColumns({"inputs": F.expr(terms), "family": F.lit(_LINEAR)})
+    others = without_keys(store.read(MODELS), models.select("model_name"))
+    store.replace(MODELS, stack([others, imported]))
+
+
 def catalog_entry(store: Store, name: str) -> DataFrame:
     """The catalog row of one model, or no row."""
     return store.read(MODELS).where(F.col("model_name") == name)
@@ -58,8 +67,14 @@ def load_model(store: Store, name: str) -> Model:
     entry = catalog_entry(store, name).first()
     if entry is None:
         raise KeyError(f"there is no model called {name}")
-    inputs, weights, fill_values = map(list, zip(*entry.inputs))
+    inputs, weights, fill_values = ([term[field] for term in entry.inputs] for field in range(3))
     if entry.family == _LINEAR:
         return LinearModel(inputs, weights, fill_values, entry.intercept, entry.training_rows)
     ensemble = _ENSEMBLES[entry.family].load(entry.files)
     return TreeModel(inputs, fill_values, ensemble, entry.training_rows)
+
+
+def load_tree_regressors(store: Store) -> dict[str, TreeModel]:
+    """The saved models of the spread that scoring cannot apply from their catalog rows alone."""
+    forests = store.read(MODELS).where(F.col("family") == RandomForestRegressionModel.__name__)
+    return {name: load_model(store, name) for (name,) in forests.select("model_name").collect()}

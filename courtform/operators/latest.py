@@ -43,8 +43,7 @@ class RepeatedKeys:
     key: tuple[str, ...]
     hashes: DataFrame
     row_count: int
-    key_count: int
-    repeated_count: int
+    hash_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> Self:
@@ -54,8 +53,7 @@ class RepeatedKeys:
         observed = counts.observe(
             totals,
             F.expr("coalesce(sum(count), 0) AS row_count"),
-            F.expr("count(*) AS key_count"),
-            F.expr("count_if(count > 1) AS repeated_count"),
+            F.expr("count_if(count > 1) AS hash_count"),
         )
         hashes = materialize(observed.where("count > 1").drop("count"))
         return cls(tuple(key), hashes, **totals.get)
@@ -64,9 +62,15 @@ class RepeatedKeys:
         """The rows whose key may be repeated."""
         return self._join(rows, "left_semi")
 
+    def confirmed(self, rows: DataFrame) -> DataFrame:
+        """The `candidates` that share their key itself, and not just its hash, with another row."""
+        same_key = Window.partitionBy(*self.key).orderBy(*self.key).rowsBetween(-1, 1)
+        counted = self.candidates(rows).withColumn("_neighbours", F.count("*").over(same_key))
+        return counted.where("_neighbours > 1").drop("_neighbours")
+
     def resolve(self, rows: DataFrame) -> DataFrame:
         """The latest load of each key. With too many repeated keys, all rows are shuffled."""
-        if not self.repeated_count:
+        if not self.hash_count:
             return rows
         order = load_order(rows, self.key)
         if not self._is_small:
@@ -76,7 +80,7 @@ class RepeatedKeys:
 
     @property
     def _is_small(self) -> bool:
-        return self.repeated_count <= MAX_BROADCAST_HASHES
+        return self.hash_count <= MAX_BROADCAST_HASHES
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         hashes = F.broadcast(self.hashes) if self._is_small else self.hashes

@@ -9,27 +9,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from courtform.functions.keys import side_key, team_doc_id
 from courtform.operators.latest import keep_latest
-from courtform.operators.rolling import with_run_length, with_weighted_averages
+from courtform.operators.rolling import KNOWN_RUN, with_run_length, with_weighted_averages
 from courtform.operators.timeline import Timeline
 from courtform.plans.raw import RawTables
 from courtform.plans.team_games import appearances, scored_sides
 from courtform.schemas import (
     BOOLEAN,
+    DATE,
+    DOUBLE,
+    INT,
     METRICS,
     MIRRORED_COLUMNS,
     TEXT,
     WINDOW,
     average_columns,
     model_game_schema,
+    typed_schema,
 )
 
 GAME_ORDER = ("game_date", "game_key", "is_home_team")
 FIRST_GAME_REST = -99
 LIVE_METRICS = ("pace", "off_rtg", "opponent_off_rtg")
+RECENT_GAME = typed_schema(
+    game_date=DATE,
+    game_key=TEXT,
+    **dict.fromkeys(["is_home_team", "is_win", "streak_counter_is_win"], INT),
+    **dict.fromkeys(LIVE_METRICS, DOUBLE),
+)
+
+# Optional column: the number of games that a row counts as, if not one.
+_STANDS_FOR = "_stands_for"
 
 
 def team_timeline(rows: DataFrame) -> Timeline:
@@ -139,21 +152,42 @@ def team_documents(snapshot: DataFrame) -> DataFrame:
 
 
 def live_form(perspective: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
-    """Each team's current streak and main averages from results alone, without lineups."""
+    """Each team's current streak and main averages from results alone, without lineups.
+
+    ``recent_games`` holds all that later results need: see `continued_sides`.
+    """
 
     def compute(rows: DataFrame) -> DataFrame:
-        streaks = _with_streaks(rows, timeline.window())
-        return with_weighted_averages(streaks, timeline.window(), LIVE_METRICS, window)
+        history = timeline.window()
+        rows = with_weighted_averages(_with_streaks(rows, history), history, LIVE_METRICS, window)
+        return rows.withColumn("_is_recent", F.isnull(F.lead("game_key", window).over(history)))
 
-    sides = perspective.select("team", *GAME_ORDER, "is_win", *LIVE_METRICS)
+    carried = [name for name in (KNOWN_RUN, _STANDS_FOR) if name in perspective.columns]
+    sides = perspective.select("team", *GAME_ORDER, "is_win", *LIVE_METRICS, *carried)
+    games = F.sum(F.coalesce(_STANDS_FOR, F.lit(1))) if carried else F.count("*")
     figures = ["streak_counter_is_win", *average_columns(window, LIVE_METRICS)]
-    last_game = F.max(F.struct(*GAME_ORDER, *figures)).alias("last_game")
+    block_ends = F.collect_list(F.when(F.col("_is_recent"), F.struct(*RECENT_GAME.names)))
+    recent = F.slice(F.sort_array(block_ends, asc=False), 1, window)
     return (
         timeline.scan(sides, compute, look_back=window, run_of="is_win")
         .groupBy("team")
-        .agg(F.count("*").alias("games_played"), last_game)
-        .select("team", "games_played", "last_game.*")
-        .selectExpr("team", "games_played", "game_date AS last_game_date", *figures)
+        .agg(
+            games.alias("games_played"),
+            F.max(F.struct(*GAME_ORDER, *figures)).alias("last_game"),
+            recent.cast(ArrayType(RECENT_GAME)).alias("recent_games"),
+        )
+        .select("team", "games_played", "last_game.*", "recent_games")
+        .selectExpr("team", "games_played", "game_date AS last_game_date", *figures, "recent_games")
+    )
+
+
+def continued_sides(live: DataFrame) -> DataFrame:
+    """Rows that stand in for the whole history behind a `live_form`, in front of later games."""
+    return live.selectExpr("team", "games_played", "posexplode(recent_games)").selectExpr(
+        "team",
+        "col.*",
+        f"abs(col.streak_counter_is_win) AS {KNOWN_RUN}",
+        f"if(pos = 0, games_played, 0) AS {_STANDS_FOR}",
     )
 
 

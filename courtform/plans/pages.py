@@ -1,5 +1,6 @@
 """Choosing among the fetches of a page."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +28,19 @@ def current_pages(outcomes: DataFrame) -> DataFrame:
     return keep_latest(outcomes, ["page_path"], FETCH_ORDER)
 
 
-def span_holding(fetches: DataFrame, paths: DataFrame) -> DataFrame:
-    """The fetches from the first to the last id that any of the ``page_path`` values has.
+def files_holding(fetches: DataFrame, paths: DataFrame) -> DataFrame:
+    """The fetches in those files of the archive that hold any of the ``page_path`` values.
 
-    The ids are found without reading HTML. They mostly grow with time, so for recent pages this
-    lets the scan skip nearly all of the archive, even if the paths are too many to broadcast.
+    The files are found from the path column alone, so the others' HTML is never read, in whatever
+    order pages were stored. Their names are a subset of the listing that Spark already holds.
+    Fetches that do not come straight from files are returned as they are.
     """
-    first, last = with_keys(fetches, paths).agg(F.min("fetch_id"), F.max("fetch_id")).first()
-    return fetches.where(F.col("fetch_id").between(F.lit(first), F.lit(last)))
+    try:
+        file = fetches.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return fetches
+    wanted = with_keys(fetches.select("page_path", file.alias("file")), paths)
+    return fetches.where(file.isin(wanted.agg(F.collect_set("file")).first()[0]))
 
 
 def fetched_paths(fetches: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.dates import season, wall_clock
 from courtform.functions.numbers import clock_seconds, read_double, read_grouped_int, read_int
+from courtform.operators.frames import with_keys
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
 from courtform.schemas import PERIOD_COLUMNS, PLAYER_STATS, RATE_COLUMNS
 from courtform.sources.scratch import materialize
@@ -59,11 +60,23 @@ class RawTables:
         """The current games."""
         return self.game_loads if self.is_unique else current_games(self.game_loads)
 
-    @cached_property
+    @property
     def players(self) -> DataFrame:
-        """The current player lines."""
+        """The current player lines. They read scratch files, so they are not kept between jobs."""
         return self.player_loads if self.is_unique else current_players(self.player_loads)
 
+    def current_rows_of(self, game_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The current games and player lines of some games. No other loads are de-duplicated."""
+        games = with_keys(self.game_loads, game_keys)
+        players = with_keys(self.player_loads, game_keys)
+        if self.is_unique:
+            return games, players
+        # A later load may have moved a line to another game, so all loads of these lines compete.
+        key = ["player_stat_key"]
+        loads = with_keys(self.player_loads, materialize(players.select(key)))
+        latest = keep_latest(loads, key, load_order(loads, key))
+        return current_games(games), with_keys(latest, game_keys)
+
     def split_at(self, moment: datetime) -> tuple["RawTables", "RawTables"]:
         """The loads before a moment, and those from it on."""
         is_earlier = F.col("load_datetime") < wall_clock(moment)

@@ -1,10 +1,14 @@
-"""Applying stored linear models to matchups and to past games.
+"""Applying stored models to matchups and to past games.
 
 Models are data, not code: each lists named inputs with weights. Every input that can be supplied
 has a slot in one array of values per matchup, so a single join and one expression score any mix
-of models without multiplying the rows.
+of linear models without multiplying the rows. Tree regressors have no weights to list; they are
+passed by name as ``trees``, and score the rows that name them in the same pass.
 """
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from courtform.functions import verdicts
 from courtform.functions.binding import let
 from courtform.functions.keys import team_doc_id
 from courtform.functions.numbers import finite
+from courtform.models.trees import TreeModel
 from courtform.operators.as_of import last_before
 from courtform.operators.lookup import Lookup
 from courtform.schemas import WINDOW, average_columns, incoming_columns, model_inputs
@@ -23,10 +28,17 @@ _OLD_OPPONENT_SPELLING = "opponnent"
 
 _SIDES = ("home", "away")
 
+# The catalog is kept by hand and does not grow with the data.
+MAX_MODELS = 1_000
+
+ANSWER_COLUMNS = ("status", "predicted_spread", "point_spread", "winner", "loser", "message")
+
+Trees = Mapping[str, TreeModel]
+_NO_TREES: Trees = MappingProxyType({})
+
 
-def bind_models(models: DataFrame, window: int = WINDOW) -> DataFrame:
+def bind_models(models: DataFrame, window: int = WINDOW, trees: Trees = _NO_TREES) -> DataFrame:
     """Models whose ``terms`` know their slot, null for an input that nothing can supply."""
-    has_fill_values = "fill_value" in models.schema["inputs"].dataType.elementType.names
 
     def bind(term: Column) -> Column:
         name = term["input_name"]
@@ -38,7 +50,9 @@ def bind_models(models: DataFrame, window: int = WINDOW) -> DataFrame:
         )
         position = F.array_position(F.lit(model_inputs(window)), current).cast("int")
         # A trained model lacks a fill value only for an input that it never saw and does not weigh.
-        fill_value = F.coalesce(term["fill_value"], F.lit(0)) if has_fill_values else F.lit(None)
+        fill_value = F.lit(None)
+        if "training_rows" in models.columns:
+            fill_value = F.when(F.isnotnull("training_rows"), F.nvl(term["fill_value"], F.lit(0)))
         return F.struct(
             name.alias("input_name"),
             term["weight"].alias("weight"),
@@ -47,8 +61,10 @@ def bind_models(models: DataFrame, window: int = WINDOW) -> DataFrame:
         )
 
     bound = models.select("model_name", "intercept", F.transform("inputs", bind).alias("terms"))
-    usable = F.expr("forall(terms, term -> term.slot IS NOT NULL AND term.weight IS NOT NULL)")
-    return bound.withColumn("model_usable", usable)
+    has_slots = F.expr("forall(terms, term -> term.slot IS NOT NULL)")
+    has_weights = F.expr("forall(terms, term -> term.weight IS NOT NULL)")
+    is_tree = F.col("model_name").isin(list(trees))
+    return bound.withColumn("model_usable", has_slots & (has_weights | is_tree))
 
 
 def input_catalog(
@@ -94,16 +110,20 @@ def with_form_at_request(
     return _with_both_forms(dated, Lookup(materialize(forms), ["id", "day"])).drop("day")
 
 
-def with_named_model(rows: DataFrame, models: DataFrame, window: int = WINDOW) -> DataFrame:
+def with_named_model(
+    rows: DataFrame, models: DataFrame, window: int = WINDOW, trees: Trees = _NO_TREES
+) -> DataFrame:
     """Add the bound model that each row names in ``model_name``; nulls if there is none."""
-    return Lookup(bind_models(models, window), ["model_name"]).join(rows)
+    return Lookup(bind_models(models, window, trees), ["model_name"]).join(rows)
 
 
-def with_every_model(rows: DataFrame, models: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Each row once per usable model. The catalog is kept by hand and does not grow with data."""
-    usable = bind_models(models, window).where("model_usable")
-    names = usable.agg(F.collect_list("model_name")).scalar()
-    return with_named_model(rows.withColumn("model_name", F.explode(names)), models, window)
+def with_every_model(rows: DataFrame, bound_models: DataFrame) -> DataFrame:
+    """Each row once per model. More than `MAX_MODELS` are an error."""
+    names = [name for (name,) in bound_models.select("model_name").take(MAX_MODELS + 1)]
+    if len(names) > MAX_MODELS:
+        raise ValueError(f"cannot apply more than {MAX_MODELS} models to every row")
+    named = rows.withColumn("model_name", F.explode(F.lit(names).cast("array<string>")))
+    return named.join(F.broadcast(bound_models), "model_name")
 
 
 def input_values(bound: DataFrame, averages_from: str = "away") -> DataFrame:
@@ -118,7 +138,7 @@ def input_values(bound: DataFrame, averages_from: str = "away") -> DataFrame:
     )
 
 
-def score(bound: DataFrame, averages_from: str = "away") -> DataFrame:
+def score(bound: DataFrame, averages_from: str = "away", trees: Trees = _NO_TREES) -> DataFrame:
     """Add ``status`` and the prediction to matchups that carry both forms and a model.
 
     Models are trained on the home team's averages, while requests have always been answered with
@@ -134,11 +154,14 @@ def score(bound: DataFrame, averages_from: str = "away") -> DataFrame:
     spread, home, away = F.col("point_spread"), F.col("home_team"), F.col("away_team")
     winner, loser = verdicts.winner(spread, home, away), verdicts.winner(spread, away, home)
     message = verdicts.prediction_message(winner, loser, spread, F.col("model_name"))
-    predicted = F.when(both_known, _apply(_matchup_values(averages_from)))
-    return (
-        bound.withColumn("predicted_spread", predicted)
-        .withColumn("point_spread", verdicts.point_spread(F.col("predicted_spread")))
-        .withColumns({"status": status, "winner": winner, "loser": loser, "message": message})
+    values = _matchup_values(averages_from)
+    scored = bound.withColumn("predicted_spread", F.when(both_known, _apply(values)))
+    for name, model in trees.items():
+        is_asked = both_known & F.col("model_usable") & (F.col("model_name") == name)
+        scored = _apply_trees(scored, model, F.when(is_asked, values))
+    rounded = scored.withColumn("point_spread", verdicts.point_spread(F.col("predicted_spread")))
+    return rounded.withColumns(
+        {"status": status, "winner": winner, "loser": loser, "message": message}
     )
 
 
@@ -148,12 +171,14 @@ def answer_requests(
     models: DataFrame,
     averages_from: str = "away",
     window: int = WINDOW,
+    trees: Trees = _NO_TREES,
+    with_form_dates: bool = False,
 ) -> DataFrame:
     """One answer per request, from a batch or a stream. A bad request only gets a status."""
-    bound = with_named_model(with_current_form(matchups, team_docs, window=window), models, window)
-    return score(bound, averages_from).select(
-        "matchup_id", "status", "predicted_spread", "point_spread", "winner", "loser", "message"
-    )
+    known = with_current_form(matchups, team_docs, window=window)
+    scored = score(with_named_model(known, models, window, trees), averages_from, trees)
+    dates = [f"{side}_form.game_date AS {side}_form_date" for side in _SIDES if with_form_dates]
+    return scored.selectExpr("matchup_id", *dates, *ANSWER_COLUMNS)
 
 
 def compare_average_sources(bound: DataFrame) -> DataFrame:
@@ -171,20 +196,25 @@ def predict_pairings(pairs: DataFrame, snapshot: DataFrame, models: DataFrame) -
     """Every usable model's answer for the distinct ``team`` and ``opponent`` pairs in ``pairs``."""
     matchups = pairs.selectExpr("team AS home_team", "opponent AS away_team").distinct()
     known = with_current_form(matchups.where("home_team != away_team"), snapshot, "team").dropna()
-    return score(with_every_model(known, models), "home").select(
+    return score(with_every_model(known, bind_models(models).where("model_usable")), "home").select(
         "home_team", "away_team", "model_name", "predicted_spread", "point_spread", "winner"
     )
 
 
 def predict_fixtures(
-    upcoming: DataFrame, snapshot: DataFrame, models: DataFrame, window: int = WINDOW
+    upcoming: DataFrame,
+    snapshot: DataFrame,
+    models: DataFrame,
+    window: int = WINDOW,
+    trees: Trees = _NO_TREES,
 ) -> DataFrame:
-    """Every usable model's answer for each published game, from the home team's averages."""
+    """Every model's answer or status for each published game, from the home team's averages."""
     matchups = upcoming.selectExpr(
         "game_key", "game_date", "home_team_name AS home_team", "visitor_team_name AS away_team"
     )
-    bound = with_every_model(with_current_form(matchups, snapshot, "team", window), models, window)
-    return score(bound, "home").selectExpr(
+    known = with_current_form(matchups, snapshot, "team", window)
+    bound = with_every_model(known, bind_models(models, window, trees))
+    return score(bound, "home", trees).selectExpr(
         "game_key",
         "date(game_date) AS game_date",
         "home_team AS home_team_name",
@@ -198,7 +228,8 @@ def backtest(training: DataFrame, models: DataFrame, window: int = WINDOW) -> Da
     values = F.array(*model_inputs(window)).cast("array<double>")
     games = training.select("season", "spread", values.alias("_values"))
     error = _apply(F.col("_values")) - F.col("spread")
-    errors = with_every_model(games, models, window).withColumn("error", error)
+    usable = bind_models(models, window).where("model_usable")
+    errors = with_every_model(games, usable).withColumn("error", error)
     return errors.groupBy("model_name", "season").agg(
         F.count("error").alias("games_scored"),
         F.count_if(F.isnull("error")).alias("games_skipped"),
@@ -244,6 +275,16 @@ def _apply(values: Column) -> Column:
     return F.col("intercept") + let(values, weighted_sum)
 
 
+def _apply_trees(scored: DataFrame, model: TreeModel, values: Column) -> DataFrame:
+    """Let a tree regressor give the prediction of the rows that have input ``values``."""
+    inputs = {
+        name: F.get(values, F.get("terms", at)["slot"]) for at, name in enumerate(model.inputs)
+    }
+    grown = model.predict(scored.withColumns(inputs), "_from_trees")
+    predicted = F.when(values.isNull(), F.col("predicted_spread")).otherwise(F.col("_from_trees"))
+    return grown.withColumn("predicted_spread", predicted).select(*scored.columns)
+
+
 def _terms(bound: DataFrame) -> DataFrame:
     listed = bound.selectExpr("*", "posexplode(terms) AS (_index, term)")
     return listed.withColumn("input_no", F.expr("_index + 1"))

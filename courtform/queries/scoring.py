@@ -5,8 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.jobs.training import BASELINE_MODEL, train_linear_model
-from courtform.models.catalog import catalog_entry
+from courtform.jobs.features import build_features
+from courtform.jobs.predictions import FORECAST_SCHEMA, publish_forecast
+from courtform.jobs.publish import publish_schedule
+from courtform.jobs.training import (
+    BASELINE_MODEL,
+    freeze_training_set,
+    train_forest,
+    train_linear_model,
+)
+from courtform.models.catalog import catalog_entry, import_models
 from courtform.operators.frames import use_all_cores
 from courtform.plans import exploration, form, raw, schedule, scoring, training
 from courtform.queries.dataset import TODAY, Dataset
@@ -14,6 +22,7 @@ from courtform.schemas import model_inputs
 from courtform.sources.inputs import Inputs
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Store
+from courtform.sources.text_formats import read_text
 
 
 def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +65,24 @@ def predict_upcoming(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     return forecast.drop("model_name")
 
 
+def forecast_all_models(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    store: Store | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Publish the next two weeks as the imported models, a linear fit and a forest all see them."""
+    data, store = Dataset(spark, data_dir), store or Store.temporary(spark)
+    import_models(store, data.inputs.read("spread_models"))
+    build_features(store, data.raw)
+    examples = freeze_training_set(store, today)
+    train_linear_model(store, examples, model_inputs())
+    train_forest(store, examples, model_inputs())
+    publish_schedule(store, data.inputs.read("schedule_pages"), today)
+    return read_text(spark, publish_forecast(store, path), "json", FORECAST_SCHEMA)
+
+
 def predict_all_pairings(spark: SparkSession, data_dir: str, season: int = 2021) -> DataFrame:
     """Every stored model's answer for the teams that meet in a season, at either venue."""
     data = Dataset(spark, data_dir)

@@ -55,7 +55,7 @@ def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's live streak and averages, kept from a stream of game results."""
     store = Store.temporary(spark)
     loads.maintain_live_form(store, Inputs(spark, data_dir).stream("games")).awaitTermination()
-    return store.read(loads.LIVE_FORM)
+    return store.read(loads.LIVE_FORM).drop("recent_games")
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_vacant(self, path: str) -> bool:
+        """Whether there is nothing at ``path`` but perhaps an empty folder."""
+        return not (self.exists(path) and self._system.listStatus(self._path(path)))
+
     def partitions(self, path: str) -> list[str]:
         """The names of a folder's ``column=value`` subfolders, in order."""
         folders = self._system.globStatus(self._path(f"{path}/*=*"))

@@ -1,10 +1,10 @@
-"""A folder of Parquet tables and published files that change in one step.
+"""A folder of Parquet tables that change in one step, and of files for other systems.
 
 Overwriting a Parquet folder destroys it if the job stops, or if the new rows are computed from the
 old ones. So every write goes to a new folder, and a small numbered JSON note then names the
 folders that make up the table. Readers follow the newest note and see all of a change or none.
 
-Nothing is ever deleted here; `Store.folders` tells a retention policy what is still in use.
+No table's files are ever deleted; `Store.folders` tells a retention policy what is still in use.
 A table takes one writer at a time.
 """
 
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,29 +24,59 @@ from courtform.operators.frames import aligned, empty_frame
 from courtform.sources.files import Files
 from courtform.sources.scratch import scratch_folder
 
-_MONTH = "stored_month"
-# Far more shuffle slots than months, so that two large months rarely have to share a task.
-_MONTH_SLOTS = 1_000
+_PART = "stored_part"
+# Many shuffle slots, so that two large parts rarely have to share a task.
+_PART_SLOTS = 1_000
 # A month that frequent small changes have spread over this many folders is written anew.
 MAX_FOLDERS_PER_MONTH = 32
 
-# Each folder of a table, with the month of its rows, or None if they may be of any month.
+# A part's number is its bucket followed by six digits for its month.
+_BUCKET_STEP = 1_000_000
+_IRREGULAR_MONTH = 0
+_MONTH_IN_KEY = "(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?=[0-3][0-9])"
+
+# Each folder of a table, with the part of its rows, or None if they may be of any part.
 Layout = dict[str, int | None]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With ``dated_by`` it is kept by month, and changes rewrite only theirs."""
+    """A stored table. It may be kept in parts, so that changes read and rewrite only their own.
+
+    ``dated_by`` divides it by month. ``dated_keys`` are text columns that usually spell out a date
+    as yyyyMMdd, so that a key alone tells where its rows are. Rows whose dates do not all name one
+    month lie in an irregular part, which every search by key includes. Such a table may be divided
+    further, into ``buckets`` by a hash of ``bucketed_by``.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     dated_by: str | None = None
-
-    def month(self) -> Column:
-        """A row's month as a number such as 202103."""
-        return F.expr(f"100 * year({self.dated_by}) + month({self.dated_by})")
+    dated_keys: tuple[str, ...] = ()
+    bucketed_by: str | None = None
+    buckets: int = 1
+
+    @property
+    def has_parts(self) -> bool:
+        return bool(self.dated_by or self.dated_keys)
+
+    def part(self) -> Column:
+        """The number of a row's part, such as 202103 for March 2021 in the first bucket."""
+        months = [_month_in(key) for key in self.dated_keys]
+        if self.dated_by:
+            months.append(F.expr(f"100 * year({self.dated_by}) + month({self.dated_by})"))
+        month = months.pop()
+        for other in months:
+            month = F.when(other == month, month).otherwise(_IRREGULAR_MONTH)
+        return self.bucket() * _BUCKET_STEP + month
+
+    def bucket(self) -> Column:
+        """A row's bucket. Names that differ only in punctuation share one."""
+        if self.buckets == 1:
+            return F.lit(0)
+        return F.pmod(F.hash(F.regexp_replace(self.bucketed_by, r"\p{Punct}", "")), self.buckets)
 
     def never_null(self) -> list[str]:
         """The columns in which a null fails a write."""
@@ -76,9 +106,9 @@ class Store:
                 step //= 2
         return last
 
-    def recall(self, name: str) -> Any:
-        """The value last recorded under ``name``, or None."""
-        number = self.version(name)
+    def recall(self, name: str, version: int | None = None) -> Any:
+        """The value recorded under ``name``, last or in an earlier ``version``, or None."""
+        number = self.version(name) if version is None else version
         return json.loads(self._files.read_text(self._note(name, number))) if number else None
 
     def record(self, name: str, value: Any) -> None:
@@ -86,24 +116,38 @@ class Store:
         path = self._note(name, self.version(name) + 1)
         self._files.create_text(path, json.dumps(value), draft=f"{path}.{uuid4().hex}")
 
-    def publish(self, name: str, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill a new folder, which then takes the place of the published one."""
-        folder = self._new_folder(name)
-        write(folder)
-        self.record(name, {folder: None})
-        return folder
+    def publish(self, name: str, writer: DataFrameWriter, path: str | None = None) -> str:
+        """Save files in the place of the earlier ones, for readers that know only their path.
+
+        That is ``path``, or else where ``name`` was last published, at first ``published/<name>``.
+        Spark's overwrite mode does the replacing, and only ever of this publication's own files:
+        a path that is new to it must be vacant.
+        """
+        claimed = self.recall(f"publications/{name}") or []
+        path = path or next(iter(claimed), f"{self.root}/published/{name}")
+        files = Files(self.spark, path)
+        path = files.absolute(path)
+        if path not in claimed and not files.is_vacant(path):
+            raise FileExistsError(f"{path} holds something other than the published {name}")
+        self.record(f"publications/{name}", list(dict.fromkeys([path, *claimed])))
+        writer.save(path, mode="overwrite", partitionOverwriteMode="static")
+        self.record(name, path)
+        return path
 
     def published(self, name: str) -> str:
-        """The folder last published under ``name``."""
-        folders = self.folders(name)
-        if not folders:
+        """The path at which ``name`` was last published."""
+        if not (path := self.recall(name)):
             raise FileNotFoundError(f"nothing is published as {name} in {self.root}")
-        return folders[0]
+        return path
 
     def folders(self, name: str) -> list[str]:
-        """The folders that currently make up a table or a publication."""
+        """The folders that currently make up a table."""
         return list(self.recall(name) or {})
 
+    def new_folder(self, name: str) -> str:
+        """An unused path for files that belong to ``name``."""
+        return f"{self.root}/{name}/{uuid4().hex}"
+
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written, even if without rows."""
         return self.recall(table.name) is not None
@@ -112,9 +156,20 @@ class Store:
         """Whether the table has no files, which takes no Spark job to tell."""
         return not self.folders(table.name)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now, unaffected by later writes. A missing table has no rows."""
-        return self._scan(table, self.folders(table.name))
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, unaffected by later writes. A missing table has no rows.
+
+        With ``near``, parts are left out that cannot hold those rows' dated keys or buckets.
+        """
+        layout = self._layout(table)
+        if near is None or len(set(layout.values())) < 2:
+            return self._scan(table, list(layout))
+        return self._scan(table, self._folders_near(table, layout, near))
+
+    def read_added(self, table: Table, version: int) -> DataFrame:
+        """The rows in the folders that the table has gained since an earlier `version` of it."""
+        earlier = self.recall(table.name, version) or {}
+        return self._scan(table, [path for path in self._layout(table) if path not in earlier])
 
     def adopt(self, table: Table, path: str) -> None:
         """Start the table as a working copy of existing Parquet files, which never change."""
@@ -126,65 +181,80 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace all rows, and return how many were written. ``rows`` may read the table."""
-        written, count = self._write(table, rows)
+        written, count = self.stage(table, rows)
         self.record(table.name, written)
         return count
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, creating the table if need be. Without rows the table stays as it is."""
-        written, count = self._write(table, rows)
-        if count:
-            self.record(table.name, self._layout(table) | written)
+        written, count = self.stage(table, rows)
+        self.add(table, written)
         return count
 
+    def add(self, table: Table, staged: Layout) -> None:
+        """Append some or all of the folders that `stage` wrote."""
+        if staged:
+            self.record(table.name, self._layout(table) | staged)
+
     def rewrite(
         self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> int:
-        """Replace the months that hold the ``touched`` rows by ``change`` of their contents.
+        """Replace the parts that hold the ``touched`` rows by ``change`` of their contents.
 
-        Only the dates of ``touched`` are computed. Other months keep their files, and rows that
+        Only the parts of ``touched`` are computed. Other parts keep their files, and rows that
         ``change`` returns for them are added.
         """
         layout = self._layout(table)
         outdated = self._folders_to_rewrite(table, layout, touched)
-        written, count = self._write(table, change(self._scan(table, outdated)))
+        written, count = self.stage(table, change(self._scan(table, outdated)))
         if self._layout(table) != layout:
             raise RuntimeError(f"another writer changed {table.name} during a rewrite")
-        kept = {folder: month for folder, month in layout.items() if folder not in outdated}
+        kept = {folder: part for folder, part in layout.items() if folder not in outdated}
         self.record(table.name, kept | written)
         return count
 
-    @staticmethod
-    def _folders_to_rewrite(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
-        if all(month is None for month in layout.values()):
-            return list(layout)
-        months = set(rows.agg(F.collect_set(table.month())).first()[0])
-        per_month = Counter(layout.values())
-        months.update(month for month in per_month if per_month[month] >= MAX_FOLDERS_PER_MONTH)
-        if not months:
-            return []
-        return [folder for folder, month in layout.items() if month is None or month in months]
-
-    def _write(self, table: Table, rows: DataFrame) -> tuple[Layout, int]:
-        """Write rows to a new folder, counting and checking them on the way."""
+    def stage(self, table: Table, rows: DataFrame) -> tuple[Layout, int]:
+        """Write rows to new folders that are not yet in the table, counting and checking them."""
         rows = aligned(rows, table.schema)
-        if table.dated_by:
-            # Rebalancing packs small months together and splits large ones over many tasks.
-            rows = rows.withColumn(_MONTH, table.month()).hint("rebalance", _MONTH_SLOTS, _MONTH)
+        if table.has_parts:
+            # Rebalancing packs small parts together and splits large ones over many tasks.
+            rows = rows.withColumn(_PART, table.part()).hint("rebalance", _PART_SLOTS, _PART)
 
-        folder, observation = self._new_folder(table.name), Observation()
+        folder, observation = self.new_folder(table.name), Observation()
         measures = F.count("*").alias("_rows"), *null_counts(table.never_null())
         writer = rows.observe(observation, *measures).write
-        writer.parquet(folder, partitionBy=table.dated_by and _MONTH)
+        writer.parquet(folder, partitionBy=_PART if table.has_parts else None)
         nulls = dict(observation.get)
         count = nulls.pop("_rows")
         fail_on_nulls(table.name, nulls)
 
-        if table.dated_by:
-            months = [name.removeprefix(f"{_MONTH}=") for name in self._files.partitions(folder)]
-            return {f"{folder}/{_MONTH}={month}": int(month) for month in months}, count
+        if table.has_parts:
+            parts = [name.removeprefix(f"{_PART}=") for name in self._files.partitions(folder)]
+            return {f"{folder}/{_PART}={part}": int(part) for part in parts}, count
         return {folder: None} if count else {}, count
 
+    @staticmethod
+    def _folders_near(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
+        parts = set(layout.values()) - {None}
+        if keys := [key for key in table.dated_keys if key in rows.columns]:
+            months = _distinct(rows, _month_in(keys[0])) | {_IRREGULAR_MONTH}
+            parts = {part for part in parts if part % _BUCKET_STEP in months}
+        if table.buckets > 1 and table.bucketed_by in rows.columns:
+            buckets = _distinct(rows, table.bucket())
+            parts = {part for part in parts if part // _BUCKET_STEP in buckets}
+        return [folder for folder, part in layout.items() if part is None or part in parts]
+
+    @staticmethod
+    def _folders_to_rewrite(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
+        if all(part is None for part in layout.values()):
+            return list(layout)
+        parts = _distinct(rows, table.part())
+        per_part = Counter(layout.values())
+        parts.update(part for part in per_part if per_part[part] >= MAX_FOLDERS_PER_MONTH)
+        if not parts:
+            return []
+        return [folder for folder, part in layout.items() if part is None or part in parts]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, table.schema)
@@ -193,8 +263,14 @@ class Store:
     def _layout(self, table: Table) -> Layout:
         return self.recall(table.name) or {}
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/{uuid4().hex}"
-
     def _note(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/_notes/{number:09d}.json"
+
+
+def _month_in(key: str) -> Column:
+    month = F.regexp_extract(key, _MONTH_IN_KEY, 0).try_cast("int")
+    return F.coalesce(month, F.lit(_IRREGULAR_MONTH))
+
+
+def _distinct(rows: DataFrame, number: Column) -> set[int]:
+    return set(rows.agg(F.collect_set(number)).first()[0])

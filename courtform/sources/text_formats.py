@@ -1,6 +1,6 @@
 """CSV and JSON files that give back what was written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -23,8 +23,8 @@ _READ_OPTIONS = {
 FORMATS = tuple(_WRITE_OPTIONS)
 
 
-def write_text(rows: DataFrame, path: str, file_format: str, split_by: str | None = None) -> None:
-    """Write CSV with a header, or JSON Lines, to a new folder.
+def text_writer(rows: DataFrame, file_format: str, split_by: str | None = None) -> DataFrameWriter:
+    """A writer of CSV with a header, or of JSON Lines.
 
     With ``split_by`` there is one subfolder per value of that column, which also stays in the
     files so that each is complete. Files are sized by rebalancing, because a CSV file with line
@@ -32,7 +32,7 @@ def write_text(rows: DataFrame, path: str, file_format: str, split_by: str | Non
     """
     folders = {f"by_{split_by}": rows[split_by]} if split_by else {}
     writer = rows.withColumns(folders).hint("rebalance", *folders).write.partitionBy(list(folders))
-    writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    return writer.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
 def read_text(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:

@@ -5,20 +5,31 @@ its box pages may therefore arrive in any order, and a newer fetch replaces all
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from courtform.jobs.merge import Backlog, merge_latest, replace_keys
+from courtform.jobs.merge import Backlog, merge_latest, replace_keys, stored_rows
 from courtform.jobs.publish import UPCOMING_GAMES, export
 from courtform.jobs.tables import CHANGED_GAMES, GAMES, PLAYER_BOX, REJECTS
-from courtform.operators.frames import with_keys
+from courtform.operators.frames import with_keys, without_keys
 from courtform.plans import assembly, schedule
 from courtform.plans.box_scores import parse_box_fetches
-from courtform.plans.pages import FETCH_ORDER
-from courtform.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, typed_schema
+from courtform.plans.pages import FETCH_ORDER, current_pages
+from courtform.schemas import (
+    BOOLEAN,
+    DATE,
+    INT,
+    LONG,
+    SCHEDULE_COLUMNS,
+    TEXT,
+    TIMESTAMP,
+    schema_of,
+    typed_schema,
+)
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Store, Table
 from courtform.streaming.runner import start_batches
@@ -33,14 +44,25 @@ def _parsed_pages(name: str, **content: ArrayType) -> Table:
 
 _UPCOMING_PAGES = _parsed_pages("parsed_upcoming_pages", listings=_GRID)
 _SCHEDULE_PAGES = _parsed_pages("parsed_schedule_pages", listings=_GRID)
-_BOX_PAGES = _parsed_pages(
-    "parsed_box_pages",
-    line_score=_GRID,
-    four_factors=_GRID,
-    player_tables=ArrayType(TEXT),
-    player_lines=ArrayType(_GRID),
+_BOX_PAGES = replace(
+    _parsed_pages(
+        "parsed_box_pages",
+        line_score=_GRID,
+        four_factors=_GRID,
+        player_tables=ArrayType(TEXT),
+        player_lines=ArrayType(_GRID),
+    ),
+    dated_by=None,
+    dated_keys=("page_path",),
+)
+# The finished games on the current schedules, which a batch looks up by key or by box page.
+_LISTINGS = Table(
+    "finished_listings",
+    schema_of(["page_path", "row_no", *SCHEDULE_COLUMNS], row_no=INT, game_date=DATE),
+    key=("page_path", "row_no"),
+    dated_keys=("game_key", "box_score_url"),
 )
-_RELISTED_GAMES = Table("relisted_games", typed_schema(game_key=TEXT))
+_RELISTED_GAMES = Table("relisted_games", typed_schema(game_key=TEXT, keyless_page=TEXT))
 
 
 def maintain_raw_tables(
@@ -57,21 +79,22 @@ def maintain_raw_tables(
     """
     backlog = Backlog(store, _RELISTED_GAMES)
 
-    def listings() -> DataFrame:
-        return schedule.listings_of(store.read(_SCHEDULE_PAGES))
-
-    def note_schedules(pages: DataFrame) -> None:
-        backlog.add(schedule.listings_of(pages))
+    def note_schedules(rivals: DataFrame) -> None:
+        backlog.add(_identified(schedule.finished(schedule.listings_of(rivals))))
+        current = materialize(current_pages(rivals))
+        listings = schedule.finished(schedule.listings_of(current))
+        replace_keys(store, _LISTINGS, current.select("page_path"), listings)
 
-    def note_box_scores(pages: DataFrame) -> None:
-        backlog.add(with_keys(listings(), pages.selectExpr("page_path AS box_score_url")))
+    def note_box_scores(rivals: DataFrame) -> None:
+        links = rivals.selectExpr("page_path AS box_score_url")
+        backlog.add(_identified(stored_rows(store, _LISTINGS, links)))
 
     def apply(new_schedules: DataFrame, new_boxes: DataFrame) -> None:
-        schedules, boxes = schedule.current_schedules(new_schedules), parse_box_fetches(new_boxes)
+        schedules = materialize(schedule.current_schedules(new_schedules))
         merge_latest(store, _SCHEDULE_PAGES, schedules, FETCH_ORDER, note_schedules)
-        merge_latest(store, _BOX_PAGES, boxes, FETCH_ORDER, note_box_scores)
+        merge_latest(store, _BOX_PAGES, parse_box_fetches(new_boxes), FETCH_ORDER, note_box_scores)
         if not backlog.is_clear():
-            _reassemble(store, listings(), backlog.pending(), clock())
+            _reassemble(store, backlog.pending(), clock())
             backlog.clear()
 
     # On a store that other jobs have filled, go key by key from the very first batch.
@@ -86,27 +109,40 @@ def maintain_schedule(
     days: int = schedule.SCHEDULE_DAYS,
     every: str | None = None,
     today: Callable[[], date] = date.today,
+    path: str | None = None,
 ) -> StreamingQuery:
-    """Publish the upcoming games again whenever schedule pages arrive."""
+    """Publish the upcoming games again whenever schedules arrive. Past months are not parsed."""
 
     def apply(batch: DataFrame) -> None:
-        merge_latest(store, _UPCOMING_PAGES, schedule.current_schedules(batch), FETCH_ORDER)
         start, end = schedule.upcoming_range(today(), days)
+        coming = batch.where(schedule.page_covers(start, date.max))
+        merge_latest(store, _UPCOMING_PAGES, schedule.current_schedules(coming), FETCH_ORDER)
         pages = store.read(_UPCOMING_PAGES).where(schedule.page_covers(start, end))
         upcoming = schedule.announced(schedule.listings_of(pages), start, end)
-        export(store, UPCOMING_GAMES, upcoming, "json")
+        export(store, UPCOMING_GAMES, upcoming, "json", path=path)
 
     return start_batches(store, "schedule", every, apply, schedule_fetches)
 
 
-def _reassemble(store: Store, listings: DataFrame, keys: DataFrame | None, now: datetime) -> None:
-    """Replace all that is stored for the game ``keys`` by what the current pages give."""
-    games = materialize(assembly.finished_games(with_keys(listings, keys)))
-    pages = with_keys(store.read(_BOX_PAGES), assembly.linked_paths(games))
-    linked = assembly.link_box_pages(games, pages)
+def _identified(listings: DataFrame) -> DataFrame:
+    """Listings without a game key go by their page, so that one of them does not redo them all."""
+    return listings.selectExpr("*", "if(game_key IS NULL, page_path, NULL) AS keyless_page")
+
+
+def _reassemble(store: Store, relisted: DataFrame | None, now: datetime) -> None:
+    """Replace all that is stored for the ``relisted`` games by what the current pages give."""
+    listings = with_keys(_identified(store.read(_LISTINGS, near=relisted)), relisted)
+    games = materialize(assembly.finished_games(listings))
+    pages = stored_rows(store, _BOX_PAGES, assembly.linked_paths(games))
+    linked = materialize(assembly.link_box_pages(games, pages))
+    keys, rejects = None, assembly.rejected(linked)
+    if relisted is not None:
+        keys = relisted.select("game_key").dropna()
+        others = without_keys(_identified(store.read(REJECTS)), relisted)
+        rejects = rejects.unionByName(others.drop("keyless_page"))
     Backlog(store, CHANGED_GAMES).add(games if keys is None else keys)
 
     game_rows, player_rows = assembly.stamped_rows(linked, now)
     replace_keys(store, GAMES, keys, game_rows)
     replace_keys(store, PLAYER_BOX, keys, player_rows)
-    replace_keys(store, REJECTS, keys, assembly.rejected(linked))
+    store.replace(REJECTS, rejects)

@@ -3,18 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from courtform.plans.scoring import answer_requests
-from courtform.schemas import DOUBLE, LONG, schema_of
-from courtform.sources.store import Store
+from courtform.jobs.predictions import current_answers
+from courtform.plans.scoring import ANSWER_COLUMNS, answer_requests
+from courtform.schemas import DATE, DOUBLE, LONG, schema_of
+from courtform.sources.store import Store, Table
 from courtform.streaming.runner import start
 
 _ANSWERS = "answers"
-_ANSWER_SCHEMA = schema_of(
-    ["matchup_id", "status", "predicted_spread", "point_spread", "winner", "loser", "message"],
-    matchup_id=LONG,
-    predicted_spread=DOUBLE,
-    point_spread=DOUBLE,
+_ANSWER_TYPES = {"matchup_id": LONG, "predicted_spread": DOUBLE, "point_spread": DOUBLE}
+_ANSWER_SCHEMA = schema_of(["matchup_id", *ANSWER_COLUMNS], **_ANSWER_TYPES)
+_FORM_DATES = {"home_form_date": DATE, "away_form_date": DATE}
+
+SERVED_ANSWERS = Table(
+    "served_answers",
+    schema_of(["matchup_id", *_FORM_DATES, *ANSWER_COLUMNS], **_ANSWER_TYPES, **_FORM_DATES),
+    key=("matchup_id",),
 )
+_BEGUN_BATCH = "begun_answer_batch"
+
+
+def serve_current_form(
+    store: Store, matchups: DataFrame, averages_from: str = "home", every: str | None = None
+) -> StreamingQuery:
+    """Append to `SERVED_ANSWERS`, answering each batch from the latest documents and models.
+
+    The table's version is noted before a batch is appended. A batch that is repeated after a stop
+    can thus tell that it is done, and no answer is given twice or changed by a later refresh.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        begun, version = store.recall(_BEGUN_BATCH), store.version(SERVED_ANSWERS.name)
+        if begun and begun["batch"] == batch_id and begun["version"] != version:
+            return
+        store.record(_BEGUN_BATCH, {"batch": batch_id, "version": version})
+        store.append(SERVED_ANSWERS, current_answers(store, batch, averages_from))
+
+    return start(matchups.writeStream.foreachBatch(apply), store, SERVED_ANSWERS.name, every)
 
 
 def answer_stream(
@@ -24,11 +48,11 @@ def answer_stream(
     models: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append one answer per request. Spark's file sink commits each batch exactly once."""
+    """Answer from fixed documents and models. The file sink commits each batch exactly once."""
     writer = answer_requests(matchups, team_docs, models).writeStream.format("parquet")
     return start(writer.option("path", f"{store.root}/{_ANSWERS}"), store, _ANSWERS, every)
 
 
 def read_answers(store: Store) -> DataFrame:
-    """All answers given so far."""
+    """All that `answer_stream` has answered so far."""
     return store.spark.read.schema(_ANSWER_SCHEMA).parquet(f"{store.root}/{_ANSWERS}")

@@ -1,15 +1,16 @@
 """Team form, and refreshing it without a rebuild."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtform import schemas
-from courtform.jobs import features
+from courtform.jobs import features, training
 from courtform.jobs.ingest import append_raw
 from courtform.jobs.tables import GAMES, PLAYER_BOX, team_docs_table, team_form_table
 from courtform.operators.checks import DataQualityError
-from courtform.plans import form, raw, team_games
+from courtform.plans import form, ratings, raw, refresh, team_games
 from courtform.sources.store import Store
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.conftest import Stopped
@@ -122,7 +123,7 @@ def test_a_refresh_continues_a_long_streak_and_leaves_earlier_months_alone(store
     assert dict(streaks.collect()) == {"Owls": 13, "Pikes": -13}
 
 
-@pytest.mark.parametrize("table", [FORM, team_docs_table()], ids=lambda t: t.name)
+@pytest.mark.parametrize("table", [FORM, team_docs_table(WINDOW)], ids=lambda t: t.name)
 def test_a_stopped_refresh_is_completed_by_the_next(store, stop_at, table):
     games, players = league(6, size=60)
     load(store, games, players)
@@ -137,3 +138,70 @@ def test_a_stopped_refresh_is_completed_by_the_next(store, stop_at, table):
     assert features.read_features(store).count() > 0
     features.update_features(store)
     assert_equals_rebuild(store, [*games, renamed], players)
+
+
+def test_builds_and_refreshes_can_be_repeated_on_the_same_loads(spark, store):
+    games, players = league(7, size=60)
+    new_games, new_players = corrections(7, games, players)
+    loads = raw.RawTables(*tables(spark, games + new_games, players * 2 + new_players))
+    earlier, increment = loads.split_at(RELOADED)
+    assert len({features.build_features(store, earlier, WINDOW) for _ in range(2)}) == 1
+    changed = refresh.changed_games(loads, increment)
+    assert features.refresh_features(store, loads, changed) > 0
+    assert features.refresh_features(store, loads, changed) == 0
+    assert_equals_rebuild(store, games + new_games, players + new_players)
+
+
+def test_another_window_leaves_documents_and_frozen_sets_as_they_were(spark, store):
+    as_of, documents = date(2021, 3, 10), team_docs_table()
+    folded = {"team_doc_id": "Folded", **dict.fromkeys(schemas.average_columns(), 1.5)}
+    store.replace(documents, frame(spark, [folded], documents.schema))
+    load(store, *league(8))
+    features.update_features(store)
+    frozen, before = training.freeze_training_set(store, as_of).toArrow(), store.read(documents)
+    assert frozen.num_rows > 0
+
+    features.update_features(store, WINDOW)
+    assert training.frozen_window(store, as_of) == schemas.WINDOW
+    assert_same_table(training.read_training_set(store, as_of), frozen)
+    features.update_features(store, schemas.WINDOW)
+    assert_same_table(features.read_documents(store), before)
+
+
+def test_an_old_correction_leaves_most_files_of_many_leagues_alone(store, monkeypatch):
+    monkeypatch.setattr(features, "GAMES_PER_BUCKET", 25)
+    days = [date(2020, 1, 1) + timedelta(days=10 * number) for number in range(18)]
+    games = [
+        game(f"{name}{day:%Y%m%d}", day, f"{name} Owls", f"{name} Pikes", str(80 + 20 * (at % 2)))
+        for name in "ABCDEFGH"
+        for at, day in enumerate(days)
+    ]
+    players = [row for one in games for row in lineups(one)]
+    load(store, games, players)
+    features.update_features(store, WINDOW)
+    table = features.stored_form_table(store)
+    before = set(store.folders(table.name))
+
+    corrected = {**games[1], "home_pts": "1", "h_ff_pace": "7", "load_datetime": RELOADED}
+    load(store, [corrected], [])
+    features.update_features(store)
+    assert 0 < len(before - set(store.folders(table.name))) <= len(before) / 6
+    assert_same_table(store.read(table), team_form(store.spark, [*games, corrected], players))
+
+
+def test_a_team_that_meets_all_others_is_rated_in_several_tasks(spark, configure, monkeypatch):
+    sides = [(2021, f"T{at}", "Tourists", at % 7) for at in range(60)]
+    sides += [(season, other, team, -spread) for season, team, other, spread in sides]
+    perspective = frame(spark, sides, "season int, team string, opponent string, spread int")
+    unsalted = ratings.opponent_adjusted_ratings(perspective, 3).toArrow()
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(ratings, "EDGES_PER_SALT", 5)
+    joined, join = [], ratings._with_opponent_rating
+    monkeypatch.setattr(
+        ratings, "_with_opponent_rating", lambda *both: joined.append(join(*both)) or joined[-1]
+    )
+    assert_same_table(ratings.opponent_adjusted_ratings(perspective, 3), unsalted)
+    tasks = joined[-1].select("opponent", F.spark_partition_id()).collect()
+    assert len({task for opponent, task in tasks if opponent == "Tourists"}) > 3

@@ -6,13 +6,17 @@ import pytest
 
 from courtform import cli, schemas
 from courtform.jobs import backfill, daily, publish, training
-from courtform.jobs.ingest import Pages, ingest
+from courtform.jobs.ingest import Pages, append_batches, ingest
 from courtform.jobs.predictions import ANSWERS, FORECAST
 from courtform.jobs.tables import GAMES, PLAYER_BOX, REJECTS, team_form_table
 from courtform.operators.checks import DataQualityError
-from tests.comparison import assert_same_rows
+from courtform.plans.pages import files_holding
+from courtform.sources.inputs import Inputs
+from courtform.sources.store import Store
+from courtform.streaming.requests import SERVED_ANSWERS
+from tests.comparison import assert_same_rows, assert_same_table
 from tests.conftest import Stopped
-from tests.samples import box_page, frame, game, listing, schedule_page
+from tests.samples import add_file, box_page, box_path, frame, game, listing, schedule_page
 
 RUN_AT = datetime(2021, 3, 10, 6)
 MISSED, LAST_LOADED = date(2021, 1, 5), date(2021, 1, 20)
@@ -123,6 +127,52 @@ def test_a_backfill_resumes_with_the_month_in_which_it_stopped(store, pages, sto
     )
 
 
+def test_a_backfill_stopped_in_its_third_month_keeps_the_first_two(spark, store, monkeypatch):
+    days = [date(2021, month, 5) for month in (1, 2, 3)]
+    schedules = [schedule_page(f"2021_games-{d:%B}".lower(), listing(d, "AA", "BB")) for d in days]
+    boxes = [box_page(day, "AA", "BB") for day in days]
+    pages = Pages(frame(spark, schedules, schemas.PAGES), frame(spark, boxes, schemas.PAGES))
+    add = Store.add
+
+    def add_until_march(self, table, staged):
+        if 202103 in staged.values():
+            raise Stopped(table.name)
+        add(self, table, staged)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Store, "add", add_until_march)
+        backfill.backfill(store, pages, RUN_AT, days[0], YESTERDAY)
+    assert days_in(store, GAMES) == days[:2]
+    finished = set(store.folders(PLAYER_BOX.name))
+    assert backfill.backfill(store, pages, RUN_AT, days[0], YESTERDAY) == [date(2021, 3, 1)]
+    assert days_in(store, GAMES) == days and finished < set(store.folders(PLAYER_BOX.name))
+
+
+def test_only_files_with_wanted_pages_are_read_for_their_html(spark, tmp_path):
+    days = [date(2021, 1, day) for day in range(1, 13)]
+    boxes = [box_page(day, "AAA", "BBB") for day in days]
+    for number in range(4):
+        add_file(tmp_path / "an archive", "box_pages", boxes[number::4])
+    archive = Inputs(spark, str(tmp_path / "an archive")).read("box_pages")
+    wanted = frame(spark, [(box_path(day, "BBB"),) for day in days[::11]], "page_path string")
+    holding = files_holding(archive, wanted)
+
+    # Reading either of the other files would now fail.
+    for other in sorted((tmp_path / "an archive/box_pages.parquet").iterdir())[1:3]:
+        other.write_bytes(bytes(other.stat().st_size))
+    expected = [(page["html"],) for page in boxes[::4] + boxes[3::4]]
+    assert_same_rows(holding.select("html").collect(), expected)
+
+
+def test_batches_with_other_columns_are_appended_by_name(spark, store):
+    long_game = game("B", NEW, "Owls", "Pikes", h_g5_score="9")
+    regular = frame(spark, [game("A", NEW, "Owls", "Pikes")], GAMES.schema).drop("h_g5_score")
+    batches = [regular, regular.limit(0), frame(spark, [long_game], GAMES.schema)]
+    assert append_batches(store, GAMES, batches) == [1, 0, 1]
+    overtimes = store.read(GAMES).select("game_key", "h_g5_score")
+    assert dict(overtimes.collect()) == {"A": None, "B": "9"}
+
+
 def test_the_schedule_includes_both_ends_and_replaces_the_earlier_one(store, pages):
     publish.publish_schedule(store, pages.schedules, TODAY)
     published = publish.published_schedule(store)
@@ -140,10 +190,10 @@ def test_a_stopped_day_goes_on_from_its_unfinished_stage(started, pages, stop_at
     stop_at(team_form_table().name)
     with pytest.raises(Stopped):
         daily.run_day(started, pages, TODAY)
-    schedule, loaded = started.published(publish.UPCOMING_GAMES), contents(started)
+    schedule, loaded = started.version(publish.UPCOMING_GAMES), contents(started)
 
     daily.run_day(started, pages, TODAY)
-    assert started.published(publish.UPCOMING_GAMES) == schedule
+    assert started.version(publish.UPCOMING_GAMES) == schedule
     assert started.read(team_form_table()).count() == 6
     form_folders = started.folders(team_form_table().name)
 
@@ -152,7 +202,7 @@ def test_a_stopped_day_goes_on_from_its_unfinished_stage(started, pages, stop_at
     assert started.folders(team_form_table().name) == form_folders
 
 
-def test_an_installation_can_be_run_from_the_command_line(spark, store, tiny_dir):
+def test_an_installation_can_be_run_from_the_command_line(spark, store, tiny_dir, tmp_path, caplog):
     def run(*arguments: str, today: date = TODAY) -> None:
         cli.main(["--store", store.root, "--data", tiny_dir, "--today", str(today), *arguments])
 
@@ -168,9 +218,24 @@ def test_an_installation_can_be_run_from_the_command_line(spark, store, tiny_dir
     sizes = [training.read_training_set(store, day).count() for day in (earlier, TODAY)]
     assert 0 < sizes[0] < sizes[1]
 
+    run("train", "forest", "--name", "forest")
+    run("train", "linear", "--name", "hindsight", "--input", "is_win")
     run("forecast")
-    forecast = spark.read.json(store.published(FORECAST)).where("status = 'ok'")
-    assert {row.model_name for row in forecast.collect()} == {training.BASELINE_MODEL, "streaks"}
+    forecast = spark.read.json(store.published(FORECAST)).collect()
+    answered = {row.model_name for row in forecast if row.status == "ok"}
+    assert answered == {training.BASELINE_MODEL, "streaks", "forest"}
+    assert {row.model_name for row in forecast if row.status == "bad_input"} == {"hindsight"}
+    assert "hindsight cannot predict" in caplog.text
+
+    run("import")
     run("predict")
     answers = spark.read.json(store.published(ANSWERS))
     assert answers.count() == spark.read.parquet(f"{tiny_dir}/matchups.parquet").count()
+    assert not answers.where("status = 'ok'").isEmpty()
+    run("stream", "requests")
+    published = spark.read.json(store.published(ANSWERS), SERVED_ANSWERS.schema)
+    assert_same_table(store.read(SERVED_ANSWERS), published)
+
+    run("query", "publish_upcoming_games", "--to", f"{tmp_path}/games", today=date(2021, 2, 1))
+    games = spark.read.parquet(f"{tmp_path}/games").collect()
+    assert games and all(row.game_date.startswith("2021-02") for row in games)

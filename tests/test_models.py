@@ -3,17 +3,19 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from courtform.jobs import training as jobs
-from courtform.models import catalog, evaluation
+from courtform.models import catalog, evaluation, trees
 from courtform.models.linear import Moments
 from courtform.plans.training import split_by_day
-from courtform.queries import daily, modelling, scoring
+from courtform.queries import daily, modelling, profiling, scoring
 from courtform.queries.dataset import TODAY, Dataset
 from courtform.queries.sql import statement
 from courtform.schemas import average_columns, model_inputs
 from courtform.sources.scratch import materialize
+from courtform.sources.store import Table
 from tests.comparison import assert_same_rows, assert_same_table, duckdb_over
 
 INPUTS = model_inputs()
@@ -211,3 +213,59 @@ def test_intervals_hold_four_in_five_held_out_spreads(many_rows):
     assert 0.77 <= test.spread.between(test.spread_low, test.spread_high).mean() <= 0.83
     typical_error = np.sqrt(np.mean((test.spread - test.predicted_spread) ** 2))
     assert (test.spread_high - test.spread_low).mean() <= 3 * typical_error
+
+
+@pytest.mark.parametrize("fit", [trees.fit_spread_forest, trees.fit_win_classifier])
+def test_trees_do_not_depend_on_the_number_of_cores(many_rows, monkeypatch, fit):
+    def predictions(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scored = fit(many_rows, INPUTS, trees=2, depth=3).predict(many_rows)
+        return scored.select("game_key", "predicted_spread").toArrow()
+
+    assert_same_table(predictions(1), predictions(4))
+
+
+@pytest.mark.parametrize(
+    "query, holds",
+    [
+        (modelling.train_win_classifier, "predicted_win == (0.5 < win_probability <= 1)"),
+        (modelling.tune_spread_regressor, "-60 < predicted_spread < 60"),
+        (modelling.prediction_intervals, "spread_low < predicted_spread < spread_high"),
+    ],
+)
+def test_model_queries_score_every_training_game(spark, small_dir, rows, query, holds):
+    scored = query(spark, small_dir).toPandas()
+    assert sorted(scored.game_key) == sorted(rows.game_key)
+    assert set(scored.data_split) == {"train", "test"} and scored.eval(holds).all()
+
+
+def test_games_with_common_spreads_are_stored(spark, small_dir, rows, store):
+    profiling.drop_rare_spreads(spark, small_dir, store=store)
+    kept = store.read(Table(f"common_spreads_{TODAY:%Y%m%d}", jobs.training_table(TODAY).schema))
+    common = rows[rows.groupby("spread").spread.transform("size") > 5]
+    assert 0 < len(common) < len(rows)
+    assert sorted(row.game_key for row in kept.collect()) == sorted(common.game_key)
+
+
+def test_the_forecast_holds_every_model_for_every_game(spark, small_dir, store, tmp_path):
+    path = str(tmp_path / "forecast")
+    forecast = scoring.forecast_all_models(spark, small_dir, store=store, path=path)
+    assert forecast.count() == spark.read.json(path).count()
+    is_trained = F.col("model_name").isin(jobs.BASELINE_MODEL, jobs.NONLINEAR_MODEL)
+    imported = duckdb_over(small_dir).sql(statement("imported_forecasts")).to_arrow_table()
+    assert_same_table(forecast.where(~is_trained), imported)
+
+    baseline = forecast.where(F.col("model_name") == jobs.BASELINE_MODEL).drop("model_name")
+    assert_same_table(baseline, scoring.predict_upcoming(spark, small_dir))
+
+    teams = table_of(small_dir, statement("team_snapshot")).set_index("team")
+    games = forecast.where(f"model_name = '{jobs.NONLINEAR_MODEL}' AND status = 'ok'").toPandas()
+    assert len(games) == baseline.where("status = 'ok'").count() > 0
+    names = games.home_team_name, games.visitor_team_name
+    home, away = (teams.loc[side].reset_index() for side in names)
+    rest = (pd.to_datetime(away.game_date) - pd.to_datetime(home.game_date)).dt.days
+    streaks = home.streak_counter_is_win, away.streak_counter_is_win
+    values = np.column_stack([np.ones(len(games)), *streaks, home[average_columns()], rest])
+    asked = spark.createDataFrame(pd.DataFrame(values, columns=INPUTS)).replace(float("nan"), None)
+    direct = catalog.load_model(store, jobs.NONLINEAR_MODEL).predict(asked).toPandas()
+    np.testing.assert_allclose(games.predicted_spread, direct.predicted_spread)

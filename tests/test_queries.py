@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from courtform.queries import (
     daily,
@@ -148,6 +149,18 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def explained_writes(monkeypatch) -> None:
+    """Prints the plan of everything that a job writes, intermediate results included."""
+
+    def explaining(write):
+        return lambda writer, *args, **named: writer._df.explain() or write(writer, *args, **named)
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
+
+
+@pytest.mark.usefixtures("explained_writes")
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
 def test_query_matches_its_statement_with_a_plan_that_scales(spark, small_dir, capsys, query):
     result = query(spark, small_dir)

@@ -1,15 +1,18 @@
 """Stored tables, keyed changes to them, and exchanged files."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtform.jobs import publish
-from courtform.jobs.merge import deduplicate, merge_latest, replace_keys
+from courtform.jobs.merge import deduplicate, merge_latest, replace_keys, stored_rows
 from courtform.operators.checks import DataQualityError
+from courtform.operators.latest import RepeatedKeys
 from courtform.schemas import DATE, INT, TEXT, UPCOMING, typed_schema
 from courtform.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from courtform.sources.store import Store, Table
@@ -72,6 +75,41 @@ def test_only_months_with_repeated_keys_are_rewritten(spark, filled):
     assert january in filled.folders(TABLE.name)
 
 
+def test_keys_that_only_share_a_hash_rewrite_nothing(filled, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *key: F.length(*key).cast("long"))
+    before = filled.folders(TABLE.name)
+    assert not deduplicate(filled, TABLE)
+    assert filled.folders(TABLE.name) == before
+
+
+def test_a_unique_table_is_checked_only_for_the_keys_added_since(spark, filled, monkeypatch):
+    deduplicate(filled, TABLE)
+    added = [("b", FEBRUARY, "new", 2), ("c", MARCH, "z", 1)]
+    filled.append(TABLE, frame(spark, added, SCHEMA))
+    counted, count = [], RepeatedKeys.of
+    monkeypatch.setattr(
+        RepeatedKeys, "of", lambda rows, key: counted.extend(rows.collect()) or count(rows, key)
+    )
+    assert deduplicate(filled, TABLE)
+    assert_same_rows(counted, [ROWS[1], *added])
+    assert_same_rows(filled.read(TABLE).collect(), [ROWS[0], *added])
+
+
+def test_dated_keys_are_sought_in_their_own_month_and_among_irregular_rows(spark, store):
+    table = replace(TABLE, dated_keys=("key",))
+    rows = [(f"K{day:%Y%m%d}", day, "x", 1) for day in (JANUARY, FEBRUARY, MARCH)]
+    store.replace(table, frame(spark, rows, SCHEMA))
+    keys = frame(spark, [rows[0][:1]], "key string")
+    assert len(stored_rows(store, table, keys).inputFiles()) == 1
+
+    others = store.folders(table.name)[1:]
+    for load, day in enumerate([MARCH, FEBRUARY, JANUARY], 2):
+        moved = (rows[0][0], day, "moved", load)
+        merge_latest(store, table, frame(spark, [moved], SCHEMA))
+        assert_same_rows(store.read(table).collect(), [moved, *rows[1:]])
+        assert set(others) < set(store.folders(table.name))
+
+
 def test_merging_ignores_older_loads_and_can_be_repeated(spark, filled):
     batch = [("b", FEBRUARY, "older", 0), ("c", MARCH, "old", 1), ("c", MARCH, "new", 2)]
     january = filled.folders(TABLE.name)[0]
@@ -181,3 +219,27 @@ def test_partitions_of_an_earlier_publication_do_not_remain(spark, store):
     again = publish.publish_partitioned(store, "by_day", frame(spark, ROWS[1:], SCHEMA), "day")
     assert again.collect() == ROWS[1:]
     assert all(f"day={FEBRUARY}" in path for path in again.inputFiles())
+
+
+def test_a_plain_read_of_a_named_path_finds_only_the_last_export(spark, store, tmp_path, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for days in (["Monday", "Friday", "Sunday"], ["Friday"]):
+        games = frame(spark, [{"game_key": day, "game_day": day} for day in days], UPCOMING)
+        publish.export(store, publish.UPCOMING_GAMES, games, "json", path=f"{tmp_path}/games")
+        publish.export_weekdays(store, games, f"{tmp_path}/weekdays")
+        publish.publish_partitioned(store, "by_day", games, "game_day", f"{tmp_path}/by_day")
+    for found in (
+        spark.read.json(f"{tmp_path}/games"),
+        spark.read.json(f"{tmp_path}/weekdays/json"),
+        spark.read.csv(f"{tmp_path}/weekdays/csv", header=True),
+        spark.read.parquet(f"{tmp_path}/by_day"),
+    ):
+        assert found.select("game_key").collect() == [("Friday",)]
+
+
+def test_an_export_never_replaces_files_that_are_not_its_own(spark, store, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            publish.export(store, "things", frame(spark, ROWS, SCHEMA), "json", path=str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"

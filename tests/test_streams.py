@@ -1,7 +1,7 @@
 """Streams must end where the batch plans do, for any arrival order and across restarts."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +9,14 @@ from pyspark.errors import StreamingQueryException
 from courtform.jobs import features
 from courtform.jobs.publish import UPCOMING_GAMES, published_schedule
 from courtform.jobs.tables import GAMES, PLAYER_BOX, REJECTS, team_docs_table
+from courtform.models.catalog import import_models
 from courtform.plans import assembly, audits, form, schedule, scoring, team_games
 from courtform.queries.dataset import Dataset
+from courtform.schemas import SPREAD_MODELS
 from courtform.sources.inputs import Inputs
 from courtform.streaming import loads, pages, requests
 from tests.comparison import assert_same_table
+from tests.conftest import Stopped
 from tests.samples import (
     RELOADED,
     add_file,
@@ -123,6 +126,27 @@ def test_live_form_forgets_a_team_whose_only_game_is_corrected(store, inputs, co
     assert_same_table(store.read(loads.LIVE_FORM), expected)
 
 
+def test_games_in_order_continue_from_the_stored_live_form(store, inputs, consume, monkeypatch):
+    def start():
+        return loads.maintain_live_form(store, inputs.stream("games"))
+
+    days = [date(2020, 1, 1) + timedelta(days=number) for number in range(100)]
+    games = [
+        game(f"G{day:%Y%m%d}", day, "Tourists", f"Guest {at % 7}", h_ff_pace=str(at))
+        for at, day in enumerate(days)
+    ]
+    games[-1]["visitor_team_name"] = "Newcomers"
+    sizes, compute = [], form.live_form
+    monkeypatch.setattr(
+        form, "live_form", lambda sides, cuts: sizes.append(sides.count()) or compute(sides, cuts)
+    )
+    deliveries = [{"games": games[:98], "player_box": []}, {"games": games[98:]}]
+    whole = consume(start, deliveries, loads.LIVE_FORM.name)
+    # The last 20 games of the Tourists, all 14 of their guest, and the four new sides.
+    assert sizes[-1] == 20 + 14 + 4
+    assert_same_table(store.read(loads.LIVE_FORM), compute(whole.perspective, whole.timeline))
+
+
 def test_features_and_documents(store, inputs, consume):
     def start():
         return loads.maintain_features(store, inputs.stream("games"), inputs.stream("player_box"))
@@ -167,14 +191,15 @@ def test_streamed_pages_leave_games_from_other_loads_alone(spark, store, inputs,
     assert sorted(row.game_date.day for row in store.read(GAMES).collect()) == [1, 13, 14, 15]
 
 
-def test_the_published_schedule_follows_the_current_pages(store, inputs, consume):
-    today = date(2021, 3, 10)
+def test_the_published_schedule_follows_the_current_pages(store, inputs, consume, tmp_path):
+    today, path = date(2021, 3, 10), str(tmp_path / "upcoming")
 
     def start():
-        return pages.maintain_schedule(store, inputs.stream("schedule_pages"), today=lambda: today)
+        fetches = inputs.stream("schedule_pages")
+        return pages.maintain_schedule(store, fetches, today=lambda: today, path=path)
 
     whole = consume(start, page_deliveries(), UPCOMING_GAMES)
-    assert published_schedule(store).count() == 4
+    assert published_schedule(store).count() == store.spark.read.json(path).count() == 4
     expected = schedule.upcoming_games(whole.pages.schedules, today)
     assert_same_table(published_schedule(store), expected)
 
@@ -190,3 +215,41 @@ def test_each_request_is_answered_once(spark, store, inputs, tmp_path, tiny_dir)
         requests.answer_stream(store, stream, *lookups).awaitTermination()
     expected = scoring.answer_requests(given.read("matchups"), *lookups)
     assert_same_table(requests.read_answers(store), expected)
+
+
+def test_a_running_service_follows_the_store_and_never_answers_twice(
+    spark, store, inputs, tmp_path, monkeypatch
+):
+    def update(streak: int, intercept: float) -> None:
+        document = {"team_doc_id": "Owls", "streak_counter_is_win": streak}
+        store.replace(team_docs_table(), frame(spark, [document], team_docs_table().schema))
+        model = ("streak", intercept, [("incoming_is_win_streak", 1.0)])
+        import_models(store, frame(spark, [model], SPREAD_MODELS))
+
+    def ask(number: int) -> None:
+        request = dict(matchup_id=number, home_team="Owls", away_team="Owls", model_name="streak")
+        add_file(tmp_path / "arrivals", "matchups", [request])
+
+    def append_then_refresh(table, rows):
+        append(table, rows)
+        if store.read(table).count() == 1:
+            return update(2, 10.0)
+        update(3, 20.0)
+        monkeypatch.undo()
+        raise Stopped(table.name)
+
+    def serve() -> None:
+        stream = inputs.stream("matchups", files_per_batch=1)
+        requests.serve_current_form(store, stream).awaitTermination()
+
+    update(1, 0.0)
+    for number in range(3):
+        ask(number)
+    append = store.append
+    monkeypatch.setattr(store, "append", append_then_refresh)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        serve()
+    serve()
+    answers = store.read(requests.SERVED_ANSWERS).collect()
+    assert sorted(row.matchup_id for row in answers) == [0, 1, 2]
+    assert sorted(row.predicted_spread for row in answers) == [1, 12, 23]
