@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. The first four return documents with their columns
-unchanged. The operators say what becomes of nulls, repeated rows and empty input.
+unchanged, whatever those are called. Texts of any length are read whole, a null id is an id like
+any other, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,44 @@ from courtform.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those far from every language that the labels teach."""
+    """Drop texts without letters, and those far from every language that the labels teach.
+
+    Null and empty texts go. A row with a null label teaches nothing but is judged like the others,
+    and repeated rows stay or go together.
+    """
     return language.drop_rejected(docs, queries.language_model_of(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in ASCII case, keep the one with the largest id."""
+    """Of texts that differ only in ASCII case, keep the one with the largest id.
+
+    Null and empty texts are one group. Of repeated rows one stays, and any id beats a null one.
+    """
     return exact_dedup.drop_copies(docs, keep_largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of texts linked by a shingle similarity of 0.8, keep the smallest id."""
+    """Of each class of texts linked by a shingle similarity of 0.8, keep the smallest id.
+
+    A text without words, null or empty too, is linked only to its exact copies. Of repeated rows
+    one stays, and any id beats a null one.
+    """
     return jaccard.drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the folder's benchmark."""
+    """Drop documents that contain an item of the folder's benchmark.
+
+    Null and empty texts contain none, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each document lies in sequences of 1,024 tokens."""
+    """Say where each piece of each document lies in sequences of 1,024 tokens.
+
+    A null or empty text is a single end token, and every repeated row is packed.
+    """
     return queries.packing_manifest(docs)
 
 
