@@ -56,7 +56,7 @@ def rotate_perspectives(
     add up to the whole, so that no task holds all of it. Turns go by number, those without one
     last, and ties by speaker and text. Repeated rows are all rendered. A null text is empty, a null
     speaker is ``unknown``, and null ids are one conversation. Without a participant there is no
-    row. Other columns are ignored.
+    row, so an empty table gives none. Texts are never shortened, and other columns are ignored.
     """
     name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))
     rows = turns.select(

@@ -39,6 +39,8 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters, marks and digits in lower
     case. An item with fewer than ``words`` words must occur as a whole; one with none, or a null
     one, is in no document. Repeated documents and items give one pair, which has a ``row_key`` too.
+    Texts of any length are read in full, other columns are ignored, and an empty table on either
+    side gives no pairs.
 
     Items are broadcast in blocks of about ``shingles_per_block`` shingles, counted beforehand, and
     the documents are searched once per block.

@@ -51,6 +51,7 @@ def find_owners(
     normalised text) and ``row_key``. The smallest id stays; with ``keep_largest`` the tries store
     ids negated, so the largest does. A null id stays only if its group has no other. Null and empty
     texts are one group. Repeated rows each count, and exactly one row of a group is ``kept``.
+    Texts of any length are compared in full, other columns are ignored, and no rows give no rows.
     """
     sign = -1 if keep_largest else 1
     contents = documents.select(

@@ -42,7 +42,8 @@ def similarity_classes(
     ``class_size``, ``n_links`` (other rows at or above the threshold, copies and repeated rows
     included), ``kept`` (the class's document of least id) and ``row_key``. A text with fewer words
     than a shingle is one shingle. Texts without words, null and empty ones among them, link only to
-    their exact copies. ``block_rows`` bounds the work of a task and does not change the result.
+    their exact copies. Texts of any length are shingled in full, other columns are ignored, and no
+    rows give no rows. ``block_rows`` bounds the work of a task and does not change the result.
     """
     sketches = materialize(_sketches(documents, similarity, with_shingles=False))
     nodes = materialize(

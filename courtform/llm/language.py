@@ -81,7 +81,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A rejected text still names its nearest language. A text that is null or has no letter is
     ``und``, scores 0 and is rejected. A model that learned nothing has no distances to go by: it
-    calls all other texts ``und`` too, but does not reject them. Nothing is shuffled.
+    calls all other texts ``und`` too, but does not reject them. A tie goes to the first language
+    by name. Each row stands alone, however long or often repeated, and none is shuffled. Columns
+    with the three names are replaced, and no rows give no rows.
     """
     nearest = spare_name(documents, "nearest")
     results = {name: F.col(nearest)[name] for name in ("lang_pred", "score", "rejected")}

@@ -73,7 +73,8 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     longest match, the greatest name on a tie, null if none).
 
     Rows with the same id and canonical text give one row. Null and empty texts match nothing, in
-    the documents and in the catalog. Other columns are ignored.
+    the documents and in the catalog. Texts of any length are read in full, other columns are
+    ignored, and no rows give no rows.
     """
     entire = _entire(F.col("lines"))
     known = (

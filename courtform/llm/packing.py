@@ -36,7 +36,8 @@ def cut_pieces(
 
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
     ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is just the end id. Every
-    row is tokenized, repeated ones and those with a null id too. Other columns are ignored.
+    row is tokenized, repeated ones and those with a null id too. Other columns are ignored, and no
+    rows give no pieces.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 

@@ -74,7 +74,8 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
 
     They are ordered by kind, as in `ALL_KINDS`, and start. Matches of the strict rules always stay.
     A candidate stays if it reaches its kind's threshold and lies inside no other such span; of
-    equal spans the likeliest stays. A null or empty text has none. Each row stands alone.
+    equal spans the likeliest stays. A null or empty text has none. Each row stands alone, however
+    long or often repeated. A column called ``spans`` is replaced, and no rows give no rows.
     """
     text, found = whole_text(), spare_name(documents, "found")
     margin = boosting.margin_sql(detector.trees, "candidate.features")

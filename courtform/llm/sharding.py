@@ -53,6 +53,7 @@ def shard_documents(
     Equal texts go where the first of them goes. Only a group above a tenth of the target and twice
     the largest document can be divided, where a cut falls inside it. Ties in the metadata are cut
     by a hash. Repeated rows take consecutive slots. With few or huge rows, shards can be empty.
+    Columns with the three names are replaced, and no rows give no rows.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension, and a positive target or number of shards")

@@ -104,6 +104,7 @@ def count_tokens(documents: DataFrame, pieces: Collection[str]) -> DataFrame:
 
     A word that the pieces cannot spell is one unknown token. Words of any length are read in full,
     and case is kept. A null or empty text counts 0. Each row stands alone, and none is shuffled.
+    Columns with the three names are replaced, and no rows give no rows.
     """
     automaton, find_words = PieceAutomaton(pieces), regex.compile(_WORD)
 
