@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.functions.binding import let
 from courtform.functions.dates import wall_clock
 from courtform.functions.keys import player_stat_key
-from courtform.operators.latest import keep_latest
 from courtform.plans import box_scores
 from courtform.plans.schedule import finished, one_listing_per_game
-from courtform.schemas import PLAYER_COLUMNS, REJECTS, SCHEDULE_COLUMNS
+from courtform.schemas import PLAYER_COLUMNS, PLAYER_LINE_COLUMNS, REJECTS, SCHEDULE_COLUMNS
 
 
 def finished_games(listings: DataFrame) -> DataFrame:
@@ -55,16 +55,11 @@ def game_rows(linked: DataFrame) -> DataFrame:
 
 def player_rows(linked: DataFrame) -> DataFrame:
     """Rows for the player table. Of a player listed twice, the greater line is kept."""
-    lines = box_scores.player_lines(
-        linked.where("reject_reason IS NULL"), ["game_key", "game_date", "home_abbr", "away_abbr"]
-    )
+    games = linked.where("reject_reason IS NULL")
+    lines = box_scores.player_lines(games, ["game_key", "game_date", "home_abbr"], _one_line_each())
     side = F.expr("if(team_abbrev = home_abbr, 'h', 'a')")
     line_key = player_stat_key(F.col("game_key"), F.col("player_key"), F.col("stat_period"))
-    placed = lines.where("team_abbrev IN (home_abbr, away_abbr)").withColumns(
-        {"h_or_a": side, "player_stat_key": line_key}
-    )
-    key, *others = PLAYER_COLUMNS
-    return keep_latest(placed.select(key, *others), [key], others)
+    return lines.withColumns({"h_or_a": side, "player_stat_key": line_key}).select(*PLAYER_COLUMNS)
 
 
 def stamped_rows(linked: DataFrame, loaded_at: datetime) -> tuple[DataFrame, DataFrame]:
@@ -72,3 +67,24 @@ def stamped_rows(linked: DataFrame, loaded_at: datetime) -> tuple[DataFrame, Dat
     stamp = {"load_datetime": wall_clock(loaded_at)}
     games = game_rows(linked).drop("box_fetch_id")
     return games.withColumns(stamp), player_rows(linked).withColumns(stamp)
+
+
+def _one_line_each() -> Column:
+    """The greatest entry of each player of a game's teams. Repeats lie within the one page."""
+
+    def ranked(entry: Column) -> Column:
+        player_key = entry["line"][PLAYER_LINE_COLUMNS.index("player_key")]
+        return F.struct(
+            F.array(player_key, entry["stat_period"]).alias("key"),
+            (entry["team_abbrev"] == F.col("home_abbr")).alias("is_home"),
+            entry["line"].alias("line"),
+            (-entry["slot"]).alias("earliness"),
+            entry.alias("entry"),
+        )
+
+    def last_of_each_key(ranking: Column) -> Column:
+        return F.filter(ranking, lambda own, at: ~own.key.eqNullSafe(F.get(ranking, at + 1).key))
+
+    teams = F.col("home_abbr"), F.col("away_abbr")
+    entries = F.filter(box_scores.player_entries(), lambda entry: entry["team_abbrev"].isin(*teams))
+    return let(F.sort_array(F.transform(entries, ranked)), last_of_each_key)["entry"]

@@ -95,15 +95,30 @@ def period_scores(pages: DataFrame) -> DataFrame:
     )
 
 
-def player_lines(pages: DataFrame, keep: Sequence[str] = ("page_path",)) -> DataFrame:
-    """One row per player and table, beside the ``keep`` columns. A table's first five start."""
-    tables = pages.selectExpr(*keep, "inline(arrays_zip(player_tables, player_lines))").selectExpr(
-        *keep,
-        f"regexp_extract(player_tables, r'{_PLAYER_TABLE_ID}', 1) AS team_abbrev",
-        f"regexp_extract(player_tables, r'{_PLAYER_TABLE_ID}', 2) AS stat_period",
-        "player_lines",
-    )
-    return tables.selectExpr("*", "posexplode(player_lines) AS (slot, line)").selectExpr(
+def player_entries() -> Column:
+    """A page's player lines in one array, each with its team code, period and slot from 0."""
+
+    def entries(table_id: Column, lines: Column) -> Column:
+        code, period = (F.regexp_extract(table_id, _PLAYER_TABLE_ID, group) for group in (1, 2))
+        return let(
+            F.struct(code.alias("team_abbrev"), period.alias("stat_period")),
+            lambda table: F.transform(
+                lines, lambda line, slot: table.withField("slot", slot).withField("line", line)
+            ),
+        )
+
+    return F.flatten(F.zip_with("player_tables", "player_lines", entries))
+
+
+def player_lines(
+    pages: DataFrame, keep: Sequence[str] = ("page_path",), entries: Column | None = None
+) -> DataFrame:
+    """One row for each of the `player_entries`, or of the given ones, beside the ``keep`` columns.
+
+    A table's first five players start.
+    """
+    entries = player_entries() if entries is None else entries
+    return pages.select(*keep, F.inline(entries)).selectExpr(
         *keep,
         "team_abbrev",
         "stat_period",
