@@ -11,22 +11,27 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 # times that far to each side of a quartile, so they surely hold the two values next to it.
 _ACCURACY = 20_000
 _MARGIN = 4 / _ACCURACY
+_BLOCKS_PER_BRACKET = 1024
 
 
 def quartiles_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Size, extremes and interpolated quartiles of each group of a (``value``, ``count``) table.
 
-    A group's distinct values pass through one task, so they should be few: scores, or what
-    `exact_quartiles` leaves of a continuous column.
+    A group's distinct values pass through one task, so they should be few, as scores are. For a
+    continuous column there is `exact_quartiles`.
     """
+    return _interpolated(_with_running_counts(counts, by, "value"), by)
+
+
+def _with_running_counts(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     group = Window.partitionBy(*by)
-    ranked = counts.withColumns(
-        {
-            "value": F.col("value").cast("double"),
-            "_through": F.sum("count").over(group.orderBy("value")),
-            "value_count": F.sum("count").over(group),
-        }
-    )
+    through, total = F.sum("count").over(group.orderBy(order)), F.sum("count").over(group)
+    return counts.withColumns({"_through": through, "value_count": total})
+
+
+def _interpolated(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The statistics of values that know how many of their group lie at or below them."""
+    ranked = ranked.withColumn("value", F.col("value").cast("double"))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_through") > position, F.col("value")))
@@ -54,12 +59,25 @@ def exact_quartiles(values: DataFrame, by: Sequence[str], brackets: str) -> Data
 
     A value outside the brackets matters only by lying below or above them, so it is moved to the
     nearest edge on its right (the last edge, for the largest). Order is kept, and counting within
-    each task then leaves about a thousandth of the distinct values to shuffle.
+    each task then leaves about a thousandth of the distinct values to shuffle. Those are ranked in
+    equally wide blocks of their bracket, so only the blocks' sizes meet in one task.
     """
     value = F.col("value")
-    moved = F.get(brackets, 2 * len(QUARTILES) - 1)
+    moved, block = F.get(brackets, 2 * len(QUARTILES) - 1), F.lit(0)
     for bracket in reversed(range(len(QUARTILES))):
         low, high = F.get(brackets, 2 * bracket), F.get(brackets, 2 * bracket + 1)
         moved = F.when(value <= high, F.greatest(value, low)).otherwise(moved)
-    counts = values.groupBy(*by, F.coalesce(moved, value).alias("value")).count()
-    return quartiles_of_counts(counts, by).select(*by, *QUARTILES)
+        place = F.width_bucket(value, low, high, F.lit(_BLOCKS_PER_BRACKET))
+        block += F.coalesce(place, F.lit(0))
+    blocked = values.withColumn("value", F.coalesce(moved, value)).withColumn("_block", block)
+    counts = blocked.groupBy(*by, "_block", "value").count()
+
+    sizes = counts.groupBy(*by, "_block").agg(F.sum("count").alias("count"))
+    starts = _with_running_counts(sizes, by, "_block").selectExpr(
+        *by, "_block", "_through - count AS _before", "value_count"
+    )
+    in_block = _with_running_counts(counts, [*by, "_block"], "value").drop("value_count")
+    ranked = in_block.join(starts, [*by, "_block"]).withColumn(
+        "_through", F.expr("_before + _through")
+    )
+    return _interpolated(ranked, by).select(*by, *QUARTILES)
