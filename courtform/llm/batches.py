@@ -6,26 +6,31 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+BATCH_BYTES = 2 << 20
 
 # UTF-8 bytes that can only begin a character other than white space.
 _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after setting their session to hand Python `BATCH_BYTES` at a time.
+
+    Spark's default of 10,000 rows is tens of megabytes of text. The JVM holds that outside its heap
+    and each worker several times over, and neither gives the memory back between stages.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows
+
+
 def stretches(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows that each weigh at most ``limit`` without their last row."""
     stretch = (np.cumsum(weights) - weights) // limit
     return pairwise([*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(weights)])
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``limit`` bytes of ``column`` at most."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, stop in stretches(sizes, limit):
-            yield batch[start:stop]
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows sorted by ``key``, in batches that divide no group. Groups must be of bounded size."""
     pending = []

@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.llm.batches import python_values, sliced
+from courtform.llm.batches import in_small_batches, python_values
 from courtform.llm.corpus import keep_marked, row_key, whole_text
 from courtform.llm.radix_trie import Node, OwnerTrie
 from courtform.sources.scratch import materialize
 
-TRIE_BYTES = 16 << 20
+TRIE_BYTES = 4 << 20
 
 _PREFIX = ">iq"
 _PREFIX_BYTES = struct.calcsize(_PREFIX)
@@ -70,7 +70,7 @@ def find_owners(
 
     def through_tries(rows: DataFrame, describe: Callable) -> DataFrame:
         work = partial(_merge_copies, describe=describe, sign=sign, trie_bytes=trie_bytes)
-        in_order = rows.sortWithinPartitions("length", "hash")
+        in_order = in_small_batches(rows.sortWithinPartitions("length", "hash"))
         return in_order.mapInArrow(work, entries.schema.toNullable())
 
     local = through_tries(entries, _local_owner_and_followers)
@@ -105,7 +105,7 @@ def _merge_copies(
         rows = [row for string, node in trie.spill() for row in describe(string, node)]
         return pa.RecordBatch.from_pylist(rows, schema)
 
-    for batch in sliced(batches, "content", trie_bytes):
+    for batch in batches:
         schema = schema or _with_nullable_fields(batch.schema)
         yield batch.filter(pc.is_null(batch["content"])).cast(schema)
         batch = batch.filter(pc.is_valid(batch["content"]))

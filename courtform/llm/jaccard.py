@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.llm import tiles
-from courtform.llm.batches import python_values, sliced
+from courtform.llm.batches import in_small_batches, python_values
 from courtform.llm.components import component_roots
 from courtform.llm.corpus import join_by_key, keep_marked, row_key, whole_text
 from courtform.llm.groups import with_group_totals
@@ -30,8 +30,6 @@ from courtform.sources.scratch import materialize
 BLOCK_ROWS = 1024
 SHINGLES_PER_BLOCK_ROW = 1024
 
-_SLICE_BYTES = 4 << 20
-
 
 def similarity_classes(
     documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
@@ -79,7 +77,7 @@ def _sketches(documents: DataFrame, similarity: Similarity, with_shingles: bool)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketcher = Sketcher(similarity)
-        for batch in sliced(batches, "text", _SLICE_BYTES):
+        for batch in batches:
             sets = [sketcher.shingles(text) for text in python_values(batch["text"])]
             yield pa.record_batch(
                 {
@@ -93,7 +91,7 @@ def _sketches(documents: DataFrame, similarity: Similarity, with_shingles: bool)
 
     texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
     key = texts.schema["row_key"].dataType.simpleString()
-    return texts.mapInArrow(
+    return in_small_batches(texts).mapInArrow(
         sketch, f"row_key {key}, size long, digest binary, bands array<long>, shingles binary"
     )
 
@@ -134,7 +132,7 @@ def _links(
     """Per node and tile, its verified ``links`` and the least node it reaches there as ``root``."""
 
     def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition("tile").sortWithinPartitions("tile", "side")
+        return in_small_batches(rows.repartition("tile").sortWithinPartitions("tile", "side"))
 
     members = _tile_members(nodes, block_rows)
     prune = partial(tiles.promising_rows, similarity=similarity)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.llm.batches import python_values
+from courtform.llm.batches import in_small_batches, python_values
 from courtform.llm.characters import Alphabet
 from courtform.llm.corpus import spare_name, whole_text
 
@@ -54,7 +54,7 @@ def fit_language_model(
     under ``least_similarity_share`` of the mean of its language and size class, and also three
     deviations below that mean. More than `MAX_LANGUAGES` labels are an error.
     """
-    rows = labelled.select(F.col("lang").cast("string"), "text").where(
+    rows = in_small_batches(labelled).select(F.col("lang").cast("string"), "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     languages = (
@@ -87,12 +87,13 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     nearest = spare_name(documents, "nearest")
     results = {name: F.col(nearest)[name] for name in ("lang_pred", "score", "rejected")}
-    return documents.withColumn(nearest, _nearest(model)).withColumns(results).drop(nearest)
+    judged = in_small_batches(documents).withColumn(nearest, _nearest(model))
+    return judged.withColumns(results).drop(nearest)
 
 
 def drop_rejected(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows that `identify_language` does not reject, unchanged."""
-    return documents.where(~_nearest(model)["rejected"])
+    return in_small_batches(documents).where(~_nearest(model)["rejected"])
 
 
 def ngram_counts(texts: Iterable[str]) -> Iterator[np.ndarray]:

@@ -8,14 +8,13 @@ last (Gupta and Ho, 1999). A piece's rank among those of its length then says wh
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.llm.batches import sliced
+from courtform.llm.batches import in_small_batches
 from courtform.llm.corpus import spare_name, whole_text
 from courtform.llm.groups import with_weight_before
 from courtform.llm.tokenizer import Encoder
@@ -26,7 +25,6 @@ from courtform.sources.scratch import materialize
 CAPACITY = 1024
 
 _ID_TYPE = np.dtype("<u4")
-_SLICE_BYTES = 10 << 20
 
 
 def cut_pieces(
@@ -39,15 +37,15 @@ def cut_pieces(
     row is tokenized, repeated ones and those with a null id too. Other columns are ignored, and no
     rows give no pieces.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = Encoder(tokenizer_path)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        for batch in sliced(batches, "text", _SLICE_BYTES):
+        for batch in batches:
             yield _pieces(batch["doc_id"], encoder.encode(batch["text"]), capacity, end_id)
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(
+    return in_small_batches(texts).mapInArrow(
         tokenize, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )
 

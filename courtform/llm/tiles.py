@@ -9,13 +9,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from courtform.llm.batches import python_values, sliced, stretches, whole_groups
+from courtform.llm.batches import python_values, stretches, whole_groups
 from courtform.llm.minhash import Similarity
 
 BOTH_SIDES, LEFT_SIDE, RIGHT_SIDE = range(3)
 
 _PAIRS_PER_SLAB = 100_000
-_SLICE_BYTES = 4 << 20
 
 
 def promising_rows(
@@ -35,7 +34,7 @@ def verified_links(
 ) -> Iterator[pa.RecordBatch]:
     """Per linked row, how many documents it is linked to and the least node that it reaches."""
     steps = similarity.pruning_steps()
-    for rows in whole_groups(sliced(batches, "shingles", _SLICE_BYTES), "tile"):
+    for rows in whole_groups(batches, "tile"):
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         sets = _ShingleSets(python_values(rows["shingles"]))
         links, forest = np.zeros(len(rows), np.int64), np.arange(len(rows))

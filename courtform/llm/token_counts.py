@@ -7,7 +7,7 @@ link carries only the number of those pieces.
 """
 
 from collections import deque
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from courtform.llm.batches import map_words, python_values, stretches, utf8_of
+from courtform.llm.batches import in_small_batches, map_words, python_values
 from courtform.llm.corpus import spare_name, whole_text
 
 CONTINUATION = "##"
@@ -25,7 +25,6 @@ CONTINUATION = "##"
 _COUNTS = ("n_words", "n_tokens", "n_unknown")
 # Words end at white space, and each punctuation mark or ASCII symbol is a word of its own.
 _WORD = r"[^\s\p{P}!-/:-@\[-`{-~]+|\S"
-_SLICE_BYTES = 10 << 20
 
 
 def read_word_pieces(path: str) -> list[str]:
@@ -113,19 +112,14 @@ def count_tokens(documents: DataFrame, pieces: Collection[str]) -> DataFrame:
         counts = [list(map(count, find(chunk))) for chunk in python_values(chunks)]
         return pa.array(counts, pa.large_list(pa.int32()))
 
-    def totals(texts: pa.Array) -> pa.StructArray:
+    @F.arrow_udf(", ".join(f"{name} long" for name in _COUNTS))
+    def count_pieces(texts: pa.Array) -> pa.Array:
         counted = map_words(texts, pieces_per_word)
         borders, counts = counted.offsets.to_numpy(), counted.values.to_numpy()
         known, unknown = (np.diff(np.r_[0, n.cumsum()][borders]) for n in (counts, counts == 0))
         return pa.StructArray.from_arrays([np.diff(borders), known + unknown, unknown], _COUNTS)
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in _COUNTS))
-    def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for start, stop in stretches(np.diff(utf8_of(texts)[1]), _SLICE_BYTES):
-                yield totals(texts[start:stop])
-
     counted = spare_name(documents, "counted")
     results = {name: F.col(counted)[name] for name in _COUNTS}
-    with_counts = documents.withColumn(counted, count_pieces(whole_text()))
+    with_counts = in_small_batches(documents).withColumn(counted, count_pieces(whole_text()))
     return with_counts.withColumns(results).drop(counted)

@@ -2,13 +2,14 @@
 
 import json
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from courtform.llm.batches import map_words, python_values, spaces_before_words, stretches, utf8_of
+from courtform.llm.batches import map_words, python_values, spaces_before_words, utf8_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -16,7 +17,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _LONGEST_BULK_WORD = 256
-_BYTES_PER_CALL = 1 << 18
+_ID_LISTS = pa.large_list(pa.uint32())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,36 +32,37 @@ class Encoder:
     """The ids that `tokenizers` gives, without special tokens; their names are ordinary text.
 
     A plain byte-level BPE never looks across the space before a word. So each distinct word of a
-    batch is encoded once, and ordinary words are merged in bulk by `tiktoken` with the same ranks.
+    batch is encoded once, and all but very long ones are merged by `tiktoken` with the same ranks.
     That gives the same ids several times faster. Any other tokenizer sees whole texts.
+
+    The file is read at once. A task builds each of the two libraries' tables when it needs them.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._bulk = None
-        if ranks := _byte_ranks(json.loads(definition)):
-            self._bulk = tiktoken.Encoding(
-                "bulk", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            )
-            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
-            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+    def __init__(self, path: str):
+        self._definition = Path(path).read_bytes()
+        self._ranks = _byte_ranks(json.loads(self._definition))
+        self._tokenizer = self._bulk = None
+        if self._ranks:
+            self._token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int32)
+            self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        return map_words(texts, self._encode_words) if self._bulk else self._encode_each(texts)
-
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        values, encode = python_values(texts), self._tokenizer.encode_batch_fast
-        ids = [
-            np.array(encoding.ids, np.uint32)
-            for start, stop in stretches(np.diff(utf8_of(texts)[1]), _BYTES_PER_CALL)
-            for encoding in encode(values[start:stop], add_special_tokens=False)
-        ]
-        return pa.array(ids, pa.large_list(pa.uint32()))
+        if self._ranks:
+            return map_words(texts, self._encode_words)
+        return pa.array(map(self._encode_whole, python_values(texts)), _ID_LISTS)
+
+    def _encode_whole(self, text: str) -> list[int]:
+        if not self._tokenizer:
+            self._tokenizer = Tokenizer.from_buffer(self._definition)
+            self._tokenizer.encode_special_tokens = True
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        self._bulk = self._bulk or tiktoken.Encoding(
+            "bulk", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+        )
         utf8, borders = utf8_of(words)
         sizes = np.diff(borders)
         is_ordinary = spaces_before_words(utf8)[borders[:-1]]
@@ -72,9 +74,13 @@ class Encoder:
         offsets = np.searchsorted(self._token_bytes[ids].cumsum(), starts, "right")
         ordinary = pa.LargeListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
 
-        encoded = pa.concat_arrays([ordinary, self._encode_each(words.filter(~is_ordinary))])
+        others = map(self._encode_alone, python_values(words.filter(~is_ordinary)))
         place = np.where(is_ordinary, is_ordinary.cumsum(), len(ordinary) + (~is_ordinary).cumsum())
-        return encoded.take(place - 1)
+        return pa.concat_arrays([ordinary, pa.array(others, _ID_LISTS)]).take(place - 1)
+
+    def _encode_alone(self, word: str) -> list[int]:
+        is_long = len(word) > _LONGEST_BULK_WORD
+        return self._encode_whole(word) if is_long else self._bulk.encode_ordinary(word)
 
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:

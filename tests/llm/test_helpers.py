@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from courtform.llm.arrays import running
-from courtform.llm.batches import map_words, whole_groups
+from courtform.llm.batches import BATCH_BYTES, in_small_batches, map_words, whole_groups
 from courtform.llm.components import component_roots
 from courtform.llm.groups import with_group_totals, with_weight_before
 from tests.llm.samples import table
@@ -46,6 +46,19 @@ def test_running_totals(spark):
     assert found == [(list(accumulate(xs)), list(accumulate(xs, max))) for xs in arrays]
 
 
+def test_python_gets_long_texts_in_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    texts = in_small_batches(spark.range(0, 300, 1, 1).selectExpr("rpad(id, 100000, 'x') AS text"))
+    sizes = texts.mapInArrow(measure, "bytes long").union(texts.select(batch_bytes("text")))
+    assert max(size for (size,) in sizes.collect()) < BATCH_BYTES + 200_000
+
+
 @given(st.lists(st.lists(st.booleans(), max_size=4), max_size=6))
 def test_batches_divide_no_group(steps):
     keys = iter(accumulate(int(step) for batch in steps for step in batch))

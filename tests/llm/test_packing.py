@@ -3,7 +3,6 @@
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ def ids_of():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(Path(PATH).read_text(encoding="utf-8"))
+    return Encoder(PATH)
 
 
 @settings(max_examples=500, deadline=None)
@@ -45,7 +44,7 @@ def test_encoding_by_words_gives_the_tokenizers_ids(encoder, ids_of, texts):
 
 def test_other_tokenizers_see_whole_texts():
     path, texts = tokenizer_file("word_bpe_49k.json"), ["Some  Words\nhere.", ""]
-    encoded = Encoder(Path(path).read_text(encoding="utf-8")).encode(pa.array(texts))
+    encoded = Encoder(path).encode(pa.array(texts))
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert encoded.to_pylist() == [encoding.ids for encoding in expected]
 
