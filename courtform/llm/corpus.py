@@ -11,6 +11,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable_text() -> Column:
+    """`whole_text` for Python, which unlike Spark refuses stray bytes. They become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def row_key() -> Column:
     """A document's id and the hash of its text. It is never null, whatever those two are."""
     return F.struct(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtform.llm import tiles
 from courtform.llm.batches import in_small_batches, python_values
 from courtform.llm.components import component_roots
-from courtform.llm.corpus import join_by_key, keep_marked, row_key, whole_text
+from courtform.llm.corpus import decodable_text, join_by_key, keep_marked, row_key
 from courtform.llm.groups import with_group_totals
 from courtform.llm.minhash import Similarity, Sketcher
 from courtform.operators.lookup import Lookup
@@ -89,7 +89,7 @@ def _sketches(documents: DataFrame, similarity: Similarity, with_shingles: bool)
                 }
             )
 
-    texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
+    texts = documents.select(row_key().alias("row_key"), decodable_text().alias("text"))
     key = texts.schema["row_key"].dataType.simpleString()
     return in_small_batches(texts).mapInArrow(
         sketch, f"row_key {key}, size long, digest binary, bands array<long>, shingles binary"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtform.llm.batches import in_small_batches, python_values
 from courtform.llm.characters import Alphabet
-from courtform.llm.corpus import spare_name, whole_text
+from courtform.llm.corpus import decodable_text, spare_name
 
 FEATURE_BITS = 14
 LONGEST_NGRAM = 4
@@ -192,4 +192,4 @@ def _nearest(model: LanguageModel) -> Column:
         verdicts = list(map(judge, values, ngram_counts(values)))
         return pa.RecordBatch.from_pylist(verdicts).to_struct_array()
 
-    return nearest_centroid(whole_text())
+    return nearest_centroid(decodable_text())

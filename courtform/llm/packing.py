@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm.batches import in_small_batches
-from courtform.llm.corpus import spare_name, whole_text
+from courtform.llm.corpus import decodable_text, spare_name
 from courtform.llm.groups import with_weight_before
 from courtform.llm.tokenizer import Encoder
 from courtform.operators.frames import local_frame
@@ -44,7 +44,7 @@ def cut_pieces(
             yield _pieces(batch["doc_id"], encoder.encode(batch["text"]), capacity, end_id)
         pa.default_memory_pool().release_unused()
 
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     return in_small_batches(texts).mapInArrow(
         tokenize, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )

@@ -57,3 +57,9 @@ def test_query_agrees_with_a_word_piece_tokenizer(spark, small_dir):
     texts = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     found = queries.word_piece_counts(spark, small_dir).select("doc_id", "n_tokens").collect()
     assert dict(found) == {doc_id: len(tokenizer.encode(text)) for doc_id, text in texts}
+
+
+def test_a_stray_byte_is_an_unknown_character(spark):
+    # Text corrupted on purpose for the test: "a", a space and the byte FF.
+    rows = spark.range(1).selectExpr("string(X'6120FF') AS text")
+    assert count_tokens(rows, ["a"]).drop("text").collect() == [(2, 2, 1)]
