@@ -17,12 +17,13 @@ class Similarity:
     """Jaccard similarity of at least ``threshold`` between sets of shingles of ``words`` words.
 
     ``tolerance`` is the chance that a pair at the threshold shares no band, and the posterior
-    probability of reaching the threshold under which a candidate is given up.
+    probability of reaching the threshold under which a candidate is given up. It should be well
+    under one over the number of links, of which one large class of near copies has millions.
     """
 
     threshold: float = 0.8
     words: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.tolerance < 1 and self.words > 0):
