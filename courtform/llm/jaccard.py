@@ -8,6 +8,10 @@
    2012).
 4. Only nodes with a surviving pair have their shingles fetched, and those pairs are verified
    exactly. A tile returns link counts and a spanning forest, from which the classes follow.
+
+Counting links takes every tile, which is quadratic in a dense class. The classes alone take far
+fewer: each block first meets only its neighbours, which unites most of a crowded bucket, and then
+only the nodes left outside the bucket's largest class meet all the others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +19,7 @@ from functools import partial
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.llm import tiles
@@ -30,9 +34,14 @@ from courtform.sources.scratch import materialize
 BLOCK_ROWS = 1024
 SHINGLES_PER_BLOCK_ROW = 1024
 
+_BUCKET = ("band", "value")
+
 
 def similarity_classes(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_rows: int = BLOCK_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """For every row, its class of linked documents and its own number of links.
 
@@ -42,6 +51,8 @@ def similarity_classes(
     than a shingle is one shingle. Texts without words, null and empty ones among them, link only to
     their exact copies. Texts of any length are shingled in full, other columns are ignored, and no
     rows give no rows. ``block_rows`` bounds the work of a task and does not change the result.
+
+    Without ``count_links`` there is no ``n_links``, and the same classes take much less work.
     """
     sketches = materialize(_sketches(documents, similarity, with_shingles=False))
     nodes = materialize(
@@ -54,10 +65,10 @@ def similarity_classes(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = materialize(_links(documents, nodes, similarity, block_rows))
-    classes = Lookup(materialize(_classes(nodes, links)), ["digest"])
+    links, roots = _links_and_roots(documents, nodes, similarity, block_rows, count_links)
+    classes = Lookup(materialize(_classes(nodes, links, roots)), ["digest"])
     keeper = F.coalesce("keeper", "row_key")
-    return classes.join(sketches.select("digest", "row_key")).select(
+    found = classes.join(sketches.select("digest", "row_key")).select(
         "row_key.doc_id",
         keeper["doc_id"].alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -65,11 +76,12 @@ def similarity_classes(
         (keeper == F.col("row_key")).alias("kept"),
         "row_key",
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
     """One row of each of the `similarity_classes`, that of least id, with all its columns."""
-    return keep_marked(documents, similarity_classes(documents, **options))
+    return keep_marked(documents, similarity_classes(documents, count_links=False, **options))
 
 
 def _sketches(documents: DataFrame, similarity: Similarity, with_shingles: bool) -> DataFrame:
@@ -96,58 +108,126 @@ def _sketches(documents: DataFrame, similarity: Similarity, with_shingles: bool)
     )
 
 
-def _tile_members(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Each node once per tile in which it could have a partner."""
-    bucket = ["band", "value"]
-    banded = nodes.select("node", "size", F.posexplode("bands").alias(*bucket))
-    # Long texts count as several rows, which bounds the bytes of a block too.
-    load = F.greatest(F.count("*"), F.sum("size") / SHINGLES_PER_BLOCK_ROW)
-    blocks = F.least(F.count("*"), F.ceil(load / block_rows)).alias("blocks")
-    crowded = materialize(banded.groupBy(*bucket).agg(blocks).where("blocks > 1"))
-    placed = (
-        Lookup(crowded, bucket)
+def _links_and_roots(
+    documents: DataFrame,
+    nodes: DataFrame,
+    similarity: Similarity,
+    block_rows: int,
+    count_links: bool,
+) -> tuple[DataFrame, DataFrame]:
+    """The `_links` of all tiles that are needed, and the `component_roots` that follow."""
+
+    def links_of(meetings: DataFrame) -> DataFrame:
+        members = _tile_members(nodes, meetings)
+        return materialize(_links(documents, members, similarity, count_links))
+
+    def edges(links: DataFrame) -> DataFrame:
+        return links.where("node > root").select("node", "root")
+
+    banded = nodes.select("node", "size", F.posexplode("bands").alias(*_BUCKET))
+    blocks = _blocks(F.count("*"), F.sum("size"), block_rows).alias("blocks")
+    crowded = materialize(banded.groupBy(*_BUCKET).agg(blocks).where("blocks > 1"))
+    reach = F.col("blocks") if count_links else F.lit(1)
+    links = links_of(_meetings_within(reach, banded, crowded))
+    roots = component_roots(edges(links))
+
+    unfinished = crowded.where(F.col("blocks") > reach + 1).select(*_BUCKET)
+    if count_links or unfinished.isEmpty():
+        return links, roots
+    members = Lookup(unfinished, _BUCKET).join(banded, "left_semi")
+    late_links = links_of(_meetings_of_strays(members, roots, block_rows))
+    return links.union(late_links), component_roots(roots.union(edges(late_links)))
+
+
+def _blocks(rows: Column, shingles: Column, block_rows: int) -> Column:
+    """How many blocks some nodes need. Long texts count as several rows, which bounds bytes too."""
+    return F.least(rows, F.ceil(F.greatest(rows, shingles / SHINGLES_PER_BLOCK_ROW) / block_rows))
+
+
+def _meetings_within(reach: Column, banded: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each node's ``block`` in each bucket, which meets the blocks up to ``reach`` from it."""
+    block = F.col("block")
+    first, last = F.greatest(block - reach, F.lit(0)), F.least(block + reach, F.col("blocks") - 1)
+    return (
+        Lookup(crowded, _BUCKET)
         .join(banded.drop("size"))
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("members", F.count("*").over(Window.partitionBy(*bucket, "block")))
+        .withColumn("members", F.count("*").over(Window.partitionBy(*_BUCKET, "block")))
         .where("members > 1 OR blocks > 1")
+        .select(*_BUCKET, "node", "block", F.sequence(first, last).alias("met"))
     )
-    block, other = F.col("block"), F.col("other")
-    side = F.when(block < other, tiles.LEFT_SIDE).when(block > other, tiles.RIGHT_SIDE)
-    tile = F.concat_ws(" ", *bucket, F.least(block, other), F.greatest(block, other))
-    return (
-        placed.join(nodes, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+
+def _meetings_of_strays(members: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
+    """Blocks in which all pairs of a bucket meet, except those inside its largest class so far.
+
+    The strays, the nodes of its other classes, take the first blocks and meet all. The largest
+    class takes the remaining blocks and meets only theirs. A bucket without strays is finished.
+    """
+    rooted = materialize(
+        members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    )
+    rows, shingles, main = F.col("rows"), F.col("shingles"), F.col("main")
+    stray_blocks = _blocks(rows - main["rows"], shingles - main["shingles"], block_rows)
+    divided = materialize(
+        rooted.groupBy(*_BUCKET, "root")
+        .agg(F.count("*").alias("rows"), F.sum("size").alias("shingles"))
+        .groupBy(*_BUCKET)
+        .agg(
+            F.max(F.struct(rows, shingles, "root")).alias("main"),
+            F.sum(rows).alias("rows"),
+            F.sum(shingles).alias("shingles"),
+        )
+        .where(rows > main["rows"])
         .select(
-            tile.alias("tile"),
-            side.otherwise(tiles.BOTH_SIDES).alias("side"),
-            *["band", "node", "copies", "first.row_key", "bands"],
+            *_BUCKET,
+            main["root"].alias("main_root"),
+            _blocks(main["rows"], main["shingles"], block_rows).alias("main_blocks"),
+            stray_blocks.alias("stray_blocks"),
         )
     )
+    is_main, draw = F.col("root") == F.col("main_root"), F.xxhash64("node")
+    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
+    block = F.when(is_main, strays + F.pmod(draw, mains)).otherwise(F.pmod(draw, strays))
+    met = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + mains) - 1)
+    placed = Lookup(divided, _BUCKET).join(rooted, "inner")
+    return placed.select(*_BUCKET, "node", block.alias("block"), met.alias("met"))
+
+
+def _tile_members(nodes: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each node once per tile of its block with one of the blocks ``met``."""
+    block, other = F.col("block"), F.col("other")
+    side = F.when(block < other, tiles.LEFT_SIDE).when(block > other, tiles.RIGHT_SIDE)
+    tile = F.concat_ws(" ", *_BUCKET, F.least(block, other), F.greatest(block, other))
+    described = meetings.join(nodes.select("node", "copies", "first.row_key", "bands"), "node")
+    return described.withColumn("other", F.explode("met")).select(
+        tile.alias("tile"),
+        side.otherwise(tiles.BOTH_SIDES).alias("side"),
+        *["band", "node", "copies", "row_key", "bands"],
+    )
 
 
 def _links(
-    documents: DataFrame, nodes: DataFrame, similarity: Similarity, block_rows: int
+    documents: DataFrame, members: DataFrame, similarity: Similarity, count_links: bool
 ) -> DataFrame:
     """Per node and tile, its verified ``links`` and the least node it reaches there as ``root``."""
 
     def by_tile(rows: DataFrame) -> DataFrame:
         return in_small_batches(rows.repartition("tile").sortWithinPartitions("tile", "side"))
 
-    members = _tile_members(nodes, block_rows)
     prune = partial(tiles.promising_rows, similarity=similarity)
     promising = materialize(by_tile(members).mapInArrow(prune, members.drop("bands").schema))
 
     wanted = join_by_key(documents, promising.select("row_key").distinct(), "left_semi")
     sets = _sketches(wanted, similarity, with_shingles=True).select("row_key", "bands", "shingles")
     candidates = promising.join(sets.dropDuplicates(["row_key"]), "row_key").drop("row_key")
-    verify = partial(tiles.verified_links, similarity=similarity)
+    verify = partial(tiles.verified_links, similarity=similarity, count_links=count_links)
     return by_tile(candidates).mapInArrow(verify, "node long, links long, root long")
 
 
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(nodes: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     """The class and the link count of each shingle set that has copies or links."""
-    roots = component_roots(links.where("node > root").select("node", "root"))
     related = materialize(
         nodes.drop("bands")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

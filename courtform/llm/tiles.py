@@ -30,15 +30,21 @@ def promising_rows(
 
 
 def verified_links(
-    batches: Iterable[pa.RecordBatch], similarity: Similarity
+    batches: Iterable[pa.RecordBatch], similarity: Similarity, count_links: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Per linked row, how many documents it is linked to and the least node that it reaches."""
+    """Per linked row, how many documents it is linked to and the least node that it reaches.
+
+    Without ``count_links``, pairs that are connected already are passed over and so not counted.
+    """
     steps = similarity.pruning_steps()
     for rows in whole_groups(batches, "tile"):
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         sets = _ShingleSets(python_values(rows["shingles"]))
         links, forest = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for left, right in _surviving_pairs(rows, steps):
+            if not count_links:
+                is_apart = forest[left] != forest[right]
+                left, right = left[is_apart], right[is_apart]
             is_link = sets.jaccard(left, right) >= similarity.threshold
             left, right = left[is_link], right[is_link]
             np.add.at(links, left, copies[right])

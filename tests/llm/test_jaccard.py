@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from courtform.llm import jaccard
 from courtform.llm.jaccard import drop_near_copies, similarity_classes
 from courtform.llm.minhash import Similarity, Sketcher
 from tests.comparison import assert_same_rows
@@ -52,6 +53,28 @@ def test_classes_and_links_with_buckets_cut_into_blocks(spark):
     assert_same_rows(found.drop("kept", "row_key").collect(), expected)
 
 
+def test_classes_alone_keep_lone_links_between_distant_blocks(spark):
+    # A shared passage crowds the buckets, but each text is linked only to its twin.
+    twins = [f"{prose(6, 70)} {prose(200 + seed, n)}" for seed in range(40) for n in (20, 22)]
+    rows = [*ROWS, *enumerate(twins, 1000)]
+    found = similarity_classes(documents(spark, rows), block_rows=3, count_links=False)
+    assert_same_rows(found.drop("kept", "row_key").collect(), [r[:3] for r in brute_force(rows)])
+
+
+def test_classes_alone_take_linear_work_in_a_dense_class(spark, monkeypatch):
+    compared, links = [], jaccard._links
+
+    def counted_links(texts, members, *options):
+        compared.append(members.count())
+        return links(texts, members, *options)
+
+    monkeypatch.setattr(jaccard, "_links", counted_links)
+    rows = [(seed, edited(prose(7, 200), seed, 1)) for seed in range(400)]
+    kept = drop_near_copies(documents(spark, rows), block_rows=8)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(compared) <= 3 * Similarity().bands * len(rows)
+
+
 def test_one_document_stays_per_class(spark):
     rows = with_clashing_columns(documents(spark, ROWS[::3] + odd_rows()))
     kept = drop_near_copies(rows)
