@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.llm.corpus import spare_name
+from courtform.llm.corpus import join_by_key, row_key, spare_name
+from courtform.sources.scratch import materialize
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -52,5 +53,21 @@ def with_weight_before(
     return placed.withColumn(name, F.col(start) + up_to_row - weight).drop(block, start)
 
 
+def with_repeat_numbers(documents: DataFrame, repeated: DataFrame, name: str) -> DataFrame:
+    """Number the rows of each ``row_key`` in ``repeated`` from 0. All other rows get 0.
+
+    Nothing in equal rows can spread them over tasks, so they alone are stored with serial numbers.
+    """
+    key, serial = spare_name(documents, "row_key"), spare_name(documents, "serial")
+    stored = materialize(
+        join_by_key(documents, repeated, "left_semi").withColumns(
+            {key: row_key(), serial: F.monotonically_increasing_id()}
+        )
+    )
+    numbered = with_weight_before(stored, key, [serial], F.lit(1), name).drop(key, serial)
+    single = join_by_key(documents, repeated, "left_anti")
+    return single.withColumn(name, F.lit(0)).union(numbered)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from courtform.llm.corpus import row_key, spare_name, whole_text
-from courtform.llm.groups import with_group_totals, with_weight_before
+from courtform.llm.groups import with_group_totals, with_repeat_numbers, with_weight_before
 from courtform.operators.frames import local_frame
 from courtform.schemas import INT, LONG, typed_schema
 from courtform.sources.scratch import materialize
@@ -52,14 +52,16 @@ def shard_documents(
 
     Equal texts go where the first of them goes. Only a group above a tenth of the target and twice
     the largest document can be divided, where a cut falls inside it. Ties in the metadata are cut
-    by a hash. Repeated rows take consecutive slots. With few or huge rows, shards can be empty.
-    Columns with the three names are replaced, and no rows give no rows.
+    by a hash. Repeated rows are equal texts like any others, each with a slot of its own. With few
+    or huge rows, shards can be empty. Columns with the three names are replaced, and no rows give
+    no rows.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension, and a positive target or number of shards")
     size = (F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES).alias("size")
     values = F.array(*(_coordinate(documents, name) for name in dimensions)).alias("values")
-    rows = materialize(documents.select(row_key().alias("row_key"), size, values))
+    key = spare_name(documents, "row_key")
+    keyed, rows = _told_apart(documents, key, size, values)
 
     corpus = rows.agg(
         F.max("size").alias("largest"), *_extent("values", len(dimensions))
@@ -75,16 +77,13 @@ def shard_documents(
         left = {first: count // 2 for first, count in nodes.items()}
         nodes = left | {first + left[first]: count - left[first] for first, count in nodes.items()}
 
-    places = with_weight_before(points, "shard", ["row_key"], F.col("repeats"), "slot")
-    key = spare_name(documents, "row_key")
-    placed = (
-        documents.withColumn(key, row_key())
-        .withColumn("size", size)
+    places = with_weight_before(points, "shard", ["row_key"], F.lit(1), "slot")
+    return (
+        keyed.withColumn("size", size)
         .drop("shard", "slot")
         .join(places.select(F.col("row_key").alias(key), "shard", "slot"), key)
+        .drop(key)
     )
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    return placed.withColumn("slot", F.col("slot") + repeat).drop(key)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -93,6 +92,22 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _told_apart(documents: DataFrame, key: str, *facts: Column) -> tuple[DataFrame, DataFrame]:
+    """The documents with a ``key`` that no two share, and a table of it with their ``facts``."""
+
+    def with_facts(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return keyed, materialize(keyed.select(F.col(key).alias("row_key"), *facts))
+
+    keyed, rows = with_facts(documents.withColumn(key, row_key()))
+    repeated = materialize(rows.groupBy("row_key").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return keyed, rows
+    repeat = spare_name(documents, "repeat")
+    numbered = with_repeat_numbers(documents, repeated, repeat)
+    unique_key = row_key().withField("repeat", F.col(repeat))
+    return with_facts(numbered.withColumn(key, unique_key).drop(repeat))
+
+
 def _coordinate(documents: DataFrame, name: str) -> Column:
     if not isinstance(documents.schema[name].dataType, NumericType):
         return F.xxhash64(name).cast("double")
@@ -111,12 +126,9 @@ def _extent(column: str, dimensions: int) -> list[Column]:
 
 
 def _points(rows: DataFrame, lows: list, highs: list, bundle_bytes: float) -> DataFrame:
-    """Distinct rows with a position in each dimension, scaled so that widths can be compared."""
-    distinct = rows.groupBy("row_key").agg(
-        F.count("*").alias("repeats"), F.sum("size").alias("size"), F.min("values").alias("values")
-    )
+    """The rows with a position in each dimension, scaled so that widths can be compared."""
     grouped = with_group_totals(
-        distinct.withColumn("text_hash", F.col("row_key.text_hash")),
+        rows.withColumn("text_hash", F.col("row_key.text_hash")),
         "text_hash",
         "row_key",
         group_bytes=(F.sum, "size"),
@@ -131,7 +143,7 @@ def _points(rows: DataFrame, lows: list, highs: list, bundle_bytes: float) -> Da
         return F.shiftleft(F.coalesce(F.floor(share * _CELLS) + 1, F.lit(0)), _TIE_BITS) + tie
 
     positions = F.array(*map(position, range(len(lows)))).alias("positions")
-    return grouped.select("row_key", "repeats", "size", positions, F.lit(0).alias("shard"))
+    return grouped.select("row_key", "size", positions, F.lit(0).alias("shard"))
 
 
 def _split(points: DataFrame, nodes: dict[int, int], dimensions: int) -> DataFrame:

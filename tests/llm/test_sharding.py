@@ -45,6 +45,16 @@ def test_hot_sources_and_copies_leave_shards_even(spark):
     assert [text for text, shards in homes.items() if len(shards) > 1] == [texts[0]]
 
 
+def test_a_row_repeated_as_a_third_of_the_table_is_spread_over_shards(spark):
+    rows = [(at, prose(at, 20), "a", float(at)) for at in range(600)]
+    rows += [(None, prose(600, 20), None, None)] * 300
+    found = shard_documents(table(spark, rows, COLUMNS), ["year"], shards=4).collect()
+
+    sizes = [sum(row.size for row in members) for members in by_shard(found).values()]
+    assert len(sizes) == 4 and max(sizes) < 1.2 * min(sizes)
+    assert_same_rows([row[:4] for row in found], rows)
+
+
 def test_odd_rows_come_back_from_the_files(spark, tmp_path):
     years = [None, float("nan"), float("inf"), -1e308, 1e308, 0.0]
     rows = [(*row, [None, "a"][at % 2], years[at % 6]) for at, row in enumerate(odd_rows())]
