@@ -54,8 +54,10 @@ def fit_language_model(
     under ``least_similarity_share`` of the mean of its language and size class, and also three
     deviations below that mean. More than `MAX_LANGUAGES` labels are an error.
     """
-    rows = in_small_batches(labelled).select(F.col("lang").cast("string"), "text").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    rows = (
+        in_small_batches(labelled)
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .select(F.col("lang").cast("string"), decodable_text().alias("text"))
     )
     languages = (
         rows.groupBy("lang")

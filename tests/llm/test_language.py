@@ -52,6 +52,14 @@ def test_foreign_and_odd_texts(spark, corpus, model):
     assert language.drop_rejected(rows, model).count() == sum(not row.rejected for row in found)
 
 
+def test_labelled_texts_may_hold_stray_bytes(spark):
+    # Made up for the test: a text that is not valid UTF-8.
+    rows = table(spark, [(b"some \xff words", "en")], "text binary, lang string")
+    rows = rows.withColumn("text", F.col("text").cast("string"))
+    found = language.identify_language(rows, language.fit_language_model(rows))
+    assert found.select("lang_pred").collect() == [("en",)]
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     rows = table(spark, [("some words", None), ("123", "en")], "text string, lang string")
     found = language.identify_language(rows, language.fit_language_model(rows))
