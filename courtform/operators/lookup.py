@@ -31,22 +31,39 @@ class Lookup:
         if rows.isStreaming:
             # A stream cannot be counted beforehand. Adaptive execution splits its skewed batches.
             return rows.join(table, key, how)
+        return _salted_join(rows, table, key, how)
 
-        # The limit bounds this broadcast. A key beyond it is still joined, just without a salt.
-        popular = (
-            rows.groupBy(F.xxhash64(*key).alias("_popular"))
-            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-            .where("_salts > 1")
-            .orderBy(F.desc("_salts"), "_popular")
-            .limit(MAX_BROADCAST_ROWS)
-        )
-        rows_side, table_side = (
-            side.join(F.broadcast(popular), F.xxhash64(*key) == F.col("_popular"), "left")
-            for side in (rows, table)
-        )
-        salts = F.coalesce("_salts", F.lit(1))
-        one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        spread = rows_side.select(*rows.columns, one_salt.alias("_salt"))
-        copied = table_side.select(*table.columns, every_salt.alias("_salt"))
-        return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+
+def spread_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join to a table too wide or costly to count and broadcast, salting any popular key.
+
+    The table is read once, and keeps its partitioning unless ``rows`` have such a key.
+    """
+    if _popular_keys(rows, key).isEmpty():
+        return rows.join(table, list(key), how)
+    return _salted_join(rows, table, key, how)
+
+
+def _popular_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hashes of the keys that need several salts, with how many."""
+    # The limit bounds their broadcast. A key beyond it is still joined, just without a salt.
+    return (
+        rows.groupBy(F.xxhash64(*key).alias("_popular"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_popular")
+        .limit(MAX_BROADCAST_ROWS)
+    )
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    popular = F.broadcast(_popular_keys(rows, key))
+    rows_side, table_side = (
+        side.join(popular, F.xxhash64(*key) == F.col("_popular"), "left") for side in (rows, table)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    spread = rows_side.select(*rows.columns, one_salt.alias("_salt"))
+    copied = table_side.select(*table.columns, every_salt.alias("_salt"))
+    return spread.join(copied, [*key, "_salt"], how).drop("_salt")

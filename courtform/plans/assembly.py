@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtform.functions.dates import wall_clock
 from courtform.functions.keys import player_stat_key
 from courtform.operators.latest import keep_latest
+from courtform.operators.lookup import spread_join
 from courtform.plans import box_scores
 from courtform.plans.schedule import finished, one_listing_per_game
 from courtform.schemas import PLAYER_COLUMNS, REJECTS, SCHEDULE_COLUMNS
@@ -24,7 +25,10 @@ def linked_paths(games: DataFrame) -> DataFrame:
 
 
 def link_box_pages(games: DataFrame, box_pages: DataFrame) -> DataFrame:
-    """`finished_games` with their parsed pages, and a ``reject_reason`` if one cannot be loaded."""
+    """`finished_games` with their parsed pages, and a ``reject_reason`` if one cannot be loaded.
+
+    Very many games may share a link, such as a placeholder, so ``games`` are read to count those.
+    """
     pages = box_pages.withColumnsRenamed({"page_path": "box_score_url", "fetch_id": "box_fetch_id"})
     has_away, has_home = (
         F.array_contains("player_tables", box_scores.player_table_id(F.col(code)))
@@ -38,7 +42,7 @@ def link_box_pages(games: DataFrame, box_pages: DataFrame) -> DataFrame:
         .when(F.isnull("four_factors"), "no_four_factors")
         .when(~(has_away & has_home), "no_player_table")
     )
-    return games.join(pages, "box_score_url", "left").withColumn("reject_reason", reason)
+    return spread_join(games, pages, ["box_score_url"], "left").withColumn("reject_reason", reason)
 
 
 def rejected(linked: DataFrame) -> DataFrame:

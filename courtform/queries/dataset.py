@@ -10,6 +10,7 @@ from courtform.operators.timeline import Timeline
 from courtform.plans import assembly, box_scores, form, schedule, team_games, training
 from courtform.plans.raw import RawTables
 from courtform.sources.inputs import Inputs
+from courtform.sources.scratch import materialize
 from courtform.sources.store import Store, Table
 
 # No query reads the clock. These are the dates that they assume unless told otherwise.
@@ -47,7 +48,8 @@ class Dataset:
 
     @cached_property
     def linked_games(self) -> DataFrame:
-        return assembly.link_box_pages(assembly.finished_games(self.listings), self.box_pages)
+        games = materialize(assembly.finished_games(self.listings))
+        return assembly.link_box_pages(games, self.box_pages)
 
     @cached_property
     def raw(self) -> RawTables:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courtform import schemas
 from courtform.functions import markup
+from courtform.operators import lookup
 from courtform.plans import assembly, box_scores, schedule
 from tests.comparison import assert_same_rows
 from tests.samples import RELOADED, box_page, box_path, fetch, frame, listing, schedule_page
@@ -181,6 +182,22 @@ def test_every_finished_game_is_loaded_or_rejected_for_the_first_reason(spark):
     }
 
 
+def test_games_that_share_one_link_are_spread_over_tasks(spark, monkeypatch, configure):
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 20)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    games = spark.range(900).selectExpr(
+        "string(id) AS game_key",
+        "'AAA' AS away_abbr",
+        "'HOT' AS home_abbr",
+        f"if(id < 800, '{box_path(DAY, 'HOT')}', string(id)) AS box_score_url",
+    )
+    linked = assembly.link_box_pages(games, parsed(spark, box_page(DAY, "AAA", "HOT")))
+    found = linked.select(F.spark_partition_id().alias("task"), "reject_reason").toPandas()
+    assert dict(found.reject_reason.fillna("none").value_counts()) == {"none": 800, "no_page": 100}
+    assert found.task.value_counts(normalize=True).max() < 0.4
+
+
 def test_team_codes_may_hold_quotes_and_entities(spark):
     away, home = "O'B", "A&amp;M"
     games = listed(spark, schedule_page("2021_games-march", listing(DAY, away, home)))
