@@ -6,10 +6,12 @@ outgrows its budget, the finished subtrees spill into the task's output.
 
 Tries run twice. The first merges the copies within each input partition, so that a text is shuffled
 once per partition however often it occurs. The second, partitioned by length and hash, chooses
-among those local owners. The other copies then join their local owner, without their text.
+among those local owners. The other copies then join their local owner, without their text. That
+owner is known by its input partition too, so even rows that are equal in everything stay spread.
 """
 
 import hashlib
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -27,6 +29,8 @@ from courtform.sources.scratch import materialize
 
 TRIE_BYTES = 4 << 20
 
+# The first pass need not finish a subtree, and spills one that outgrows this many budgets.
+_OPEN_SUBTREE_BUDGETS = 8
 _PREFIX = ">iq"
 _PREFIX_BYTES = struct.calcsize(_PREFIX)
 
@@ -62,25 +66,31 @@ def find_owners(
             "length": F.length("content"),
             "hash": F.xxhash64("content"),
             "owner": F.col("row_key"),
+            "origin": F.spark_partition_id(),
             "copies": F.lit(1).cast("long"),
             "kept": F.lit(False),
             "sha256": F.lit(b""),
         }
     )
 
-    def through_tries(rows: DataFrame, describe: Callable) -> DataFrame:
-        work = partial(_merge_copies, describe=describe, sign=sign, trie_bytes=trie_bytes)
+    def through_tries(rows: DataFrame, describe: Callable, **limits: int) -> DataFrame:
+        work = partial(_merge_copies, describe=describe, sign=sign, trie_bytes=trie_bytes, **limits)
         in_order = in_small_batches(rows.sortWithinPartitions("length", "hash"))
         return in_order.mapInArrow(work, entries.schema.toNullable())
 
-    local = through_tries(entries, _local_owner_and_followers)
+    open_bytes = _OPEN_SUBTREE_BUDGETS * trie_bytes
+    local = through_tries(entries, _local_owner_and_followers, open_bytes=open_bytes)
     decided = materialize(through_tries(local.repartition("length", "hash"), _verdicts))
 
-    leaders = decided.where("copies > 0").select("row_key", "owner", "copies", "kept", "sha256")
-    verdicts = leaders.drop("kept").dropDuplicates(["row_key"])
-    verdicts = verdicts.withColumnRenamed("row_key", "leader")
-    followers = decided.where("copies = 0").selectExpr("row_key", "kept", "owner AS leader")
-    return leaders.unionByName(followers.join(verdicts, "leader").drop("leader")).select(
+    leaders = decided.where("copies > 0").drop("content", "length", "hash")
+    local_owner = ["leader", "origin"]
+    verdicts = leaders.drop("kept").withColumnRenamed("row_key", "leader")
+    followers = (
+        decided.where("copies = 0")
+        .selectExpr("row_key", "kept", "owner AS leader", "origin")
+        .join(verdicts.dropDuplicates(local_owner), local_owner)
+    )
+    return leaders.unionByName(followers.drop("leader")).select(
         "row_key.doc_id",
         F.col("owner.doc_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
@@ -96,9 +106,16 @@ def drop_copies(documents: DataFrame, **options) -> DataFrame:
 
 
 def _merge_copies(
-    batches: Iterable[pa.RecordBatch], describe: Callable, sign: int, trie_bytes: int
+    batches: Iterable[pa.RecordBatch],
+    describe: Callable,
+    sign: int,
+    trie_bytes: int,
+    open_bytes: float = math.inf,
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the rows that have content by what ``describe`` says about their terminals."""
+    """Replace the rows that have content by what ``describe`` says about their terminals.
+
+    The trie spills between two prefixes past ``trie_bytes``, and within one past ``open_bytes``.
+    """
     trie, open_prefix, schema = OwnerTrie(), None, None
 
     def spilled() -> pa.RecordBatch:
@@ -109,14 +126,14 @@ def _merge_copies(
         schema = schema or _with_nullable_fields(batch.schema)
         yield batch.filter(pc.is_null(batch["content"])).cast(schema)
         batch = batch.filter(pc.is_valid(batch["content"]))
-        columns = (python_values(batch[name]) for name in ("length", "hash", "content", "copies"))
-        ids, text_hashes = (part.to_pylist() for part in batch["row_key"].flatten())
-        for length, hashed, content, copies, doc_id, text_hash in zip(*columns, ids, text_hashes):
-            prefix = struct.pack(_PREFIX, length, hashed)
-            if prefix != open_prefix and trie.size > trie_bytes:
+        columns = batch.select(["length", "hash", "content", "copies", "origin"]).columns
+        keys = zip(*(part.to_pylist() for part in batch["row_key"].flatten()))
+        for length, hashed, content, copies, origin, key in zip(*map(python_values, columns), keys):
+            prefix, doc_id = struct.pack(_PREFIX, length, hashed), key[0]
+            if trie.size > (open_bytes + length if prefix == open_prefix else trie_bytes):
                 yield spilled()
             open_prefix = prefix
-            identifier = (doc_id is None, sign * (doc_id or 0), (doc_id, text_hash))
+            identifier = (doc_id is None, sign * (doc_id or 0), origin, key)
             trie.insert(prefix + content, identifier, copies)
     if trie.size:
         yield spilled()
@@ -125,19 +142,21 @@ def _merge_copies(
 def _local_owner_and_followers(string: bytes, node: Node) -> Iterator[dict]:
     """The text once, under its owner. The other members point there, from all over the shuffle."""
     length, hashed = struct.unpack_from(_PREFIX, string)
-    content, owner = string[_PREFIX_BYTES:], node.owner[-1]
-    yield dict(row_key=owner, content=content, length=length, hash=hashed, copies=node.copies)
+    *_, origin, owner = node.owner
+    text = dict(content=string[_PREFIX_BYTES:], length=length, hash=hashed)
+    yield dict(text, row_key=owner, origin=origin, copies=node.copies)
     node.members.remove(node.owner)
-    for _, rank, key in node.members:
-        yield dict(row_key=key, owner=owner, length=-1, hash=hash(rank), copies=0, kept=False)
+    follower = dict(owner=owner, origin=origin, length=-1, copies=0, kept=False)
+    for _, rank, _, key in node.members:
+        yield dict(follower, row_key=key, hash=hash((rank, origin)))
 
 
 def _verdicts(string: bytes, node: Node) -> Iterator[dict]:
     sha256 = hashlib.sha256(string[_PREFIX_BYTES:]).digest()
     verdict = dict(owner=node.owner[-1], copies=node.copies, sha256=sha256)
     winner = node.members.index(node.owner)
-    for place, (*_, key) in enumerate(node.members):
-        yield dict(verdict, row_key=key, kept=place == winner)
+    for place, (*_, origin, key) in enumerate(node.members):
+        yield dict(verdict, row_key=key, origin=origin, kept=place == winner)
 
 
 def _with_nullable_fields(schema: pa.Schema) -> pa.Schema:

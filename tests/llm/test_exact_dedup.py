@@ -44,12 +44,40 @@ def test_trie_agrees_with_a_dictionary(strings):
     assert trie.size == 0 and not list(trie.spill())
 
 
+def entry(doc_id: int, content: bytes, origin: int = 0) -> dict:
+    key, text = dict(doc_id=doc_id, text_hash=0), dict(content=content, length=2, hash=7)
+    return dict(text, row_key=key, owner=key, origin=origin, copies=1, kept=False)
+
+
+def first_pass(rows: list[dict], **limits: int) -> list[pa.RecordBatch]:
+    batches, describe = [pa.RecordBatch.from_pylist(rows)], exact_dedup._local_owner_and_followers
+    return list(exact_dedup._merge_copies(batches, describe, sign=1, trie_bytes=1, **limits))
+
+
+def test_a_partition_full_of_one_text_is_not_held_whole():
+    spills = first_pass([entry(doc_id, b"ab") for doc_id in range(1000)], open_bytes=60_000)
+    found = pa.Table.from_batches(spills).to_pylist()
+    assert max(map(len, spills)) <= 101 and sum(row["copies"] for row in found) == 1000
+    assert sorted(row["row_key"]["doc_id"] for row in found) == list(range(1000))
+
+
+def test_equal_rows_of_different_partitions_are_shuffled_apart():
+    spills = [part for origin in range(5) for part in first_pass([entry(1, b"ab", origin)] * 3)]
+    followers = [row for row in pa.Table.from_batches(spills).to_pylist() if not row["copies"]]
+    assert len(followers) == 10 and len({row["hash"] for row in followers}) == 5
+
+
+def test_a_row_repeated_in_every_partition_is_kept_once(spark):
+    rows = spark.range(0, 900, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 0, 'Same', string(id)) AS text"
+    )
+    found = find_owners(rows, trie_bytes=500).select("doc_id", "keep_id", "group_size", "kept")
+    expected = [(at, at, 1, True) if at % 3 else (None, None, 300, at == 0) for at in range(900)]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_texts_with_one_length_and_hash_stay_apart():
-    rows = [
-        dict(row_key=key, owner=key, content=content, length=2, hash=7, copies=1, kept=False)
-        for doc_id, content in enumerate([b"ab", b"ac", b"ab"])
-        for key in [dict(doc_id=doc_id, text_hash=0)]
-    ]
+    rows = [entry(doc_id, content) for doc_id, content in enumerate([b"ab", b"ac", b"ab"])]
     batches = [pa.RecordBatch.from_pylist([row]) for row in rows]
     merged = exact_dedup._merge_copies(batches, exact_dedup._verdicts, sign=1, trie_bytes=1)
     found = pa.Table.from_batches(merged).to_pylist()
