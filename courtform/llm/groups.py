@@ -10,6 +10,8 @@ from courtform.sources.scratch import materialize
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
+MAX_CROWDS = 500_000
+
 
 def with_group_totals(rows: DataFrame, group: str, member: str, **totals: Total) -> DataFrame:
     """Give each row totals of its non-null ``group``, such as ``bytes=(F.sum, "size")``.
@@ -69,5 +71,21 @@ def with_repeat_numbers(documents: DataFrame, repeated: DataFrame, name: str) ->
     return single.withColumn(name, F.lit(0)).union(numbered)
 
 
+def with_serials_in_crowds(rows: DataFrame, identity: Sequence[str], name: str) -> DataFrame:
+    """Store ``rows``, and tell apart by a serial number those in a crowd of equal ``identity``.
+
+    A crowd is at least two rows and over one in `MAX_CROWDS` of all, which bounds the broadcast of
+    their hashes. Other rows get null, so nothing about them depends on the order of the input.
+    """
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    crowd, hashed = spare_name(stored, "crowd"), F.xxhash64(*identity)
+    is_crowd = F.col("count") > max(stored.count() // MAX_CROWDS, 1)
+    crowds = materialize(stored.groupBy(hashed.alias(crowd)).count().where(is_crowd).select(crowd))
+    if crowds.isEmpty():
+        return stored.withColumn(name, F.lit(None).cast("long"))
+    marked = stored.join(F.broadcast(crowds), hashed == F.col(crowd), "left")
+    return marked.withColumn(name, F.when(F.isnotnull(crowd), F.col(name))).drop(crowd)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

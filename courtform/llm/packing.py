@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from courtform.llm.batches import in_small_batches
 from courtform.llm.corpus import decodable_text, spare_name
-from courtform.llm.groups import with_weight_before
+from courtform.llm.groups import with_serials_in_crowds, with_weight_before
 from courtform.llm.tokenizer import Encoder
 from courtform.operators.frames import local_frame
 from courtform.schemas import LONG, typed_schema
-from courtform.sources.scratch import materialize
 
 CAPACITY = 1024
 
@@ -54,9 +53,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     Only ``doc_id``, ``start`` and ``length`` decide; other columns are carried along. Pieces that
-    are equal in those three take different places. A length outside 1 to ``capacity`` is an error.
+    are equal in those three take different places, and many of them, as under a null id, are spread
+    over tasks by their order in the input. A length outside 1 to ``capacity`` is an error.
     """
-    pieces = materialize(pieces)
+    serial = spare_name(pieces, "serial")
+    pieces = with_serials_in_crowds(pieces, ["doc_id", "start"], serial)
     fits = F.col("length").between(1, capacity)
     counts = dict(pieces.groupBy(F.when(fits, F.col("length"))).count().collect())
     if None in counts:
@@ -73,12 +74,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     place = F.col(rank) - plan["first_rank"]
     window = F.call_function("div", place, plan["per_window"])
     return (
-        with_weight_before(pieces, "length", ["doc_id", "start"], F.lit(1), rank)
+        with_weight_before(pieces, "length", ["doc_id", "start", serial], F.lit(1), rank)
         .join(runs, "length")
         .where((place >= 0) & (place < plan["pieces"]))
         .withColumn("sequence_id", plan["first_window"] + window)
         .withColumn("offset", plan["first_offset"] + place % plan["per_window"] * plan["length"])
-        .drop(rank, run)
+        .drop(rank, run, serial)
     )
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtform.llm import packing, queries
@@ -89,6 +90,27 @@ def test_sequences_give_back_every_id(spark, ids_of):
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))
 
 
+def test_one_id_on_a_third_of_the_pieces_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    pieces = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "0L AS start", "2L AS length", "id AS serial"
+    )
+    packed = packing.pack_pieces(pieces, 8).withColumn("task", F.spark_partition_id()).collect()
+
+    assert max(Counter(piece.task for piece in packed if piece.doc_id is None).values()) < 250
+    assert sorted(piece.serial for piece in packed) == list(range(3000))
+    places = sorted((piece.sequence_id, piece.offset) for piece in packed)
+    assert places == list(product(range(750), range(0, 8, 2)))
+
+
+def test_places_of_distinct_pieces_do_not_depend_on_the_input_order(spark):
+    pieces = spark.range(300).selectExpr("id AS doc_id", "0L AS start", "id % 7 + 1 AS length")
+    packed, again = (packing.pack_pieces(rows, 8) for rows in (pieces, pieces.repartition(3)))
+    assert sorted(packed.collect()) == sorted(again.collect())
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="length"):
         packing.pack_pieces(table(spark, [(1, 0, 9)], "doc_id long, start long, length long"), 8)
