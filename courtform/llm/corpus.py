@@ -32,9 +32,10 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def join_by_key(documents: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    """Join documents to narrow rows with a ``row_key``, which should be cheap to count.
+    """Join documents to stored narrow rows with a ``row_key``.
 
-    Few rows are broadcast, so that the texts stay where they are. More are joined by a shuffle.
+    Few rows are broadcast, so that the texts stay where they are. More are joined by a shuffle, in
+    which adaptive execution splits a much repeated row. It cannot if ``keyed`` is an aggregate.
     """
     key = spare_name(documents, "row_key")
     values = [name for name in keyed.columns if name != "row_key"]
@@ -44,6 +45,11 @@ def join_by_key(documents: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     return documents.withColumn(key, row_key()).drop(*values).join(other, key, how).drop(key)
 
 
+def documents_among(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` occurs in ``rows``, however often."""
+    return join_by_key(documents, materialize(rows.select("row_key").distinct()), "left_semi")
+
+
 def keep_marked(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that ``verdicts`` mark as ``kept``, given one verdict per row.
 

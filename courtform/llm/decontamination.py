@@ -16,7 +16,7 @@ missed, and the corpus is never shuffled. Everything here is built-in DataFrame
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.llm.corpus import join_by_key, row_key, whole_text
+from courtform.llm.corpus import documents_among, join_by_key, row_key, whole_text
 from courtform.operators.frames import stack
 from courtform.sources.scratch import materialize
 
@@ -97,7 +97,7 @@ def _search(
 ) -> DataFrame:
     """The leaks of one block of items, which is small enough to broadcast."""
     candidates = materialize(_candidates(documents, _item_sketches(items, threshold), widths))
-    suspects = join_by_key(documents, candidates.select("row_key").distinct(), "left_semi")
+    suspects = documents_among(documents, candidates)
     held = F.concat(*(_shingles(F.lit(width), width) for width in widths))
     sets = _keyed_words(suspects).select("row_key", held.alias("held")).dropDuplicates(["row_key"])
     containment = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")

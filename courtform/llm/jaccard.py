@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from courtform.llm import tiles
 from courtform.llm.batches import in_small_batches, python_values
 from courtform.llm.components import component_roots
-from courtform.llm.corpus import decodable_text, join_by_key, keep_marked, row_key
+from courtform.llm.corpus import decodable_text, documents_among, keep_marked, row_key
 from courtform.llm.groups import with_group_totals
 from courtform.llm.minhash import Similarity, Sketcher
 from courtform.operators.lookup import Lookup
@@ -219,7 +219,7 @@ def _links(
     prune = partial(tiles.promising_rows, similarity=similarity)
     promising = materialize(by_tile(members).mapInArrow(prune, members.drop("bands").schema))
 
-    wanted = join_by_key(documents, promising.select("row_key").distinct(), "left_semi")
+    wanted = documents_among(documents, promising)
     sets = _sketches(wanted, similarity, with_shingles=True).select("row_key", "bands", "shingles")
     candidates = promising.join(sets.dropDuplicates(["row_key"]), "row_key").drop("row_key")
     verify = partial(tiles.verified_links, similarity=similarity, count_links=count_links)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from courtform.llm.arrays import running
 from courtform.llm.batches import BATCH_BYTES, in_small_batches, map_words, whole_groups
 from courtform.llm.components import component_roots
+from courtform.llm.corpus import documents_among, row_key
 from courtform.llm.groups import with_group_totals, with_weight_before
+from courtform.operators import lookup
 from tests.llm.samples import table
 
 
@@ -39,6 +41,21 @@ def test_numbering_is_gapless_and_ignores_partitioning(spark, configure):
     assert sorted(with_weight_before(rows, "group", ["id"], F.lit(1), "n").collect()) == numbered
 
 
+def test_fetching_documents_splits_a_much_repeated_row(spark, configure, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = spark.range(0, 8000, numPartitions=4).selectExpr(
+        "if(id % 100 = 0, id, NULL) AS doc_id", "'text' AS text", "id"
+    )
+    wanted = rows.where("id > 0").select(row_key().alias("row_key"))
+    found = documents_among(rows, wanted).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted(row.id for row in found) == list(range(1, 8000))
+    assert len({row.task for row in found if row.doc_id is None}) == 4
+
+
 def test_running_totals(spark):
     arrays = [[(7 * at) % 11 for at in range(size)] for size in (0, 1, 2, 3, 4, 7, 8, 9, 1000)]
     rows = table(spark, [(values,) for values in arrays], "xs array<long>")
