@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_BYTES = 2 << 20
 
@@ -15,13 +15,18 @@ _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """``rows``, after setting their session to hand Python `BATCH_BYTES` at a time.
+def use_small_batches(spark: SparkSession) -> None:
+    """Set the session to hand Python `BATCH_BYTES` at a time, from now on.
 
     Spark's default of 10,000 rows is tens of megabytes of text. The JVM holds that outside its heap
     and each worker several times over, and neither gives the memory back between stages.
     """
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after `use_small_batches` for their session."""
+    use_small_batches(rows.sparkSession)
     return rows
 
 
@@ -31,6 +36,13 @@ def stretches(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(weights)])
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about `BATCH_BYTES` of ``text``, whatever the session hands over."""
+    for batch in batches:
+        for start, end in stretches(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+            yield batch[start:end]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows sorted by ``key``, in batches that divide no group. Groups must be of bounded size."""
     pending = []

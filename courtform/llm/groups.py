@@ -20,7 +20,7 @@ def with_group_totals(rows: DataFrame, group: str, member: str, **totals: Total)
     must therefore merge their own results, as sum, min and max do. ``rows`` are read twice.
     """
     salt = spare_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(member), _shuffle_partitions(rows)))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(member), shuffle_partitions(rows)))
     subtotals = salted.groupBy(group, salt).agg(
         *(merge(value).alias(name) for name, (merge, value) in totals.items())
     )
@@ -43,7 +43,7 @@ def with_weight_before(
     block, start = spare_name(rows, "block"), spare_name(rows, "block_start")
     order = F.xxhash64(*identity)
     blocked = rows.withColumn(
-        block, F.shiftright(order, 64 - _shuffle_partitions(rows).bit_length())
+        block, F.shiftright(order, 64 - shuffle_partitions(rows).bit_length())
     )
     weights = blocked.groupBy(group, block).agg(F.sum(weight).alias(start))
     up_to_block = F.sum(start).over(Window.partitionBy(group).orderBy(block))
@@ -87,5 +87,5 @@ def with_serials_in_crowds(rows: DataFrame, identity: Sequence[str], name: str)
     return marked.withColumn(name, F.when(F.isnotnull(crowd), F.col(name))).drop(crowd)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

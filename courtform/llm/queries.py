@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from courtform.llm import (
     chat,
+    collocations,
     decontamination,
     exact_dedup,
+    importance,
     jaccard,
     language,
     licenses,
     packing,
     sharding,
+    substrings,
     token_counts,
 )
+from courtform.llm.batches import use_small_batches
 from courtform.llm.corpus import whole_text
 from courtform.llm.pii import detector
 from courtform.llm.pii.examples import made_up_examples
@@ -126,6 +130,29 @@ def word_piece_counts(
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def importance_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    use_small_batches(spark)
+    weighted = importance.importance_weights(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    )
+    return importance.draw(weighted).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words that occur 30 times or more."""
+    use_small_batches(spark)
+    return collocations.find_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def unrepeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's words in runs of 50 that an earlier one has too, and a digest of the rest."""
+    use_small_batches(spark)
+    cleaned = substrings.remove_repeats(read_table(spark, sf_dir, "documents"))
+    kept = F.trim(F.regexp_replace(whole_text(), r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def language_model_of(documents: DataFrame) -> language.LanguageModel:
     """A model of the documents' own labels, without the quarter that is held out to test it."""
     return language.fit_language_model(documents.where(~_is_held_out()))

@@ -4,6 +4,8 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from courtform.operators.frames import local_frame
 CLASHING_NAMES = (
     "row_key", "size", "shard", "slot", "kept", "place", "nearest", "score", "found", "spans",
     "candidate", "counted", "n_tokens", "length", "start", "words", "item_id", "lines", "a.b c",
+    "weight", "rank", "serial", "features", "phrase", "marks", "n_words", "removed", "key",
 )
 
 
@@ -65,6 +68,14 @@ def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))}
 
 
+def stated(sql: str, folder: str) -> pa.Table:
+    """The result of a DuckDB statement over a folder's documents and benchmark."""
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    return connection.sql(sql).to_arrow_table()
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -19,6 +19,9 @@ QUERIES = [
     queries.packed_pieces,
     queries.benchmark_leaks,
     queries.word_piece_counts,
+    queries.importance_ranks,
+    queries.top_collocations,
+    queries.unrepeated_words,
     corpus_pipeline.run,
 ]
 
