@@ -62,7 +62,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
         side.join(popular, F.xxhash64(*key) == F.col("_popular"), "left") for side in (rows, table)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    # The task tells equal rows apart. Unlike a random salt, it is the same when a task is retried.
+    one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = rows_side.select(*rows.columns, one_salt.alias("_salt"))
     copied = table_side.select(*table.columns, every_salt.alias("_salt"))
