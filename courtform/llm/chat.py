@@ -1,25 +1,25 @@
 """Rendering a dialogue once from the point of view of each participant.
 
 The chosen speaker becomes the assistant, whose words are trained on, and everyone else a named
-user. Everything here is built-in DataFrame functions.
+user. A dialogue comes as one row per turn, with offsets into its whole text, so that it has the
+same form at any length. Everything here is built-in DataFrame functions.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.llm.arrays import running
 from courtform.llm.corpus import whole_text
 from courtform.operators.lookup import Lookup
-from courtform.operators.ordering import number_globally
 from courtform.sources.scratch import materialize
 
-TURNS_PER_PART = 1000
+TURNS_PER_TASK = 1000
 UNKNOWN_SPEAKER = "unknown"
 
-_TURN_ORDER = ("is_unnumbered", "turn", "speaker", "content")
+_TURN_ORDER = ("is_unnumbered", "turn", "speaker", "digest")
+_VIEW = ("conversation", "perspective")
 
 
 @dataclass(frozen=True)
@@ -44,19 +44,21 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: Template = Template(),
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_task: int = TURNS_PER_TASK,
 ) -> DataFrame:
-    """One row per conversation, participant and part, from ``conv_id``, ``turn`` and ``text``.
-
-    The result has ``conv_id``, ``perspective`` (the participant), ``part``, ``messages`` (role,
-    name and content), the rendered ``text``, ``turn_mask`` (which messages are trained on) and
-    ``loss_spans`` (their content and end marker in the text: code points, end exclusive).
-
-    A conversation of more than ``turns_per_part`` rows comes in parts numbered from 0, whose texts
-    add up to the whole, so that no task holds all of it. Turns go by number, those without one
-    last, and ties by speaker and text. Repeated rows are all rendered. A null text is empty, a null
-    speaker is ``unknown``, and null ids are one conversation. Without a participant there is no
-    row, so an empty table gives none. Texts are never shortened, and other columns are ignored.
+    """One row per conversation, participant and turn, from ``conv_id``, ``turn`` and ``text``.
+
+    The result has ``conv_id``, ``perspective`` (the participant), ``position`` (from 0), the
+    message as ``role``, ``name`` and ``content``, and its rendered ``text``. Joined by position,
+    those texts are the dialogue, in which a turn lies from ``start`` to ``end``. The participant's
+    own turns are ``trained`` on, from ``loss_start`` to ``loss_end``: their content and end marker.
+    Offsets count code points, and ends are exclusive.
+
+    Turns go by number, those without one last, and ties by speaker and the MD5 of the content.
+    Repeated rows are all rendered. A null text is empty, a null speaker is ``unknown``, and null
+    ids are one conversation. Without a participant there is no row, so an empty table gives none.
+    Texts are never shortened, and other columns are ignored. A conversation of more than
+    ``turns_per_task`` turns is shared among tasks, which changes nothing in the result.
     """
     name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))
     rows = turns.select(
@@ -65,72 +67,77 @@ def rotate_perspectives(
         "turn",
         name.alias("speaker"),
         template.defused(whole_text()).alias("content"),
-    )
-    sizes = rows.groupBy("conversation").agg(F.count("*").alias("size"))
-    long = materialize(sizes.where(F.col("size") > turns_per_part))
+    ).withColumn("digest", F.md5("content"))
+    sizes = rows.groupBy("conversation").count()
+    long = materialize(sizes.where(F.col("count") > turns_per_task).drop("count"))
     if long.isEmpty():
-        return _render(_whole_views(rows, template), template)
-
-    sized = Lookup(long, ["conversation"]).join(rows)
-    whole = _whole_views(sized.where("size IS NULL"), template)
-    in_parts = _views_in_parts(sized.where("size IS NOT NULL"), template, turns_per_part)
-    return _render(whole.unionByName(in_parts), template)
-
+        return _short_dialogues(rows, template)
 
-def _gather(rows: DataFrame, part: Column) -> DataFrame:
-    turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
-    return rows.groupBy("conversation", part.cast("long").alias("part")).agg(turns)
+    is_long = Lookup(long, ["conversation"])
+    short = _short_dialogues(is_long.join(rows, "left_anti"), template)
+    return short.union(_long_dialogues(is_long.join(rows, "left_semi"), template))
 
 
-def _whole_views(rows: DataFrame, template: Template) -> DataFrame:
-    participants = F.filter(F.array_distinct("turns.speaker"), template.takes_part)
-    return _gather(rows, F.lit(0)).withColumn("perspective", F.explode(participants))
+def _short_dialogues(rows: DataFrame, template: Template) -> DataFrame:
+    """Each conversation is one block, and its turns are shuffled once."""
+    speakers = F.collect_set("speaker").over(Window.partitionBy("conversation"))
+    views = rows.withColumn("speakers", speakers).withColumn(
+        "perspective", F.explode(F.filter("speakers", template.takes_part))
+    )
+    origin = dict.fromkeys(["block", "turns_before", "length_before"], F.lit(0).cast("long"))
+    return _placed(views.withColumns(origin), template)
 
 
-def _views_in_parts(rows: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
-    order = [F.col(name) for name in ("conversation", *_TURN_ORDER)]
-    numbered = materialize(number_globally(rows, order, "number"))
-    firsts = materialize(numbered.groupBy("conversation").agg(F.min("number").alias("first")))
-    parts = _gather(
-        Lookup(firsts, ["conversation"]).join(numbered),
-        F.expr(f"(number - first) DIV {turns_per_part}"),
+def _long_dialogues(rows: DataFrame, template: Template) -> DataFrame:
+    """Conversations are cut into ordered blocks, and only the blocks' sizes meet in one task."""
+    # Equal turns can take each other's place, so those of different inputs may lie apart.
+    ranges = rows.withColumn("block", F.spark_partition_id()).repartitionByRange(
+        "conversation", *_TURN_ORDER, "block"
     )
-    participants = numbered.where(template.takes_part(F.col("speaker"))).select(
+    blocked = materialize(ranges.withColumn("block", F.spark_partition_id()))
+    participants = blocked.where(template.takes_part(F.col("speaker"))).select(
         "conversation", F.col("speaker").alias("perspective")
     )
-    return Lookup(materialize(participants.distinct()), ["conversation"]).join(parts, "inner")
-
-
-def _render(views: DataFrame, template: Template) -> DataFrame:
-    def message(turn: Column) -> Column:
-        is_own = turn["speaker"] == F.col("perspective")
-        is_other = template.takes_part(turn["speaker"]) & ~is_own
-        name = template.defused(F.regexp_replace(turn["speaker"], r"\s", "_"))
-        return F.struct(
-            F.when(is_own, "assistant").when(is_other, "user").otherwise("system").alias("role"),
-            F.when(is_other, name).alias("name"),
-            turn["content"].alias("content"),
-        )
-
-    def rendered(message: Column) -> Column:
-        header = F.concat_ws(" name=", message["role"], message["name"])
-        end = F.lit(f"{template.end}\n")
-        return F.concat(F.lit(template.start), header, F.lit("\n"), message["content"], end)
-
-    def loss_span(message: Column, turn_end: Column) -> Column:
-        end = turn_end - 1
-        start = end - len(template.end) - F.length(message["content"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.when(message["role"] == "assistant", span)
-
-    turn_ends = running(F.transform("rendered", lambda turn: F.length(turn).cast("long")))
-    return (
-        views.withColumn("messages", F.transform("turns", message))
-        .withColumn("rendered", F.transform("messages", rendered))
-        .select(
-            *["conversation.conv_id", "perspective", "part", "messages"],
-            F.array_join("rendered", "").alias("text"),
-            F.transform("messages", lambda own: own["role"] == "assistant").alias("turn_mask"),
-            F.array_compact(F.zip_with("messages", turn_ends, loss_span)).alias("loss_spans"),
-        )
+    views = Lookup(materialize(participants.distinct()), ["conversation"]).join(blocked, "inner")
+
+    sizes = views.withColumns(_message(template)).groupBy(*_VIEW, "block").agg(
+        F.count("*").alias("turns"), F.sum(F.length("text")).alias("length")
+    )
+    up_to_block = Window.partitionBy(*_VIEW).orderBy("block")
+    before = (
+        (F.sum(size).over(up_to_block) - F.col(size)).alias(f"{size}_before")
+        for size in ("turns", "length")
+    )
+    return _placed(views.join(sizes.select(*_VIEW, "block", *before), [*_VIEW, "block"]), template)
+
+
+def _message(template: Template) -> dict[str, Column]:
+    """A turn's role, name and rendered text, as the row's participant sees it."""
+    is_own = F.col("speaker") == F.col("perspective")
+    is_other = template.takes_part(F.col("speaker")) & ~is_own
+    role = F.when(is_own, "assistant").when(is_other, "user").otherwise("system")
+    name = F.when(is_other, template.defused(F.regexp_replace("speaker", r"\s", "_")))
+    header = F.concat(F.lit(template.start), F.concat_ws(" name=", role, name), F.lit("\n"))
+    text = F.concat(header, F.col("content"), F.lit(f"{template.end}\n"))
+    return {"role": role, "name": name, "text": text}
+
+
+def _placed(views: DataFrame, template: Template) -> DataFrame:
+    """Render the turns of each block, and count on from what lies before it."""
+    in_block = Window.partitionBy(*_VIEW, "block").orderBy(*_TURN_ORDER)
+    so_far = F.sum(F.length("text")).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    placed = views.withColumns(_message(template)).withColumns(
+        {
+            "position": F.col("turns_before") + F.row_number().over(in_block) - 1,
+            "end": F.col("length_before") + so_far,
+            "trained": F.col("role") == "assistant",
+        }
+    )
+    loss_end = F.when(F.col("trained"), F.col("end") - 1)
+    return placed.select(
+        *["conversation.conv_id", "perspective", "position", "role", "name", "content", "text"],
+        (F.col("end") - F.length("text")).alias("start"),
+        *["end", "trained"],
+        (loss_end - len(template.end) - F.length("content")).alias("loss_start"),
+        loss_end.alias("loss_end"),
     )

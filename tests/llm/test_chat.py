@@ -1,10 +1,14 @@
 """Rendered dialogues against a plain loop."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from hashlib import md5
 
 import pytest
+from pyspark.sql import functions as F
 
+from courtform.llm import queries
 from courtform.llm.chat import rotate_perspectives
+from tests.comparison import assert_same_rows
 from tests.llm.samples import prose, runs_python, table, with_clashing_columns
 
 COLUMNS = "conv_id long, turn long, role string, text string"
@@ -23,37 +27,51 @@ TURNS = [
     (3, 1, "ada", "tie"),
     (None, 0, "ada", prose(1, 50_000)),
     *((4, turn // 3, f"p{turn // 9}", f"line {turn:02}") for turn in range(23)),
+    *((5, turn, ("ada", "bo")[turn % 2] if turn else "system", f"{turn}") for turn in range(3000)),
 ]
 
 
-def expected_views() -> dict[tuple, tuple[str, list[str], list[bool]]]:
-    conversations, views = defaultdict(list), {}
-    for conv_id, turn, role, text in TURNS:
+def expected_rows(given) -> list[tuple]:
+    conversations, rows = defaultdict(list), []
+    for conv_id, turn, role, text in given:
         content = (text or "").replace("<|im_", "< |im_")
-        conversations[conv_id].append((turn is None, turn, role or "unknown", content))
+        order = turn is None, turn, role or "unknown", md5(content.encode()).hexdigest()
+        conversations[conv_id].append((*order, content))
     for conv_id, turns in conversations.items():
         for perspective in {turn[2] for turn in turns} - {"system"}:
-            text, trained, mask = "", [], []
-            for _, _, speaker, content in sorted(turns):
-                roles = {perspective: "assistant", "system": "system"}
-                header = roles.get(speaker, f"user name={speaker.replace(' ', '_')}")
-                text += f"<|im_start|>{header}\n{content}<|im_end|>\n"
-                trained += [f"{content}<|im_end|>"] * (speaker == perspective)
-                mask.append(speaker == perspective)
-            views[conv_id, perspective] = text, trained, mask
-    return views
-
-
-@pytest.mark.parametrize("turns_per_part", [4, 1000])
-def test_every_participant_gets_the_whole_dialogue(spark, turns_per_part):
+            dialogue = ""
+            for position, (_, _, speaker, _, content) in enumerate(sorted(turns)):
+                role = {perspective: "assistant", "system": "system"}.get(speaker, "user")
+                name = speaker.replace(" ", "_") if role == "user" else None
+                start = len(dialogue)
+                dialogue += f"<|im_start|>{role}{f' name={name}' if name else ''}\n"
+                loss_start = len(dialogue)
+                dialogue += f"{content}<|im_end|>\n"
+                loss = (loss_start, len(dialogue) - 1) if role == "assistant" else (None, None)
+                message = role, name, dialogue[start:], start, len(dialogue), role == "assistant"
+                rows.append((conv_id, perspective, position, *message, *loss))
+    return rows
+
+
+@pytest.mark.parametrize("turns_per_task", [4, 1000, 5000])
+def test_short_and_long_dialogues_come_in_one_form(spark, configure, turns_per_task):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     turns = with_clashing_columns(table(spark, TURNS, COLUMNS))
-    rendered = rotate_perspectives(turns, turns_per_part=turns_per_part)
+    rendered = rotate_perspectives(turns, turns_per_task=turns_per_task)
     assert not runs_python(rendered)
+    assert_same_rows(rendered.drop("content").collect(), expected_rows(TURNS))
+
+
+def test_one_turn_repeated_very_often_is_shared_among_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = [(None, None, "ada", "again")] * 3000
+    rendered = rotate_perspectives(table(spark, turns, COLUMNS).repartition(8)).drop("content")
+    found = rendered.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], expected_rows(turns))
+    assert max(Counter(row.task for row in found).values()) <= 1500
+
 
-    views = defaultdict(lambda: ("", [], []))
-    for row in sorted(rendered.collect(), key=lambda row: row.part):
-        assert len(row.messages) <= turns_per_part
-        text, trained, mask = views[row.conv_id, row.perspective]
-        trained = trained + [row.text[start:end] for start, end in row.loss_spans]
-        views[row.conv_id, row.perspective] = text + row.text, trained, mask + row.turn_mask
-    assert views == expected_views()
+def test_query_renders_every_conversation(spark, tiny_dir):
+    given = queries.read_table(spark, tiny_dir, "conversations")
+    turns = given.select("conv_id", "turn", "role", "text").collect()
+    assert_same_rows(queries.chat_perspectives(spark, tiny_dir).collect(), expected_rows(turns))
