@@ -4,6 +4,9 @@ A node that is to hold n shards is cut across its widest dimension at the byte-w
 odd n, the nearest quantile that gives whole shards). All nodes of a level are cut together, by
 histograms that close in on each median, so only a few numbers per node leave the executors. A shard
 thus holds similar documents, and readers that want one language or source can skip most shards.
+
+Equal texts are one point. Where a bulky point lies on a median, it goes whole to the nearer side,
+and the cut through the light points moves to make up for it.
 """
 
 from collections.abc import Sequence
@@ -25,7 +28,8 @@ TARGET_BYTES = 1 << 30
 # A position along a dimension is a cell in its high bits, and below that a tie-breaker.
 _CELLS, _TIE_BITS = 1 << 29, 32
 _HISTOGRAM_BINS = 1024
-_BUNDLE_SHARE = 0.1
+# A point above this share of a shard is bulky. Oversized groups are divided into points of it.
+_LIGHT_SHARE = 0.05
 
 
 class _Bracket(NamedTuple):
@@ -44,17 +48,17 @@ def shard_documents(
     target_bytes: int = TARGET_BYTES,
     shards: int | None = None,
 ) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot`` (gapless from 0 in its shard) to every row.
+    """Add ``size``, ``shard``, ``slot`` (gapless from 0 in its shard) and ``oversized``.
 
     A number of ``shards`` sets the target to that share of all bytes. A size is the text's UTF-8
     bytes, none if null, plus 8. Numeric dimensions are ordered by value, with null and non-finite
     values first; others are categories, null among them.
 
-    Equal texts go where the first of them goes. Only a group above a tenth of the target and twice
-    the largest document can be divided, where a cut falls inside it. Ties in the metadata are cut
-    by a hash. Repeated rows are equal texts like any others, each with a slot of its own. With few
-    or huge rows, shards can be empty. Columns with the three names are replaced, and no rows give
-    no rows.
+    Equal texts go where the first of them goes, so every group that fits in a shard stays whole.
+    The rows of a group that outweighs a shard, and also twice the largest document, are marked
+    ``oversized`` and may be divided. Ties in the metadata are cut by a hash. Repeated rows are
+    equal texts like any others, each with a slot of its own. With few or huge rows, shards can be
+    empty. Columns with the four names are replaced, and no rows give no rows.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension, and a positive target or number of shards")
@@ -67,21 +71,22 @@ def shard_documents(
         F.max("size").alias("largest"), *_extent("values", len(dimensions))
     ).fillna(0).first()
     shards = shards or max(-(-corpus.bytes // target_bytes), 1)
-    bundle_bytes = max(2 * corpus.largest, _BUNDLE_SHARE * corpus.bytes / shards)
-    points = materialize(_points(rows, corpus.lows, corpus.highs, bundle_bytes))
+    shard_bytes = -(-corpus.bytes // shards)
+    room, light_bytes = max(shard_bytes, 2 * corpus.largest), _LIGHT_SHARE * shard_bytes
+    points = materialize(_points(rows, corpus.lows, corpus.highs, room, light_bytes))
 
     # A node is known by its first shard.
     nodes = {0: shards}
     while nodes := {first: count for first, count in nodes.items() if count > 1}:
-        points = materialize(_split(points, nodes, len(dimensions)))
+        points = materialize(_split(points, nodes, len(dimensions), light_bytes))
         left = {first: count // 2 for first, count in nodes.items()}
         nodes = left | {first + left[first]: count - left[first] for first, count in nodes.items()}
 
     places = with_weight_before(points, "shard", ["row_key"], F.lit(1), "slot")
     return (
         keyed.withColumn("size", size)
-        .drop("shard", "slot")
-        .join(places.select(F.col("row_key").alias(key), "shard", "slot"), key)
+        .drop("shard", "slot", "oversized")
+        .join(places.select(F.col("row_key").alias(key), "shard", "slot", "oversized"), key)
         .drop(key)
     )
 
@@ -125,7 +130,7 @@ def _extent(column: str, dimensions: int) -> list[Column]:
     ]
 
 
-def _points(rows: DataFrame, lows: list, highs: list, bundle_bytes: float) -> DataFrame:
+def _points(rows: DataFrame, lows: list, highs: list, room: int, light_bytes: float) -> DataFrame:
     """The rows with a position in each dimension, scaled so that widths can be compared."""
     grouped = with_group_totals(
         rows.withColumn("text_hash", F.col("row_key.text_hash")),
@@ -134,8 +139,10 @@ def _points(rows: DataFrame, lows: list, highs: list, bundle_bytes: float) -> Da
         group_bytes=(F.sum, "size"),
         first=(F.min, F.struct("row_key", "values")),
     )
-    bundle = F.pmod(F.xxhash64("row_key"), F.ceil(F.col("group_bytes") / bundle_bytes))
-    tie = F.shiftrightunsigned("text_hash", 65 - _TIE_BITS) + bundle
+    weight = F.col("group_bytes")
+    divisions = F.when(weight > room, F.ceil(weight / light_bytes)).otherwise(1)
+    division = F.pmod(F.xxhash64("row_key"), divisions)
+    tie = F.shiftrightunsigned("text_hash", 65 - _TIE_BITS) + division
 
     def position(axis: int) -> Column:
         low, high = (lows[axis] or 0) / 2, (highs[axis] or 0) / 2
@@ -143,33 +150,69 @@ def _points(rows: DataFrame, lows: list, highs: list, bundle_bytes: float) -> Da
         return F.shiftleft(F.coalesce(F.floor(share * _CELLS) + 1, F.lit(0)), _TIE_BITS) + tie
 
     positions = F.array(*map(position, range(len(lows)))).alias("positions")
-    return grouped.select("row_key", "size", positions, F.lit(0).alias("shard"))
+    return grouped.select(
+        *["row_key", "size", positions, F.lit(0).alias("shard")],
+        (weight > room).alias("oversized"),
+        ((weight > light_bytes) & (weight <= room)).alias("bulky"),
+    )
 
 
-def _split(points: DataFrame, nodes: dict[int, int], dimensions: int) -> DataFrame:
+def _split(
+    points: DataFrame, nodes: dict[int, int], dimensions: int, light_bytes: float
+) -> DataFrame:
     """Move the points beyond each node's weighted median to its right child.
 
     Everything that is collected or broadcast here has one row per node at most.
     """
-    brackets, cuts = [], []
+    boxes = []
     for box in points.groupBy("shard").agg(*_extent("positions", dimensions)).collect():
         if count := nodes.get(box.shard):
             widths = [(b >> _TIE_BITS) - (a >> _TIE_BITS) for a, b in zip(box.lows, box.highs)]
             axis, wanted = widths.index(max(widths)), box.bytes * (count // 2) // count
-            brackets.append(_Bracket(box.shard, axis, box.lows[axis], box.highs[axis], wanted))
+            boxes.append(_Bracket(box.shard, axis, box.lows[axis], box.highs[axis], wanted))
+    borders, on_border = _medians(points, boxes)
+
+    def sides(light_borders: dict[int, int]) -> DataFrame:
+        cuts = [
+            (node, axis, borders[node], light_borders[node], node + nodes[node] // 2)
+            for node, axis, *_ in boxes
+        ]
+        schema = typed_schema(shard=INT, dimension=INT, border=LONG, light_border=LONG, right=INT)
+        table = F.broadcast(local_frame(points.sparkSession, cuts, schema))
+        is_right = F.expr("get(positions, dimension) > if(bulky, border, light_border)")
+        return points.join(table, "shard", "left").withColumn("is_right", is_right)
+
+    cut = sides(borders)
+    if uneven := [box for box in boxes if on_border[box.shard] > light_bytes]:
+        evened, _ = _medians(points.where("NOT bulky"), _left_to_light_points(cut, uneven))
+        cut = sides(borders | evened)
+    child = F.when(F.col("is_right"), F.col("right")).otherwise(F.col("shard"))
+    return cut.withColumn("shard", child).select(*points.columns)
+
+
+def _medians(points: DataFrame, brackets: list[_Bracket]) -> tuple[dict[int, int], dict[int, int]]:
+    """For each node, the last position left of its cut, and the bytes of the point that it hit."""
+    borders, on_border = {}, {}
     while brackets:
         narrowed = _narrow(points, brackets)
         brackets = [bracket for bracket, _ in narrowed if bracket.low < bracket.high]
-        for (shard, axis, low, high, wanted), size in narrowed:
+        for (node, _, low, high, wanted), size in narrowed:
             if low == high:
-                border = low if 2 * wanted >= size else low - 1
-                cuts.append((shard, axis, border, shard + nodes[shard] // 2))
+                borders[node], on_border[node] = (low if 2 * wanted >= size else low - 1), size
+    return borders, on_border
 
-    schema = typed_schema(shard=INT, dimension=INT, border=LONG, right=INT)
-    cut = points.join(F.broadcast(local_frame(points.sparkSession, cuts, schema)), "shard", "left")
-    is_right = F.get("positions", "dimension") > F.col("border")
-    child = F.when(is_right, F.col("right")).otherwise(F.col("shard"))
-    return cut.withColumn("shard", child).select(*points.columns)
+
+def _left_to_light_points(cut: DataFrame, boxes: list[_Bracket]) -> list[_Bracket]:
+    """The nodes with light points, wanting of those what the bulky ones leave open on the left."""
+    weights = cut.groupBy("shard").agg(
+        F.expr("sum(if(bulky AND NOT is_right, size, 0))"), F.expr("sum(if(bulky, 0, size))")
+    )
+    open_nodes = {box.shard: box for box in boxes}
+    return [
+        box._replace(wanted=min(max(box.wanted - bulky_left, 0), light - 1))
+        for node, bulky_left, light in weights.collect()
+        if light and (box := open_nodes.get(node))
+    ]
 
 
 def _narrow(points: DataFrame, brackets: list[_Bracket]) -> list[tuple[_Bracket, int]]:

@@ -1,10 +1,13 @@
 """Sharding by its balance, its cuts against a sorted list, and a round trip through files."""
 
+import random
+import zlib
 from collections import defaultdict
 from itertools import accumulate
 
 import pytest
 
+from courtform.llm import queries
 from courtform.llm.sharding import shard_documents, write_shards
 from tests.comparison import assert_same_rows
 from tests.llm.samples import odd_rows, prose, table, with_clashing_columns
@@ -43,6 +46,52 @@ def test_hot_sources_and_copies_leave_shards_even(spark):
     for row in found:
         homes[row.text].add(row.shard)
     assert [text for text, shards in homes.items() if len(shards) > 1] == [texts[0]]
+    assert all(row.oversized == (row.text == texts[0]) for row in found)
+
+
+def test_the_tree_is_that_of_a_recursive_sort(spark):
+    def leaves(members: list, count: int) -> list[set]:
+        if count == 1:
+            return [{row[0] for row in members}]
+        axes = [[row[axis] for row in members] for axis in (2, 3)]
+        widths = [max(values) - min(values) for values in axes]
+        ordered = sorted(members, key=lambda row: row[2 + widths.index(max(widths))])
+        lefts = [0, *accumulate(len(row[1]) + 8 for row in ordered)]
+        wanted = lefts[-1] * (count // 2) // count
+        cut = min(range(len(lefts)), key=lambda at: (abs(lefts[at] - wanted), -at))
+        return leaves(ordered[:cut], count // 2) + leaves(ordered[cut:], count - count // 2)
+
+    draw = random.Random(1)
+    xs, ys = (draw.sample([0.0, 1.0, *(draw.random() for _ in range(998))], 1000) for _ in "xy")
+    rows = [(at, prose(at, 5 + at % 20), xs[at], ys[at]) for at in range(1000)]
+    given = table(spark, rows, "doc_id long, text string, x double, y double")
+    shards = by_shard(shard_documents(given, ["x", "y"], shards=7).collect())
+    assert [{row.doc_id for row in shards[shard]} for shard in range(7)] == leaves(rows, 7)
+
+
+@pytest.mark.parametrize("groups, copies, singles, shards", [(100, 10, 0, 25), (5, 150, 850, 8)])
+def test_groups_that_fit_in_a_shard_stay_whole(spark, groups, copies, singles, shards):
+    seeds = [*range(groups)] * copies + [*range(groups, groups + singles)]
+    rows = [(at, prose(seed, 40)[:100], "a", seed * 37.0 % 101) for at, seed in enumerate(seeds)]
+    found = shard_documents(table(spark, rows, COLUMNS), ["year"], shards=shards).collect()
+
+    assert len({(row.text, row.shard) for row in found}) == groups + singles
+    assert not any(row.oversized for row in found)
+    assert {len(members) for members in by_shard(found).values()} == {len(rows) // shards}
+
+
+def test_query_fills_its_shards_evenly_and_checks_their_texts(spark, small_dir):
+    given = queries.read_table(spark, small_dir, "documents").collect()
+    texts = {row.doc_id: (row.text or "").encode() for row in given}
+    found = queries.balanced_shards(spark, small_dir).collect()
+    assert_same_rows(
+        [(row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in found],
+        [(at, len(text) + 8, zlib.crc32(text), "bytes", None) for at, text in texts.items()],
+    )
+    shards = by_shard(found)
+    sizes = [sum(row.size for row in shards[shard]) for shard in range(24)]
+    assert len(shards) == 24 and max(sizes) < 1.15 * min(sizes)
+    assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
 
 
 def test_a_row_repeated_as_a_third_of_the_table_is_spread_over_shards(spark):
