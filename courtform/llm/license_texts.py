@@ -1,8 +1,11 @@
-"""The public wording of short licences and of customary licence notices, by SPDX identifier.
+"""The public wording of licences and of customary licence notices, by SPDX identifier.
 
-Long licences are not repeated here: `licenses.read_licenses` reads them from a folder.
+The long ones lie verbatim in ``license_files``, each named after its identifier.
 """
 
+import re
+from importlib.resources import files
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -58,9 +61,26 @@ General Public License as published by the Free Software Foundation, either vers
 License, or (at your option) any later version.
 """
 
+_PUBLISHED = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (files(__package__) / "license_files").iterdir()
+}
+# Copies often leave out the advice that follows these words.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# The published BSD licence names its first holder, where most copies use general words.
+_BSD_3 = (
+    _PUBLISHED["BSD-3-Clause"]
+    .replace("name of the University", "name of the copyright holder")
+    .replace("REGENTS AND", "COPYRIGHT HOLDERS AND")
+    .replace("REGENTS OR", "COPYRIGHT HOLDER OR")
+)
+
 _FULL_TEXTS = {
     "0BSD": [f"{_ISC_GRANT}.\n{_ISC_DISCLAIMER}"],
     "Apache-2.0": [_APACHE_HEADER],
+    "BSD-2-Clause": [re.sub(r"(?s)3\. Neither.*?permission\.", "", _BSD_3)],
+    "BSD-3-Clause": [_BSD_3, f"BSD 3-Clause License\n{_BSD_3}"],
     "GPL-2.0-or-later": [_GPL_HEADER.format(2)],
     "GPL-3.0-or-later": [_GPL_HEADER.format(3)],
     "ISC": [_ISC, f"ISC License{_ISC}"],
@@ -103,12 +123,13 @@ _NOTICES = ["SPDX-License-Identifier: {}"] + [
     for verb in ("licensed", "released", "distributed")
 ]
 
-KNOWN_TEXTS = {
-    identifier: _FULL_TEXTS.get(identifier, [])
-    + [
-        notice.format(name)
-        for name in (identifier, *_NAMES.get(identifier, ()))
-        for notice in _NOTICES
-    ]
-    for identifier in sorted({*_FULL_TEXTS, *_NAMES})
-}
+
+def _wordings(identifier: str) -> list[str]:
+    texts = list(_FULL_TEXTS.get(identifier, ()))
+    if published := _PUBLISHED.get(identifier):
+        texts += [published, "".join(published.partition(_END_OF_TERMS)[:2])]
+    names = identifier, *_NAMES.get(identifier, ())
+    return texts + [notice.format(name) for name in names for notice in _NOTICES]
+
+
+KNOWN_TEXTS = {name: _wordings(name) for name in sorted({*_FULL_TEXTS, *_PUBLISHED, *_NAMES})}

@@ -1,20 +1,25 @@
 """Recognising licences by the digest of their canonical text.
 
-Wordings count as the same if they differ only in case, white space, punctuation, copyright lines or
-equivalent spellings, much as in the public SPDX matching guidelines. A changed word is a different
-text: a digest never mistakes an altered licence for the original. Everything here is built-in
-DataFrame functions.
+Wordings count as the same if they differ only in case, white space, punctuation, copyright
+statements or equivalent spellings, much as in the public SPDX matching guidelines. A changed word
+is a different text: a digest never mistakes an altered licence for the original. Everything here is
+built-in DataFrame functions.
 """
 
+import json
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.functions.binding import let
+from courtform.llm.arrays import running
 from courtform.llm.corpus import whole_text
 from courtform.llm.license_texts import KNOWN_TEXTS
 from courtform.operators.frames import local_frame
 from courtform.operators.lookup import Lookup
 from courtform.schemas import TEXT, typed_schema
+from courtform.sources.scratch import materialize
 
 # Spellings, as parts of words, and the ones that they count as.
 EQUIVALENT_SPELLINGS = {
@@ -42,17 +47,31 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A line that claims a copyright, up to any reservation of rights. Prose that merely starts a line
-# with the word, as wrapped licences do, has no sign or year after it.
-_COPYRIGHT_LINE = (
-    r"(?md)^[^\p{L}\p{N}\n©(]*+(?:copyright:? *+(?:©|\(c\)|[0-9]{4}|[<\[{]y)|©|\(c\) *+[0-9]{4})"
-    r".*?(?=all rights reserved|$)"
+# A copyright statement is a claim, years and a holder. Prose that merely starts a line with the
+# word, as wrapped licences do, has no sign or year after it.
+_CLAIM = (
+    r"copyright:? *+(?:©|\(c\))|^[^\p{L}\p{N}\n©(]*+"
+    r"(?:copyright:? *+(?=[0-9]{4}|[<\[{]y)|©|\(c\) *+(?=[0-9]{4}))"
+)
+_YEARS = r"[-–,0-9 \t]*+"
+# A holder ends with its line or sentence, though not at an initial, or where terms begin. Without
+# such an end within twelve words, nothing counts as the holder.
+_TERMS_BEGIN = (
+    r"all rights reserved|(?:distributed|licen[cs]ed|released) under"
+    r"|permission|redistribution|see |spdx|this |use of"
 )
+_SENTENCE_END = r"\S++(?<=[.;!?])(?<![\s.]\p{L}\.)(?: *+<[^\s>]*+>)?"
+_HOLDER = rf"(?:\S++[ \t]*+){{0,11}}?(?:(?=\r?$|{_TERMS_BEGIN})|{_SENTENCE_END})"
+COPYRIGHT_STATEMENT = f"(?m)(?:{_CLAIM}){_YEARS}(?:{_HOLDER})?"
+
+# Runs of sentences are looked up if their first characters are those of a known text.
+MAX_CATALOG_TEXTS = 20_000
+_OPENING = 16
 _RESERVATION = "allrightsreserved"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalog: ``license`` and ``text`` of short licences and customary notices."""
+    """The built-in catalog: ``license`` and ``text`` of common licences and customary notices."""
     rows = [(name, text) for name, texts in KNOWN_TEXTS.items() for text in texts]
     return local_frame(spark, rows, typed_schema(license=TEXT, text=TEXT))
 
@@ -67,49 +86,127 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each document, the licences of ``catalog`` that it is, or that it states in full.
 
-    The digests of the entire text, of each paragraph and of each line are joined to the catalog's.
-    The result has ``doc_id``, ``canonical_sha256`` (of the entire text), ``is_license_text`` (that
-    digest is known), ``licenses`` (all that were found, sorted) and ``license`` (that of the
-    longest match, the greatest name on a tie, null if none).
+    The digest of the entire text is joined to the catalog's. So is that of every run of whole lines
+    and sentences that begins like a known text and is as long. A match inside a longer one is part
+    of that. The result has ``doc_id``, ``canonical_sha256`` (of the entire text),
+    ``is_license_text`` (that digest is known), ``licenses`` (all that were found, sorted) and
+    ``license`` (that of the longest match, the greatest name on a tie, null if none).
 
     Rows with the same id and canonical text give one row. Null and empty texts match nothing, in
     the documents and in the catalog. Texts of any length are read in full, other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. More than `MAX_CATALOG_TEXTS` are an error.
     """
-    entire = _entire(F.col("lines"))
-    known = (
-        catalog.select("license", _canonical_lines().alias("lines"))
-        .where(F.col("license").isNotNull() & (entire != ""))
-        .select("license", _digest(entire).alias("digest"), F.length(entire).alias("size"))
-        .distinct()
+    known = materialize(_digested(catalog))
+    entire = F.struct(
+        F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"), F.col("entire").alias("digest")
     )
-    paragraphs = F.transform(F.split("lines", "\n\n"), _entire)
-    parts = F.when(F.col("lines").contains("\n\n"), paragraphs).otherwise(F.array())
-    digests = F.transform(F.array_union(F.split("lines", "\n"), parts), _digest)
+    runs = _runs(F.array_remove(F.split("lines", "\n"), ""), _sizes_by_opening(known))
     units = (
         documents.select("doc_id", _canonical_lines().alias("lines"))
-        .select("doc_id", _digest(entire).alias("entire"), digests.alias("parts"))
-        .withColumn("digest", F.explode(F.array_append("parts", F.col("entire"))))
-        .drop("parts")
+        .select("doc_id", _digest(_entire(F.col("lines"))).alias("entire"), runs.alias("runs"))
+        .select("doc_id", "entire", F.inline_outer(F.array_append("runs", entire)))
+    )
+    is_match, is_entire = F.col("license").isNotNull(), F.col("digest") == F.col("entire")
+    match = F.struct("start", (-F.col("end")).alias("longest_first"), "end", "license")
+    matches = _outermost(F.col("matches"))
+    by_length = F.transform(
+        matches, lambda one: F.struct(one["end"] - one["start"], one["license"].alias("license"))
     )
-    is_match = F.col("license").isNotNull()
     return (
-        Lookup(known, ["digest"])
+        Lookup(known.select("license", "digest"), ["digest"])
         .join(units)
-        .where(is_match | (F.col("digest") == F.col("entire")))
+        .where(is_match | is_entire)
         .groupBy("doc_id", F.col("entire").alias("canonical_sha256"))
         .agg(
-            F.bool_or(is_match & (F.col("digest") == F.col("entire"))).alias("is_license_text"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.max(F.struct("size", "license"))["license"].alias("license"),
+            F.bool_or(is_match & is_entire).alias("is_license_text"),
+            F.sort_array(F.collect_set(F.when(is_match, match))).alias("matches"),
         )
+        .withColumn("licenses", F.sort_array(F.array_distinct(matches["license"])))
+        .withColumn("license", F.array_max(by_length)["license"])
+        .drop("matches")
+    )
+
+
+def _digested(catalog: DataFrame) -> DataFrame:
+    """Each known text's digest, size and opening, with and without its reservations of rights."""
+    lines = catalog.select("license", _canonical_lines().alias("lines"))
+    forms = F.explode(F.array(F.replace("lines", F.lit("\n")), _entire(F.col("lines"))))
+    texts = lines.select("license", forms.alias("text")).where("license IS NOT NULL AND text != ''")
+    return texts.select(
+        "license",
+        _digest(F.col("text")).alias("digest"),
+        F.length("text").alias("size"),
+        F.substring("text", 1, _OPENING).alias("opening"),
+    ).distinct()
+
+
+def _sizes_by_opening(known: DataFrame) -> dict[str, set[int]]:
+    """The sizes of the known texts by their openings, which are cut to one length."""
+    texts = known.select("opening", "size").take(MAX_CATALOG_TEXTS + 1)
+    if len(texts) > MAX_CATALOG_TEXTS:
+        raise ValueError(f"the catalog has more than {MAX_CATALOG_TEXTS} texts")
+    sizes, shortest = {}, min((text.size for text in texts), default=0)
+    for opening, size in texts:
+        sizes.setdefault(opening[:shortest], set()).add(size)
+    return sizes
+
+
+def _runs(lines: Column, sizes: dict[str, set[int]]) -> Column:
+    """The runs of non-empty ``lines`` with a known opening and size: start, end and digest."""
+    width = max(map(len, sizes), default=0)
+    known = F.from_json(F.lit(json.dumps(sizes, default=sorted)), "map<string, array<int>>")
+
+    def openings(heads: Column) -> Column:
+        def opening(_head: Column, at: Column) -> Column:
+            text = F.substring(F.array_join(F.slice(heads, at + 1, width), ""), 1, width)
+            return F.struct(at.alias("at"), known[text].alias("sizes"))
+
+        return F.filter(F.transform(heads, opening), lambda found: found["sizes"].isNotNull())
+
+    def run(texts: Column, ends: Column, at: Column, size: Column) -> Column:
+        start = F.coalesce(F.get(ends, at - 1), F.lit(0))
+        # Every line has a character, so a run has at most as many lines as its size.
+        count = F.array_position(F.slice(ends, at + 1, size), start + size).cast("int")
+        digest = _digest(F.array_join(F.slice(texts, at + 1, count), "")).alias("digest")
+        place = start.alias("start"), (start + size).alias("end")
+        return F.when(count > 0, F.struct(*place, digest))
+
+    def runs_from(texts: Column, found: Column) -> Column:
+        def of_all_sizes(ends: Column, first: Column) -> Column:
+            return F.transform(first["sizes"], lambda size: run(texts, ends, first["at"], size))
+
+        lengths = F.when(F.size(found) > 0, F.transform(texts, lambda text: F.length(text)))
+        tried = let(running(lengths), lambda ends: F.transform(found, partial(of_all_sizes, ends)))
+        return F.array_compact(F.flatten(tried))
+
+    def search(texts: Column) -> Column:
+        heads = F.transform(texts, lambda text: F.substring(text, 1, width))
+        return let(let(heads, openings), partial(runs_from, texts))
+
+    return let(lines, search)
+
+
+def _outermost(matches: Column) -> Column:
+    """Of matches in order of their start, longest first, those inside no longer one."""
+
+    def reach(match: Column) -> Column:
+        return F.struct(match["end"].alias("end"), (-match["start"]).alias("earliness"))
+
+    return let(
+        running(F.transform(matches, reach), F.greatest),
+        lambda farthest: F.filter(matches, lambda match, at: reach(match) == F.get(farthest, at)),
     )
 
 
 def _canonical_lines() -> Column:
-    """The text as lines of nothing but lower-case letters and digits, in preferred spellings."""
-    text = F.regexp_replace(F.lower(whole_text()), _COPYRIGHT_LINE, "")
-    for spelling, preferred in {"&": "and", **EQUIVALENT_SPELLINGS}.items():
+    """The lines and sentences as nothing but lower-case letters and digits, uniformly spelled."""
+
+    def without_copyrights(text: Column) -> Column:
+        may_claim = text.contains("copyright") | text.contains("©") | text.contains("(c)")
+        return F.when(may_claim, F.regexp_replace(text, COPYRIGHT_STATEMENT, "\n")).otherwise(text)
+
+    text = let(F.lower(whole_text()), without_copyrights)
+    for spelling, preferred in {"&": "and", ". ": "\n", **EQUIVALENT_SPELLINGS}.items():
         text = F.replace(text, F.lit(spelling), F.lit(preferred))
     bare = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
     return F.regexp_replace(bare, r"copyright(\n*)owner", "copyright$1holder")
