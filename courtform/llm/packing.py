@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.llm.batches import in_small_batches
 from courtform.llm.corpus import decodable_text, spare_name
 from courtform.llm.groups import with_serials_in_crowds, with_weight_before
 from courtform.llm.tokenizer import Encoder
@@ -27,16 +26,20 @@ _ID_TYPE = np.dtype("<u4")
 
 
 def cut_pieces(
-    documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    names_as_text: bool = False,
 ) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut after every ``capacity`` ids.
 
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
     ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is just the end id. Every
     row is tokenized, repeated ones and those with a null id too. Other columns are ignored, and no
-    rows give no pieces.
+    rows give no pieces. With ``names_as_text``, the name of a special token is ordinary text.
     """
-    encoder = Encoder(tokenizer_path)
+    encoder = Encoder(tokenizer_path, names_as_text)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,7 +47,7 @@ def cut_pieces(
         pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
-    return in_small_batches(texts).mapInArrow(
+    return texts.mapInArrow(
         tokenize, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )
 
@@ -54,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Only ``doc_id``, ``start`` and ``length`` decide; other columns are carried along. Pieces that
     are equal in those three take different places, and many of them, as under a null id, are spread
-    over tasks by their order in the input. A length outside 1 to ``capacity`` is an error.
+    over tasks by their order in the input. A length outside 1 to ``capacity`` is an error. Columns
+    with the two names are replaced, and no pieces give no rows.
     """
     serial = spare_name(pieces, "serial")
     pieces = with_serials_in_crowds(pieces, ["doc_id", "start"], serial)
@@ -86,7 +90,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``tokens``, its ``pieces`` in order, and their ``ids`` joined.
 
-    The ids are padded to ``capacity``, unless their number is a power of two.
+    The ids are padded to ``capacity``, unless their number is a power of two. Other columns are
+    ignored, and no pieces give no rows.
     """
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     sequences = packed.groupBy("sequence_id").agg(

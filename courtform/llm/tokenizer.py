@@ -2,10 +2,12 @@
 
 import json
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -29,7 +31,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """The ids that `tokenizers` gives, without special tokens; their names are ordinary text.
+    """The ids that `tokenizers` gives when it adds no special tokens.
+
+    A special token that a text spells out gets its own id there. With ``names_as_text`` it is
+    encoded like any other text instead, so that no document can forge a control token.
 
     A plain byte-level BPE never looks across the space before a word. So each distinct word of a
     batch is encoded once, and all but very long ones are merged by `tiktoken` with the same ranks.
@@ -38,23 +43,29 @@ class Encoder:
     The file is read at once. A task builds each of the two libraries' tables when it needs them.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, names_as_text: bool = False):
         self._definition = Path(path).read_bytes()
-        self._ranks = _byte_ranks(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._ranks, self._names_as_text = _byte_ranks(definition), names_as_text
+        self._names = [token["content"] for token in definition.get("added_tokens", ())]
         self._tokenizer = self._bulk = None
         if self._ranks:
             self._token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int32)
             self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        if self._ranks:
-            return map_words(texts, self._encode_words)
-        return pa.array(map(self._encode_whole, python_values(texts)), _ID_LISTS)
+        if not self._ranks:
+            return pa.array(map(self._encode_whole, python_values(texts)), _ID_LISTS)
+        is_plain = np.ones(len(texts), bool)
+        for name in () if self._names_as_text else self._names:
+            is_plain &= pc.find_substring(texts, name).to_numpy() < 0
+        with_names = map(self._encode_whole, python_values(texts.filter(~is_plain)))
+        return _merged(is_plain, map_words(texts.filter(is_plain), self._encode_words), with_names)
 
     def _encode_whole(self, text: str) -> list[int]:
         if not self._tokenizer:
             self._tokenizer = Tokenizer.from_buffer(self._definition)
-            self._tokenizer.encode_special_tokens = True
+            self._tokenizer.encode_special_tokens = self._names_as_text
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -75,14 +86,19 @@ class Encoder:
         ordinary = pa.LargeListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
 
         others = map(self._encode_alone, python_values(words.filter(~is_ordinary)))
-        place = np.where(is_ordinary, is_ordinary.cumsum(), len(ordinary) + (~is_ordinary).cumsum())
-        return pa.concat_arrays([ordinary, pa.array(others, _ID_LISTS)]).take(place - 1)
+        return _merged(is_ordinary, ordinary, others)
 
     def _encode_alone(self, word: str) -> list[int]:
         is_long = len(word) > _LONGEST_BULK_WORD
         return self._encode_whole(word) if is_long else self._bulk.encode_ordinary(word)
 
 
+def _merged(is_first: np.ndarray, first: pa.Array, others: Iterable[list[int]]) -> pa.Array:
+    """Lists of ids in their original order, given which of them are among the ``first``."""
+    place = np.where(is_first, is_first.cumsum(), len(first) + (~is_first).cumsum())
+    return pa.concat_arrays([first, pa.array(others, _ID_LISTS)]).take(place - 1)
+
+
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """The tokens of a plain byte-level BPE whose ids follow its merges, or else None."""
     model, cutter = definition["model"], definition.get("pre_tokenizer") or {}

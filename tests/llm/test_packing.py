@@ -23,7 +23,6 @@ FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "'s", "a", "The", "é",
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -43,6 +42,31 @@ def test_encoding_by_words_gives_the_tokenizers_ids(encoder, ids_of, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
 
 
+def test_a_special_tokens_name_gets_its_id_unless_it_is_to_be_text(spark, ids_of):
+    texts = ["<|endoftext|> b", "a <|endoftext|> b", "a  <|endoftext|>", "<|endoftext|>", "a b"]
+    packed = queries.packing_manifest(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    assert ids_of(texts[1]) == [64, 220, 50256, 275]
+    assert [piece.ids_crc32 for piece in packed] == [
+        zlib.crc32(np.array([*ids_of(text), 0], "<u4")) for text in texts
+    ]
+
+    literal = Tokenizer.from_file(PATH)
+    literal.encode_special_tokens = True
+    expected = [encoding.ids for encoding in literal.encode_batch(texts, add_special_tokens=False)]
+    assert Encoder(PATH, names_as_text=True).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_pieces_keep_their_other_columns_and_none_give_no_sequences(spark):
+    pieces = packing.cut_pieces(documents(spark, [(1, "a b"), (2, "c")]), PATH)
+    names = ["serial", "rank", "run", "block", "crowd", "pieces", "tokens", "offset", "sequence_id"]
+    packed = packing.pack_pieces(pieces.withColumns(dict.fromkeys(names, F.lit("mine"))))
+    assert packed.sort("doc_id").select(names).collect() == [
+        (*["mine"] * 7, offset, 0) for offset in (0, 3)
+    ]
+    assert packing.assemble_sequences(packed).first().tokens == 5
+    assert packing.assemble_sequences(packed.limit(0)).collect() == []
+
+
 def test_other_tokenizers_see_whole_texts():
     path, texts = tokenizer_file("word_bpe_49k.json"), ["Some  Words\nhere.", ""]
     encoded = Encoder(path).encode(pa.array(texts))
