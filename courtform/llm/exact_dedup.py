@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.llm.batches import in_small_batches, python_values
+from courtform.llm.batches import python_values
 from courtform.llm.corpus import keep_marked, row_key, whole_text
 from courtform.llm.radix_trie import Node, OwnerTrie
 from courtform.sources.scratch import materialize
@@ -36,11 +36,14 @@ _PREFIX_BYTES = struct.calcsize(_PREFIX)
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z only. Texts of nothing but ASCII take Spark's much faster `lower`."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase)
-    )
+    """The bytes of a text with A to Z in lower case, and all others as they are, stray ones too.
+
+    Texts of nothing but ASCII take Spark's much faster `lower`.
+    """
+    is_ascii = (F.octet_length(text) == F.length(text)) & F.is_valid_utf8(text)
+    bytewise = F.translate(F.decode(text, "ISO-8859-1"), ascii_uppercase, ascii_lowercase)
+    quick = F.when(is_ascii, F.lower(text).cast("binary"))
+    return quick.otherwise(F.encode(bytewise, "ISO-8859-1"))
 
 
 def find_owners(
@@ -75,7 +78,7 @@ def find_owners(
 
     def through_tries(rows: DataFrame, describe: Callable, **limits: int) -> DataFrame:
         work = partial(_merge_copies, describe=describe, sign=sign, trie_bytes=trie_bytes, **limits)
-        in_order = in_small_batches(rows.sortWithinPartitions("length", "hash"))
+        in_order = rows.sortWithinPartitions("length", "hash")
         return in_order.mapInArrow(work, entries.schema.toNullable())
 
     open_bytes = _OPEN_SUBTREE_BUDGETS * trie_bytes

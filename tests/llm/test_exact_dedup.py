@@ -14,7 +14,7 @@ from courtform.llm.exact_dedup import drop_copies, find_owners
 from courtform.llm.radix_trie import OwnerTrie
 from courtform.operators import lookup
 from tests.comparison import assert_same_rows, assert_same_table
-from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.samples import documents, odd_rows, prose, table, with_clashing_columns
 
 ROWS = [
     *((doc_id, "The SAME text" if doc_id % 2 else "the same TEXT") for doc_id in range(300)),
@@ -113,3 +113,14 @@ def test_query_agrees_with_sql(spark, small_dir):
     connection.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
     expected = connection.sql(queries.EXACT_COPIES_SQL).to_arrow_table()
     assert_same_table(queries.exact_copies(spark, small_dir), expected)
+
+
+def test_texts_that_differ_in_a_stray_byte_stay_apart(spark):
+    # Made up for the test: texts that are not valid UTF-8.
+    texts = [b"a\xff", b"a\xfe", b"A\xfe", b"\xc3\x89A\xc3"]
+    rows = table(spark, enumerate(texts), "doc_id long, text binary")
+    found = find_owners(rows.selectExpr("doc_id", "string(text) AS text"))
+    assert_same_rows(
+        found.select("doc_id", "keep_id", "text_sha256").collect(),
+        zip(range(4), [0, 1, 1, 3], (hashlib.sha256(text.lower()).hexdigest() for text in texts)),
+    )
