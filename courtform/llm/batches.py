@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 BATCH_BYTES = 2 << 20
 
@@ -19,17 +19,12 @@ def use_small_batches(spark: SparkSession) -> None:
     """Set the session to hand Python `BATCH_BYTES` at a time, from now on.
 
     Spark's default of 10,000 rows is tens of megabytes of text. The JVM holds that outside its heap
-    and each worker several times over, and neither gives the memory back between stages.
+    and each worker several times over, and neither gives the memory back between stages. The
+    operators leave the session alone, so a job that uses them should call this first.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """``rows``, after `use_small_batches` for their session."""
-    use_small_batches(rows.sparkSession)
-    return rows
-
-
 def stretches(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows that each weigh at most ``limit`` without their last row."""
     stretch = (np.cumsum(weights) - weights) // limit

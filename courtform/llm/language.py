@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.llm.batches import in_small_batches, python_values
+from courtform.llm.batches import python_values
 from courtform.llm.characters import Alphabet
 from courtform.llm.corpus import decodable_text, spare_name
 
@@ -55,8 +55,7 @@ def fit_language_model(
     deviations below that mean. More than `MAX_LANGUAGES` labels are an error.
     """
     rows = (
-        in_small_batches(labelled)
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select(F.col("lang").cast("string"), decodable_text().alias("text"))
     )
     languages = (
@@ -89,13 +88,13 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     nearest = spare_name(documents, "nearest")
     results = {name: F.col(nearest)[name] for name in ("lang_pred", "score", "rejected")}
-    judged = in_small_batches(documents).withColumn(nearest, _nearest(model))
+    judged = documents.withColumn(nearest, _nearest(model))
     return judged.withColumns(results).drop(nearest)
 
 
 def drop_rejected(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows that `identify_language` does not reject, unchanged."""
-    return in_small_batches(documents).where(~_nearest(model)["rejected"])
+    return documents.where(~_nearest(model)["rejected"])
 
 
 def ngram_counts(texts: Iterable[str]) -> Iterator[np.ndarray]:

@@ -1,4 +1,7 @@
-"""Each operator with its production settings, over a whole table of a folder."""
+"""Each operator with its production settings, over a whole table of a folder.
+
+For the operators that run Python, those settings include the session's `use_small_batches`.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +52,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every conversation rendered for each of its participants, with the masks to train on."""
-    return chat.rotate_perspectives(read_table(spark, sf_dir, "conversations")).drop("messages")
+    """Every turn rendered for each participant of its conversation, with the span to train on."""
+    return chat.rotate_perspectives(read_table(spark, sf_dir, "conversations")).drop("content")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,17 +82,20 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.shard_documents(checked, SHARD_DIMENSIONS, shards=SHARDS).select(
         *["doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"],
         F.lit(None).cast("int").alias("grown_shard"),
+        "oversized",
     )
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in ASCII case; the largest id stays."""
+    use_small_batches(spark)
     documents = read_table(spark, sf_dir, "documents")
     return exact_dedup.find_owners(documents, keep_largest=True).drop("row_key")
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language by a model that has not seen the ``held_out`` quarter."""
+    use_small_batches(spark)
     documents = read_table(spark, sf_dir, "documents")
     predicted = language.identify_language(documents, language_model_of(documents))
     return predicted.select(
@@ -99,6 +105,7 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 of five words."""
+    use_small_batches(spark)
     return jaccard.similarity_classes(read_table(spark, sf_dir, "documents")).drop("row_key")
 
 
@@ -110,6 +117,7 @@ def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
+    use_small_batches(spark)
     return packing_manifest(read_table(spark, sf_dir, "documents"), tokenizer_dir)
 
 
@@ -125,6 +133,7 @@ def word_piece_counts(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's numbers of words, greedy word pieces and unknown words."""
+    use_small_batches(spark)
     pieces = token_counts.read_word_pieces(tokenizer_file(WORD_PIECE_SOURCE, tokenizer_dir))
     counted = token_counts.count_tokens(read_table(spark, sf_dir, "documents"), pieces)
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from courtform.llm.batches import in_small_batches, map_words, python_values
+from courtform.llm.batches import map_words, python_values
 from courtform.llm.corpus import decodable_text, spare_name
 
 CONTINUATION = "##"
@@ -121,5 +121,5 @@ def count_tokens(documents: DataFrame, pieces: Collection[str]) -> DataFrame:
 
     counted = spare_name(documents, "counted")
     results = {name: F.col(counted)[name] for name in _COUNTS}
-    with_counts = in_small_batches(documents).withColumn(counted, count_pieces(decodable_text()))
+    with_counts = documents.withColumn(counted, count_pieces(decodable_text()))
     return with_counts.withColumns(results).drop(counted)

@@ -1,9 +1,12 @@
 """The containment search against a comparison of every document with every item."""
 
 import re
+from collections import Counter
+from functools import cache
 
 import pytest
 
+from courtform.llm import queries
 from courtform.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.comparison import assert_same_rows
 from tests.llm.samples import (
@@ -41,13 +44,13 @@ TEXTS = [
 ROWS = [*enumerate(TEXTS), *odd_rows(), (None, prose(37, 37))]
 
 
-def brute_force() -> list[tuple]:
-    leaks = []
-    for item_id, item in set(ITEMS):
+def brute_force(rows=ROWS, items=ITEMS) -> list[tuple]:
+    leaks, shingles_of = [], cache(shingles)
+    for item_id, item in set(items):
         if width := min(len(re.findall(r"\w+", item or "")), 5):
             wanted = shingles(item, width)
-            for doc_id, text in set(ROWS):
-                shared = len(wanted & shingles(text, width))
+            for doc_id, text in set(rows):
+                shared = len(wanted & shingles_of(text, width))
                 if 5 * shared >= 4 * len(wanted):
                     leaks.append((doc_id, item_id, shared / len(wanted), text))
     return leaks
@@ -83,3 +86,12 @@ def test_flags_and_filter_agree(inputs):
 
 def test_an_empty_benchmark_is_in_no_document(inputs):
     assert drop_contaminated(inputs[0], inputs[1].limit(0)).count() == len(ROWS)
+
+
+def test_query_counts_each_documents_items(spark, small_dir):
+    rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    items = queries.read_table(spark, small_dir, "benchmark").select("item_id", "text").collect()
+    leaks = Counter(doc_id for doc_id, *_ in brute_force(rows, items))
+    found = queries.benchmark_leaks(spark, small_dir).select("doc_id", "contaminated", "n_items")
+    assert leaks
+    assert_same_rows(found.collect(), [(at, at in leaks, leaks[at]) for at, _ in rows])

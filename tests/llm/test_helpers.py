@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from courtform.llm.arrays import running
-from courtform.llm.batches import BATCH_BYTES, in_small_batches, map_words, whole_groups
+from courtform.llm.batches import BATCH_BYTES, map_words, use_small_batches, whole_groups
 from courtform.llm.components import component_roots
 from courtform.llm.corpus import documents_among, row_key
 from courtform.llm.groups import with_group_totals, with_weight_before
@@ -71,7 +71,8 @@ def test_python_gets_long_texts_in_small_batches(spark):
     def batch_bytes(texts: pa.Array) -> pa.Array:
         return pa.array([texts.nbytes] * len(texts))
 
-    texts = in_small_batches(spark.range(0, 300, 1, 1).selectExpr("rpad(id, 100000, 'x') AS text"))
+    use_small_batches(spark)
+    texts = spark.range(0, 300, 1, 1).selectExpr("rpad(id, 100000, 'x') AS text")
     sizes = texts.mapInArrow(measure, "bytes long").union(texts.select(batch_bytes("text")))
     assert max(size for (size,) in sizes.collect()) < BATCH_BYTES + 200_000
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from courtform.llm import jaccard
+from courtform.llm import jaccard, queries
 from courtform.llm.jaccard import drop_near_copies, similarity_classes
 from courtform.llm.minhash import Similarity, Sketcher
 from tests.comparison import assert_same_rows
@@ -107,3 +107,10 @@ def test_pruning_spares_pairs_at_the_threshold(shared_words, least, most):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         Similarity(threshold=0)
+
+
+def test_query_finds_the_classes_and_links_of_all_pairs(spark, tiny_dir):
+    rows = queries.read_table(spark, tiny_dir, "documents").select("doc_id", "text").collect()
+    found = queries.near_copy_classes(spark, tiny_dir).drop("kept").collect()
+    assert any(links for *_, links in found)
+    assert_same_rows(found, brute_force(rows))

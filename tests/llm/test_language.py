@@ -1,9 +1,13 @@
 """Language identification by held-out accuracy, and what it rejects."""
 
 import zlib
+from collections import Counter
+from dataclasses import replace
+from math import hypot, sqrt
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from courtform.llm import language, queries
@@ -64,3 +68,29 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     rows = table(spark, [("some words", None), ("123", "en")], "text string, lang string")
     found = language.identify_language(rows, language.fit_language_model(rows))
     assert found.drop("text", "lang").collect() == [("und", 0.0, False), ("und", 0.0, True)]
+
+
+def plain_cosines(text: str, model: language.LanguageModel) -> list[float]:
+    letters = "\0".join(["", *regex.findall(r"[\p{L}\p{M}]+", text.lower()), ""])
+    counts, multiplier = Counter(), 0x9E3779B1
+    for start, first in enumerate(letters):
+        hashed = ord(first) * multiplier % 2**32
+        for letter in letters[start + 1 : start + language.LONGEST_NGRAM]:
+            hashed = (hashed // 128 + ord(letter) + 1) * multiplier % 2**32
+            counts[hashed >> 32 - language.FEATURE_BITS] += 1
+    weights = [sqrt(count) * float(model.idf[feature]) for feature, count in counts.items()]
+    return [centroid[list(counts)] @ weights / hypot(*weights) for centroid in model.centroids]
+
+
+def test_predictions_are_the_nearest_centroids_of_a_plain_loop(corpus, model):
+    for row in language.identify_language(corpus.where("n_chars < 600"), model).collect():
+        if row.lang_pred != "und":
+            cosines = plain_cosines(row.text, model)
+            assert row.score == pytest.approx(max(cosines), abs=1e-5)
+            assert row.lang_pred == model.languages[np.argmax(cosines)]
+
+
+def test_equal_cosines_go_to_the_first_language(spark, model):
+    twins = replace(model, centroids=model.centroids[[0, 0]], languages=["aa", "bb"])
+    found = language.identify_language(documents(spark, [(1, "some words")]), twins)
+    assert found.first().lang_pred == "aa"

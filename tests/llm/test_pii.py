@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 from courtform.llm import queries
 from courtform.llm.pii import boosting
-from courtform.llm.pii.detector import find_personal_data, fit_detector, redact
+from courtform.llm.pii.detector import _outermost, find_personal_data, fit_detector, redact
 from courtform.llm.pii.examples import made_up_examples
-from tests.llm.samples import documents, odd_rows, plan_of, runs_python, with_clashing_columns
+from tests.llm.samples import (
+    documents,
+    odd_rows,
+    plan_of,
+    runs_python,
+    table,
+    with_clashing_columns,
+)
 
 
 def digits(value: str) -> list[int]:
@@ -104,6 +111,59 @@ def test_odd_and_very_long_texts(spark, detector, tmp_path):
     }
 
 
+def test_sentences_written_by_hand(spark, detector):
+    """None follows a training template or a strict rule. Personal spans stand between bars."""
+    marked = [
+        "My cell is |07700 900123|, if the office is shut.",
+        "Ring the landlord on |020 7946 0958| about the boiler.",
+        "She left her number, |(202) 555-0177|, with the porter.",
+        "Text |202-555-0191| when you land.",
+        "Complaints go to |kim at example dot org| these days.",
+        "Write to |lee(at)example(dot)com| for a copy.",
+        "His social security number is |000-45-6789|, the form says.",
+        "Passport |X1234567| expires in May.",
+        "Wire the rent to |GB00TEST12345698765432| by Friday.",
+        "The password is |hunter2Blue99|, do not share it.",
+        "export API_KEY=|zq81mmT0aa7Lk29vXe44Pb6r|",
+        "Authorization: Bearer |9c1d44e0b7aa4f3e8d2b6c51f0a97e13|",
+        "We thank the key players 2019-2020 for a fine season.",
+        "The bridge cost 2 350 000 euros and opened on 2021-06-30.",
+        "Flight BA2490 leaves from gate 12 at 18:45.",
+        "See ISBN 978-0-00-000000-2, pages 100-120.",
+        "Version 10.4.2 fixed issue 20231187 last week.",
+        "The file's checksum is 5d41402abc4b2a76b9719d911017c592.",
+        "Invoice 4400012873 was paid in full.",
+        "Meet me at noon or look at the dot on the map.",
+        "The census counted 38765432 residents.",
+        "Part KX4471902 is out of stock.",
+    ]
+    rows = documents(spark, enumerate(text.replace("|", "") for text in marked))
+    wanted = {(at, span) for at, text in enumerate(marked) for span in text.split("|")[1::2]}
+    found = {
+        (row.doc_id, row.text[span.start : span.end])
+        for row in find_personal_data(rows, detector).collect()
+        for span in row.spans
+    }
+    precision, recall = (len(wanted & found) / len(spans) for spans in (found, wanted))
+    print(f"precision {precision:.2f} of {len(found)}, recall {recall:.2f} of {len(wanted)}")
+    assert precision >= 0.5 and recall >= 0.5
+
+
+def test_trees_give_the_same_margins_in_sql(spark, detector):
+    features = np.random.default_rng(0).geometric(0.15, (300, 64)) - 1
+    rows = table(spark, zip(features.tolist()), "features array<int>")
+    found = rows.selectExpr(boosting.margin_sql(detector.trees, "features")).collect()
+    assert np.allclose(np.ravel(found), boosting.margins(detector.trees, features))
+
+
+def test_of_equal_spans_the_likeliest_stays(spark):
+    spans = [("contact", 3, 9, 0.6), ("secret", 3, 9, 0.9), ("identity", 3, 9, 0.7)]
+    schema = "spans array<struct<kind: string, start: int, end: int, probability: double>>"
+    assert table(spark, [(spans,)], schema).select(_outermost(F.col("spans"))).first()[0] == [
+        spans[1]
+    ]
+
+
 def test_training_needs_candidates(spark):
     with pytest.raises(ValueError):
         fit_detector(made_up_examples(spark, 0))

@@ -1,11 +1,14 @@
 """The pipeline on planted cases, and every query on empty tables."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from courtform.llm import queries
-from courtform.sources.scratch import materialize
+from courtform.sources.scratch import CHECKPOINT_SETTING, materialize
 from tests.llm.samples import documents, edited, odd_rows, with_clashing_columns
 
 QUERIES = [
@@ -72,3 +75,36 @@ def test_each_stage_removes_its_own_cases(spark, tiny_dir):
     packed = pack(spark, docs, tiny_dir).groupBy("doc_id", "doc_tokens").agg(F.sum("length"))
     totals = packed.collect()
     assert len(totals) == docs.count() and all(tokens == length for _, tokens, length in totals)
+
+
+@pytest.mark.parametrize(
+    "name, going",
+    [("exact_dedup", [901, 905]), ("near_dedup", [902, 905]), ("decontamination", [])],
+)
+def test_later_filters_take_odd_rows_directly(spark, tiny_dir, name, going):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_dir)
+    assert kept.dtypes == docs.dtypes
+    left = Counter(map(tuple, kept.select("doc_id", "text").collect()))
+    assert left <= Counter(odd_rows())
+    assert [doc_id for doc_id, _ in (Counter(odd_rows()) - left).elements()] == going
+
+
+def test_packing_takes_odd_rows_directly(spark, tiny_dir):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, tiny_dir).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(row[0] for row in odd_rows())
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    assert {piece.length for piece in pieces if piece.doc_id in (901, 902)} == {1}
+
+
+def test_a_run_packs_most_documents_and_leaves_only_its_result(spark, tiny_dir):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    packed = corpus_pipeline.run(spark, tiny_dir)
+    assert len(set(shared.iterdir()) - before) == 1
+
+    corpus = queries.read_table(spark, tiny_dir, "documents")
+    texts = [row.text for row in corpus.join(packed, "doc_id", "left_semi").collect()]
+    assert 0.7 * corpus.count() < len(texts) == len(set(texts)) < corpus.count()
