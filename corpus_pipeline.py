@@ -8,7 +8,8 @@ any other, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.llm import decontamination, exact_dedup, jaccard, language, queries
-from courtform.sources.scratch import materialize
+from courtform.llm.batches import use_small_batches
+from courtform.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -17,6 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts go. A row with a null label teaches nothing but is judged like the others,
     and repeated rows stay or go together.
     """
+    use_small_batches(spark)
     return language.drop_rejected(docs, queries.language_model_of(docs))
 
 
@@ -25,6 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts are one group. Of repeated rows one stays, and any id beats a null one.
     """
+    use_small_batches(spark)
     return exact_dedup.drop_copies(docs, keep_largest=True)
 
 
@@ -34,6 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A text without words, null or empty too, is linked only to its exact copies. Of repeated rows
     one stays, and any id beats a null one.
     """
+    use_small_batches(spark)
     return jaccard.drop_near_copies(docs)
 
 
@@ -50,6 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is a single end token, and every repeated row is packed.
     """
+    use_small_batches(spark)
     return queries.packing_manifest(docs)
 
 
@@ -63,8 +68,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents, writing each result as Parquet for the next.
+
+    Once a stage has written its result, its input and its intermediate files are removed.
+    """
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return queries.read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    path = f"{scratch_folder(spark)}/{name}"
+    with scratch_scope():
+        result = stage(spark, _result_of(earlier, spark, sf_dir), sf_dir)
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
