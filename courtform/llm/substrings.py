@@ -143,9 +143,9 @@ def _lookups(
 ) -> Iterator[pa.RecordBatch]:
     """The digest of each core, with the windows that it stands for.
 
-    Only the first document of a batch to hold a core asks for it. The windows of the others are
-    ``known`` to survive and go by their own text, so a passage that most documents share sends
-    little to the task that looks it up.
+    Only the first document of a batch to hold a core asks for it, and once per block however often
+    it has it. The windows of the others are ``known`` to survive and go by their own text, so a
+    passage that most documents share sends little to the task that looks it up.
     """
     for batch in map(_in_order, small_batches(batches)):
         words = Words.of(*utf8_of(batch["text"]), WHITE_SPACE)
@@ -156,16 +156,18 @@ def _lookups(
         cores = _cores(words, starts, lengths, window)
         is_new = np.diff(cores, prepend=-1) != 0
         digests, core = _digests(words, cores[is_new], lengths[-1]), np.cumsum(is_new) - 1
-        rows = words.texts[starts]
-        first_holder, is_shared = (facts[core] for facts in _holders(digests, rows[is_new]))
-        follows = first_holder < rows
+        number, first_holder, is_shared = _holders(digests, words.texts[starts[is_new]])
+        asked = np.where(first_holder[core] < words.texts[starts], -1, number[core])
+        order = np.argsort(asked, kind="stable")
+        starts, core, asked = starts[order], core[order], asked[order]
 
+        rows = words.texts[starts]
         block, bit = np.divmod(starts - words.borders[rows], _BLOCK_BITS)
-        identity = np.stack([rows, block, np.where(follows, -1, core)])
-        heads = np.flatnonzero(np.diff(identity, prepend=-1).any(axis=0))
+        heads = np.flatnonzero(np.diff([rows, block, asked], prepend=-1).any(axis=0))
+        follows, core = asked[heads] < 0, core[heads]
         doc_id, text_hash = batch.select(["doc_id", "text_hash"]).take(rows[heads]).columns
         own_key = np.stack([text_hash.to_numpy(), doc_id.fill_null(0).to_numpy() + block[heads]])
-        high, low = np.where(follows[heads], own_key, digests[core[heads]].T)
+        high, low = np.where(follows, own_key, digests[core].T)
         yield pa.record_batch(
             {
                 "doc_id": doc_id,
@@ -174,7 +176,7 @@ def _lookups(
                 "bits": np.bitwise_or.reduceat(1 << bit, heads),
                 "high": high,
                 "low": low,
-                "known": (is_shared if lengths[-1] < window else follows)[heads],
+                "known": is_shared[core] if lengths[-1] < window else follows,
             }
         )
 
@@ -209,13 +211,13 @@ def _digests(words: Words, starts: np.ndarray, length: int) -> np.ndarray:
     return np.frombuffer(joined, "<i8").reshape(-1, 2)
 
 
-def _holders(digests: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each digest, the first of the ascending ``rows`` to have it, and whether others do."""
+def _holders(digests: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each digest's number, the first of the ascending ``rows`` with it, and if others have it."""
     packed = pa.Array.from_buffers(pa.binary(16), len(digests), [None, pa.py_buffer(digests)])
     numbers = packed.dictionary_encode().indices.to_numpy()
     _, first_places = np.unique(numbers, return_index=True)
     first_holder = rows[first_places][numbers]
-    return first_holder, np.bincount(numbers, first_holder < rows)[numbers] > 0
+    return numbers, first_holder, np.bincount(numbers, first_holder < rows)[numbers] > 0
 
 
 def _marked(marks: pa.StructArray, words: Words) -> np.ndarray:

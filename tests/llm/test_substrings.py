@@ -108,6 +108,13 @@ def test_a_batch_asks_once_for_a_passage_that_all_its_documents_share():
     assert max(keys.values()) <= 2 and sum(lookups["known"].to_pylist()) >= 298
 
 
+def test_a_text_that_repeats_itself_asks_once_per_block():
+    batch = pa.record_batch({"doc_id": [1], "text_hash": [1], "text": ["buy it now " * 2000]})
+    (lookups,) = substrings._lookups([batch], [50], 50)
+    assert len(lookups) == 3 * 93
+    assert sum((bits % 2**64).bit_count() for bits in lookups["bits"].to_pylist()) == 6000 - 49
+
+
 def test_query_matches_its_statement(spark, small_dir):
     result = queries.unrepeated_words(spark, small_dir).toArrow()
     assert any(result["n_removed"].to_pylist())
