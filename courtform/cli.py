@@ -8,6 +8,7 @@ from inspect import signature
 
 from courtform.jobs import backfill, daily, features, ingest, predictions, publish, training
 from courtform.jobs.ingest import Pages, parse_day
+from courtform.jobs.storage import unused_folders
 from courtform.models.catalog import import_models
 from courtform.plans.raw import RawTables
 from courtform.plans.schedule import SCHEDULE_DAYS
@@ -22,31 +23,28 @@ from courtform.streaming import loads, pages, requests
 Options = argparse.Namespace
 
 
-def _pages(inputs: Inputs) -> Pages:
-    return Pages(inputs.read("schedule_pages"), inputs.read("box_pages"))
-
-
 def _setup(store: Store, inputs: Inputs, options: Options) -> None:
     """Import the raw tables, run the daily jobs and train the baseline model."""
     raw = RawTables(inputs.read("games"), inputs.read("player_box"))
-    daily.set_up(store, raw, _pages(inputs), options.today)
+    daily.set_up(store, raw, Pages.of(inputs), options.today)
     daily.inventory(store, options.today).show(truncate=False)
 
 
 def _daily(store: Store, inputs: Inputs, options: Options) -> None:
     """Publish the schedule, load new games and refresh the features."""
-    daily.run_day(store, _pages(inputs), options.today)
+    daily.run_day(store, Pages.of(inputs), options.today)
 
 
 def _ingest(store: Store, inputs: Inputs, options: Options) -> None:
     """Load finished games, by default from the last stored day through yesterday."""
-    ingest.ingest(store, _pages(inputs), _now(options), options.start, options.end, options.strict)
+    days = options.start, options.end
+    ingest.ingest(store, Pages.of(inputs), _now(options), *days, options.strict)
 
 
 def _backfill(store: Store, inputs: Inputs, options: Options) -> None:
     """Load a long range month by month, resuming after a stop."""
     days = options.start, options.end
-    backfill.backfill(store, _pages(inputs), _now(options), *days, options.months_per_step)
+    backfill.backfill(store, Pages.of(inputs), _now(options), *days, options.months_per_step)
 
 
 def _dedupe(store: Store, _inputs: Inputs, _options: Options) -> None:
@@ -67,6 +65,28 @@ def _features(store: Store, _inputs: Inputs, options: Options) -> None:
     features.update_features(store, options.window)
 
 
+def _take(store: Store, inputs: Inputs, _options: Options) -> None:
+    """Merge the input folder's games and player lines as one batch, and refresh the features."""
+    features.take_in_loads(store, RawTables(inputs.read("games"), inputs.read("player_box")))
+
+
+def _audit(store: Store, _inputs: Inputs, options: Options) -> None:
+    """Publish how the training set frozen today differs from what the raw tables give now."""
+    audit = training.audit_training_set(store, features.read_raw_tables(store), options.today)
+    print(store.publish(f"audits/{options.today}", audit.write.format("parquet"), options.to))
+
+
+def _grade(store: Store, inputs: Inputs, _options: Options) -> None:
+    """Hold the answers of the request stream against the games played since."""
+    answered = inputs.read("matchups").join(store.read(requests.SERVED_ANSWERS), "matchup_id")
+    predictions.grade_answers(store, answered, features.read_raw_tables(store).games)
+
+
+def _unused(store: Store, _inputs: Inputs, options: Options) -> None:
+    """Publish, as CSV, the store's folders that nothing uses any more."""
+    print(publish.export(store, "unused_folders", unused_folders(store), "csv", path=options.to))
+
+
 def _freeze(store: Store, _inputs: Inputs, options: Options) -> None:
     """Save today's training set under a dated name."""
     training.freeze_training_set(store, options.today)
@@ -179,7 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command("features", _features).add_argument("--window", type=int, help="games per average")
+    command("take", _take)
     command("freeze", _freeze)
+    command("audit", _audit, publishes=True)
 
     train = command("train", _train)
     train.add_argument("kind", choices=["linear", "forest", "classifier", "tuned"])
@@ -189,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import)
     command("predict", _predict, publishes=True)
     command("forecast", _forecast, publishes=True)
+    command("grade", _grade)
+    command("unused", _unused, publishes=True)
     query = command("query", _query, publishes=True)
     query.add_argument("name", choices=all_queries(), metavar="name")
 

@@ -12,10 +12,11 @@ from courtform.functions.dates import month_start, page_month
 from courtform.jobs.ingest import (
     Pages,
     deduplicate_raw_tables,
-    note_changes,
     parse_day,
+    prepare_append,
     prepare_batch,
 )
+from courtform.jobs.merge import stored_rows
 from courtform.jobs.tables import GAMES, PLAYER_BOX, REJECTS
 from courtform.operators.frames import stack
 from courtform.plans.assembly import stamped_rows
@@ -65,7 +66,7 @@ def backfill(
     in_range = F.col("game_date").between(first, last) & (month_start("game_date") == own_month)
     for step in _steps(months, months_per_step):
         with scratch_scope():
-            linked = prepare_batch(store, pages, own_month.isin(step) & in_range, strict)
+            linked = prepare_batch(store, pages, own_month.isin(step), in_range, strict)
             staged = list(_stage(store, linked, run_at))
         for month in step:
             for table, layout in staged:
@@ -83,7 +84,8 @@ def monthly_totals(store: Store) -> DataFrame:
     tables = {"games_loaded": GAMES, "player_rows_loaded": PLAYER_BOX, "games_rejected": REJECTS}
     month = month_start("game_date").alias("month_start")
     rows = stack(
-        store.read(table).select(month, F.lit(1).alias(name)) for name, table in tables.items()
+        stored_rows(store, table).select(month, F.lit(1).alias(name))
+        for name, table in tables.items()
     )
     return rows.groupBy("month_start").agg(*(F.count(name).alias(name) for name in tables))
 
@@ -109,5 +111,5 @@ def _steps(months: dict[date, int], months_per_step: int) -> Iterator[list[date]
 def _stage(store: Store, linked: DataFrame, run_at: datetime) -> Iterator[tuple[Table, Layout]]:
     """Write a step's games and player rows into monthly folders, without appending them yet."""
     for table, rows in zip((GAMES, PLAYER_BOX), stamped_rows(linked, run_at)):
-        note_changes(store, table, rows)
+        prepare_append(store, table, rows)
         yield table, store.stage(table, rows)[0]

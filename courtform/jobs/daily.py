@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from courtform.jobs import training
 from courtform.jobs.features import read_documents, read_features, update_features
 from courtform.jobs.ingest import Pages, ingest
+from courtform.jobs.merge import stored_rows
 from courtform.jobs.publish import publish_schedule, published_schedule
 from courtform.jobs.tables import GAMES, PLAYER_BOX
 from courtform.models.catalog import catalog_entry, load_model
 from courtform.models.evaluation import mean_absolute_error
 from courtform.operators.frames import stack
 from courtform.plans.raw import RawTables
+from courtform.plans.schedule import page_covers, upcoming_range
 from courtform.schemas import model_inputs
 from courtform.sources.store import Store, Table
 
@@ -26,8 +28,9 @@ LOAD_TIME = time(6, 0)
 
 def run_day(store: Store, pages: Pages, today: date) -> None:
     """Publish the schedule, load new games, then update the features and team documents."""
+    is_due = page_covers(*upcoming_range(today))
     stages = {
-        "schedule": lambda: publish_schedule(store, pages.schedules, today),
+        "schedule": lambda: publish_schedule(store, pages.schedules_where(store, is_due), today),
         "load": lambda: ingest(store, pages, datetime.combine(today, LOAD_TIME)),
         "features": lambda: update_features(store),
     }
@@ -63,8 +66,8 @@ def inventory(store: Store, as_of: date) -> DataFrame:
     else:
         fitted = load_model(store, training.BASELINE_MODEL).predict(training_rows)
     tables = {
-        "games": store.read(GAMES),
-        "player_box": store.read(PLAYER_BOX),
+        "games": stored_rows(store, GAMES),
+        "player_box": stored_rows(store, PLAYER_BOX),
         "model_game": read_features(store),
         "team_docs": read_documents(store),
         "upcoming_games": published_schedule(store),

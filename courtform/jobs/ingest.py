@@ -2,23 +2,39 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.jobs.merge import Backlog, deduplicate, stored_rows
+from courtform.jobs.archive import PageIndex
+from courtform.jobs.merge import (
+    Backlog,
+    deduplicate,
+    is_blank,
+    is_known_unique,
+    make_way,
+    merge_latest,
+    replace_keys,
+    scan,
+    stored_rows,
+)
 from courtform.jobs.tables import CHANGED_GAMES, GAMES, PLAYER_BOX, REJECTS
+from courtform.operators.changes import effective
 from courtform.operators.checks import refuse_any, require
 from courtform.operators.frames import stack
 from courtform.plans import assembly
-from courtform.plans.box_scores import current_box_pages
-from courtform.plans.pages import files_holding
+from courtform.plans.box_scores import parse_box_fetches
+from courtform.plans.pages import current_pages
 from courtform.plans.raw import last_game_date
-from courtform.plans.schedule import listed_between, listed_games
-from courtform.sources.scratch import materialize
+from courtform.plans.schedule import listed_games, page_covers
+from courtform.sources.files import Files
+from courtform.sources.inputs import Inputs
+from courtform.sources.scratch import materialize, scratch_scope
 from courtform.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -28,10 +44,44 @@ _UNFINISHED_LOAD = "unfinished_load"
 
 @dataclass(frozen=True)
 class Pages:
-    """All stored fetches of schedule pages and of box-score pages."""
+    """All stored fetches of schedule pages and of box-score pages.
+
+    Those that are folders of ``inputs`` are searched by a `PageIndex`, and others are scanned.
+    """
 
     schedules: DataFrame
     box_scores: DataFrame
+    inputs: Inputs | None = None
+
+    @classmethod
+    def of(cls, inputs: Inputs) -> Self:
+        return cls(inputs.read("schedule_pages"), inputs.read("box_pages"), inputs)
+
+    def schedules_where(self, store: Store, is_wanted: Column) -> DataFrame:
+        """The fetches of the schedules whose ``page_path`` meets a condition."""
+        return self._read(
+            store, "schedule_pages", self.schedules, is_wanted, lambda rows: rows.where(is_wanted)
+        )
+
+    def parsed_box_scores(self, store: Store, paths: DataFrame) -> DataFrame:
+        """The current page of each ``page_path``, parsed."""
+        parse = partial(parse_box_fetches, paths=paths)
+        return current_pages(self._read(store, "box_pages", self.box_scores, paths, parse))
+
+    def _read(
+        self,
+        store: Store,
+        name: str,
+        fetches: DataFrame,
+        wanted: DataFrame | Column,
+        reduce: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        folder = self.inputs and self.inputs.path(name)
+        if not (folder and Files(store.spark, folder).is_folder(folder)):
+            return reduce(fetches)
+        index = PageIndex(store, name, folder)
+        index.extend()
+        return index.read(wanted, reduce)
 
 
 @dataclass(frozen=True)
@@ -91,21 +141,24 @@ def ingest(
     return report
 
 
-def prepare_batch(store: Store, pages: Pages, scope: Column, strict: bool) -> DataFrame:
-    """Parse and check the finished games whose ``page_path`` and ``game_date`` are in ``scope``.
+def prepare_batch(
+    store: Store, pages: Pages, is_wanted_page: Column, is_wanted_game: Column, strict: bool
+) -> DataFrame:
+    """Parse and check the wanted finished games, of the schedules with a wanted ``page_path``.
 
     Only the box pages that those games link to are parsed, once each, and only the files that
-    hold them are read. The scope's earlier rejects are replaced by the new ones.
+    hold them are read. Earlier rejects of these pages and days are replaced by the new ones.
     """
-    games = materialize(assembly.finished_games(listed_games(pages.schedules).where(scope)))
+    listings = listed_games(pages.schedules_where(store, is_wanted_page)).where(is_wanted_game)
+    games = materialize(assembly.finished_games(listings))
     require(games if strict else games.where("game_key IS NOT NULL"), GAMES.required, "the batch")
 
-    paths = assembly.linked_paths(games)
-    box_pages = current_box_pages(files_holding(pages.box_scores, paths), paths=paths)
+    box_pages = pages.parsed_box_scores(store, assembly.linked_paths(games))
     linked = materialize(assembly.link_box_pages(games, box_pages))
     rejects = assembly.rejected(linked)
-    out_of_scope = store.read(REJECTS).where(~F.coalesce(scope, F.lit(False)))
-    waiting = store.replace(REJECTS, out_of_scope.unionByName(rejects))
+    is_redone = F.coalesce(is_wanted_page & is_wanted_game, F.lit(False))
+    others = stored_rows(store, REJECTS).where(~is_redone)
+    waiting = replace_keys(store, REJECTS, None, others.unionByName(rejects))
     log.info("%s: %d games wait for complete pages", REJECTS.name, waiting)
     if strict:
         refuse_any(rejects, "some finished games cannot be loaded")
@@ -118,20 +171,30 @@ def append_batch(store: Store, linked: DataFrame, loaded_at: datetime) -> LoadRe
     game_keys = games.select("game_key")
     if game_keys.isEmpty():
         return LoadReport(game_keys=game_keys)
-    game_count = append_raw(store, GAMES, games)
-    return LoadReport(game_count, append_raw(store, PLAYER_BOX, players), game_keys)
+    game_count = _load(store, GAMES, games)
+    return LoadReport(game_count, _load(store, PLAYER_BOX, players), game_keys)
 
 
 def append_raw(store: Store, table: Table, rows: DataFrame) -> int:
     """Append to a raw table by column name, and note the games for the next feature refresh."""
-    note_changes(store, table, rows)
+    prepare_append(store, table, rows)
     count = store.append(table, rows)
     log.info("%s: loaded %d rows", table.name, count)
     return count
 
 
-def note_changes(store: Store, table: Table, rows: DataFrame) -> None:
+def merge_loads(store: Store, table: Table, rows: DataFrame, backlog: Table = CHANGED_GAMES) -> int:
+    """`merge_latest` into a raw table, noting the games in which more than a load time changes."""
+
+    def note(changes: DataFrame) -> None:
+        Backlog(store, backlog).add(effective(changes.drop("load_datetime"), table.key))
+
+    return merge_latest(store, table, rows, note=note)
+
+
+def prepare_append(store: Store, table: Table, rows: DataFrame) -> None:
     """Have the next feature refresh redo the games of new rows, and of the rows they supersede."""
+    make_way(store, table, rows)
     if store.exists(CHANGED_GAMES):
         superseded = stored_rows(store, table, rows.select(*table.key).distinct())
         Backlog(store, CHANGED_GAMES).add(stack([rows, superseded]))
@@ -150,15 +213,32 @@ def deduplicate_raw_tables(store: Store) -> None:
         deduplicate(store, table)
 
 
+@scratch_scope()
+def _load(store: Store, table: Table, rows: DataFrame) -> int:
+    """A table without repeated keys stays so, and a reloaded game does not rewrite its month."""
+    if is_blank(store, table) or not is_known_unique(store, table):
+        return append_raw(store, table, rows)
+    rows = materialize(rows)
+    merge_loads(store, table, rows)
+    log.info("%s: loaded %d rows", table.name, count := rows.count())
+    return count
+
+
 def _next_load_date(store: Store) -> date | None:
-    last_loaded = last_game_date(store.read(GAMES)).first()[0]
+    """The day after the last game, which lies in the latest month unless that was emptied."""
+    month = store.last_month(GAMES)
+    near = month and store.spark.range(1).select(F.lit(month).alias("game_date"))
+    last_loaded = last_game_date(scan(store, GAMES, near)).first()[0]
+    if month and (last_loaded or date.min) < month:
+        last_loaded = last_game_date(stored_rows(store, GAMES)).first()[0]
     return last_loaded and last_loaded + timedelta(days=1)
 
 
 def _load_range(
     store: Store, pages: Pages, first: date, last: date, run_at: datetime, strict: bool
 ) -> LoadReport:
-    linked = prepare_batch(store, pages, listed_between(first, last), strict)
+    in_range = F.col("game_date").between(first, last)
+    linked = prepare_batch(store, pages, page_covers(first, last), in_range, strict)
     store.record(_UNFINISHED_LOAD, {"range": [str(first), str(last)], "run_at": str(run_at)})
     report = append_batch(store, linked, run_at)
     store.record(_UNFINISHED_LOAD, None)

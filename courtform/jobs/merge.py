@@ -1,35 +1,97 @@
-"""Keyed changes to stored tables. Each rewrites only the parts that hold a displaced row."""
+"""Keyed reads and changes of stored tables, at the cost of the change rather than of the table.
+
+Changes that displace a row are not written into the table's files. They are appended to a small
+table of corrections beside it, which `stored_rows` applies by an anti join. Only when corrections
+have grown to a share of the table are they folded in, so each pays for a bounded part of a rewrite.
+
+A table that is changed through this module must therefore be read through it too.
+"""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from courtform.operators.frames import with_keys, without_keys
+from courtform.operators.changes import IS_NEW, REVISION, Changes, corrected, differences, winning
+from courtform.operators.frames import aligned, with_keys
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
+from courtform.operators.skipping import may_be_among
+from courtform.schemas import BOOLEAN, LONG
 from courtform.sources.scratch import materialize, scratch_scope
 from courtform.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
+# Corrections are weighed against their table after one large batch or many small ones. They are
+# then folded in if they have reached this share of its rows, and else only gathered in one folder.
+FOLDED_SHARE = 0.1
+LARGE_BATCH_ROWS = 100_000
+MAX_CORRECTION_FOLDERS = 32
+
 
-def stored_rows(store: Store, table: Table, keys: DataFrame | None) -> DataFrame:
-    """The stored rows that match ``keys``, from only the parts that can hold any; None is all."""
-    return with_keys(store.read(table, near=keys), keys)
+def stored_rows(store: Store, table: Table, keys: DataFrame | None = None) -> DataFrame:
+    """The table's current rows, or those that match a row of ``keys`` in all its columns.
+
+    Months that cannot hold such rows are not opened. For a few keys, most row groups of the other
+    months are skipped as well.
+    """
+    if keys is None:
+        return scan(store, table)
+    sought = [name for name in table.sorted_by if name in keys.columns]
+    may_match = F.lit(True)
+    if sought and not is_blank(store, table):
+        may_match = may_be_among(keys.select(sought[0]), sought[0])
+    return scan(store, table, keys, lambda rows: with_keys(rows.where(may_match), keys))
+
+
+def scan(
+    store: Store,
+    table: Table,
+    near: DataFrame | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The current rows that the filter ``narrow`` keeps, of at least the months ``near`` some."""
+    # Corrections come first: should they be folded in meanwhile, they are merely applied twice.
+    corrections = _pending(store, table)
+    rows = narrow(store.read_files(table, near))
+    return rows if corrections is None else corrected(narrow(corrections), table.key, rows)
+
+
+def corrections_of(table: Table) -> Table:
+    """The table of the changes that ``table``'s own files do not show yet."""
+    schema = StructType([*table.schema]).add(IS_NEW, BOOLEAN).add(REVISION, LONG)
+    required = tuple(table.never_null())
+    return Table(table.corrections_name, schema, required=required, sorted_by=table.sorted_by)
+
+
+def is_blank(store: Store, table: Table) -> bool:
+    """Whether the table has neither files nor corrections, which takes no Spark job to tell."""
+    return store.is_empty(table) and store.is_empty(corrections_of(table))
+
+
+def is_known_unique(store: Store, table: Table) -> bool:
+    """Whether the table is empty, or unchanged since it was found to repeat no key."""
+    checked = store.recall(f"unique/{table.name}")
+    return store.is_empty(table) or checked == store.version(table.name)
 
 
 @scratch_scope()
 def deduplicate(store: Store, table: Table) -> bool:
     """Keep the latest load of each key if there are more rows than keys. Returns whether so.
 
-    Once a table was found unique, only rows added since and those with their keys are counted.
+    This repairs the table's own files, by rewriting the parts that hold a repeated key. Once a
+    table was found unique, only rows added since and those with their keys are counted.
     """
-    if _is_known_unique(store, table):
+    if is_known_unique(store, table):
         return False
     checked = store.recall(f"unique/{table.name}")
     keys = None if checked is None else store.read_added(table, checked).select(*table.key)
-    rows = stored_rows(store, table, keys)
+    rows = with_keys(store.read_files(table, near=keys), keys)
     repeated = RepeatedKeys.of(rows, table.key)
     log.info("%s: checked %d rows for repeated keys", table.name, repeated.row_count)
     repeats = repeated.confirmed(rows)
@@ -46,38 +108,83 @@ def merge_latest(
     table: Table,
     batch: DataFrame,
     order: Sequence[str] | None = None,
-    note: Callable[[DataFrame], None] = lambda rows: None,
-) -> None:
+    note: Callable[[DataFrame], None] = lambda changes: None,
+) -> int:
     """Upsert a batch, keeping the greatest row of each key by ``order``: by default, by load.
 
     The outcome does not depend on how rows are divided into batches or how often one is merged.
-    Before the table changes, ``note`` is given the new rows and those that they may displace.
+    Arrivals that do not beat the stored row are dropped, so a repeat writes nothing. ``note`` is
+    given the changes, if there are any, before they are made. Returns the number of rows written.
     """
     order = order or load_order(batch, table.key)
-    was_unique = _is_known_unique(store, table)
-    if store.is_empty(table):
-        note(batch)
-        store.replace(table, keep_latest(batch, table.key, order))
-    elif not batch.isEmpty():
-        arrivals = materialize(keep_latest(batch, table.key, order))
-        keys = arrivals.select(*table.key)
-
-        def merged(months: DataFrame) -> DataFrame:
-            rivals = with_keys(months, keys).unionByName(arrivals)
-            note(rivals)
-            return without_keys(months, keys).unionByName(keep_latest(rivals, table.key, order))
-
-        store.rewrite(table, stored_rows(store, table, keys), merged)
-    if was_unique:
-        _mark_unique(store, table)
+    arrivals = aligned(keep_latest(batch, table.key, order), table.schema)
+    if is_blank(store, table):
+        note(batch.withColumn(IS_NEW, F.lit(True)))
+        with _staying_unique(store, table):
+            return store.replace(table, arrivals)
+    if batch.isEmpty():
+        return 0
+    arrivals = materialize(arrivals)
+    rivals = stored_rows(store, table, arrivals.select(*table.key))
+    if changes := Changes.of(winning(rivals, arrivals, table.key, order)):
+        note(changes.rows)
+    return apply_changes(store, table, changes)
 
 
+@scratch_scope()
 def replace_keys(store: Store, table: Table, keys: DataFrame | None, rows: DataFrame) -> int:
-    """Put ``rows`` in the place of all stored rows that match ``keys``; None replaces them all."""
-    if keys is None:
+    """Put ``rows`` in the place of all stored rows that match ``keys``; None replaces them all.
+
+    With ``keys``, only rows that differ are written. Returns the number of rows written.
+    """
+    if keys is None or is_blank(store, table):
+        # No single step could both replace the rows and drop the corrections to the old ones.
+        fold_corrections(store, table)
         return store.replace(table, rows)
-    displaced = stored_rows(store, table, keys)
-    return store.rewrite(table, displaced, lambda old: without_keys(old, keys).unionByName(rows))
+    changes = differences(stored_rows(store, table, keys), aligned(rows, table.schema), table.key)
+    return apply_changes(store, table, Changes.of(changes))
+
+
+def apply_changes(store: Store, table: Table, changes: Changes) -> int:
+    """Make changes to a table's current rows in one step, and return the number of rows written."""
+    if not changes:
+        return 0
+    if table.has_parts and not changes.removed and not _corrects_any(store, table, changes.rows):
+        added = changes.rows.drop(IS_NEW)
+        with _staying_unique(store, table):
+            return store.rewrite(table, added.limit(0), added.unionByName)
+
+    corrections = corrections_of(table)
+    revision = F.lit(store.version(corrections.name) + 1)
+    written = store.append(corrections, changes.rows.withColumn(REVISION, revision))
+    log.info("%s: wrote %d rows of corrections", table.name, written)
+    is_scattered = len(store.folders(corrections.name)) >= MAX_CORRECTION_FOLDERS
+    if is_scattered or written >= LARGE_BATCH_ROWS:
+        pending = store.read(corrections)
+        if pending.count() >= FOLDED_SHARE * store.read_files(table).count():
+            written += fold_corrections(store, table)
+        elif is_scattered:
+            written += store.replace(corrections, pending.hint("rebalance"))
+    return written
+
+
+def fold_corrections(store: Store, table: Table) -> int:
+    """Rewrite the parts that the corrections concern, drop these, and count the rows written."""
+    if (corrections := _pending(store, table)) is None:
+        return 0
+    keys = corrections.select(*table.key)
+    displaced = with_keys(store.read_files(table, near=keys), keys)
+    with _staying_unique(store, table):
+        written = store.rewrite(table, displaced, partial(corrected, corrections, table.key))
+    store.clear(corrections_of(table))
+    log.info("%s: folded in its corrections, writing %d rows", table.name, written)
+    return written
+
+
+def make_way(store: Store, table: Table, rows: DataFrame) -> None:
+    """Prepare for a plain append of ``rows``, which a correction with their key would hide."""
+    if _corrects_any(store, table, rows):
+        fold_corrections(store, table)
 
 
 @dataclass(frozen=True)
@@ -111,11 +218,24 @@ class Backlog:
             self.store.clear(self.table)
 
 
-def _is_known_unique(store: Store, table: Table) -> bool:
-    """Whether the table is empty, or unchanged since it was found to repeat no key."""
-    checked = store.recall(f"unique/{table.name}")
-    return store.is_empty(table) or checked == store.version(table.name)
+def _pending(store: Store, table: Table) -> DataFrame | None:
+    corrections = corrections_of(table)
+    return None if store.is_empty(corrections) else store.read(corrections)
+
+
+def _corrects_any(store: Store, table: Table, rows: DataFrame) -> bool:
+    corrections = _pending(store, table)
+    return corrections is not None and not with_keys(corrections, rows.select(*table.key)).isEmpty()
 
 
 def _mark_unique(store: Store, table: Table) -> None:
     store.record(f"unique/{table.name}", store.version(table.name))
+
+
+@contextmanager
+def _staying_unique(store: Store, table: Table) -> Iterator[None]:
+    """Spare a table a new count of its keys after a write that repeats none."""
+    was_unique = is_known_unique(store, table)
+    yield
+    if was_unique:
+        _mark_unique(store, table)

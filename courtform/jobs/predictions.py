@@ -5,15 +5,18 @@ import logging
 from pyspark.sql import DataFrame
 
 from courtform.jobs.features import read_documents, read_features, stored_window
+from courtform.jobs.merge import stored_rows
 from courtform.jobs.publish import export, published_schedule
 from courtform.jobs.tables import team_docs_table
 from courtform.models.catalog import MODELS, load_tree_regressors
 from courtform.operators.frames import without_keys
 from courtform.plans.form import team_snapshot
+from courtform.plans.grading import grade, model_report
 from courtform.plans.scoring import answer_requests, bind_models, predict_fixtures
-from courtform.schemas import DATE, DOUBLE, schema_of
+from courtform.plans.team_games import team_perspective
+from courtform.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of, typed_schema
 from courtform.sources.scratch import materialize, scratch_scope
-from courtform.sources.store import Store
+from courtform.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +31,27 @@ FORECAST_SCHEMA = schema_of(
     predicted_spread=DOUBLE,
     point_spread=DOUBLE,
 )
+GRADES = Table(
+    "graded_answers",
+    typed_schema(
+        matchup_id=LONG,
+        model_name=TEXT,
+        predicted_spread=DOUBLE,
+        game_key=TEXT,
+        game_date=DATE,
+        spread=INT,
+        absolute_error=DOUBLE,
+        winner_correct=BOOLEAN,
+    ),
+    key=("matchup_id",),
+)
 
 
 def import_documents(store: Store, team_docs: DataFrame) -> int:
     """Add the documents of teams that the store does not know yet, and count them."""
     table = team_docs_table()
-    return store.append(table, without_keys(team_docs, store.read(table).select(*table.key)))
+    known = stored_rows(store, table).select(*table.key)
+    return store.append(table, without_keys(team_docs, known))
 
 
 def current_answers(store: Store, matchups: DataFrame, averages_from: str = "home") -> DataFrame:
@@ -68,3 +86,12 @@ def publish_forecast(store: Store, path: str | None = None) -> str:
     for model in bind_models(models, window, trees).where("NOT model_usable").collect():
         log.warning("%s cannot predict a spread from the stored form", model.model_name)
     return export(store, FORECAST, forecast.select(FORECAST_SCHEMA.names), "json", path=path)
+
+
+@scratch_scope()
+def grade_answers(store: Store, answered: DataFrame, games: DataFrame) -> DataFrame:
+    """Replace `GRADES` from requests with their answers and the current games, and return it."""
+    store.replace(GRADES, grade(answered, team_perspective(games)))
+    for model in model_report(store.read(GRADES)).toLocalIterator():
+        log.info("%s: %d answers graded, mean absolute error %s, share of right winners %s", *model)
+    return store.read(GRADES)

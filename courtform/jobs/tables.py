@@ -4,7 +4,7 @@ from datetime import date
 
 from courtform import schemas
 from courtform.plans.form import team_form_schema
-from courtform.schemas import INT, WINDOW
+from courtform.schemas import DATE, INT, TEXT, WINDOW
 from courtform.sources.store import Table
 
 GAMES = Table(
@@ -14,6 +14,7 @@ GAMES = Table(
     required=schemas.REQUIRED_GAME_COLUMNS,
     dated_by="game_date",
     dated_keys=("game_key",),
+    sorted_by=("game_key",),
 )
 PLAYER_BOX = Table(
     "player_box",
@@ -21,31 +22,48 @@ PLAYER_BOX = Table(
     key=("player_stat_key",),
     dated_by="game_date",
     dated_keys=("player_stat_key", "game_key"),
+    sorted_by=("game_key", "player_stat_key"),
 )
 REJECTS = Table("rejected_games", schemas.REJECTS, key=("page_path", "row_no"))
 
 # Games whose raw rows changed since the team form was last brought up to date.
 CHANGED_GAMES = Table("changed_games", schemas.schema_of(["game_key"]))
 
+_BY_DOCUMENT = ("team_doc_id",)
 
-def team_form_table(window: int = WINDOW, buckets: int = 1) -> Table:
+
+def team_form_table(window: int = WINDOW) -> Table:
     """The feature table, together with the rows held back from it, which a refresh needs."""
     return Table(
-        f"team_form_{window}" + (f"_in_{buckets}" if buckets > 1 else ""),
+        f"team_form_{window}",
         team_form_schema(window),
         key=("game_key", "is_home_team"),
         required=("game_key", "team", "opponent"),
         dated_by="game_date",
         dated_keys=("game_key",),
-        bucketed_by="team",
-        buckets=buckets,
+        sorted_by=("team", "game_key"),
     )
 
 
 def team_docs_table(window: int = WINDOW) -> Table:
     """Each team's latest form, as scoring reads it. Every window has its own documents."""
     name = "team_docs" if window == WINDOW else f"team_docs_{window}"
-    return Table(name, schemas.team_docs_schema(window), key=("team_doc_id",))
+    return Table(name, schemas.team_docs_schema(window), _BY_DOCUMENT, sorted_by=_BY_DOCUMENT)
+
+
+def document_log_table(window: int = WINDOW) -> Table:
+    """Every document that a refresh has written, with what it did to the stored one."""
+    documents = team_docs_table(window)
+    types = dict(refresh_no=INT, team_doc_id=TEXT, change_kind=TEXT, previous_game_date=DATE)
+    types |= {field.name: field.dataType for field in documents.schema}
+    key = "refresh_no", *documents.key
+    return Table(f"{documents.name}_log", schemas.typed_schema(**types), key)
+
+
+def snapshot_table(window: int = WINDOW) -> Table:
+    """Each team's last row of the feature table."""
+    schema = schemas.snapshot_schema(window)
+    return Table(f"team_snapshots_{window}", schema, key=("team",), sorted_by=_BY_DOCUMENT)
 
 
 def training_table(as_of: date, window: int = WINDOW) -> Table:

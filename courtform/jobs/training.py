@@ -11,13 +11,15 @@ from courtform.jobs.features import read_features, stored_window
 from courtform.jobs.merge import replace_keys
 from courtform.jobs.tables import training_table
 from courtform.models.catalog import load_model, save_model
-from courtform.models.evaluation import search_regressors, train_rows
+from courtform.models.evaluation import choose_forest, search_regressors, train_rows
 from courtform.models.linear import LinearModel, Moments
 from courtform.models.trees import fit_spread_forest, fit_win_classifier
 from courtform.operators.frames import local_frame
-from courtform.plans.form import team_timeline
-from courtform.plans.training import training_set
+from courtform.plans.form import features_of, team_timeline
+from courtform.plans.raw import RawTables
+from courtform.plans.training import compare_sets, split_by_day, training_set
 from courtform.schemas import BOOLEAN, DOUBLE, TEXT, typed_schema
+from courtform.sources.scratch import materialize
 from courtform.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,16 @@ def read_training_set(store: Store, as_of: date) -> DataFrame:
     return store.read(training_table(as_of, frozen_window(store, as_of)))
 
 
+def audit_training_set(store: Store, raw: RawTables, as_of: date) -> DataFrame:
+    """Compare the set frozen on a date with what the raw rows give for it now, changing nothing."""
+    window, timeline = frozen_window(store, as_of), team_timeline(raw.game_loads)
+    rebuilt = training_set(features_of(raw, timeline, window), timeline, as_of)
+    audit = materialize(compare_sets(read_training_set(store, as_of), rebuilt, window))
+    kinds = dict(audit.groupBy("change_kind").count().collect())
+    log.info("rows of the training set of %s by kind of change: %s", as_of, kinds)
+    return audit
+
+
 def train_linear_model(
     store: Store, training: DataFrame, inputs: Sequence[str], name: str = BASELINE_MODEL
 ) -> LinearModel:
@@ -75,8 +87,10 @@ def train_linear_model(
 def train_forest(
     store: Store, training: DataFrame, inputs: Sequence[str], name: str = NONLINEAR_MODEL
 ) -> None:
-    """Fit and save the random forest that `tune_regressor` tries. No rows save no model."""
-    if model := fit_spread_forest(training, inputs):
+    """Fit to all rows, and save, the best forest that `tune_regressor` tries. No rows save none."""
+    forest = choose_forest(train_rows(split_by_day(training)), inputs)
+    log.info("%s: chose a %s", name, forest)
+    if model := fit_spread_forest(training, inputs, forest):
         save_model(store, name, model)
 
 

@@ -6,6 +6,7 @@ Each function reads its rows more than once, so they should be stored or materia
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from pyspark.sql.types import ArrayType
 from courtform.functions.dates import month_start
 from courtform.models.catalog import Model
 from courtform.models.linear import LABEL, Moments
-from courtform.models.trees import fit_spread_forest
+from courtform.models.trees import Forest, cross_validate_forests
 from courtform.operators.frames import local_frame
-from courtform.plans.training import day_is_drawn
+from courtform.plans.training import day_fold
 from courtform.schemas import DATE, DOUBLE, LONG, typed_schema
 
 MIN_TRAINING_ROWS = 40
-VALIDATION_SHARE = 0.25
+FOLDS = 3
 RIDGE_PENALTIES = (0.01, 0.1, 1.0)
 
 
@@ -108,26 +109,53 @@ def with_intervals(
 
 
 def search_regressors(rows: DataFrame, inputs: Sequence[str]) -> Search:
-    """Compare linear fits and a forest on held-out days of ``rows``, and refit the best on all."""
-    is_validation = day_is_drawn(VALIDATION_SHARE, seed="validation")
-    parts = Moments.by_group(rows, inputs, is_validation)
-    fitting, validating = (parts.get(part, Moments.empty(inputs)) for part in (False, True))
+    """Cross-validate linear fits and forests by whole days of ``rows``, and refit the best on all.
 
+    With too few days for two folds, least squares is chosen without a trial.
+    """
     penalties = {"least squares": 0.0} | {f"ridge {ridge}": ridge for ridge in RIDGE_PENALTIES}
-    candidates: dict[str, Model] = {name: fitting.fit(ridge) for name, ridge in penalties.items()}
-    if fitting.rows:
-        candidates["random forest"] = fit_spread_forest(rows.where(~is_validation), inputs)
-
-    scored = rows.where(is_validation)
-    columns = [f"_candidate{number}" for number in range(len(candidates))]
-    for column, candidate in zip(columns, candidates.values()):
-        scored = candidate.predict(scored, column)
-    errors = dict(zip(candidates, scored.agg(*map(mean_absolute_error, columns)).first()))
-
-    best = min(errors, key=errors.get) if validating.rows else "least squares"
-    if best in penalties:
-        return Search(best, (fitting + validating).fit(penalties[best]), errors)
-    return Search(best, fit_spread_forest(rows, inputs), errors)
+    fold, folds = _folds(rows)
+    parts = Moments.by_group(rows, inputs, fold)
+
+    def moments_without(held_out: int | None) -> Moments:
+        others = (parts[number] for number in sorted(parts) if number != held_out)
+        return sum(others, Moments.empty(inputs))
+
+    if folds < 2:
+        return Search("least squares", moments_without(None).fit(), dict.fromkeys(penalties))
+
+    # One pass scores every row by each penalty's fit to the other folds.
+    scored, columns = rows, [f"_candidate{number}" for number in range(len(penalties))]
+    for column, ridge in zip(columns, penalties.values()):
+        by_fold = [f"{column}_{number}" for number in range(folds)]
+        for number, name in enumerate(by_fold):
+            scored = moments_without(number).fit(ridge).predict(scored, name)
+        scored = scored.withColumn(column, F.get(F.array(*by_fold), fold))
+    fold_errors = scored.groupBy(fold).agg(*map(mean_absolute_error, columns)).collect()
+    _, *by_candidate = zip(*sorted(fold_errors))
+    forest_errors, best_forest = cross_validate_forests(rows, inputs, fold, folds)
+    errors = dict(zip(penalties, map(fmean, by_candidate)))
+    errors |= {str(forest): error for forest, error in forest_errors.items()}
+
+    best = min(errors, key=errors.get)
+    model = moments_without(None).fit(penalties[best]) if best in penalties else best_forest
+    return Search(best, model, errors)
+
+
+def choose_forest(rows: DataFrame, inputs: Sequence[str]) -> Forest:
+    """The forest that does best in `search_regressors`, or the usual one with too few days."""
+    fold, folds = _folds(rows)
+    if folds < 2:
+        return Forest()
+    errors, _ = cross_validate_forests(rows, inputs, fold, folds)
+    return min(errors, key=errors.get)
+
+
+def _folds(rows: DataFrame) -> tuple[Column, int]:
+    """Each row's fold by its day, and the number of folds. Those without a day are left out."""
+    drawn = day_fold(FOLDS, seed="validation")
+    used = sorted(rows.agg(F.collect_set(drawn)).first()[0])
+    return (F.array_position(F.lit(used).cast("array<int>"), drawn) - 1).cast("int"), len(used)
 
 
 def _errors(scored: DataFrame, *by: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,21 @@ _MAX_ROWS_PER_TASK = 1_000_000
 _USUAL_TASKS = 64
 
 
+class Forest(NamedTuple):
+    """The settings of a random forest."""
+
+    depth: int = 5
+    leaf_rows: int = 10
+    trees: int = 30
+
+    def __str__(self) -> str:
+        return f"random forest of depth {self.depth} with {self.leaf_rows} rows per leaf"
+
+
+# Deeper trees need fuller leaves, since a single game's spread is mostly noise.
+FORESTS = (Forest(3, 10), Forest(5, 10), Forest(7, 40))
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted ensemble, its inputs, and the value that stands in for each null input."""
@@ -48,26 +66,53 @@ def fit_win_classifier(
 
 
 def fit_spread_forest(
-    rows: DataFrame, inputs: Sequence[str], trees: int = 30, depth: int = 5
+    rows: DataFrame, inputs: Sequence[str], forest: Forest = Forest()
 ) -> TreeModel | None:
     """A random forest for the spread; None without rows. All its trees share each pass."""
-    learner = RandomForestRegressor(
-        labelCol=LABEL, numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=_SEED
+    learner = RandomForestRegressor(labelCol=LABEL, seed=_SEED)
+    return _fit(learner.copy(_settings(learner, forest)), rows, inputs)
+
+
+def cross_validate_forests(
+    rows: DataFrame, inputs: Sequence[str], fold: Column, folds: int
+) -> tuple[dict[Forest, float], TreeModel]:
+    """The mean absolute error of each of `FORESTS` over the folds, and the best fitted to all rows.
+
+    ``fold`` numbers the rows from 0 to ``folds`` - 1, and each number must occur.
+    """
+    learner = RandomForestRegressor(labelCol=LABEL, seed=_SEED)
+    validator = CrossValidator(
+        estimator=learner,
+        estimatorParamMaps=[_settings(learner, forest) for forest in FORESTS],
+        evaluator=RegressionEvaluator(labelCol=LABEL, metricName="mae"),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=len(FORESTS),
     )
-    return _fit(learner, rows, inputs)
+    examples, means, count = _examples(rows.withColumn("fold", fold), inputs, LABEL, "fold")
+    search = validator.fit(examples)
+    errors = dict(zip(FORESTS, map(float, search.avgMetrics)))
+    return errors, TreeModel(inputs, means, search.bestModel, count)
+
+
+def _settings(learner: RandomForestRegressor, forest: Forest) -> dict:
+    return dict(zip([learner.maxDepth, learner.minInstancesPerNode, learner.numTrees], forest))
 
 
 def _fit(learner: Estimator, rows: DataFrame, inputs: Sequence[str]) -> TreeModel | None:
+    examples, means, count = _examples(rows, inputs, learner.getLabelCol())
+    return TreeModel(inputs, means, learner.fit(examples), count) if count else None
+
+
+def _examples(rows: DataFrame, inputs: Sequence[str], *kept: str) -> tuple[DataFrame, list, int]:
+    """The ``kept`` columns with a vector of the inputs, the means that fill it, and a row count."""
     count, *means = rows.agg(F.count("*"), *map(F.avg, inputs)).first()
-    if not count:
-        return None
     # MLlib samples by partition and position. Arranging the rows by key makes the model depend on
     # them alone, and not on the cluster, how they were stored or what was stored beside them.
     fewest, most = ceil(count / _MAX_ROWS_PER_TASK), ceil(count / _MIN_ROWS_PER_TASK)
-    tasks = max(min(_USUAL_TASKS, most), fewest)
+    tasks = max(min(_USUAL_TASKS, most), fewest, 1)
     arranged = rows.repartition(tasks, "game_key").sortWithinPartitions("game_key")
-    examples = arranged.select(learner.getLabelCol(), _features(inputs, means).alias("features"))
-    return TreeModel(inputs, means, learner.fit(examples), count)
+    return arranged.select(*kept, _features(inputs, means).alias("features")), means, count
 
 
 def _features(inputs: Sequence[str], fill_values: Sequence[float | None]) -> Column:

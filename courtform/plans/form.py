@@ -7,7 +7,7 @@ a team keeps its row against a newcomer.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -87,7 +87,10 @@ def team_form_schema(window: int = WINDOW) -> StructType:
 
 
 def own_form(sides: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
-    """Add rest, streaks, averages and ``coverage`` to all `scored_sides`, in one shuffle."""
+    """Add rest, streaks, averages and ``coverage`` to all `scored_sides`, in one shuffle.
+
+    A side without lineups has rest days, but neither streaks nor averages.
+    """
     counted = timeline.window("has_lineups")
     coverage = (
         F.when(~F.col("has_lineups"), "no_lineup")
@@ -99,7 +102,12 @@ def own_form(sides: DataFrame, timeline: Timeline, window: int = WINDOW) -> Data
     def compute(rows: DataFrame) -> DataFrame:
         rested = _with_rest(rows, timeline.window(), FIRST_GAME_REST)
         averaged = with_weighted_averages(_with_streaks(rested, counted), counted, METRICS, window)
-        return averaged.withColumn("coverage", coverage)
+        figures = (name for name in averaged.columns if name not in rested.columns)
+        return averaged.withColumn("coverage", coverage).selectExpr(
+            *rested.columns,
+            *(f"if(has_lineups, {name}, NULL) AS {name}" for name in figures),
+            "coverage",
+        )
 
     return timeline.scan(sides, compute, look_back=window, run_of="is_win", within=["has_lineups"])
 
@@ -147,42 +155,67 @@ def team_snapshot(features: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def team_documents(snapshot: DataFrame) -> DataFrame:
     """Snapshots under their document ids. Of two teams with one id, the greater name wins."""
-    identified = snapshot.select(team_doc_id("team").alias("team_doc_id"), "*")
+    identified = snapshot.drop("team_doc_id").select(team_doc_id("team").alias("team_doc_id"), "*")
     return keep_latest(identified, ["team_doc_id"], ["team"]).drop("team")
 
 
-def live_form(perspective: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
-    """Each team's current streak and main averages from results alone, without lineups.
+def month_label(day: str) -> Column:
+    """A day's month as text that sorts in order of time, such as ``2021-03``."""
+    return F.date_format(day, "yyyy-MM")
+
+
+def live_sides(perspective: DataFrame) -> DataFrame:
+    """The columns of a team perspective, or of `continued_sides`, that the live form uses."""
+    carried = [name for name in (KNOWN_RUN, _STANDS_FOR) if name in perspective.columns]
+    return perspective.select("team", *GAME_ORDER, "is_win", *LIVE_METRICS, *carried)
+
 
-    ``recent_games`` holds all that later results need: see `continued_sides`.
+def monthly_form(perspective: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
+    """Each team's streak and main averages at the end of every ``month`` in which it played.
+
+    They come from results alone, without lineups. ``recent_games`` holds all that later results
+    need: see `continued_sides`.
     """
 
     def compute(rows: DataFrame) -> DataFrame:
         history = timeline.window()
         rows = with_weighted_averages(_with_streaks(rows, history), history, LIVE_METRICS, window)
-        return rows.withColumn("_is_recent", F.isnull(F.lead("game_key", window).over(history)))
+        month_goes_on = F.lead("month", window).over(history).eqNullSafe(F.col("month"))
+        return rows.withColumn("_is_recent", ~month_goes_on)
 
-    carried = [name for name in (KNOWN_RUN, _STANDS_FOR) if name in perspective.columns]
-    sides = perspective.select("team", *GAME_ORDER, "is_win", *LIVE_METRICS, *carried)
-    games = F.sum(F.coalesce(_STANDS_FOR, F.lit(1))) if carried else F.count("*")
+    def newest(games: Column) -> Column:
+        return F.slice(F.sort_array(games, asc=False), 1, window).cast(ArrayType(RECENT_GAME))
+
+    sides = live_sides(perspective).withColumn("month", month_label("game_date"))
+    games = F.coalesce(_STANDS_FOR, F.lit(1)) if _STANDS_FOR in sides.columns else F.lit(1)
     figures = ["streak_counter_is_win", *average_columns(window, LIVE_METRICS)]
     block_ends = F.collect_list(F.when(F.col("_is_recent"), F.struct(*RECENT_GAME.names)))
-    recent = F.slice(F.sort_array(block_ends, asc=False), 1, window)
-    return (
+    months = (
         timeline.scan(sides, compute, look_back=window, run_of="is_win")
-        .groupBy("team")
+        .groupBy("team", "month")
         .agg(
-            games.alias("games_played"),
+            F.sum(games).alias("games"),
             F.max(F.struct(*GAME_ORDER, *figures)).alias("last_game"),
-            recent.cast(ArrayType(RECENT_GAME)).alias("recent_games"),
+            newest(block_ends).alias("own_games"),
         )
-        .select("team", "games_played", "last_game.*", "recent_games")
-        .selectExpr("team", "games_played", "game_date AS last_game_date", *figures, "recent_games")
     )
+    so_far = Window.partitionBy("team").orderBy("month")
+    recent = F.flatten(F.collect_list("own_games").over(so_far.rowsBetween(1 - window, 0)))
+    return months.select(
+        *["month", "team", F.sum("games").over(so_far).alias("games_played")],
+        F.col("last_game.game_date").alias("last_game_date"),
+        *(f"last_game.{name}" for name in figures),
+        newest(recent).alias("recent_games"),
+    )
+
+
+def latest_month(months: DataFrame) -> DataFrame:
+    """Each team's last row of `monthly_form`: its live form."""
+    return keep_latest(months, ["team"], ["month"]).drop("month")
 
 
 def continued_sides(live: DataFrame) -> DataFrame:
-    """Rows that stand in for the whole history behind a `live_form`, in front of later games."""
+    """Rows that stand in for the whole history behind a `monthly_form`, in front of later games."""
     return live.selectExpr("team", "games_played", "posexplode(recent_games)").selectExpr(
         "team",
         "col.*",

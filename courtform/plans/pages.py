@@ -1,10 +1,8 @@
 """Choosing among the fetches of a page."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.operators.frames import with_keys
 from courtform.operators.latest import keep_latest
 
 # Any successful fetch beats every failed one; then the latest wins.
@@ -28,21 +26,6 @@ def current_pages(outcomes: DataFrame) -> DataFrame:
     return keep_latest(outcomes, ["page_path"], FETCH_ORDER)
 
 
-def files_holding(fetches: DataFrame, paths: DataFrame) -> DataFrame:
-    """The fetches in those files of the archive that hold any of the ``page_path`` values.
-
-    The files are found from the path column alone, so the others' HTML is never read, in whatever
-    order pages were stored. Their names are a subset of the listing that Spark already holds.
-    Fetches that do not come straight from files are returned as they are.
-    """
-    try:
-        file = fetches.metadataColumn("_metadata")["file_path"]
-    except AnalysisException:
-        return fetches
-    wanted = with_keys(fetches.select("page_path", file.alias("file")), paths)
-    return fetches.where(file.isin(wanted.agg(F.collect_set("file")).first()[0]))
-
-
 def fetched_paths(fetches: DataFrame) -> DataFrame:
     """The distinct paths that were ever fetched successfully. Reads no HTML."""
     return fetches.where(succeeded()).select("page_path").distinct()

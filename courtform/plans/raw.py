@@ -12,6 +12,7 @@ from courtform.functions.dates import season, wall_clock
 from courtform.functions.numbers import clock_seconds, read_double, read_grouped_int, read_int
 from courtform.operators.frames import with_keys
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
+from courtform.operators.skipping import may_be_among
 from courtform.schemas import PERIOD_COLUMNS, PLAYER_STATS, RATE_COLUMNS
 from courtform.sources.scratch import materialize
 
@@ -66,14 +67,19 @@ class RawTables:
         return self.player_loads if self.is_unique else current_players(self.player_loads)
 
     def current_rows_of(self, game_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The current games and player lines of some games. No other loads are de-duplicated."""
-        games = with_keys(self.game_loads, game_keys)
-        players = with_keys(self.player_loads, game_keys)
+        """The current games and player lines of some games. No other loads are de-duplicated.
+
+        For a few games, the scans skip the row groups that cannot hold them.
+        """
+        may_be_wanted = may_be_among(game_keys, "game_key")
+        games = with_keys(self.game_loads.where(may_be_wanted), game_keys)
+        players = with_keys(self.player_loads.where(may_be_wanted), game_keys)
         if self.is_unique:
             return games, players
         # A later load may have moved a line to another game, so all loads of these lines compete.
         key = ["player_stat_key"]
-        loads = with_keys(self.player_loads, materialize(players.select(key)))
+        lines = materialize(players.select(key))
+        loads = with_keys(self.player_loads.where(may_be_among(lines, *key)), lines)
         latest = keep_latest(loads, key, load_order(loads, key))
         return current_games(games), with_keys(latest, game_keys)
 

@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtform.operators.changes import differing_columns
 from courtform.operators.timeline import Timeline
+from courtform.schemas import WINDOW, model_inputs
 
 # The newest games are left out, since their scores may still be corrected.
 SETTLING_DAYS = 7
@@ -26,11 +28,35 @@ def training_set(features: DataFrame, timeline: Timeline, as_of: date) -> DataFr
     )
 
 
+def compare_sets(frozen: DataFrame, rebuilt: DataFrame, window: int = WINDOW) -> DataFrame:
+    """For each game in either training set, how it has changed and whether a model would notice."""
+    old = frozen.select("game_key", F.struct("*").alias("old"))
+    both = old.join(rebuilt.select("game_key", F.struct("*").alias("new")), "game_key", "full")
+    compared = both.withColumn("differing", differing_columns(frozen.schema, "old", "new"))
+    kind = F.expr(
+        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+           WHEN size(differing) > 0 THEN 'changed' ELSE 'unchanged' END"""
+    )
+    is_learned = F.arrays_overlap("differing", F.lit(["spread", *model_inputs(window)]))
+    return compared.select(
+        "game_key",
+        F.coalesce("new.game_date", "old.game_date").alias("game_date"),
+        kind.alias("change_kind"),
+        F.when(kind == "changed", F.array_join("differing", ",")).alias("changed_columns"),
+        (kind.isin("added", "removed") | is_learned).alias("affects_model"),
+    )
+
+
 def day_is_drawn(share: float, seed: str) -> Column:
     """True for a random ``share`` of game dates. The draw depends only on date and seed."""
     return F.pmod(F.xxhash64(F.lit(seed), "game_date"), F.lit(_DRAW_RANGE)) < share * _DRAW_RANGE
 
 
+def day_fold(folds: int, seed: str) -> Column:
+    """A random number below ``folds`` for each game date, which depends only on date and seed."""
+    return F.pmod(F.xxhash64(F.lit(seed), "game_date"), F.lit(folds)).cast("int")
+
+
 def split_by_day(
     rows: DataFrame, train_share: float = TRAIN_SHARE, seed: str = "train"
 ) -> DataFrame:

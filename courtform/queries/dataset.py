@@ -18,6 +18,7 @@ FIRST_DAY = date(1999, 10, 1)
 TODAY = date(2021, 3, 10)
 RUN_AT = datetime(2021, 3, 10, 6)
 LAST_FEATURE_BUILD = datetime(2021, 1, 18)
+LATER_REFRESHES = tuple(datetime(2021, 1, day) for day in (19, 20, 21))
 
 
 class Dataset:
@@ -36,7 +37,7 @@ class Dataset:
 
     @cached_property
     def pages(self) -> Pages:
-        return Pages(self.inputs.read("schedule_pages"), self.inputs.read("box_pages"))
+        return Pages.of(self.inputs)
 
     @cached_property
     def listings(self) -> DataFrame:

@@ -5,10 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.jobs import features
-from courtform.jobs.tables import team_docs_table
+from courtform.jobs import documents, features
+from courtform.jobs.tables import document_log_table, team_docs_table
 from courtform.plans import audits, form, players, ratings, raw, refresh, team_games
-from courtform.queries.dataset import LAST_FEATURE_BUILD, Dataset
+from courtform.queries.dataset import LAST_FEATURE_BUILD, LATER_REFRESHES, Dataset
 from courtform.schemas import METRICS, WINDOW
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Store
@@ -95,11 +95,24 @@ def upsert_team_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.working_copy(team_docs_table())
     before = features.read_documents(store)
     snapshot = materialize(form.team_snapshot(data.features))
-    features.upsert_documents(store, snapshot)
+    documents.upsert_documents(store, snapshot)
     merged = form.team_documents(snapshot)
     return audits.document_changes(before, merged, features.read_documents(store))
 
 
+def team_doc_changes(
+    spark: SparkSession, data_dir: str, refreshed_at: Sequence[datetime] = LATER_REFRESHES
+) -> DataFrame:
+    """Take in the loads up to each moment and then the rest, and list every document written."""
+    data = Dataset(spark, data_dir)
+    store, waiting = data.working_copy(team_docs_table()), data.raw
+    for refresh_no, moment in enumerate(refreshed_at, start=1):
+        due, waiting = waiting.split_at(moment)
+        features.take_in_loads(store, due, refresh_no)
+    features.take_in_loads(store, waiting, len(refreshed_at) + 1)
+    return store.read(document_log_table())
+
+
 def recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's games, home or away, numbered from the newest."""
     data = Dataset(spark, data_dir)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from courtform.jobs import backfill
 from courtform.jobs.ingest import ingest
-from courtform.jobs.merge import deduplicate
+from courtform.jobs.merge import deduplicate, stored_rows
+from courtform.jobs.storage import unused_folders
 from courtform.jobs.tables import GAMES, PLAYER_BOX
 from courtform.operators.checks import refuse_any
 from courtform.operators.frames import stack, use_all_cores, with_keys
@@ -29,7 +30,7 @@ def daily_ingest(
     data = Dataset(spark, data_dir)
     store = data.working_copy(GAMES, PLAYER_BOX)
     ingest(store, data.pages, run_at, start, end)
-    return raw.with_player_rows(store.read(GAMES), store.read(PLAYER_BOX))
+    return raw.with_player_rows(stored_rows(store, GAMES), stored_rows(store, PLAYER_BOX))
 
 
 def reload_date_range(
@@ -44,8 +45,8 @@ def reload_date_range(
     store = data.working_copy(GAMES, PLAYER_BOX)
     keys = ingest(store, data.pages, run_at, start, end).game_keys
     before = raw.current_games(with_keys(data.raw.game_loads, keys))
-    changes = audits.game_changes(before, with_keys(store.read(GAMES), keys))
-    return raw.with_player_rows(changes, with_keys(store.read(PLAYER_BOX), keys))
+    changes = audits.game_changes(before, stored_rows(store, GAMES, keys))
+    return raw.with_player_rows(changes, stored_rows(store, PLAYER_BOX, keys))
 
 
 def historical_backfill(
@@ -71,6 +72,15 @@ def dedupe_player_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return _repaired(Dataset(spark, data_dir), PLAYER_BOX)
 
 
+def unused_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import and repair the raw tables, and list the folders that this leaves unused."""
+    inputs, store = Inputs(spark, data_dir), Store.temporary(spark)
+    for table in (GAMES, PLAYER_BOX):
+        store.replace(table, inputs.read(table.name))
+        deduplicate(store, table)
+    return unused_folders(store)
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw table repeats keys, and the date from which loading should go on."""
     inputs = Inputs(spark, data_dir)

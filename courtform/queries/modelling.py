@@ -1,7 +1,7 @@
 """Training and evaluating models on the games settled by a given date."""
 
 import logging
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +9,8 @@ from courtform.jobs import training as training_jobs
 from courtform.models import evaluation
 from courtform.models.linear import Moments
 from courtform.operators.frames import local_frame
-from courtform.plans import training
-from courtform.queries.dataset import TODAY, Dataset
+from courtform.plans import form, training
+from courtform.queries.dataset import LAST_FEATURE_BUILD, TODAY, Dataset
 from courtform.schemas import DOUBLE, INT, TEXT, model_inputs, typed_schema
 from courtform.sources.scratch import materialize
 from courtform.sources.store import Store
@@ -26,6 +26,17 @@ def training_set(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> Dat
     return training_jobs.save_training_set(Store.temporary(spark), rows, as_of)
 
 
+def audit_training_set(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_FEATURE_BUILD.date()
+) -> DataFrame:
+    """Freeze a training set from what was loaded by its date, and tell what later loads change."""
+    data, store = Dataset(spark, data_dir), Store.temporary(spark)
+    earlier, _ = data.raw.split_at(datetime.combine(as_of, time.min))
+    rows = training.training_set(form.features_of(earlier, data.timeline), data.timeline, as_of)
+    training_jobs.save_training_set(store, rows, as_of)
+    return training_jobs.audit_training_set(store, data.raw, as_of)
+
+
 def train_spread_model(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Fit and save the baseline linear model, and return its terms."""
     rows = Dataset(spark, data_dir).training(as_of)

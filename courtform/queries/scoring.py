@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.jobs.features import build_features
-from courtform.jobs.predictions import FORECAST_SCHEMA, publish_forecast
+from courtform.jobs.predictions import FORECAST_SCHEMA, grade_answers, publish_forecast
 from courtform.jobs.publish import publish_schedule
 from courtform.jobs.training import (
     BASELINE_MODEL,
@@ -83,6 +83,14 @@ def forecast_all_models(
     return read_text(spark, publish_forecast(store, path), "json", FORECAST_SCHEMA)
 
 
+def grade_served_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served answer beside the game that its teams went on to play within two weeks."""
+    data = Dataset(spark, data_dir)
+    known = scoring.with_current_form(data.inputs.read("matchups"), data.inputs.read("team_docs"))
+    answered = scoring.score(scoring.with_named_model(known, data.inputs.read("spread_models")))
+    return grade_answers(Store.temporary(spark), answered, data.raw.games)
+
+
 def predict_all_pairings(spark: SparkSession, data_dir: str, season: int = 2021) -> DataFrame:
     """Every stored model's answer for the teams that meet in a season, at either venue."""
     data = Dataset(spark, data_dir)

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.jobs.features import read_features
+from courtform.jobs.live_form import LIVE_FORM
+from courtform.jobs.merge import stored_rows
 from courtform.jobs.publish import published_schedule
 from courtform.jobs.tables import GAMES, PLAYER_BOX
 from courtform.plans.raw import with_player_rows
@@ -19,7 +21,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), Store.temporary(spark)
     fetches = inputs.stream("schedule_pages"), inputs.stream("box_pages")
     pages.maintain_raw_tables(store, *fetches).awaitTermination()
-    return with_player_rows(store.read(GAMES).drop("load_datetime"), store.read(PLAYER_BOX))
+    games = stored_rows(store, GAMES).drop("load_datetime")
+    return with_player_rows(games, stored_rows(store, PLAYER_BOX))
 
 
 def stream_upcoming_games(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -41,21 +44,21 @@ def stream_current_player_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate-free player table that a stream of loads and reloads leaves."""
     store = Store.temporary(spark)
     loads.maintain_players(store, Inputs(spark, data_dir).stream("player_box")).awaitTermination()
-    return store.read(PLAYER_BOX)
+    return stored_rows(store, PLAYER_BOX)
 
 
 def stream_lineup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's lineup figures, kept from a stream of player loads."""
     store = Store.temporary(spark)
     loads.maintain_lineups(store, Inputs(spark, data_dir).stream("player_box")).awaitTermination()
-    return store.read(loads.LINEUPS).drop("game_date")
+    return stored_rows(store, loads.LINEUPS).drop("game_date")
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's live streak and averages, kept from a stream of game results."""
     store = Store.temporary(spark)
     loads.maintain_live_form(store, Inputs(spark, data_dir).stream("games")).awaitTermination()
-    return store.read(loads.LIVE_FORM).drop("recent_games")
+    return stored_rows(store, LIVE_FORM).drop("recent_games")
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

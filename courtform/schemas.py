@@ -124,6 +124,11 @@ def team_docs_schema(window: int = WINDOW) -> T.StructType:
     )
 
 
+def snapshot_schema(window: int = WINDOW) -> T.StructType:
+    """A team's document, with the name and the side of the game that it comes from."""
+    return team_docs_schema(window).add("team", TEXT).add("game_key", TEXT).add("is_home_team", INT)
+
+
 GAMES = schema_of([*GAME_COLUMNS, "load_datetime"], game_date=DATE, load_datetime=TIMESTAMP)
 PLAYER_BOX = schema_of(
     [*PLAYER_COLUMNS, "load_datetime"],

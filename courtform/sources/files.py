@@ -19,6 +19,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and self._system.getFileStatus(self._path(path)).isDirectory()
+
     def is_vacant(self, path: str) -> bool:
         """Whether there is nothing at ``path`` but perhaps an empty folder."""
         return not (self.exists(path) and self._system.listStatus(self._path(path)))

@@ -12,6 +12,7 @@ import json
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from typing import Any, Self
 from uuid import uuid4
 
@@ -30,8 +31,14 @@ _PART_SLOTS = 1_000
 # A month that frequent small changes have spread over this many folders is written anew.
 MAX_FOLDERS_PER_MONTH = 32
 
-# A part's number is its bucket followed by six digits for its month.
-_BUCKET_STEP = 1_000_000
+# In a sorted table, these are the units that a search for a few keys reads or skips.
+ROW_GROUP_ROWS = 100_000
+PAGE_ROWS = 2_000
+_BLOOM_FILTER_BYTES = 256 << 10
+
+# A folder of data within the store, as a regular expression whose group is its table's name.
+FOLDER_PATTERN = f"(.+?)/[0-9a-f]{{32}}(?:/{_PART}=[0-9]+)?"
+
 _IRREGULAR_MONTH = 0
 _MONTH_IN_KEY = "(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?=[0-3][0-9])"
 
@@ -45,8 +52,8 @@ class Table:
 
     ``dated_by`` divides it by month. ``dated_keys`` are text columns that usually spell out a date
     as yyyyMMdd, so that a key alone tells where its rows are. Rows whose dates do not all name one
-    month lie in an irregular part, which every search by key includes. Such a table may be divided
-    further, into ``buckets`` by a hash of ``bucketed_by``.
+    month lie in an irregular part, which every search includes. ``sorted_by`` are the text columns
+    by which rows are sought: files are sorted by them, and get Parquet's Bloom filters on them.
     """
 
     name: str
@@ -55,28 +62,25 @@ class Table:
     required: tuple[str, ...] = ()
     dated_by: str | None = None
     dated_keys: tuple[str, ...] = ()
-    bucketed_by: str | None = None
-    buckets: int = 1
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def has_parts(self) -> bool:
         return bool(self.dated_by or self.dated_keys)
 
+    @property
+    def corrections_name(self) -> str:
+        return f"{self.name}/corrections"
+
     def part(self) -> Column:
-        """The number of a row's part, such as 202103 for March 2021 in the first bucket."""
+        """The number of a row's part, such as 202103 for March 2021."""
         months = [_month_in(key) for key in self.dated_keys]
         if self.dated_by:
-            months.append(F.expr(f"100 * year({self.dated_by}) + month({self.dated_by})"))
+            months.append(_month_of(self.dated_by))
         month = months.pop()
         for other in months:
             month = F.when(other == month, month).otherwise(_IRREGULAR_MONTH)
-        return self.bucket() * _BUCKET_STEP + month
-
-    def bucket(self) -> Column:
-        """A row's bucket. Names that differ only in punctuation share one."""
-        if self.buckets == 1:
-            return F.lit(0)
-        return F.pmod(F.hash(F.regexp_replace(self.bucketed_by, r"\p{Punct}", "")), self.buckets)
+        return month
 
     def never_null(self) -> list[str]:
         """The columns in which a null fails a write."""
@@ -144,6 +148,11 @@ class Store:
         """The folders that currently make up a table."""
         return list(self.recall(name) or {})
 
+    def last_month(self, table: Table) -> date | None:
+        """The first day of the table's latest month, if it is kept by month."""
+        part = max(filter(None, self._layout(table).values()), default=None)
+        return part and date(*divmod(part, 100), 1)
+
     def new_folder(self, name: str) -> str:
         """An unused path for files that belong to ``name``."""
         return f"{self.root}/{name}/{uuid4().hex}"
@@ -156,10 +165,16 @@ class Store:
         """Whether the table has no files, which takes no Spark job to tell."""
         return not self.folders(table.name)
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, unaffected by later writes. A missing table has no rows.
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now, unaffected by later writes. A missing table has no rows."""
+        if self.folders(table.corrections_name):
+            raise RuntimeError(f"{table.name} has corrections: read it with jobs.merge.stored_rows")
+        return self.read_files(table)
 
-        With ``near``, parts are left out that cannot hold those rows' dated keys or buckets.
+    def read_files(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The rows in the table's own files, whether or not they have been corrected since.
+
+        With ``near``, parts are left out that cannot hold those rows' dated keys, or else dates.
         """
         layout = self._layout(table)
         if near is None or len(set(layout.values())) < 2:
@@ -222,7 +237,10 @@ class Store:
 
         folder, observation = self.new_folder(table.name), Observation()
         measures = F.count("*").alias("_rows"), *null_counts(table.never_null())
-        writer = rows.observe(observation, *measures).write
+        rows = rows.observe(observation, *measures)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*[_PART] * table.has_parts, *table.sorted_by)
+        writer = rows.write.options(**_parquet_options(table))
         writer.parquet(folder, partitionBy=_PART if table.has_parts else None)
         nulls = dict(observation.get)
         count = nulls.pop("_rows")
@@ -235,13 +253,12 @@ class Store:
 
     @staticmethod
     def _folders_near(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
-        parts = set(layout.values()) - {None}
-        if keys := [key for key in table.dated_keys if key in rows.columns]:
-            months = _distinct(rows, _month_in(keys[0])) | {_IRREGULAR_MONTH}
-            parts = {part for part in parts if part % _BUCKET_STEP in months}
-        if table.buckets > 1 and table.bucketed_by in rows.columns:
-            buckets = _distinct(rows, table.bucket())
-            parts = {part for part in parts if part // _BUCKET_STEP in buckets}
+        months = [_month_in(key) for key in table.dated_keys if key in rows.columns]
+        if table.dated_by in rows.columns:
+            months.append(_month_of(table.dated_by))
+        if not months:
+            return list(layout)
+        parts = _distinct(rows, months[0]) | {_IRREGULAR_MONTH}
         return [folder for folder, part in layout.items() if part is None or part in parts]
 
     @staticmethod
@@ -267,10 +284,26 @@ class Store:
         return f"{self.root}/{name}/_notes/{number:09d}.json"
 
 
+def _parquet_options(table: Table) -> dict[str, Any]:
+    if not table.sorted_by:
+        return {}
+    return {
+        "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+        "parquet.page.row.count.limit": PAGE_ROWS,
+        "parquet.bloom.filter.max.bytes": _BLOOM_FILTER_BYTES,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        **{f"parquet.bloom.filter.enabled#{name}": True for name in table.sorted_by},
+    }
+
+
 def _month_in(key: str) -> Column:
     month = F.regexp_extract(key, _MONTH_IN_KEY, 0).try_cast("int")
     return F.coalesce(month, F.lit(_IRREGULAR_MONTH))
 
 
+def _month_of(day: str) -> Column:
+    return F.expr(f"100 * year({day}) + month({day})")
+
+
 def _distinct(rows: DataFrame, number: Column) -> set[int]:
     return set(rows.agg(F.collect_set(number)).first()[0])

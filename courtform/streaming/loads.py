@@ -1,22 +1,20 @@
 """Streams of loaded games and player lines, and the tables that follow from them."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
-
-from courtform.jobs.features import update_features
-from courtform.jobs.merge import Backlog, merge_latest, replace_keys, stored_rows
-from courtform.jobs.tables import CHANGED_GAMES, GAMES, PLAYER_BOX
-from courtform.operators.frames import stack
-from courtform.operators.lookup import Lookup
-from courtform.plans import form
+
+from courtform.jobs.features import take_in_loads
+from courtform.jobs.ingest import merge_loads
+from courtform.jobs.live_form import take_in_results
+from courtform.jobs.merge import Backlog, replace_keys, stored_rows
+from courtform.jobs.tables import PLAYER_BOX
 from courtform.plans.audits import load_counts
-from courtform.plans.team_games import appearances, lineup_stats, team_perspective
-from courtform.schemas import DATE, DOUBLE, INT, LONG, TEXT, average_columns, typed_schema
-from courtform.sources.scratch import materialize
+from courtform.plans.raw import RawTables
+from courtform.plans.team_games import lineup_stats
+from courtform.schemas import DATE, DOUBLE, LONG, TEXT, typed_schema
 from courtform.sources.store import Store, Table
 from courtform.streaming.runner import start, start_batches
 
@@ -32,18 +30,7 @@ LINEUPS = Table(
     key=("game_key", "h_or_a"),
     dated_by="game_date",
     dated_keys=("game_key",),
-)
-LIVE_FORM = Table(
-    "live_team_form",
-    typed_schema(
-        team=TEXT,
-        games_played=LONG,
-        last_game_date=DATE,
-        streak_counter_is_win=INT,
-        **dict.fromkeys(average_columns(metrics=form.LIVE_METRICS), DOUBLE),
-        recent_games=ArrayType(form.RECENT_GAME),
-    ),
-    key=("team",),
+    sorted_by=("game_key",),
 )
 LOAD_COUNTS = Table(
     "load_counts",
@@ -58,21 +45,16 @@ LOAD_COUNTS = Table(
     key=("table_name", "load_date"),
 )
 
-# These two streams remember their own current rows, so they can run beside the feature stream.
+# This stream remembers its own current rows, so that it can run beside the feature stream.
 _LINEUP_PLAYERS = replace(PLAYER_BOX, name="lineup_players")
-_LIVE_GAMES = replace(GAMES, name="live_games")
 _CHANGED_LINEUPS = Table("changed_lineups", typed_schema(game_key=TEXT))
-_CHANGED_SIDES = Table("changed_sides", typed_schema(team=TEXT, game_date=DATE, game_key=TEXT))
 
 
 def maintain_players(
     store: Store, player_box: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the latest load of every player line."""
-
-    def apply(batch: DataFrame) -> None:
-        merge_latest(store, PLAYER_BOX, batch, note=Backlog(store, CHANGED_GAMES).add)
-
+    apply = partial(merge_loads, store, PLAYER_BOX)
     return start_batches(store, "players", every, apply, player_box)
 
 
@@ -80,12 +62,9 @@ def maintain_features(
     store: Store, games: DataFrame, player_box: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep both raw tables, the feature table and the team documents current."""
-    backlog = Backlog(store, CHANGED_GAMES)
 
     def apply(new_games: DataFrame, new_players: DataFrame) -> None:
-        merge_latest(store, GAMES, new_games, note=backlog.add)
-        merge_latest(store, PLAYER_BOX, new_players, note=backlog.add)
-        update_features(store)
+        take_in_loads(store, RawTables(new_games, new_players))
 
     return start_batches(store, "features", every, apply, games, player_box)
 
@@ -97,7 +76,9 @@ def maintain_lineups(
     backlog = Backlog(store, _CHANGED_LINEUPS)
 
     def apply(batch: DataFrame) -> None:
-        merge_latest(store, _LINEUP_PLAYERS, batch, note=backlog.add)
+        merge_loads(store, _LINEUP_PLAYERS, batch, _CHANGED_LINEUPS)
+        if backlog.is_clear():
+            return
         games = backlog.pending()
         players = stored_rows(store, _LINEUP_PLAYERS, games)
         replace_keys(store, LINEUPS, games, lineup_stats(players))
@@ -107,25 +88,8 @@ def maintain_lineups(
 
 
 def maintain_live_form(store: Store, games: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `LIVE_FORM` current for the teams whose games change.
-
-    A team goes on from its stored record if all changes lie after its last game. Only a late game
-    or a correction has its history read again.
-    """
-    backlog = Backlog(store, _CHANGED_SIDES)
-
-    def apply(batch: DataFrame) -> None:
-        merge_latest(store, _LIVE_GAMES, batch, note=lambda rows: backlog.add(appearances(rows)))
-        if (changed := backlog.pending()) is None:
-            current = store.read(_LIVE_GAMES)
-            teams, sides, timeline = None, team_perspective(current), form.team_timeline(current)
-        else:
-            sides = materialize(_sides_to_redo(store, changed))
-            teams, timeline = changed.select("team").distinct(), form.team_timeline(sides)
-        replace_keys(store, LIVE_FORM, teams, form.live_form(sides, timeline))
-        backlog.clear()
-
-    return start_batches(store, "live_form", every, apply, games)
+    """Keep each team's live form current, from results alone: see `jobs.live_form`."""
+    return start_batches(store, "live_form", every, partial(take_in_results, store), games)
 
 
 def count_loads(
@@ -135,24 +99,3 @@ def count_loads(
     totals = load_counts(games, player_box).writeStream.outputMode("complete")
     writer = totals.foreachBatch(lambda counts, _batch_id: store.replace(LOAD_COUNTS, counts))
     return start(writer, store, "load_counts", every)
-
-
-def _sides_to_redo(store: Store, changed: DataFrame) -> DataFrame:
-    """The fewest rows from which the live form of the teams of the ``changed`` sides follows."""
-    earliest = changed.groupBy("team").agg(F.expr("min(struct(game_date, game_key)) AS change"))
-    last_game = "struct(recent_games[0].game_date, recent_games[0].game_key)"
-    teams = materialize(
-        earliest.join(store.read(LIVE_FORM), "team", "left").withColumn(
-            "is_late", F.expr(f"recent_games IS NOT NULL AND change <= {last_game}")
-        )
-    )
-
-    def sides_of(chosen: DataFrame, games: DataFrame) -> DataFrame:
-        return Lookup(chosen.select("team"), ["team"]).join(team_perspective(games), "left_semi")
-
-    in_order, late = teams.where("NOT is_late"), teams.where("is_late")
-    new_games = stored_rows(store, _LIVE_GAMES, changed.select("game_key"))
-    parts = [form.continued_sides(in_order), sides_of(in_order, new_games)]
-    if not late.isEmpty():
-        parts.append(sides_of(late, store.read(_LIVE_GAMES)))
-    return stack(parts)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from courtform.jobs.merge import Backlog, merge_latest, replace_keys, stored_rows
+from courtform.jobs.merge import Backlog, merge_latest, replace_keys, scan, stored_rows
 from courtform.jobs.publish import UPCOMING_GAMES, export
 from courtform.jobs.tables import CHANGED_GAMES, GAMES, PLAYER_BOX, REJECTS
-from courtform.operators.frames import with_keys, without_keys
+from courtform.operators.frames import with_keys
 from courtform.plans import assembly, schedule
 from courtform.plans.box_scores import parse_box_fetches
 from courtform.plans.pages import FETCH_ORDER, current_pages
@@ -39,7 +39,8 @@ _GRID = ArrayType(ArrayType(TEXT))
 
 def _parsed_pages(name: str, **content: ArrayType) -> Table:
     fetch = {"page_path": TEXT, "succeeded": BOOLEAN, "fetched_at": TIMESTAMP, "fetch_id": LONG}
-    return Table(name, typed_schema(**fetch, **content), key=("page_path",), dated_by="fetched_at")
+    schema, key = typed_schema(**fetch, **content), ("page_path",)
+    return Table(name, schema, key, dated_by="fetched_at", sorted_by=key)
 
 
 _UPCOMING_PAGES = _parsed_pages("parsed_upcoming_pages", listings=_GRID)
@@ -79,14 +80,14 @@ def maintain_raw_tables(
     """
     backlog = Backlog(store, _RELISTED_GAMES)
 
-    def note_schedules(rivals: DataFrame) -> None:
-        backlog.add(_identified(schedule.finished(schedule.listings_of(rivals))))
-        current = materialize(current_pages(rivals))
+    def note_schedules(changes: DataFrame) -> None:
+        backlog.add(_identified(schedule.finished(schedule.listings_of(changes))))
+        current = materialize(current_pages(changes))
         listings = schedule.finished(schedule.listings_of(current))
         replace_keys(store, _LISTINGS, current.select("page_path"), listings)
 
-    def note_box_scores(rivals: DataFrame) -> None:
-        links = rivals.selectExpr("page_path AS box_score_url")
+    def note_box_scores(changes: DataFrame) -> None:
+        links = changes.selectExpr("page_path AS box_score_url")
         backlog.add(_identified(stored_rows(store, _LISTINGS, links)))
 
     def apply(new_schedules: DataFrame, new_boxes: DataFrame) -> None:
@@ -117,7 +118,7 @@ def maintain_schedule(
         start, end = schedule.upcoming_range(today(), days)
         coming = batch.where(schedule.page_covers(start, date.max))
         merge_latest(store, _UPCOMING_PAGES, schedule.current_schedules(coming), FETCH_ORDER)
-        pages = store.read(_UPCOMING_PAGES).where(schedule.page_covers(start, end))
+        pages = stored_rows(store, _UPCOMING_PAGES).where(schedule.page_covers(start, end))
         upcoming = schedule.announced(schedule.listings_of(pages), start, end)
         export(store, UPCOMING_GAMES, upcoming, "json", path=path)
 
@@ -131,18 +132,20 @@ def _identified(listings: DataFrame) -> DataFrame:
 
 def _reassemble(store: Store, relisted: DataFrame | None, now: datetime) -> None:
     """Replace all that is stored for the ``relisted`` games by what the current pages give."""
-    listings = with_keys(_identified(store.read(_LISTINGS, near=relisted)), relisted)
-    games = materialize(assembly.finished_games(listings))
+
+    def concerned(rows: DataFrame) -> DataFrame:
+        return with_keys(_identified(rows), relisted).drop("keyless_page")
+
+    games = materialize(assembly.finished_games(scan(store, _LISTINGS, relisted, concerned)))
     pages = stored_rows(store, _BOX_PAGES, assembly.linked_paths(games))
     linked = materialize(assembly.link_box_pages(games, pages))
-    keys, rejects = None, assembly.rejected(linked)
+    keys = rejected = None
     if relisted is not None:
         keys = relisted.select("game_key").dropna()
-        others = without_keys(_identified(store.read(REJECTS)), relisted)
-        rejects = rejects.unionByName(others.drop("keyless_page"))
+        rejected = scan(store, REJECTS, narrow=concerned).select(*REJECTS.key)
     Backlog(store, CHANGED_GAMES).add(games if keys is None else keys)
 
     game_rows, player_rows = assembly.stamped_rows(linked, now)
     replace_keys(store, GAMES, keys, game_rows)
     replace_keys(store, PLAYER_BOX, keys, player_rows)
-    store.replace(REJECTS, rejects)
+    replace_keys(store, REJECTS, rejected, assembly.rejected(linked))

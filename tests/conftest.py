@@ -1,7 +1,10 @@
 """The Spark session, stores and table folders that the tests share."""
 
 import os
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -81,7 +84,7 @@ def stop_at(monkeypatch) -> Callable[[str], None]:
         record = Store.record
 
         def stop_or_record(store: Store, recorded: str, value) -> None:
-            if recorded == name:
+            if recorded in (name, f"{name}/corrections"):
                 monkeypatch.setattr(Store, "record", record)
                 raise Stopped(name)
             record(store, recorded, value)
@@ -89,3 +92,34 @@ def stop_at(monkeypatch) -> Callable[[str], None]:
         monkeypatch.setattr(Store, "record", stop_or_record)
 
     return arrange
+
+
+@pytest.fixture
+def rows_written(monkeypatch) -> Counter:
+    """Counts the rows that are written to each table, its corrections included."""
+    counts, stage = Counter(), Store.stage
+
+    def counting(store: Store, table, rows):
+        layout, count = stage(store, table, rows)
+        if count:
+            counts[table.name.removesuffix("/corrections")] += count
+        return layout, count
+
+    monkeypatch.setattr(Store, "stage", counting)
+    return counts
+
+
+def spoil(paths: Iterable[str | Path]) -> Callable[[], None]:
+    """Make any read of these Parquet files or folders fail, until the result is called."""
+    local = [Path(unquote(urlparse(str(path)).path)) for path in paths]
+    files = [file for path in local for file in [path, *path.glob("*.parquet")] if file.is_file()]
+    assert files
+    originals = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+
+    def write(is_spoiled: bool = False) -> None:
+        for file, (content, written) in originals.items():
+            file.write_bytes(bytes(len(content)) if is_spoiled else content)
+            os.utime(file, ns=(written, written))
+
+    write(is_spoiled=True)
+    return write

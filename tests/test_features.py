@@ -1,6 +1,6 @@
 """Team form, and refreshing it without a rebuild."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from courtform import schemas
 from courtform.jobs import features, training
 from courtform.jobs.ingest import append_raw
-from courtform.jobs.tables import GAMES, PLAYER_BOX, team_docs_table, team_form_table
+from courtform.jobs.merge import stored_rows
+from courtform.jobs.tables import (
+    GAMES,
+    PLAYER_BOX,
+    document_log_table,
+    snapshot_table,
+    team_docs_table,
+    team_form_table,
+)
 from courtform.operators.checks import DataQualityError
 from courtform.plans import form, ratings, raw, refresh, team_games
 from courtform.sources.store import Store
@@ -18,6 +26,7 @@ from tests.samples import RELOADED, corrections, frame, game, league, line, line
 
 WINDOW = 3
 FORM = team_form_table(WINDOW)
+LOG = document_log_table(WINDOW)
 
 
 def tables(spark, games, players):
@@ -38,7 +47,7 @@ def load(store: Store, games, players) -> None:
 
 def assert_equals_rebuild(store: Store, games, players) -> None:
     rebuilt = team_form(store.spark, games, players).toArrow()
-    assert_same_table(store.read(FORM), rebuilt)
+    assert_same_table(stored_rows(store, FORM), rebuilt)
     snapshot = form.team_snapshot(form.model_game(store.spark.createDataFrame(rebuilt)), WINDOW)
     assert_same_table(features.read_documents(store), form.team_documents(snapshot))
 
@@ -123,7 +132,9 @@ def test_a_refresh_continues_a_long_streak_and_leaves_earlier_months_alone(store
     assert dict(streaks.collect()) == {"Owls": 13, "Pikes": -13}
 
 
-@pytest.mark.parametrize("table", [FORM, team_docs_table(WINDOW)], ids=lambda t: t.name)
+@pytest.mark.parametrize(
+    "table", [FORM, LOG, team_docs_table(WINDOW), snapshot_table(WINDOW)], ids=lambda t: t.name
+)
 def test_a_stopped_refresh_is_completed_by_the_next(store, stop_at, table):
     games, players = league(6, size=60)
     load(store, games, players)
@@ -138,6 +149,11 @@ def test_a_stopped_refresh_is_completed_by_the_next(store, stop_at, table):
     assert features.read_features(store).count() > 0
     features.update_features(store)
     assert_equals_rebuild(store, [*games, renamed], players)
+    documents = features.read_documents(store)
+    first, second = (store.read(LOG).where(f"refresh_no {test} 1") for test in "=>")
+    assert_same_table(
+        second.select(documents.columns), documents.exceptAll(first.select(documents.columns))
+    )
 
 
 def test_builds_and_refreshes_can_be_repeated_on_the_same_loads(spark, store):
@@ -158,7 +174,8 @@ def test_another_window_leaves_documents_and_frozen_sets_as_they_were(spark, sto
     store.replace(documents, frame(spark, [folded], documents.schema))
     load(store, *league(8))
     features.update_features(store)
-    frozen, before = training.freeze_training_set(store, as_of).toArrow(), store.read(documents)
+    frozen = training.freeze_training_set(store, as_of).toArrow()
+    before = stored_rows(store, documents)
     assert frozen.num_rows > 0
 
     features.update_features(store, WINDOW)
@@ -168,27 +185,6 @@ def test_another_window_leaves_documents_and_frozen_sets_as_they_were(spark, sto
     assert_same_table(features.read_documents(store), before)
 
 
-def test_an_old_correction_leaves_most_files_of_many_leagues_alone(store, monkeypatch):
-    monkeypatch.setattr(features, "GAMES_PER_BUCKET", 25)
-    days = [date(2020, 1, 1) + timedelta(days=10 * number) for number in range(18)]
-    games = [
-        game(f"{name}{day:%Y%m%d}", day, f"{name} Owls", f"{name} Pikes", str(80 + 20 * (at % 2)))
-        for name in "ABCDEFGH"
-        for at, day in enumerate(days)
-    ]
-    players = [row for one in games for row in lineups(one)]
-    load(store, games, players)
-    features.update_features(store, WINDOW)
-    table = features.stored_form_table(store)
-    before = set(store.folders(table.name))
-
-    corrected = {**games[1], "home_pts": "1", "h_ff_pace": "7", "load_datetime": RELOADED}
-    load(store, [corrected], [])
-    features.update_features(store)
-    assert 0 < len(before - set(store.folders(table.name))) <= len(before) / 6
-    assert_same_table(store.read(table), team_form(store.spark, [*games, corrected], players))
-
-
 def test_a_team_that_meets_all_others_is_rated_in_several_tasks(spark, configure, monkeypatch):
     sides = [(2021, f"T{at}", "Tourists", at % 7) for at in range(60)]
     sides += [(season, other, team, -spread) for season, team, other, spread in sides]

@@ -7,16 +7,15 @@ import pytest
 from courtform import cli, schemas
 from courtform.jobs import backfill, daily, publish, training
 from courtform.jobs.ingest import Pages, append_batches, ingest
-from courtform.jobs.predictions import ANSWERS, FORECAST
+from courtform.jobs.merge import stored_rows
+from courtform.jobs.predictions import ANSWERS, FORECAST, GRADES
 from courtform.jobs.tables import GAMES, PLAYER_BOX, REJECTS, team_form_table
 from courtform.operators.checks import DataQualityError
-from courtform.plans.pages import files_holding
-from courtform.sources.inputs import Inputs
 from courtform.sources.store import Store
 from courtform.streaming.requests import SERVED_ANSWERS
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.conftest import Stopped
-from tests.samples import add_file, box_page, box_path, frame, game, listing, schedule_page
+from tests.samples import box_page, frame, game, listing, schedule_page
 
 RUN_AT = datetime(2021, 3, 10, 6)
 MISSED, LAST_LOADED = date(2021, 1, 5), date(2021, 1, 20)
@@ -53,11 +52,12 @@ def started(spark, store):
 
 
 def days_in(store, table) -> list[date]:
-    return sorted(row.game_date for row in store.read(table).collect())
+    return sorted(row.game_date for row in stored_rows(store, table).collect())
 
 
 def contents(store) -> list:
-    return [sorted(store.read(table).collect(), key=repr) for table in (GAMES, PLAYER_BOX, REJECTS)]
+    tables = GAMES, PLAYER_BOX, REJECTS
+    return [sorted(stored_rows(store, table).collect(), key=repr) for table in tables]
 
 
 def test_the_daily_load_runs_through_yesterday_and_can_be_repeated(started, pages):
@@ -75,10 +75,20 @@ def test_an_explicit_range_fills_gaps_and_clears_rejects(spark, started, pages):
     ingest(started, pages, RUN_AT)
     ingest(started, pages_with(spark, [MISSED, NEW, NO_PAGE]), RUN_AT, "2021-01-01", "2021-03-01")
     assert days_in(started, GAMES) == [MISSED, LAST_LOADED, NEW, NO_PAGE, YESTERDAY]
-    assert started.read(PLAYER_BOX).count() == 48
+    assert stored_rows(started, PLAYER_BOX).count() == 48
     assert days_in(started, REJECTS) == []
 
 
+def test_a_reloaded_game_is_written_as_a_correction(started, pages, rows_written):
+    ingest(started, pages, RUN_AT)
+    files, later = started.folders(GAMES.name), RUN_AT.replace(hour=9)
+    rows_written.clear()
+    report = ingest(started, pages, later, NEW, NEW)
+    assert (report.games, report.player_rows) == (1, 12) and started.folders(GAMES.name) == files
+    assert (rows_written[GAMES.name], rows_written[PLAYER_BOX.name]) == (2, 24)
+    assert stored_rows(started, GAMES, report.game_keys).first().load_datetime == later
+
+
 def test_a_stop_between_the_two_appends_loses_no_player_rows(started, pages, stop_at):
     stop_at(PLAYER_BOX.name)
     with pytest.raises(Stopped):
@@ -86,7 +96,7 @@ def test_a_stop_between_the_two_appends_loses_no_player_rows(started, pages, sto
     assert YESTERDAY in days_in(started, GAMES)
     ingest(started, pages, RUN_AT)
     assert days_in(started, GAMES) == [LAST_LOADED, NEW, YESTERDAY]
-    assert started.read(PLAYER_BOX).count() == 24
+    assert stored_rows(started, PLAYER_BOX).count() == 24
 
 
 def test_an_empty_games_table_needs_a_start_date(store, pages):
@@ -148,22 +158,6 @@ def test_a_backfill_stopped_in_its_third_month_keeps_the_first_two(spark, store,
     assert days_in(store, GAMES) == days and finished < set(store.folders(PLAYER_BOX.name))
 
 
-def test_only_files_with_wanted_pages_are_read_for_their_html(spark, tmp_path):
-    days = [date(2021, 1, day) for day in range(1, 13)]
-    boxes = [box_page(day, "AAA", "BBB") for day in days]
-    for number in range(4):
-        add_file(tmp_path / "an archive", "box_pages", boxes[number::4])
-    archive = Inputs(spark, str(tmp_path / "an archive")).read("box_pages")
-    wanted = frame(spark, [(box_path(day, "BBB"),) for day in days[::11]], "page_path string")
-    holding = files_holding(archive, wanted)
-
-    # Reading either of the other files would now fail.
-    for other in sorted((tmp_path / "an archive/box_pages.parquet").iterdir())[1:3]:
-        other.write_bytes(bytes(other.stat().st_size))
-    expected = [(page["html"],) for page in boxes[::4] + boxes[3::4]]
-    assert_same_rows(holding.select("html").collect(), expected)
-
-
 def test_batches_with_other_columns_are_appended_by_name(spark, store):
     long_game = game("B", NEW, "Owls", "Pikes", h_g5_score="9")
     regular = frame(spark, [game("A", NEW, "Owls", "Pikes")], GAMES.schema).drop("h_g5_score")
@@ -236,6 +230,16 @@ def test_an_installation_can_be_run_from_the_command_line(spark, store, tiny_dir
     published = spark.read.json(store.published(ANSWERS), SERVED_ANSWERS.schema)
     assert_same_table(store.read(SERVED_ANSWERS), published)
 
+    run("grade")
+    assert store.read(GRADES).count() == published.where("status = 'ok'").count()
+    run("take")
+    run("audit", "--to", f"{tmp_path}/audit")
+    audit = spark.read.parquet(f"{tmp_path}/audit").groupBy("change_kind").count()
+    assert audit.collect() == [("unchanged", sizes[1])]
+    run("unused", "--to", f"{tmp_path}/unused")
+    unused = {row.table_name for row in spark.read.csv(f"{tmp_path}/unused", header=True).collect()}
+    assert PLAYER_BOX.name in unused and "models/forest" not in unused
+
     run("query", "publish_upcoming_games", "--to", f"{tmp_path}/games", today=date(2021, 2, 1))
     games = spark.read.parquet(f"{tmp_path}/games").collect()
     assert games and all(row.game_date.startswith("2021-02") for row in games)

@@ -7,9 +7,10 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from courtform.jobs import training as jobs
+from courtform.jobs.merge import stored_rows
 from courtform.models import catalog, evaluation, trees
 from courtform.models.linear import Moments
-from courtform.plans.training import split_by_day
+from courtform.plans.training import day_fold, split_by_day
 from courtform.queries import daily, modelling, profiling, scoring
 from courtform.queries.dataset import TODAY, Dataset
 from courtform.queries.sql import statement
@@ -193,18 +194,36 @@ def test_the_search_is_accurate_and_blind_to_test_days(store, many_rows):
     train, test = train_and_test(jobs.tune_regressor(store, many_rows, INPUTS))
     linear = (test.spread - least_squares(train, test)).abs().mean()
     assert (test.spread - test.predicted_spread).abs().mean() <= 1.02 * linear
-    results = store.read(jobs.SEARCH_RESULTS).orderBy("validation_mae").collect()
+    results = stored_rows(store, jobs.SEARCH_RESULTS).orderBy("validation_mae").collect()
     assert len(results) >= 3 and results[0].is_chosen
     assert set(test.chosen_model) == {results[0].candidate}
 
     distorted = many_rows.withColumn("spread", F.expr("if(data_split = 'test', 500, spread)"))
     jobs.tune_regressor(store, distorted.repartition(5), INPUTS)
-    assert_same_rows(store.read(jobs.SEARCH_RESULTS).collect(), results)
+    assert_same_rows(stored_rows(store, jobs.SEARCH_RESULTS).collect(), results)
 
 
 def test_the_search_prefers_trees_where_the_spread_is_not_linear(many_rows):
     bent = many_rows.withColumn("spread", F.expr("if(abs(incoming_is_win_streak) > 2, 20, -20)"))
-    assert evaluation.search_regressors(bent, INPUTS[:3]).description == "random forest"
+    assert evaluation.search_regressors(bent, INPUTS[:3]).description in map(str, trees.FORESTS)
+
+
+def test_candidates_are_validated_on_whole_days_and_the_best_forest_is_served(store, many_rows):
+    train = evaluation.train_rows(many_rows)
+    errors = evaluation.search_regressors(train, INPUTS).errors
+    known = train.withColumn("fold", day_fold(evaluation.FOLDS, "validation")).toPandas()
+    by_fold = [
+        (held_out.spread - least_squares(known[known.fold != fold], held_out)).abs().mean()
+        for fold, held_out in known.groupby("fold")
+    ]
+    assert known.groupby("game_date").fold.nunique().max() == 1
+    assert errors["least squares"] == pytest.approx(np.mean(by_fold))
+    assert len({errors[str(forest)] for forest in trees.FORESTS}) == len(trees.FORESTS)
+
+    jobs.train_forest(store, many_rows.drop("data_split"), INPUTS)
+    saved = catalog.load_model(store, jobs.NONLINEAR_MODEL)
+    best = min(trees.FORESTS, key=lambda forest: errors[str(forest)])
+    assert (saved.ensemble.getMaxDepth(), saved.training_rows) == (best.depth, many_rows.count())
 
 
 def test_intervals_hold_four_in_five_held_out_spreads(many_rows):

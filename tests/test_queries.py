@@ -47,6 +47,7 @@ STATEMENTS = {
     features.refresh_worklist: "refresh_worklist",
     features.team_snapshot: "team_snapshot",
     features.upsert_team_docs: "upserted_team_docs",
+    features.team_doc_changes: "logged_documents",
     features.recency_rank: "recency_rank",
     features.feature_coverage: "feature_coverage",
     features.player_form: "player_form",
@@ -66,6 +67,7 @@ STATEMENTS = {
     loading.page_manifest: "page_manifest",
     loading.month_chunks: "month_chunks",
     modelling.training_set: "training_set",
+    modelling.audit_training_set: "training_set_changes",
     profiling.describe_numbers: "number_summaries",
     profiling.describe_text: "text_summaries",
     profiling.null_profile: "null_profile",
@@ -95,6 +97,7 @@ STATEMENTS = {
     scoring.predict_all_pairings: "pairing_predictions",
     scoring.replay_matchups: "replayed_answers",
     scoring.backtest_stored_models: "model_errors",
+    scoring.grade_served_predictions: "graded_answers",
     streams.stream_ingest: "assembled_games_with_counts",
     streams.stream_upcoming_games: "upcoming_games",
     streams.stream_model_game: "model_game",

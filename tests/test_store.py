@@ -106,7 +106,7 @@ def test_dated_keys_are_sought_in_their_own_month_and_among_irregular_rows(spark
     for load, day in enumerate([MARCH, FEBRUARY, JANUARY], 2):
         moved = (rows[0][0], day, "moved", load)
         merge_latest(store, table, frame(spark, [moved], SCHEMA))
-        assert_same_rows(store.read(table).collect(), [moved, *rows[1:]])
+        assert_same_rows(stored_rows(store, table).collect(), [moved, *rows[1:]])
         assert set(others) < set(store.folders(table.name))
 
 
@@ -115,7 +115,7 @@ def test_merging_ignores_older_loads_and_can_be_repeated(spark, filled):
     january = filled.folders(TABLE.name)[0]
     for _ in range(2):
         merge_latest(filled, TABLE, frame(spark, batch, SCHEMA))
-        assert_same_rows(filled.read(TABLE).collect(), [*ROWS, batch[2]])
+        assert_same_rows(stored_rows(filled, TABLE).collect(), [*ROWS, batch[2]])
     assert january in filled.folders(TABLE.name)
 
 
@@ -142,7 +142,7 @@ def test_replacing_keys_can_remove_rows_and_matches_null(spark, filled):
     filled.append(TABLE, frame(spark, [("c", MARCH, None, 1)], SCHEMA))
     values = frame(spark, zip(["x", None]), "value string")
     replace_keys(filled, TABLE, values, frame(spark, [], SCHEMA))
-    assert filled.read(TABLE).collect() == ROWS[1:]
+    assert stored_rows(filled, TABLE).collect() == ROWS[1:]
 
 
 def test_a_working_copy_leaves_its_source_alone(spark, store, tmp_path):

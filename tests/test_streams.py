@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from courtform.jobs import features
+from courtform.jobs.live_form import LIVE_FORM
+from courtform.jobs.merge import stored_rows
 from courtform.jobs.publish import UPCOMING_GAMES, published_schedule
 from courtform.jobs.tables import GAMES, PLAYER_BOX, REJECTS, team_docs_table
 from courtform.models.catalog import import_models
@@ -103,7 +105,7 @@ def test_current_players(store, inputs, consume):
         return loads.maintain_players(store, inputs.stream("player_box"))
 
     whole = consume(start, load_deliveries(1), PLAYER_BOX.name)
-    assert_same_table(store.read(PLAYER_BOX), whole.raw.players)
+    assert_same_table(stored_rows(store, PLAYER_BOX), whole.raw.players)
 
 
 def test_lineups(store, inputs, consume):
@@ -111,7 +113,7 @@ def test_lineups(store, inputs, consume):
         return loads.maintain_lineups(store, inputs.stream("player_box"))
 
     whole = consume(start, load_deliveries(2), loads.LINEUPS.name)
-    assert_same_table(store.read(loads.LINEUPS), team_games.lineup_stats(whole.raw.players))
+    assert_same_table(stored_rows(store, loads.LINEUPS), team_games.lineup_stats(whole.raw.players))
 
 
 def test_live_form_forgets_a_team_whose_only_game_is_corrected(store, inputs, consume):
@@ -121,9 +123,9 @@ def test_live_form_forgets_a_team_whose_only_game_is_corrected(store, inputs, co
     deliveries = load_deliveries(3)
     mistaken = {**deliveries[1]["games"][0], "home_team_name": "Typo"}
     deliveries[0]["games"].append({**mistaken, "load_datetime": datetime(2020, 1, 1)})
-    whole = consume(start, deliveries, loads.LIVE_FORM.name)
-    expected = form.live_form(whole.perspective, whole.timeline)
-    assert_same_table(store.read(loads.LIVE_FORM), expected)
+    whole = consume(start, deliveries, LIVE_FORM.name)
+    expected = form.latest_month(form.monthly_form(whole.perspective, whole.timeline))
+    assert_same_table(stored_rows(store, LIVE_FORM), expected)
 
 
 def test_games_in_order_continue_from_the_stored_live_form(store, inputs, consume, monkeypatch):
@@ -136,15 +138,16 @@ def test_games_in_order_continue_from_the_stored_live_form(store, inputs, consum
         for at, day in enumerate(days)
     ]
     games[-1]["visitor_team_name"] = "Newcomers"
-    sizes, compute = [], form.live_form
+    sizes, compute = [], form.monthly_form
     monkeypatch.setattr(
-        form, "live_form", lambda sides, cuts: sizes.append(sides.count()) or compute(sides, cuts)
+        form, "monthly_form", lambda rows, cuts: sizes.append(rows.count()) or compute(rows, cuts)
     )
     deliveries = [{"games": games[:98], "player_box": []}, {"games": games[98:]}]
-    whole = consume(start, deliveries, loads.LIVE_FORM.name)
+    whole = consume(start, deliveries, LIVE_FORM.name)
     # The last 20 games of the Tourists, all 14 of their guest, and the four new sides.
     assert sizes[-1] == 20 + 14 + 4
-    assert_same_table(store.read(loads.LIVE_FORM), compute(whole.perspective, whole.timeline))
+    expected = form.latest_month(compute(whole.perspective, whole.timeline))
+    assert_same_table(stored_rows(store, LIVE_FORM), expected)
 
 
 def test_features_and_documents(store, inputs, consume):
@@ -174,12 +177,13 @@ def test_raw_tables_follow_the_current_pages(store, inputs, consume):
         return pages.maintain_raw_tables(store, *fetches)
 
     linked = consume(start, page_deliveries(), PLAYER_BOX.name).linked_games
-    games = store.read(GAMES).drop("load_datetime")
+    games = stored_rows(store, GAMES).drop("load_datetime")
     points = {row.game_date.day: row.home_pts for row in games.collect()}
     assert points == {11: "101", 12: "101", 15: "55"}
     assert_same_table(games, assembly.game_rows(linked).drop("box_fetch_id"))
-    assert_same_table(store.read(PLAYER_BOX).drop("load_datetime"), assembly.player_rows(linked))
-    assert_same_table(store.read(REJECTS), assembly.rejected(linked))
+    players = stored_rows(store, PLAYER_BOX).drop("load_datetime")
+    assert_same_table(players, assembly.player_rows(linked))
+    assert_same_table(stored_rows(store, REJECTS), assembly.rejected(linked))
 
 
 def test_streamed_pages_leave_games_from_other_loads_alone(spark, store, inputs, tmp_path):
@@ -188,7 +192,8 @@ def test_streamed_pages_leave_games_from_other_loads_alone(spark, store, inputs,
         add_file(tmp_path / "arrivals", table, rows)
     fetches = inputs.stream("schedule_pages"), inputs.stream("box_pages")
     pages.maintain_raw_tables(store, *fetches).awaitTermination()
-    assert sorted(row.game_date.day for row in store.read(GAMES).collect()) == [1, 13, 14, 15]
+    days = [row.game_date.day for row in stored_rows(store, GAMES).collect()]
+    assert sorted(days) == [1, 13, 14, 15]
 
 
 def test_the_published_schedule_follows_the_current_pages(store, inputs, consume, tmp_path):
