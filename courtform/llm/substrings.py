@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -64,8 +64,9 @@ def remove_repeats(
         batch = pa.record_batch({"text": texts, "marks": marks})
         return pa.concat_arrays([_cut(part, window) for part in small_batches([batch])])
 
-    name = spare_name(documents, "marks")
-    marked = _with_marks(documents, repeated_windows(documents, window, first_length), name, "left")
+    name, key = spare_name(documents, "marks"), _narrowest_key(documents)
+    marks = _repeated_windows(documents, key, window, first_length)
+    marked = _with_marks(documents, key, marks, name, "left")
     done = F.col(name)
     results = {field: done[field] for field in ("n_words", "n_removed", "removed")}
     text = F.coalesce(done["text"].cast("string"), "text")
@@ -73,40 +74,50 @@ def remove_repeats(
     return applied.withColumns({"text": text, **results}).drop(name)
 
 
-def repeated_windows(documents: DataFrame, window: int, first_length: int) -> DataFrame:
-    """The ``row_key`` of each document with windows that an earlier one has, and their ``marks``.
+def doubled_lengths(first_length: int, window: int) -> list[int]:
+    """The words of a core at each level. The last extension stops at the full window."""
+    if min(first_length, window) < 1:
+        raise ValueError("a window needs at least one word")
+    lengths = [min(first_length, window)]
+    while lengths[-1] < window:
+        lengths.append(min(2 * lengths[-1], window))
+    return lengths
+
+
+def _narrowest_key(documents: DataFrame) -> Column:
+    """`row_key`, without the hash of the text if the ids alone tell all rows apart.
+
+    Every lookup carries its document's key, and a hash cannot be compressed.
+    """
+    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return row_key().withField("text_hash", F.lit(0).cast("long"))
+    return row_key()
+
+
+def _repeated_windows(documents: DataFrame, key: Column, window: int, first: int) -> DataFrame:
+    """The ``key`` of each document with windows that an earlier one has, and their marks.
 
     After the first level, only the documents with a surviving window are read.
     """
-    lengths = doubled_lengths(first_length, window)
+    lengths = doubled_lengths(first, window)
     texts = documents.select("doc_id", whole_text().alias("text"))
-    marks = _survivors(texts, lengths[:1], window)
+    marks = _survivors(texts, key, lengths[:1], window)
     for level in range(2, len(lengths) + 1):
         if marks.isEmpty():
             break
-        texts = _with_marks(texts.drop("marks"), marks, "marks", "inner")
+        texts = _with_marks(texts.drop("marks"), key, marks, "marks", "inner")
         if level < len(lengths):
             texts = materialize(texts)
-        marks = _survivors(texts, lengths[:level], window)
+        marks = _survivors(texts, key, lengths[:level], window)
     return marks
 
 
-def doubled_lengths(first_length: int, window: int) -> list[int]:
-    """The words of a core at each level. The last extension stops at the full window."""
-    if min(first_length, window) < 1:
-        raise ValueError("a window needs at least one word")
-    lengths = [min(first_length, window)]
-    while lengths[-1] < window:
-        lengths.append(min(2 * lengths[-1], window))
-    return lengths
-
-
-def _survivors(texts: DataFrame, lengths: Sequence[int], window: int) -> DataFrame:
+def _survivors(texts: DataFrame, key: Column, lengths: Sequence[int], window: int) -> DataFrame:
     """Mark the windows whose core, grown to the last of ``lengths``, is in another document too.
 
     At full length that document must be an earlier one. Until then the first holder goes on too.
     """
-    keyed = texts.withColumn("key", row_key()).drop("doc_id").select("key.*", "*").drop("key")
+    keyed = texts.withColumn("key", key).drop("doc_id").select("key.*", "*").drop("key")
     lookups = keyed.mapInArrow(partial(_lookups, lengths=lengths, window=window), _LOOKUPS)
     same_core = Window.partitionBy("high", "low")
     holder = F.dense_rank().over(same_core.orderBy(F.asc_nulls_last("doc_id"), "text_hash"))
@@ -125,17 +136,17 @@ def _survivors(texts: DataFrame, lengths: Sequence[int], window: int) -> DataFra
     return materialize(gathered.selectExpr("row_key", "struct(marks.block, marks.bits) AS marks"))
 
 
-def _with_marks(documents: DataFrame, marks: DataFrame, name: str, how: str) -> DataFrame:
+def _with_marks(rows: DataFrame, key: Column, marks: DataFrame, name: str, how: str) -> DataFrame:
     """Add the marks as column ``name``. Texts stay where they are unless the marks are too many.
 
     Marks are stored, so adaptive execution can split a much repeated row in the shuffled join.
     """
-    key = spare_name(documents, "row_key")
+    by = spare_name(rows, "row_key")
     size = F.sum(_MARKED_DOCUMENT_BYTES + _BLOCK_BYTES * F.size("marks.bits").cast("long"))
-    other = marks.toDF(key, name)
+    other = marks.toDF(by, name)
     if (marks.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         other = F.broadcast(other)
-    return documents.withColumn(key, row_key()).join(other, key, how).drop(key)
+    return rows.withColumn(by, key).join(other, by, how).drop(by)
 
 
 def _lookups(
@@ -166,7 +177,7 @@ def _lookups(
         heads = np.flatnonzero(np.diff([rows, block, asked], prepend=-1).any(axis=0))
         follows, core = asked[heads] < 0, core[heads]
         doc_id, text_hash = batch.select(["doc_id", "text_hash"]).take(rows[heads]).columns
-        own_key = np.stack([text_hash.to_numpy(), doc_id.fill_null(0).to_numpy() + block[heads]])
+        own_key = np.stack([text_hash.to_numpy() ^ doc_id.fill_null(0).to_numpy(), block[heads]])
         high, low = np.where(follows, own_key, digests[core].T)
         yield pa.record_batch(
             {

@@ -108,8 +108,9 @@ def test_odd_rows_are_ranked_as_by_a_loop(spark, top):
 
 
 def test_stray_bytes_stay_apart(spark):
-    texts = [b"a\xff b"] * 2 + [b"a\xfe b"] * 3
-    rows = table(spark, [(1, text, "en") for text in texts], "doc_id long, text binary, lang string")
+    # Made up for the test: texts that are not valid UTF-8.
+    texts = [(1, b"a\xff b", "en")] * 2 + [(2, b"a\xfe b", "en")] * 3
+    rows = table(spark, texts, "doc_id long, text binary, lang string")
     found = find_collocations(rows.withColumn("text", F.col("text").cast("string")), min_count=2)
     assert dict(found.selectExpr("hex(phrase)", "a").collect()) == {"61FF2062": 2, "61FE2062": 3}
 

@@ -88,9 +88,9 @@ def test_odd_rows_with_either_join(spark, configure, monkeypatch, broadcast_byte
 def test_the_search_ends_when_no_window_survives(spark, monkeypatch):
     levels, search = [], substrings._survivors
 
-    def noting(texts, lengths, window):
+    def noting(texts, key, lengths, window):
         levels.append((lengths[-1], texts.count()))
-        return search(texts, lengths, window)
+        return search(texts, key, lengths, window)
 
     monkeypatch.setattr(substrings, "_survivors", noting)
     unrelated = [(at, prose(at, 100)) for at in range(10)]
