@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from courtform.jobs.merge import Backlog, merge_latest, replace_keys, scan, stored_rows
 from courtform.jobs.tables import GAMES
 from courtform.operators.changes import IS_NEW, differences
-from courtform.operators.frames import stack
+from courtform.operators.frames import stack, with_keys
 from courtform.operators.lookup import Lookup
 from courtform.operators.skipping import may_be_among
 from courtform.plans import form
@@ -86,7 +86,8 @@ def _replay(store: Store, changed: DataFrame) -> None:
         )
     )
     plans = Lookup(teams.select("team", "since", "is_late"), ["team"])
-    arrived = team_perspective(stored_rows(store, LIVE_GAMES, changed.select("game_key")))
+    both_sides = team_perspective(stored_rows(store, LIVE_GAMES, changed.select("game_key")))
+    arrived = with_keys(both_sides, changed.select("team", "game_key"))
     parts = [
         form.continued_sides(teams.where("NOT is_late")),
         plans.join(arrived, "inner").where("NOT is_late"),
