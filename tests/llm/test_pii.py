@@ -146,7 +146,7 @@ def test_sentences_written_by_hand(spark, detector):
     }
     precision, recall = (len(wanted & found) / len(spans) for spans in (found, wanted))
     print(f"precision {precision:.2f} of {len(found)}, recall {recall:.2f} of {len(wanted)}")
-    assert precision >= 0.5 and recall >= 0.5
+    assert precision >= 0.8 and recall >= 0.8
 
 
 def test_trees_give_the_same_margins_in_sql(spark, detector):
