@@ -13,14 +13,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtform.operators.changes import IS_NEW, REVISION, Changes, corrected, differences, winning
 from courtform.operators.frames import aligned, with_keys
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
-from courtform.operators.skipping import may_be_among
+from courtform.operators.skipping import is_among, may_be_among, sparse_groups
 from courtform.schemas import BOOLEAN, LONG
 from courtform.sources.scratch import materialize, scratch_scope
 from courtform.sources.store import Store, Table
@@ -37,16 +37,26 @@ MAX_CORRECTION_FOLDERS = 32
 def stored_rows(store: Store, table: Table, keys: DataFrame | None = None) -> DataFrame:
     """The table's current rows, or those that match a row of ``keys`` in all its columns.
 
-    Months that cannot hold such rows are not opened. For a few keys, most row groups of the other
-    months are skipped as well.
+    Months that cannot hold such rows are not opened, and most row groups are skipped in those with
+    few keys. A day of many new games and a few old corrections thus reads one month in full.
     """
     if keys is None:
         return scan(store, table)
-    sought = [name for name in table.sorted_by if name in keys.columns]
-    may_match = F.lit(True)
+
+    def matching(some: DataFrame, may_match: Column) -> DataFrame:
+        return scan(store, table, some, lambda rows: with_keys(rows.where(may_match), some))
+
+    sought = next((name for name in table.sorted_by if name in keys.columns), None)
     if sought and not is_blank(store, table):
-        may_match = may_be_among(keys.select(sought[0]), sought[0])
-    return scan(store, table, keys, lambda rows: with_keys(rows.where(may_match), keys))
+        if (is_listed := is_among(keys.select(sought), sought)) is not None:
+            return matching(keys, is_listed)
+        month = table.month_of(keys)
+        if month is not None and (quiet_months := sparse_groups(keys, month, sought)):
+            is_quiet = month.isin(quiet_months)
+            few, many = keys.where(is_quiet), keys.where(~is_quiet)
+            skipping = matching(few, may_be_among(few.select(sought), sought))
+            return skipping.union(matching(many, F.lit(True)))
+    return matching(keys, F.lit(True))
 
 
 def scan(

@@ -4,6 +4,8 @@ A join tells the scan nothing. A list of values is pushed down, and the reader c
 statistics, dictionaries and Bloom filters of each row group and page before it reads any rows.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,31 @@ MAX_LISTED_VALUES = 1_000
 _MAX_VALUE_BYTES = 1_000
 
 
-def may_be_among(values: DataFrame, *columns: str) -> Column:
-    """True at least where one of the text ``columns`` holds one of the single column of ``values``.
+def is_among(values: DataFrame, *columns: str) -> Column | None:
+    """Whether one of the text ``columns`` holds one of the single column of ``values``.
 
-    With a null, a very long value or too many it is true everywhere, so an exact join must follow.
+    None if the values cannot be listed: there are too many, or one is null or very long.
     """
     # As text, the list reaches Spark in one call. In hexadecimal, no value needs quoting.
     digits = F.when(F.octet_length(values[0]) <= _MAX_VALUE_BYTES, F.hex(values[0]))
     listed = [value for (value,) in values.select(digits).distinct().take(MAX_LISTED_VALUES + 1)]
     if len(listed) > MAX_LISTED_VALUES or None in listed:
-        return F.lit(True)
+        return None
     if not listed:
         return F.lit(False)
     literals = ", ".join(f"string(X'{value}')" for value in sorted(listed))
     return F.expr(" OR ".join(f"{column} IN ({literals})" for column in columns))
+
+
+def may_be_among(values: DataFrame, *columns: str) -> Column:
+    """`is_among` if possible and else true everywhere, to go in front of an exact join."""
+    condition = is_among(values, *columns)
+    return F.lit(True) if condition is None else condition
+
+
+def sparse_groups(rows: DataFrame, group: Column, column: str) -> list:
+    """The groups with the fewest values of ``column``, as many as can be listed together."""
+    sizes = rows.groupBy(group.alias("group")).agg(F.count_distinct(column).alias("size"))
+    smallest = sizes.sort("size", "group").take(MAX_LISTED_VALUES)
+    totals = accumulate(row.size for row in smallest)
+    return [row.group for row, total in zip(smallest, totals) if total <= MAX_LISTED_VALUES]

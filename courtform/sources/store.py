@@ -82,6 +82,13 @@ class Table:
             month = F.when(other == month, month).otherwise(_IRREGULAR_MONTH)
         return month
 
+    def month_of(self, rows: DataFrame) -> Column | None:
+        """The month in which stored rows lie that match ``rows``, if their columns tell."""
+        months = [_month_in(key) for key in self.dated_keys if key in rows.columns]
+        if self.dated_by in rows.columns:
+            months.append(_month_of(self.dated_by))
+        return next(iter(months), None)
+
     def never_null(self) -> list[str]:
         """The columns in which a null fails a write."""
         return sorted({*self.required, *self.key, self.dated_by} - {None})
@@ -176,10 +183,11 @@ class Store:
 
         With ``near``, parts are left out that cannot hold those rows' dated keys, or else dates.
         """
-        layout = self._layout(table)
-        if near is None or len(set(layout.values())) < 2:
+        layout, month = self._layout(table), None if near is None else table.month_of(near)
+        if month is None or len(set(layout.values())) < 2:
             return self._scan(table, list(layout))
-        return self._scan(table, self._folders_near(table, layout, near))
+        parts = _distinct(near, month) | {_IRREGULAR_MONTH, None}
+        return self._scan(table, [folder for folder, part in layout.items() if part in parts])
 
     def read_added(self, table: Table, version: int) -> DataFrame:
         """The rows in the folders that the table has gained since an earlier `version` of it."""
@@ -251,16 +259,6 @@ class Store:
             return {f"{folder}/{_PART}={part}": int(part) for part in parts}, count
         return {folder: None} if count else {}, count
 
-    @staticmethod
-    def _folders_near(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
-        months = [_month_in(key) for key in table.dated_keys if key in rows.columns]
-        if table.dated_by in rows.columns:
-            months.append(_month_of(table.dated_by))
-        if not months:
-            return list(layout)
-        parts = _distinct(rows, months[0]) | {_IRREGULAR_MONTH}
-        return [folder for folder, part in layout.items() if part is None or part in parts]
-
     @staticmethod
     def _folders_to_rewrite(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
         if all(part is None for part in layout.values()):

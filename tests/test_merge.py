@@ -147,22 +147,24 @@ def test_a_repeated_key_is_a_change_even_if_one_of_its_rows_stays(spark):
     assert_same_rows(differences(*states, ["key"]).collect(), expected)
 
 
-def test_a_few_games_skip_most_of_one_large_month_of_players(spark, store):
-    games = 4 * ROW_GROUP_ROWS // 20
-    key = f"format_string('G%05d-20210105', id * 7919 % {games})"
-    lines = spark.range(20 * games).selectExpr(
-        f"concat({key}, '|', id) AS player_stat_key",
-        f"{key} AS game_key",
-        "date '2021-01-05' AS game_date",
-    )
-    store.replace(PLAYER_BOX, lines)
-    raw = read_raw_tables(store)
-    for numbers, most in (([5, 9000, 19000], 6 * PAGE_ROWS), (range(100, 150), ROW_GROUP_ROWS / 2)):
-        changed = frame(spark, [(f"G{at:05d}-20210105",) for at in numbers], "game_key string")
-        _, players = raw.current_rows_of(changed)
-        assert len(players.collect()) == 20 * len(numbers)
-        files = len(store.read(PLAYER_BOX).inputFiles())
-        assert rows_scanned(players, PLAYER_BOX) <= min(files * most, ROW_GROUP_ROWS)
+def test_a_few_games_skip_most_of_one_large_month_of_players(spark, store, configure):
+    configure("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    games, new_games = 4 * ROW_GROUP_ROWS // 20, 2 * skipping.MAX_LISTED_VALUES
+
+    def lines(day: str, count: int, each: int) -> DataFrame:
+        key = f"format_string('G%05d-{day.replace('-', '')}', id * 7919 % {count})"
+        return spark.range(count * each).selectExpr(
+            f"{key} || id AS player_stat_key", f"{key} AS game_key", f"date '{day}' AS game_date"
+        )
+
+    store.append(PLAYER_BOX, lines("2021-01-05", games, 20))
+    store.append(PLAYER_BOX, lines("2021-03-09", new_games, 1))
+    today = [f"G{at:05d}-20210309" for at in range(new_games)]
+    for numbers, new in (([5, 9000, 18000], []), (range(100, 150), []), ([5, 18000], today)):
+        keys = [f"G{at:05d}-20210105" for at in numbers] + new
+        players = read_raw_tables(store, frame(spark, zip(keys), "game_key string")).players
+        assert len(players.collect()) == 20 * len(numbers) + len(new)
+        assert 0 < rows_scanned(players, PLAYER_BOX) - len(new) <= 3 * PAGE_ROWS
 
 
 @pytest.mark.parametrize("limit", [2, skipping.MAX_LISTED_VALUES])
