@@ -118,7 +118,9 @@ def _survivors(texts: DataFrame, key: Column, lengths: Sequence[int], window: in
     At full length that document must be an earlier one. Until then the first holder goes on too.
     """
     keyed = texts.withColumn("key", key).drop("doc_id").select("key.*", "*").drop("key")
-    lookups = keyed.mapInArrow(partial(_lookups, lengths=lengths, window=window), _LOOKUPS)
+    # Who asks depends on the batches, so a task that is run again must form the same ones.
+    in_order = keyed.sortWithinPartitions("doc_id", "text_hash")
+    lookups = in_order.mapInArrow(partial(_lookups, lengths=lengths, window=window), _LOOKUPS)
     same_core = Window.partitionBy("high", "low")
     holder = F.dense_rank().over(same_core.orderBy(F.asc_nulls_last("doc_id"), "text_hash"))
     numbered = lookups.withColumn("holder", holder)
