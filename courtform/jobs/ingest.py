@@ -3,11 +3,13 @@
 import logging
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -208,9 +210,14 @@ def append_batches(store: Store, table: Table, batches: Sequence[DataFrame]) ->
 
 
 def deduplicate_raw_tables(store: Store) -> None:
-    """Keep the latest load of every game and every player line."""
-    for table in (GAMES, PLAYER_BOX):
-        deduplicate(store, table)
+    """Keep the latest load of every game and every player line.
+
+    The tables are repaired side by side, so that the small one's steps leave no executors idle.
+    """
+    with ThreadPoolExecutor() as beside:
+        games = beside.submit(inheritable_thread_target(store.spark)(deduplicate), store, GAMES)
+        deduplicate(store, PLAYER_BOX)
+        games.result()
 
 
 @scratch_scope()
