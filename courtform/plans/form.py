@@ -112,10 +112,11 @@ def own_form(sides: DataFrame, timeline: Timeline, window: int = WINDOW) -> Data
     return timeline.scan(sides, compute, look_back=window, run_of="is_win", within=["has_lineups"])
 
 
-def with_opponent_form(both_sides: DataFrame, window: int = WINDOW) -> DataFrame:
+def with_opponent_form(both_sides: DataFrame, window: int = WINDOW, *kept: str) -> DataFrame:
     """Give each of a game's two `own_form` rows the other one's rest and streaks.
 
     A window over the two rows takes one shuffle, where a self-join would compute the form twice.
+    The result has the columns of `team_form`, and any that are to be ``kept``.
     """
     game = Window.partitionBy("game_key").orderBy("is_home_team")
     mirrored = F.struct(*MIRRORED_COLUMNS)
@@ -128,7 +129,7 @@ def with_opponent_form(both_sides: DataFrame, window: int = WINDOW) -> DataFrame
             **{f"{name}_opponent": F.col(f"_other.{name}") for name in MIRRORED_COLUMNS},
         }
     )
-    return linked.selectExpr(*team_form_schema(window).names)
+    return linked.selectExpr(*team_form_schema(window).names, *kept)
 
 
 def team_form(sides: DataFrame, timeline: Timeline, window: int = WINDOW) -> DataFrame:
