@@ -90,7 +90,7 @@ def train_forest(
     """Fit to all rows, and save, the best forest that `tune_regressor` tries. No rows save none."""
     forest = choose_forest(train_rows(split_by_day(training)), inputs)
     log.info("%s: chose a %s", name, forest)
-    if model := fit_spread_forest(training, inputs, forest):
+    if model := fit_spread_forest(training, inputs, **forest._asdict()):
         save_model(store, name, model)
 
 

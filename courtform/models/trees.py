@@ -65,12 +65,10 @@ def fit_win_classifier(
     return _fit(learner, rows, inputs)
 
 
-def fit_spread_forest(
-    rows: DataFrame, inputs: Sequence[str], forest: Forest = Forest()
-) -> TreeModel | None:
-    """A random forest for the spread; None without rows. All its trees share each pass."""
+def fit_spread_forest(rows: DataFrame, inputs: Sequence[str], **settings: int) -> TreeModel | None:
+    """A random forest for the spread, with any ``settings`` of a `Forest`; None without rows."""
     learner = RandomForestRegressor(labelCol=LABEL, seed=_SEED)
-    return _fit(learner.copy(_settings(learner, forest)), rows, inputs)
+    return _fit(learner.copy(_settings(learner, Forest(**settings))), rows, inputs)
 
 
 def cross_validate_forests(
