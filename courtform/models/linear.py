@@ -1,7 +1,7 @@
 """Least-squares models of the spread.
 
-Spark reduces the rows to their pairwise moments in one pass. These few hundred numbers determine
-the fit exactly, the filling of nulls with means included, and they add up across groups. So monthly
+Spark reduces the rows to their Gram matrix in one pass. These few hundred numbers determine the
+fit exactly, the filling of nulls with means included, and they add up across groups. So monthly
 refits, ridge penalties and a whole forward selection cost no further pass over the data.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.operators.frames import local_frame
-from courtform.operators.moments import pair_moments
+from courtform.operators.gram import Gram, grams_by_group
 from courtform.schemas import DOUBLE, LONG, TEXT, typed_schema
 
 LABEL = "spread"
@@ -57,25 +57,15 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Moments:
-    """What least squares needs to know of some rows. The label follows the inputs.
-
-    Entry ``[i, j]`` of a matrix covers the rows where columns i and j both have a value, and
-    ``means[i, j]`` is the mean of column i there.
-    """
+    """What least squares needs to know of some rows: the `Gram` of the inputs and the label."""
 
     inputs: Sequence[str]
-    counts: np.ndarray
-    means: np.ndarray
-    co_moments: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
+    gram: Gram
 
     @classmethod
     def empty(cls, inputs: Sequence[str]) -> Self:
         """The moments of no rows."""
-        size = len(inputs) + 1
-        counts, means, co_moments = np.zeros((3, size, size))
-        return cls(inputs, counts, means, co_moments, np.full(size, np.inf), np.full(size, -np.inf))
+        return cls(inputs, Gram.of(np.empty((len(inputs) + 1, 0))))
 
     @classmethod
     def of(cls, rows: DataFrame, inputs: Sequence[str]) -> Self:
@@ -85,45 +75,24 @@ class Moments:
     @classmethod
     def by_group(cls, rows: DataFrame, inputs: Sequence[str], group: Column) -> dict[Any, Self]:
         """Moments for each value of ``group``, which should have few, such as months."""
-        labelled = rows.where(F.isnotnull(LABEL)).withColumn("_group", group)
-        found: dict[Any, Moments] = {}
-        pairs = pair_moments(labelled, [*inputs, LABEL], ["_group"]).drop("correlation")
-        for pair in pairs.collect():
-            if pair["_group"] not in found:
-                found[pair["_group"]] = cls.empty(inputs)
-            moments, i, j = found[pair["_group"]], pair.i, pair.j
-            moments.counts[i, j] = moments.counts[j, i] = pair.pair_count
-            moments.co_moments[i, j] = moments.co_moments[j, i] = pair.co_moment
-            moments.means[i, j], moments.means[j, i] = pair.x_mean, pair.y_mean
-            if i == j:
-                moments.lows[i], moments.highs[i] = pair.x_min, pair.x_max
-        return found
+        grams = grams_by_group(rows.where(F.isnotnull(LABEL)), [*inputs, LABEL], group)
+        return {key: cls(inputs, gram) for key, gram in grams.items()}
 
     def __add__(self, other: "Moments") -> "Moments":
-        """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
-        counts = self.counts + other.counts
-        share = other.counts / np.maximum(counts, 1)
-        shift = other.means - self.means
-        return Moments(
-            self.inputs,
-            counts,
-            self.means + shift * share,
-            self.co_moments + other.co_moments + shift * shift.T * self.counts * share,
-            np.minimum(self.lows, other.lows),
-            np.maximum(self.highs, other.highs),
-        )
+        """The moments of both sets of rows together."""
+        return Moments(self.inputs, self.gram + other.gram)
 
     @property
     def rows(self) -> int:
-        return int(self.counts[-1, -1])
+        return int(self.gram.counts[-1, -1])
 
     @property
     def label_mean(self) -> float | None:
-        return float(self.means[-1, -1]) if self.rows else None
+        return float(self.gram.means[-1, -1]) if self.rows else None
 
     @property
     def input_means(self) -> list[float | None]:
-        columns = zip(self.means.diagonal().tolist(), self.counts.diagonal())
+        columns = zip(self.gram.means.diagonal().tolist(), self.gram.counts.diagonal())
         return [mean if count else None for mean, count in columns][:-1]
 
     def fit(self, ridge: float = 0.0) -> LinearModel:
@@ -132,7 +101,7 @@ class Moments:
         ``ridge`` penalizes the weights of the standardized inputs.
         """
         weights, _ = self._solve(self._varying(), ridge)
-        means = self.means.diagonal()
+        means = self.gram.means.diagonal()
         intercept = float(means[-1] - weights @ means[:-1])
         return LinearModel(self.inputs, weights.tolist(), self.input_means, intercept, self.rows)
 
@@ -150,15 +119,16 @@ class Moments:
         return ranking
 
     def _varying(self) -> list[int]:
-        size = np.maximum(np.abs(self.lows), np.abs(self.highs))
-        return np.flatnonzero((self.highs - self.lows > _NOISE * size)[:-1]).tolist()
+        lows, highs = self.gram.lows, self.gram.highs
+        size = np.maximum(np.abs(lows), np.abs(highs))
+        return np.flatnonzero((highs - lows > _NOISE * size)[:-1]).tolist()
 
     def _solve(self, used: list[int], ridge: float = 0.0) -> tuple[np.ndarray, float]:
         """The weights of all inputs, and the sum of squared errors without a penalty."""
         # A filled value equals its column's mean and adds nothing to a co-moment, so filling only
         # moves each pair's centre from its own means to the columns' means.
-        offsets = self.means - self.means.diagonal()[:, None]
-        scatter = self.co_moments + self.counts * offsets * offsets.T
+        offsets = self.gram.means - self.gram.means.diagonal()[:, None]
+        scatter = self.gram.co_moments + self.gram.counts * offsets * offsets.T
         weights = np.zeros(len(self.inputs))
         if used:
             scale = np.sqrt(scatter.diagonal()[used])
