@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtform.operators.changes import IS_NEW, REVISION, Changes, corrected, differences, winning
+from courtform.functions.dates import month_start
+from courtform.operators.changes import (
+    IS_NEW,
+    REVISION,
+    Changes,
+    corrected,
+    differences,
+    versions,
+    winning,
+)
 from courtform.operators.frames import aligned, with_keys
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
 from courtform.operators.skipping import is_among, may_be_among, sparse_groups
@@ -40,23 +49,26 @@ def stored_rows(store: Store, table: Table, keys: DataFrame | None = None) -> Da
     Months that cannot hold such rows are not opened, and most row groups are skipped in those with
     few keys. A day of many new games and a few old corrections thus reads one month in full.
     """
-    if keys is None:
-        return scan(store, table)
+    return scan(store, table) if keys is None else _search(store, table, keys, with_keys)
 
-    def matching(some: DataFrame, may_match: Column) -> DataFrame:
-        return scan(store, table, some, lambda rows: with_keys(rows.where(may_match), some))
 
-    sought = next((name for name in table.sorted_by if name in keys.columns), None)
-    if sought and not is_blank(store, table):
-        if (is_listed := is_among(keys.select(sought), sought)) is not None:
-            return matching(keys, is_listed)
-        month = table.month_of(keys)
-        if month is not None and (quiet_months := sparse_groups(keys, month, sought)):
-            is_quiet = month.isin(quiet_months)
-            few, many = keys.where(is_quiet), keys.where(~is_quiet)
-            skipping = matching(few, may_be_among(few.select(sought), sought))
-            return skipping.union(matching(many, F.lit(True)))
-    return matching(keys, F.lit(True))
+def rows_since(store: Store, table: Table, starts: DataFrame) -> DataFrame:
+    """`stored_rows` of a dated table, for keys that each name a day before which none is wanted.
+
+    The result has at least the rows from those days on. Months before all of them are not opened.
+    """
+    day, last_month = table.dated_by, store.last_month(table)
+    if last_month is None:
+        return stored_rows(store, table, starts.drop(day))
+    # Corrections and irregular rows may be dated after the last month of the table's own files.
+    month = F.least(month_start(day), F.lit(last_month))
+
+    def in_months(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        placed = rows.withColumn("_month", month)
+        return with_keys(placed, wanted.withColumnRenamed(day, "_month")).drop("_month")
+
+    months = F.sequence(month, F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
+    return _search(store, table, starts.withColumn(day, F.explode(months)), in_months)
 
 
 def scan(
@@ -155,6 +167,14 @@ def replace_keys(store: Store, table: Table, keys: DataFrame | None, rows: DataF
     return apply_changes(store, table, Changes.of(changes))
 
 
+def set_rows(store: Store, table: Table, rows: DataFrame) -> int:
+    """`replace_keys` for stored ``rows`` that are known to differ, which spares comparing them."""
+    if is_blank(store, table):
+        return store.replace(table, rows)
+    displaced = stored_rows(store, table, rows.select(*table.key))
+    return _append_corrections(store, table, versions(displaced, rows))
+
+
 def apply_changes(store: Store, table: Table, changes: Changes) -> int:
     """Make changes to a table's current rows in one step, and return the number of rows written."""
     if not changes:
@@ -163,19 +183,7 @@ def apply_changes(store: Store, table: Table, changes: Changes) -> int:
         added = changes.rows.drop(IS_NEW)
         with _staying_unique(store, table):
             return store.rewrite(table, added.limit(0), added.unionByName)
-
-    corrections = corrections_of(table)
-    revision = F.lit(store.version(corrections.name) + 1)
-    written = store.append(corrections, changes.rows.withColumn(REVISION, revision))
-    log.info("%s: wrote %d rows of corrections", table.name, written)
-    is_scattered = len(store.folders(corrections.name)) >= MAX_CORRECTION_FOLDERS
-    if is_scattered or written >= LARGE_BATCH_ROWS:
-        pending = store.read(corrections)
-        if pending.count() >= FOLDED_SHARE * store.read_files(table).count():
-            written += fold_corrections(store, table)
-        elif is_scattered:
-            written += store.replace(corrections, pending.hint("rebalance"))
-    return written
+    return _append_corrections(store, table, changes.rows)
 
 
 def fold_corrections(store: Store, table: Table) -> int:
@@ -228,6 +236,44 @@ class Backlog:
             self.store.clear(self.table)
 
 
+def _search(
+    store: Store, table: Table, keys: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The current rows that ``match`` keeps, in the months and row groups of ``keys``."""
+
+    def matching(some: DataFrame, may_match: Column) -> DataFrame:
+        return scan(store, table, some, lambda rows: match(rows.where(may_match), some))
+
+    sought = next((name for name in table.sorted_by if name in keys.columns), None)
+    if sought and not is_blank(store, table):
+        if (is_listed := is_among(keys.select(sought), sought)) is not None:
+            if keys.columns == [sought]:
+                return scan(store, table, keys, lambda rows: rows.where(is_listed))
+            return matching(keys, is_listed)
+        month = table.month_of(keys)
+        if month is not None and (quiet_months := sparse_groups(keys, month, sought)):
+            is_quiet = month.isin(quiet_months)
+            few, many = keys.where(is_quiet), keys.where(~is_quiet)
+            skipping = matching(few, may_be_among(few.select(sought), sought))
+            return skipping.union(matching(many, F.lit(True)))
+    return matching(keys, F.lit(True))
+
+
+def _append_corrections(store: Store, table: Table, changes: DataFrame) -> int:
+    corrections = corrections_of(table)
+    revision = F.lit(store.version(corrections.name) + 1)
+    written = store.append(corrections, changes.withColumn(REVISION, revision))
+    log.info("%s: wrote %d rows of corrections", table.name, written)
+    is_scattered = len(store.folders(corrections.name)) >= MAX_CORRECTION_FOLDERS
+    if is_scattered or written >= LARGE_BATCH_ROWS:
+        pending = store.read(corrections)
+        if pending.count() >= FOLDED_SHARE * store.read_files(table).count():
+            written += fold_corrections(store, table)
+        elif is_scattered:
+            written += store.replace(corrections, pending.hint("rebalance"))
+    return written
+
+
 def _pending(store: Store, table: Table) -> DataFrame | None:
     corrections = corrections_of(table)
     return None if store.is_empty(corrections) else store.read(corrections)
