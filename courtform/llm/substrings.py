@@ -39,6 +39,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 # A document's windows are marked by bits: bit i of block b is the one that starts at word 64b + i.
 _BLOCK_BITS = 64
 _MARKED_DOCUMENT_BYTES, _BLOCK_BYTES = 128, 16
+_REMEMBERED_CORES = 1 << 14
 _LOOKUPS = "doc_id long, text_hash long, block long, bits long, high long, low long, known boolean"
 _REMOVAL = "text binary, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 
@@ -118,11 +119,12 @@ def _survivors(texts: DataFrame, key: Column, lengths: Sequence[int], window: in
     At full length that document must be an earlier one. Until then the first holder goes on too.
     """
     keyed = texts.withColumn("key", key).drop("doc_id").select("key.*", "*").drop("key")
+    earliest_first = F.asc_nulls_last("doc_id"), "text_hash"
     # Who asks depends on the batches, so a task that is run again must form the same ones.
-    in_order = keyed.sortWithinPartitions("doc_id", "text_hash")
+    in_order = keyed.sortWithinPartitions(*earliest_first)
     lookups = in_order.mapInArrow(partial(_lookups, lengths=lengths, window=window), _LOOKUPS)
     same_core = Window.partitionBy("high", "low")
-    holder = F.dense_rank().over(same_core.orderBy(F.asc_nulls_last("doc_id"), "text_hash"))
+    holder = F.dense_rank().over(same_core.orderBy(*earliest_first))
     numbered = lookups.withColumn("holder", holder)
     if lengths[-1] < window:
         numbered = numbered.withColumn("holder", F.max("holder").over(same_core))
@@ -154,13 +156,15 @@ def _with_marks(rows: DataFrame, key: Column, marks: DataFrame, name: str, how:
 def _lookups(
     batches: Iterable[pa.RecordBatch], lengths: Sequence[int], window: int
 ) -> Iterator[pa.RecordBatch]:
-    """The digest of each core, with the windows that it stands for.
+    """The digest of each core, with the windows that it stands for. Documents come earliest first.
 
     Only the first document of a batch to hold a core asks for it, and once per block however often
-    it has it. The windows of the others are ``known`` to survive and go by their own text, so a
-    passage that most documents share sends little to the task that looks it up.
+    it has it. The windows of the others are ``known`` to survive and go by their own text. The most
+    shared cores are remembered from batch to batch, so that a whole task asks about once for a
+    passage that most documents have.
     """
-    for batch in map(_in_order, small_batches(batches)):
+    remembered = np.empty((0, 2), np.int64)
+    for batch in _once_each(small_batches(batches)):
         words = Words.of(*utf8_of(batch["text"]), WHITE_SPACE)
         is_first_level = len(lengths) == 1
         starts = words.run_starts(window) if is_first_level else _marked(batch["marks"], words)
@@ -169,7 +173,8 @@ def _lookups(
         cores = _cores(words, starts, lengths, window)
         is_new = np.diff(cores, prepend=-1) != 0
         digests, core = _digests(words, cores[is_new], lengths[-1]), np.cumsum(is_new) - 1
-        number, first_holder, is_shared = _holders(digests, words.texts[starts[is_new]])
+        number, first_holder, is_shared = _holders(digests, words.texts[starts[is_new]], remembered)
+        remembered = _commonest(digests[is_shared], number[is_shared])
         asked = np.where(first_holder[core] < words.texts[starts], -1, number[core])
         order = np.argsort(asked, kind="stable")
         starts, core, asked = starts[order], core[order], asked[order]
@@ -194,11 +199,13 @@ def _lookups(
         )
 
 
-def _in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each document of a batch once, earliest first."""
-    ordered = batch.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-    keys = zip(ordered["doc_id"].to_pylist(), ordered["text_hash"].to_pylist())
-    return ordered.filter([key != previous for previous, key in pairwise([None, *keys])])
+def _once_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches without the rows that repeat a document."""
+    keys = [None]
+    for batch in batches:
+        keys = [keys[-1], *zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())]
+        if len(fresh := batch.filter([key != previous for previous, key in pairwise(keys)])):
+            yield fresh
 
 
 def _cores(words: Words, starts: np.ndarray, lengths: Sequence[int], window: int) -> np.ndarray:
@@ -224,13 +231,23 @@ def _digests(words: Words, starts: np.ndarray, length: int) -> np.ndarray:
     return np.frombuffer(joined, "<i8").reshape(-1, 2)
 
 
-def _holders(digests: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each digest's number, the first of the ascending ``rows`` with it, and if others have it."""
+def _holders(digests: np.ndarray, rows: np.ndarray, earlier: np.ndarray) -> list[np.ndarray]:
+    """Each digest's number, the first of the ascending ``rows`` with it, and if others have it.
+
+    The ``earlier`` digests are held by a row -1.
+    """
+    digests, rows = np.r_[earlier, digests], np.r_[np.full(len(earlier), -1), rows]
     packed = pa.Array.from_buffers(pa.binary(16), len(digests), [None, pa.py_buffer(digests)])
     numbers = packed.dictionary_encode().indices.to_numpy()
     _, first_places = np.unique(numbers, return_index=True)
     first_holder = rows[first_places][numbers]
-    return numbers, first_holder, np.bincount(numbers, first_holder < rows)[numbers] > 0
+    is_shared = np.bincount(numbers, first_holder < rows)[numbers] > 0
+    return [values[len(earlier) :] for values in (numbers, first_holder, is_shared)]
+
+
+def _commonest(digests: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    _, places, counts = np.unique(numbers, return_index=True, return_counts=True)
+    return digests[places[np.argsort(-counts, kind="stable")[:_REMEMBERED_CORES]]]
 
 
 def _marked(marks: pa.StructArray, words: Words) -> np.ndarray:

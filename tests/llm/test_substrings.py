@@ -108,6 +108,26 @@ def test_a_batch_asks_once_for_a_passage_that_all_its_documents_share():
     assert max(keys.values()) <= 2 and sum(lookups["known"].to_pylist()) >= 298
 
 
+def test_a_task_asks_once_for_a_passage_that_all_its_batches_share():
+    texts = [f"first{at} {prose(0, 60)}" for at in range(300)]
+    rows = pa.table({"doc_id": range(300), "text_hash": [0] * 300, "text": texts})
+    lookups = pa.Table.from_batches(substrings._lookups(rows.to_batches(3), [50], 50)).to_pandas()
+    assert lookups.value_counts(["high", "low"]).max() == 1
+    assert lookups[lookups.known].doc_id.tolist() == list(range(1, 300))
+
+
+def test_remembered_passages_spare_repeated_rows_and_put_null_ids_last(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    ids = [None, None, 0, 1, 1, 1, 1, 2, 3, 3, 4, 5]
+    rows = [(doc_id, f"{prose(7, 60) if doc_id != 0 else ''} end{doc_id}") for doc_id in ids]
+    rows.append((None, f"{prose(7, 60)} other"))
+    found = substrings.remove_repeats(documents(spark, rows).coalesce(1))
+    assert_same_rows(
+        found.select("doc_id", "n_removed").collect(),
+        [(doc_id, 0 if doc_id in (0, 1) else 60) for doc_id, _ in rows],
+    )
+
+
 def test_a_text_that_repeats_itself_asks_once_per_block():
     batch = pa.record_batch({"doc_id": [1], "text_hash": [1], "text": ["buy it now " * 2000]})
     (lookups,) = substrings._lookups([batch], [50], 50)
