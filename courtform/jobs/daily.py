@@ -42,7 +42,7 @@ def set_up(store: Store, raw: RawTables, pages: Pages, today: date) -> None:
 
     def import_once(table: Table, rows: DataFrame) -> None:
         if not store.exists(table):
-            store.replace(table, rows)
+            store.replace(table, rows, source=rows)
 
     def train() -> None:
         inputs = model_inputs(training.frozen_window(store, today))

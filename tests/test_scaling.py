@@ -100,3 +100,12 @@ def test_merged_loads_shuffle_only_the_hashes_of_the_whole_table(spark, store, i
         merge_loads(store, PLAYER_BOX, lines(spark, RELOADED, 3))
     assert spent["whole_shuffles"] == 1
     assert_latest(stored_rows(store, PLAYER_BOX), 3)
+
+
+def test_a_large_import_is_written_where_it_is_read(spark, store, inputs):
+    loads, split = inputs.read("player_box"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with costs(spark) as spent:
+        assert store.replace(PLAYER_BOX, loads, source=loads) == LINES + RELOADED
+    assert not spent["whole_shuffles"]
+    assert store.read(PLAYER_BOX).exceptAll(loads).isEmpty()
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
