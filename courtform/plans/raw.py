@@ -12,7 +12,8 @@ from courtform.functions.dates import season, wall_clock
 from courtform.functions.numbers import clock_seconds, read_double, read_grouped_int, read_int
 from courtform.operators.frames import with_keys
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
-from courtform.operators.skipping import may_be_among
+from courtform.operators.sieve import sifted, with_many_keys
+from courtform.operators.skipping import is_among, may_be_among
 from courtform.schemas import PERIOD_COLUMNS, PLAYER_STATS, RATE_COLUMNS
 from courtform.sources.scratch import materialize
 
@@ -67,17 +68,24 @@ class RawTables:
         return self.player_loads if self.is_unique else current_players(self.player_loads)
 
     def current_rows_of(self, game_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The current games and player lines of some games. No other loads are de-duplicated.
+        """The current games and player lines of some games. Few other loads are de-duplicated.
 
-        For a few games, the scans skip the row groups that cannot hold them.
+        For a few games, the scans skip the row groups that cannot hold them. For many, the loads
+        are sifted where they are read, and only the lines that were loaded again are sorted.
         """
-        may_be_wanted = may_be_among(game_keys, "game_key")
+        is_listed = is_among(game_keys, "game_key")
+        may_be_wanted = F.lit(True) if is_listed is None else is_listed
         games = with_keys(self.game_loads.where(may_be_wanted), game_keys)
         players = with_keys(self.player_loads.where(may_be_wanted), game_keys)
         if self.is_unique:
             return games, players
         # A later load may have moved a line to another game, so all loads of these lines compete.
         key = ["player_stat_key"]
+        if is_listed is None:
+            lines = sifted(self.player_loads, game_keys).select(key)
+            latest = current_players(sifted(self.player_loads, lines))
+            games = with_many_keys(self.game_loads, game_keys)
+            return current_games(games), with_many_keys(latest, game_keys)
         lines = materialize(players.select(key))
         loads = with_keys(self.player_loads.where(may_be_among(lines, *key)), lines)
         latest = keep_latest(loads, key, load_order(loads, key))

@@ -109,3 +109,11 @@ def test_a_large_import_is_written_where_it_is_read(spark, store, inputs):
     assert not spent["whole_shuffles"]
     assert store.read(PLAYER_BOX).exceptAll(loads).isEmpty()
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(spark, inputs):
+    raw = RawTables(empty_frame(spark, GAMES.schema), inputs.read("player_box"))
+    with costs(spark) as spent:
+        _, players = raw.current_rows_of(lines(spark, RELOADED, 2).select("game_key"))
+        assert_same_rows(players.collect(), lines(spark, RELOADED, 2).collect())
+    assert not spent["whole_shuffles"]
