@@ -76,7 +76,8 @@ def unused_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import and repair the raw tables, and list the folders that this leaves unused."""
     inputs, store = Inputs(spark, data_dir), Store.temporary(spark)
     for table in (GAMES, PLAYER_BOX):
-        store.replace(table, inputs.read(table.name))
+        loads = inputs.read(table.name)
+        store.replace(table, loads, source=loads)
         deduplicate(store, table)
     return unused_folders(store)
 

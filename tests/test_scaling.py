@@ -111,6 +111,15 @@ def test_a_large_import_is_written_where_it_is_read(spark, store, inputs):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
 
 
+def test_monthly_files_are_repaired_where_they_are_read(spark, store, inputs, monkeypatch):
+    monkeypatch.setattr("courtform.sources.store.WELL_FILLED_BYTES", 1)
+    store.replace(PLAYER_BOX, inputs.read("player_box"))
+    with costs(spark) as spent:
+        assert deduplicate(store, PLAYER_BOX)
+    assert spent["whole_shuffles"] == 1
+    assert_latest(store.read(PLAYER_BOX))
+
+
 def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(spark, inputs):
     raw = RawTables(empty_frame(spark, GAMES.schema), inputs.read("player_box"))
     with costs(spark) as spent:
