@@ -28,8 +28,9 @@ from courtform.sources.files import Files
 from courtform.sources.scratch import PARQUET_CODEC, scratch_folder
 
 _PART = "stored_part"
-# Many shuffle slots, so that two large parts rarely have to share a task.
-_PART_SLOTS = 1_000
+# The most shuffle slots to which Spark streams rows. With more, each task holds its rows in memory
+# and spills them. Parts that share a slot are still split over as many tasks as they need.
+_PART_SLOTS = 200
 # A month that frequent small changes have spread over this many folders is written anew.
 MAX_FOLDERS_PER_MONTH = 32
 # Monthly files of this mean size need no gathering, so the tasks that read rows write them.

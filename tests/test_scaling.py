@@ -120,6 +120,12 @@ def test_monthly_files_are_repaired_where_they_are_read(spark, store, inputs, mo
     assert_latest(store.read(PLAYER_BOX))
 
 
+def test_rows_are_not_buffered_on_their_way_to_their_months(spark, store, inputs):
+    with costs(spark) as spent:
+        store.append(PLAYER_BOX, inputs.read("player_box"))
+    assert (spent["whole_shuffles"], spent["last_buffer"]) == (1, 0)
+
+
 def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(spark, inputs):
     raw = RawTables(empty_frame(spark, GAMES.schema), inputs.read("player_box"))
     with costs(spark) as spent:
