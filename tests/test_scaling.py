@@ -126,6 +126,14 @@ def test_rows_are_not_buffered_on_their_way_to_their_months(spark, store, inputs
     assert (spent["whole_shuffles"], spent["last_buffer"]) == (1, 0)
 
 
+def test_many_repeated_keys_do_not_have_the_other_rows_sorted(spark, inputs):
+    loads = inputs.read("player_box")
+    repeated = latest.RepeatedKeys.of(loads, PLAYER_BOX.key)
+    with costs(spark) as spent:
+        assert_latest(repeated.resolve(loads))
+    assert spent["rows"] < LINES / 3
+
+
 def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(spark, inputs):
     raw = RawTables(empty_frame(spark, GAMES.schema), inputs.read("player_box"))
     with costs(spark) as spent:
