@@ -134,6 +134,16 @@ def test_many_repeated_keys_do_not_have_the_other_rows_sorted(spark, inputs):
     assert spent["rows"] < LINES / 3
 
 
+def test_a_reload_over_a_working_copy_shuffles_its_rows_once(spark, store, inputs):
+    store.adopt(PLAYER_BOX, inputs.path("player_box"))
+    store.append(PLAYER_BOX, lines(spark, RELOADED, 3))
+    with costs(spark) as spent:
+        deduplicate_raw_tables(store)
+    # Once the hashes of the keys, and once the rows.
+    assert spent["whole_shuffles"] == 2
+    assert_latest(store.read(PLAYER_BOX), 3)
+
+
 def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(spark, inputs):
     raw = RawTables(empty_frame(spark, GAMES.schema), inputs.read("player_box"))
     with costs(spark) as spent:
