@@ -22,16 +22,20 @@ _READ_OPTIONS = {
 }
 FORMATS = tuple(_WRITE_OPTIONS)
 
+# A CSV file with line breaks in its values can only be read by one task.
+MAX_FILE_ROWS = 250_000
+
 
 def text_writer(rows: DataFrame, file_format: str, split_by: str | None = None) -> DataFrameWriter:
     """A writer of CSV with a header, or of JSON Lines.
 
     With ``split_by`` there is one subfolder per value of that column, which also stays in the
-    files so that each is complete. Files are sized by rebalancing, because a CSV file with line
-    breaks in its values can only be read by one task.
+    files so that each is complete. Only then are rows shuffled, to keep each subfolder's files few.
     """
     folders = {f"by_{split_by}": rows[split_by]} if split_by else {}
-    writer = rows.withColumns(folders).hint("rebalance", *folders).write.partitionBy(list(folders))
+    if folders:
+        rows = rows.withColumns(folders).hint("rebalance", *folders)
+    writer = rows.write.partitionBy(list(folders)).option("maxRecordsPerFile", MAX_FILE_ROWS)
     return writer.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 

@@ -144,6 +144,15 @@ def test_a_reload_over_a_working_copy_shuffles_its_rows_once(spark, store, input
     assert_latest(store.read(PLAYER_BOX), 3)
 
 
+def test_an_export_bounds_its_files_without_a_shuffle(spark, store, inputs, monkeypatch):
+    monkeypatch.setattr(text_formats, "MAX_FILE_ROWS", 10_000)
+    with costs(spark) as spent:
+        publish.export(store, "lines", inputs.read("player_box"), "csv")
+    assert not spent["rows"]
+    exported = publish.read_export(store, "lines", "csv", PLAYER_BOX.schema)
+    assert (exported.count(), len(exported.inputFiles())) == (LINES + RELOADED, 4)
+
+
 def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(spark, inputs):
     raw = RawTables(empty_frame(spark, GAMES.schema), inputs.read("player_box"))
     with costs(spark) as spent:
