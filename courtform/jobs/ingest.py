@@ -30,7 +30,7 @@ from courtform.operators.changes import effective
 from courtform.operators.checks import refuse_any, require
 from courtform.operators.frames import stack
 from courtform.plans import assembly
-from courtform.plans.box_scores import parse_box_fetches
+from courtform.plans.box_scores import parse_sifted_fetches
 from courtform.plans.pages import current_pages
 from courtform.plans.raw import last_game_date
 from courtform.plans.schedule import listed_games, page_covers
@@ -66,8 +66,8 @@ class Pages:
         )
 
     def parsed_box_scores(self, store: Store, paths: DataFrame) -> DataFrame:
-        """The current page of each ``page_path``, parsed."""
-        parse = partial(parse_box_fetches, paths=paths)
+        """The current page of each ``page_path``, and perhaps of a few others, parsed."""
+        parse = partial(parse_sifted_fetches, paths=paths)
         return current_pages(self._read(store, "box_pages", self.box_scores, paths, parse))
 
     def _read(

@@ -17,6 +17,7 @@ from courtform.functions import markup
 from courtform.functions.binding import let
 from courtform.functions.numbers import read_int
 from courtform.operators.frames import use_all_cores, with_keys
+from courtform.operators.sieve import sifted
 from courtform.plans.pages import FETCH_ORDER, current_pages, with_outcome
 from courtform.schemas import PLAYER_LINE_COLUMNS, PLAYER_STATS, RATES, STORED_PERIODS
 
@@ -42,9 +43,15 @@ def parse_box_fetches(
     ``line_score`` and ``four_factors`` hold the away and then the home side's cells, and are null
     unless the page has both. ``player_tables`` holds table ids and ``player_lines`` their lines.
     """
-    wanted = with_keys(use_all_cores(fetches, "fetch_id"), paths)
-    pages = with_outcome(wanted).withColumn("tables", _wanted_tables(periods))
-    return pages.select("page_path", *FETCH_ORDER, *_table_contents())
+    return _parsed(with_keys(use_all_cores(fetches, "fetch_id"), paths), periods)
+
+
+def parse_sifted_fetches(fetches: DataFrame, paths: DataFrame) -> DataFrame:
+    """`parse_box_fetches` of ``paths`` and perhaps a few others, however many the paths are.
+
+    An exact join with more paths than Spark broadcasts would shuffle the HTML of every fetch.
+    """
+    return _parsed(sifted(use_all_cores(fetches, "fetch_id"), paths), (WHOLE_GAME,))
 
 
 def current_box_pages(
@@ -113,6 +120,11 @@ def player_lines(pages: DataFrame, keep: Sequence[str] = ("page_path",)) -> Data
     )
 
 
+def _parsed(fetches: DataFrame, periods: Sequence[str]) -> DataFrame:
+    pages = with_outcome(fetches).withColumn("tables", _wanted_tables(periods))
+    return pages.select("page_path", *FETCH_ORDER, *_table_contents())
+
+
 def _wanted_tables(periods: Sequence[str]) -> Column:
     player_tables = f"box-{markup.ANY_TEXT}-(?:{'|'.join(periods)})-basic"
     found = markup.tables(F.col("html"), "|".join([*_SUMMARY_TABLES, player_tables]))

@@ -159,3 +159,18 @@ def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(s
         _, players = raw.current_rows_of(lines(spark, RELOADED, 2).select("game_key"))
         assert_same_rows(players.collect(), lines(spark, RELOADED, 2).collect())
     assert not spent["whole_shuffles"]
+
+
+def test_pages_are_chosen_without_shuffling_the_archive(spark, store, inputs):
+    fetches = spark.range(LINES).selectExpr(
+        "id AS fetch_id",
+        "'/boxscores/' || id AS page_path",
+        "timestamp_ntz '2021-02-01' AS fetched_at",
+        "200 AS status_code",
+        "'<html>' AS html",
+    )
+    paths = fetches.where("fetch_id % 100 = 0").select("page_path")
+    with costs(spark) as spent:
+        pages = Pages(fetches, fetches).parsed_box_scores(store, paths).collect()
+    assert not spent["whole_shuffles"]
+    assert {page.page_path for page in pages} >= {row.page_path for row in paths.collect()}
