@@ -153,6 +153,19 @@ def test_an_export_bounds_its_files_without_a_shuffle(spark, store, inputs, monk
     assert (exported.count(), len(exported.inputFiles())) == (LINES + RELOADED, 4)
 
 
+def test_many_corrections_are_read_and_folded_without_shuffling_the_table(
+    spark, store, inputs, monkeypatch
+):
+    monkeypatch.setattr("courtform.sources.store.WELL_FILLED_BYTES", 1)
+    merge_loads(store, PLAYER_BOX, inputs.read("player_box"))
+    merge_loads(store, PLAYER_BOX, lines(spark, RELOADED, 3))
+    with costs(spark) as spent:
+        assert_latest(stored_rows(store, PLAYER_BOX), 3)
+        fold_corrections(store, PLAYER_BOX)
+    assert not spent["whole_shuffles"]
+    assert_latest(store.read(PLAYER_BOX), 3)
+
+
 def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(spark, inputs):
     raw = RawTables(empty_frame(spark, GAMES.schema), inputs.read("player_box"))
     with costs(spark) as spent:
