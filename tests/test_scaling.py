@@ -174,6 +174,15 @@ def test_the_current_lines_of_many_games_are_found_without_shuffling_all_loads(s
     assert not spent["whole_shuffles"]
 
 
+def test_the_games_of_a_large_increment_are_found_without_shuffling_all_loads(spark, inputs):
+    games, reloads = empty_frame(spark, GAMES.schema), lines(spark, RELOADED, 2)
+    raw = RawTables(games, inputs.read("player_box"))
+    with costs(spark) as spent:
+        changed = changed_games(raw, RawTables(games, reloads)).collect()
+    assert not spent["whole_shuffles"]
+    assert_same_rows(changed, reloads.select("game_key").collect())
+
+
 def test_pages_are_chosen_without_shuffling_the_archive(spark, store, inputs):
     fetches = spark.range(LINES).selectExpr(
         "id AS fetch_id",
