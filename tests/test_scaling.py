@@ -183,6 +183,18 @@ def test_the_games_of_a_large_increment_are_found_without_shuffling_all_loads(sp
     assert_same_rows(changed, reloads.select("game_key").collect())
 
 
+def test_a_streams_first_batch_is_shuffled_about_once(spark, store, inputs):
+    with costs(spark) as by_key:
+        rows = inputs.read("player_box").repartition(*PLAYER_BOX.key)
+        rows.write.format("noop").mode("overwrite").save()
+    with costs(spark) as spent:
+        streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
+    with costs(spark) as by_month:
+        store.stage(PLAYER_BOX, inputs.read("player_box"))
+    assert spent["bytes"] - by_month["bytes"] < 0.9 * by_key["bytes"]
+    assert_latest(stored_rows(store, PLAYER_BOX))
+
+
 def test_pages_are_chosen_without_shuffling_the_archive(spark, store, inputs):
     fetches = spark.range(LINES).selectExpr(
         "id AS fetch_id",
