@@ -27,7 +27,8 @@ from courtform.sources.store import Layout, Store, Table
 log = logging.getLogger(__name__)
 
 # Small months are parsed together, since each step has a fixed cost. A step ends at either limit,
-# which bounds the parsing that a stop can lose; a large month is a step of its own.
+# which bounds the parsing that a stop can lose; a large month is a step of its own. Each step may
+# have to read the whole archive, so other months are joined up to the size of the largest one.
 MONTHS_PER_STEP = 24
 SCHEDULES_PER_STEP = 2_000
 
@@ -97,9 +98,9 @@ def _stored_months(pages: Pages, first: date, last: date) -> dict[date, int]:
 
 
 def _steps(months: dict[date, int], months_per_step: int) -> Iterator[list[date]]:
-    step = []
+    step, most_schedules = [], max([SCHEDULES_PER_STEP, *months.values()])
     for month in months:
-        is_full = sum(map(months.get, [*step, month])) > SCHEDULES_PER_STEP
+        is_full = sum(map(months.get, [*step, month])) > most_schedules
         if step and (is_full or len(step) >= months_per_step):
             yield step
             step = []

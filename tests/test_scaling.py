@@ -208,3 +208,13 @@ def test_pages_are_chosen_without_shuffling_the_archive(spark, store, inputs):
         pages = Pages(fetches, fetches).parsed_box_scores(store, paths).collect()
     assert not spent["whole_shuffles"]
     assert {page.page_path for page in pages} >= {row.page_path for row in paths.collect()}
+
+
+def test_a_larger_archive_is_backfilled_in_no_more_steps():
+    def steps(leagues: int) -> list[list[date]]:
+        months = {date(2020, month, 1): leagues for month in range(1, 13)}
+        months[date(2021, 1, 1)] = 6 * leagues
+        return list(backfill._steps(months, backfill.MONTHS_PER_STEP))
+
+    assert steps(50_000) == steps(500)
+    assert list(map(len, steps(500))) == [6, 6, 1]
