@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from courtform.functions.dates import month_start
 from courtform.models.catalog import Model
 from courtform.models.linear import LABEL, Moments
-from courtform.models.trees import Forest, cross_validate_forests
+from courtform.models.trees import Forest, cross_validate_forests, forest_errors
 from courtform.operators.frames import local_frame
 from courtform.plans.training import day_fold
 from courtform.schemas import DATE, DOUBLE, LONG, typed_schema
@@ -133,9 +133,9 @@ def search_regressors(rows: DataFrame, inputs: Sequence[str]) -> Search:
         scored = scored.withColumn(column, F.get(F.array(*by_fold), fold))
     fold_errors = scored.groupBy(fold).agg(*map(mean_absolute_error, columns)).collect()
     _, *by_candidate = zip(*sorted(fold_errors))
-    forest_errors, best_forest = cross_validate_forests(rows, inputs, fold, folds)
+    by_forest, best_forest = cross_validate_forests(rows, inputs, fold, folds)
     errors = dict(zip(penalties, map(fmean, by_candidate)))
-    errors |= {str(forest): error for forest, error in forest_errors.items()}
+    errors |= {str(forest): error for forest, error in by_forest.items()}
 
     best = min(errors, key=errors.get)
     model = moments_without(None).fit(penalties[best]) if best in penalties else best_forest
@@ -147,7 +147,7 @@ def choose_forest(rows: DataFrame, inputs: Sequence[str]) -> Forest:
     fold, folds = _folds(rows)
     if folds < 2:
         return Forest()
-    errors, _ = cross_validate_forests(rows, inputs, fold, folds)
+    errors = forest_errors(rows, inputs, fold, folds)
     return min(errors, key=errors.get)
 
 

@@ -1,16 +1,18 @@
 """Tree ensembles from MLlib over the same inputs as the linear model."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from math import ceil
+from statistics import fmean
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,23 +76,43 @@ def fit_spread_forest(rows: DataFrame, inputs: Sequence[str], **settings: int) -
 def cross_validate_forests(
     rows: DataFrame, inputs: Sequence[str], fold: Column, folds: int
 ) -> tuple[dict[Forest, float], TreeModel]:
-    """The mean absolute error of each of `FORESTS` over the folds, and the best fitted to all rows.
+    """The `forest_errors`, and the best forest fitted to all rows."""
+    errors = forest_errors(rows, inputs, fold, folds)
+    return errors, fit_spread_forest(rows, inputs, **min(errors, key=errors.get)._asdict())
+
+
+def forest_errors(
+    rows: DataFrame, inputs: Sequence[str], fold: Column, folds: int
+) -> dict[Forest, float]:
+    """The mean absolute error of each of `FORESTS` over the folds.
 
     ``fold`` numbers the rows from 0 to ``folds`` - 1, and each number must occur.
     """
-    learner = RandomForestRegressor(labelCol=LABEL, seed=_SEED)
-    validator = CrossValidator(
-        estimator=learner,
-        estimatorParamMaps=[_settings(learner, forest) for forest in FORESTS],
-        evaluator=RegressionEvaluator(labelCol=LABEL, metricName="mae"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(FORESTS),
-    )
-    examples, means, count = _examples(rows.withColumn("fold", fold), inputs, LABEL, "fold")
-    search = validator.fit(examples)
-    errors = dict(zip(FORESTS, map(float, search.avgMetrics)))
-    return errors, TreeModel(inputs, means, search.bestModel, count)
+    examples = _examples(rows.withColumn("fold", fold), inputs, LABEL, "fold")[0].cache()
+    try:
+        examples.count()
+        by_fold = [_held_out_errors(examples, number) for number in range(folds)]
+    finally:
+        examples.unpersist()
+    return dict(zip(FORESTS, map(fmean, zip(*by_fold))))
+
+
+def _held_out_errors(examples: DataFrame, fold: int) -> list[float]:
+    """The error on one fold of each of `FORESTS`, fitted side by side to the other folds."""
+    is_held_out = F.col("fold") == fold
+
+    def error(forest: Forest) -> float:
+        learner = RandomForestRegressor(labelCol=LABEL, seed=_SEED)
+        model = learner.fit(examples.where(~is_held_out), _settings(learner, forest))
+        evaluator = RegressionEvaluator(labelCol=LABEL, metricName="mae")
+        return evaluator.evaluate(model.transform(examples.where(is_held_out)))
+
+    with ThreadPoolExecutor(len(FORESTS)) as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(examples.sparkSession)(error), forest)
+            for forest in FORESTS
+        ]
+        return [fit.result() for fit in fits]
 
 
 def _settings(learner: RandomForestRegressor, forest: Forest) -> dict:

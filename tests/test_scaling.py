@@ -218,3 +218,18 @@ def test_a_larger_archive_is_backfilled_in_no_more_steps():
 
     assert steps(50_000) == steps(500)
     assert list(map(len, steps(500))) == [6, 6, 1]
+
+
+def test_choosing_a_forest_fits_only_the_candidates_of_each_fold(spark, monkeypatch):
+    rows = spark.range(300).selectExpr(
+        "string(id) AS game_key",
+        "date_add(date '2021-01-01', int(id % 60)) AS game_date",
+        "double(id % 7) AS pace",
+        "int(id % 7) AS spread",
+    )
+    fits, fit = [], RandomForestRegressor._fit
+    monkeypatch.setattr(
+        RandomForestRegressor, "_fit", lambda learner, data: fits.append(1) or fit(learner, data)
+    )
+    assert evaluation.choose_forest(rows, ["pace"]) in trees.FORESTS
+    assert len(fits) == evaluation.FOLDS * len(trees.FORESTS)
