@@ -31,6 +31,7 @@ from courtform.operators.frames import aligned, with_keys
 from courtform.operators.latest import RepeatedKeys, keep_latest, load_order
 from courtform.operators.sieve import sifted, with_many_keys
 from courtform.operators.skipping import is_among, may_be_among, sparse_groups
+from courtform.operators.task_size import small_tasks
 from courtform.schemas import BOOLEAN, LONG
 from courtform.sources.scratch import materialize, scratch_scope
 from courtform.sources.store import Store, Table
@@ -139,10 +140,11 @@ def deduplicate(store: Store, table: Table) -> bool:
     checked = store.recall(f"unique/{table.name}")
     keys = None if checked is None else store.read_added(table, checked).select(*table.key)
     rows = with_keys(store.read_files(table, near=keys), keys)
-    repeated = RepeatedKeys.of(rows, table.key)
-    log.info("%s: checked %d rows for repeated keys", table.name, repeated.row_count)
-    repeats = repeated.confirmed(rows)
-    has_repeats = repeated.hash_count > 0 and not repeats.isEmpty()
+    with small_tasks(store.spark):
+        repeated = RepeatedKeys.of(rows, table.key)
+        log.info("%s: checked %d rows for repeated keys", table.name, repeated.row_count)
+        repeats = repeated.confirmed(rows)
+        has_repeats = repeated.hash_count > 0 and not repeats.isEmpty()
     if has_repeats:
         store.rewrite(table, repeats, repeated.resolve)
     _mark_unique(store, table)
