@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.jobs.ingest import Pages, prepare_batch
 from courtform.jobs.merge import deduplicate
 from courtform.jobs.tables import PLAYER_BOX
 from courtform.operators.task_size import MAX_TASK_BYTES, small_tasks
 from courtform.sources.inputs import Inputs
+from tests.samples import add_file, box_page, listing, schedule_page
 from tests.test_scaling import LINES, RELOADED, assert_latest, lines
 
 DAY = date(2021, 1, 5)
@@ -60,3 +62,14 @@ def test_a_repair_sorts_a_long_row_group_in_slices(store, inputs, large_tasks):
     assert deduplicate(store, PLAYER_BOX)
     assert_latest(store.read(PLAYER_BOX))
     assert longest_file(store.read(PLAYER_BOX)) <= SORTED_ROWS
+
+
+def test_a_load_does_not_hold_all_its_pages_in_one_task(spark, store, tmp_path, large_tasks):
+    hosts = [f"H{number}" for number in range(40)]
+    listings = (listing(DAY, "AAA", host) for host in hosts)
+    add_file(tmp_path, "schedule_pages", [schedule_page("2021_games-january", *listings)])
+    add_file(tmp_path, "box_pages", [box_page(DAY, "AAA", host) for host in hosts])
+    pages = Pages(*map(Inputs(spark, str(tmp_path)).read, ["schedule_pages", "box_pages"]))
+    linked = prepare_batch(store, pages, F.lit(True), F.lit(True), strict=True)
+    assert linked.count() == len(hosts)
+    assert longest_file(linked) < len(hosts) / 2
