@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtform.jobs.features import build_features, read_features
 from courtform.jobs.ingest import Pages, prepare_batch
 from courtform.jobs.merge import deduplicate
-from courtform.jobs.tables import PLAYER_BOX
+from courtform.jobs.tables import GAMES, PLAYER_BOX, team_form_table
 from courtform.operators.task_size import MAX_TASK_BYTES, small_tasks
+from courtform.plans.raw import RawTables
 from courtform.sources.inputs import Inputs
-from tests.samples import add_file, box_page, listing, schedule_page
+from tests.samples import add_file, box_page, frame, game, lineups, listing, schedule_page
 from tests.test_scaling import LINES, RELOADED, assert_latest, lines
 
 DAY = date(2021, 1, 5)
@@ -73,3 +75,12 @@ def test_a_load_does_not_hold_all_its_pages_in_one_task(spark, store, tmp_path,
     linked = prepare_batch(store, pages, F.lit(True), F.lit(True), strict=True)
     assert linked.count() == len(hosts)
     assert longest_file(linked) < len(hosts) / 2
+
+
+def test_a_feature_build_does_not_sort_a_whole_month_in_one_task(spark, store, large_tasks):
+    games = [game(f"G{number:02d}-{DAY:%Y%m%d}", DAY, "Owls", "Pikes") for number in range(40)]
+    players = [line for played in games for line in lineups(played)]
+    tables = frame(spark, games, GAMES.schema), frame(spark, players, PLAYER_BOX.schema)
+    assert build_features(store, RawTables(*tables, is_unique=True)) == 80
+    assert read_features(store).count() == 40
+    assert longest_file(store.read(team_form_table())) < 40
