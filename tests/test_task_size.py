@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from courtform.jobs.features import build_features, read_features
 from courtform.jobs.ingest import Pages, prepare_batch
-from courtform.jobs.merge import deduplicate
+from courtform.jobs.merge import deduplicate, stored_rows
 from courtform.jobs.tables import GAMES, PLAYER_BOX, team_form_table
 from courtform.operators.task_size import MAX_TASK_BYTES, small_tasks
 from courtform.plans.raw import RawTables
 from courtform.sources.inputs import Inputs
+from courtform.streaming import loads as streams
 from tests.samples import add_file, box_page, frame, game, lineups, listing, schedule_page
-from tests.test_scaling import LINES, RELOADED, assert_latest, lines
+from tests.test_scaling import LINES, RELOADED, assert_latest, costs, lines
 
 DAY = date(2021, 1, 5)
 SORTED_ROWS = 12_000
@@ -84,3 +85,14 @@ def test_a_feature_build_does_not_sort_a_whole_month_in_one_task(spark, store, l
     assert build_features(store, RawTables(*tables, is_unique=True)) == 80
     assert read_features(store).count() == 40
     assert longest_file(store.read(team_form_table())) < 40
+
+
+def test_the_feature_stream_shuffles_only_the_hashes_of_all_lines(spark, store, inputs, tmp_path):
+    add_file(tmp_path, "games", [game(f"G00000-{DAY:%Y%m%d}", DAY, "Owls", "Pikes")])
+    arrivals = inputs.stream("games"), inputs.stream("player_box")
+    with costs(spark) as spent:
+        streams.maintain_features(store, *arrivals).awaitTermination()
+    assert_latest(stored_rows(store, PLAYER_BOX))
+    assert store.read(team_form_table()).count() == 2
+    # Each of these lines is a game of its own, so the games' sums are as many as the hashes.
+    assert spent["whole_shuffles"] == 2
