@@ -96,3 +96,12 @@ def test_the_feature_stream_shuffles_only_the_hashes_of_all_lines(spark, store,
     assert store.read(team_form_table()).count() == 2
     # Each of these lines is a game of its own, so the games' sums are as many as the hashes.
     assert spent["whole_shuffles"] == 2
+
+
+def test_a_stream_takes_corrections_without_ever_shuffling_all_lines(spark, store, inputs):
+    with costs(spark) as spent:
+        streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
+        lines(spark, RELOADED, 3).write.parquet(inputs.path("player_box"), "append")
+        streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
+        assert_latest(stored_rows(store, PLAYER_BOX), 3)
+    assert spent["whole_shuffles"] == 1
