@@ -105,3 +105,15 @@ def test_a_stream_takes_corrections_without_ever_shuffling_all_lines(spark, stor
         streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
         assert_latest(stored_rows(store, PLAYER_BOX), 3)
     assert spent["whole_shuffles"] == 1
+
+
+@pytest.mark.parametrize("reads, whole_shuffles", [(3, 1), (2, 2)])
+def test_a_streams_long_split_is_shuffled_only_if_it_would_be_read_too_often(
+    spark, store, inputs, large_tasks, monkeypatch, reads, whole_shuffles
+):
+    monkeypatch.setattr("courtform.sources.store._MAX_READS_PER_SPLIT", reads)
+    with costs(spark) as spent:
+        streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
+    assert_latest(store.read(PLAYER_BOX))
+    assert longest_file(store.read(PLAYER_BOX)) <= SORTED_ROWS
+    assert spent["whole_shuffles"] == whole_shuffles
