@@ -117,3 +117,20 @@ def test_a_streams_long_split_is_shuffled_only_if_it_would_be_read_too_often(
     assert_latest(store.read(PLAYER_BOX))
     assert longest_file(store.read(PLAYER_BOX)) <= SORTED_ROWS
     assert spent["whole_shuffles"] == whole_shuffles
+
+
+def test_the_lineup_stream_shuffles_only_the_hashes_of_all_lines(spark, store, inputs):
+    number = "int(substring(player_stat_key, 2, 5))"
+    sides_of_ten = {
+        "game_key": F.expr(f"format_string('G%05d-20210105', {number} div 10)"),
+        "starter_flag": F.expr(f"{number} % 10 < 5"),
+        "h_or_a": F.lit("h"),
+        "mp": F.lit("24:00"),
+        "plus_minus": F.col("pts"),
+    }
+    arrivals = inputs.stream("player_box").withColumns(sides_of_ten)
+    with costs(spark) as spent:
+        streams.maintain_lineups(store, arrivals).awaitTermination()
+    margins = stored_rows(store, streams.LINEUPS).groupBy("bench_plus_minus").count()
+    assert dict(margins.collect()) == {5: (LINES - RELOADED) // 10, 10: RELOADED // 10}
+    assert spent["whole_shuffles"] == 1
