@@ -47,6 +47,8 @@ MAX_CORRECTION_FOLDERS = 32
 FEW_CORRECTION_BYTES = 256 << 10
 # Up to this size, shuffling a table costs less than sifting it first.
 SMALL_TABLE_BYTES = 32 << 20
+# Up to this many, shuffling a batch's rows costs less than finding those that need it.
+SMALL_BATCH_ROWS = 10_000
 
 Match = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -166,8 +168,8 @@ def merge_latest(
     Arrivals that do not beat the stored row are dropped, so a repeat writes nothing. ``note`` is
     given the changes, if there are any, before they are made. Returns the number of rows written.
 
-    The first batch is usually a whole history. If it ``is_scan``, and so cheap to read again, only
-    the rows of its repeated keys are shuffled to choose among them.
+    The first batch is usually a whole history. If that or another large batch ``is_scan``, and so
+    cheap to read again, only the rows of its repeated keys are shuffled to choose among them.
     """
     order = order or load_order(batch, table.key)
     arrivals = aligned(keep_latest(batch, table.key, order), table.schema)
@@ -179,9 +181,14 @@ def merge_latest(
             return store.replace(table, arrivals, source=batch if is_scan else None)
     if batch.isEmpty():
         return 0
+    are_many = is_scan and batch.count() > SMALL_BATCH_ROWS
+    if are_many:
+        arrivals = aligned(RepeatedKeys.of(batch, table.key).resolve(batch, order), table.schema)
     arrivals = materialize(arrivals)
     rivals = stored_rows(store, table, arrivals.select(*table.key))
-    if changes := Changes.of(winning(rivals, arrivals, table.key, order)):
+    if are_many:
+        rivals = materialize(rivals)
+    if changes := Changes.of(winning(rivals, arrivals, table.key, order, are_many)):
         note(changes.rows)
     return apply_changes(store, table, changes)
 

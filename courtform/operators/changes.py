@@ -7,6 +7,7 @@ applied to its changes as well, before the two are put together.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -15,7 +16,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from courtform.operators.frames import without_keys
 from courtform.operators.latest import keep_latest
-from courtform.operators.sieve import without_many_keys
+from courtform.operators.sieve import settle_doubts, without_many_keys
 from courtform.sources.scratch import materialize
 
 IS_NEW = "is_new"
@@ -69,12 +70,29 @@ def effective(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def winning(
-    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str]
+    stored: DataFrame,
+    arrivals: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    are_many: bool = False,
 ) -> DataFrame:
-    """The changes that ``arrivals``, one per key, make where they beat all stored rows."""
+    """The changes that ``arrivals``, one per key, make where they beat all stored rows.
+
+    If they ``are_many``, those that win by the first column of ``order`` are not shuffled, nor are
+    the rows they beat. Both are then read three times, and ``stored`` must have no other keys.
+    """
     best_first = Window.partitionBy(*key).orderBy(*map(F.desc, order), IS_NEW)
-    judged = versions(stored, arrivals).withColumn("_wins", F.first(IS_NEW).over(best_first))
-    return judged.where("_wins").drop("_wins")
+
+    def judge(rows: DataFrame) -> DataFrame:
+        judged = rows.withColumn("_wins", F.first(IS_NEW).over(best_first))
+        return judged.where("_wins").drop("_wins")
+
+    if not are_many:
+        return judge(versions(stored, arrivals))
+    is_new, first = F.col(IS_NEW), F.col(order[0])
+    is_no_greater = F.min(F.when(is_new, first)) <= F.max(F.when(~is_new, first))
+    may_lose = is_no_greater | F.bool_or(is_new & first.isNull())
+    return settle_doubts(versions(stored, arrivals), key, may_lose, judge)
 
 
 def corrected(
@@ -83,10 +101,14 @@ def corrected(
     """``rows`` after changes that are numbered by `REVISION`. Applying them twice does no harm.
 
     If they ``are_many``, perhaps too many to broadcast, ``rows`` are read twice and not shuffled.
+    Nor are the corrections, except for keys that were changed more than once.
     """
-    last = keep_latest(corrections, key, [REVISION, IS_NEW]).where(IS_NEW).drop(REVISION, IS_NEW)
+    latest = partial(keep_latest, key=key, order=[REVISION, IS_NEW])
+    is_revised = (F.min(REVISION) < F.max(REVISION)) | (F.count_if(IS_NEW) > 1)
+    last = settle_doubts(corrections, key, is_revised, latest) if are_many else latest(corrections)
     without = without_many_keys if are_many else without_keys
-    return without(rows, corrections.select(*key)).unionByName(last)
+    added = last.where(IS_NEW).drop(REVISION, IS_NEW)
+    return without(rows, corrections.select(*key)).unionByName(added)
 
 
 def differing_columns(schema: StructType, old: str, new: str) -> Column:

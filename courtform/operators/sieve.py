@@ -1,5 +1,6 @@
 """Filtering a wide table by more keys than can be broadcast, without shuffling the table."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -66,6 +67,24 @@ def without_many_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return sieve.ruled_out(rows).unionByName(without_keys(sieve.passing(rows), keys))
 
 
+def settle_doubts(
+    rows: DataFrame,
+    key: Sequence[str],
+    is_in_doubt: Column,
+    settle: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``settle(rows)``, for a step that works key by key and leaves most keys' rows as they are.
+
+    The aggregate ``is_in_doubt`` is taken by the hash of the key, so only hashes and the rows in
+    doubt are shuffled. It must be true for every key that ``settle`` would change, whichever other
+    keys share its hash. ``rows`` are read three times.
+    """
+    groups = rows.groupBy(F.xxhash64(*key).alias("_hash"))
+    doubts = groups.agg(is_in_doubt.alias("_is_in_doubt")).where("_is_in_doubt")
+    sieve = Sieve.of_hashes(tuple(key), doubts.select("_hash"))
+    return sieve.ruled_out(rows).unionByName(settle(sieve.passing(rows)))
+
+
 def _sieve_for(rows: DataFrame, keys: DataFrame) -> Sieve:
     """Equal values of different types have different hashes, so the keys take the rows' types."""
     typed = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns}
