@@ -175,7 +175,7 @@ def merge_latest(
     arrivals = aligned(keep_latest(batch, table.key, order), table.schema)
     if is_blank(store, table):
         if is_scan:
-            arrivals = RepeatedKeys.of(batch, table.key).resolve(batch, order)
+            arrivals = _greatest_of_scan(table, batch, order)
         note(batch.withColumn(IS_NEW, F.lit(True)))
         with _staying_unique(store, table):
             return store.replace(table, arrivals, source=batch if is_scan else None)
@@ -183,7 +183,7 @@ def merge_latest(
         return 0
     are_many = is_scan and batch.count() > SMALL_BATCH_ROWS
     if are_many:
-        arrivals = aligned(RepeatedKeys.of(batch, table.key).resolve(batch, order), table.schema)
+        arrivals = _greatest_of_scan(table, batch, order)
     arrivals = materialize(arrivals)
     rivals = stored_rows(store, table, arrivals.select(*table.key))
     if are_many:
@@ -313,6 +313,12 @@ def _search(
     return matching(keys, F.lit(True))
 
 
+def _greatest_of_scan(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    with small_tasks(rows.sparkSession):
+        repeated = RepeatedKeys.of(rows, table.key)
+    return aligned(repeated.resolve(rows, order), table.schema)
+
+
 def _append_corrections(store: Store, table: Table, changes: DataFrame) -> int:
     corrections = corrections_of(table)
     revision = F.lit(store.version(corrections.name) + 1)

@@ -6,14 +6,18 @@ thirty times its stored size in memory, and some five times its shuffled size.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_FILE_COST = "spark.sql.files.openCostInBytes"
 
 MAX_TASK_BYTES = {
-    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    _SPLIT_BYTES: 16 << 20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
 }
 
@@ -45,6 +49,32 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(name, usual)
 
 
+def in_small_splits(
+    spark: SparkSession, open_stream: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A file stream of ``spark`` whose batches are read in splits within `MAX_TASK_BYTES`.
+
+    A batch is split before a job sees it, by the settings of the session that opened the stream.
+    So a copy of the session opens it, and hands it back through a view that both can see.
+    """
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
+    usual = _in_bytes(copy.conf.get(_SPLIT_BYTES))
+    split = min(MAX_TASK_BYTES[_SPLIT_BYTES], usual)
+    copy.conf.set(_SPLIT_BYTES, split)
+    # As many tiny files share a task as did with the usual size.
+    copy.conf.set(_FILE_COST, _in_bytes(copy.conf.get(_FILE_COST)) * split // usual)
+
+    database, view = spark.conf.get("spark.sql.globalTempDatabase"), f"stream_{uuid4().hex}"
+    open_stream(copy).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _in_bytes(size: str) -> int:
     """A size as Spark's settings spell it, such as ``64MB``, ``16m`` or ``1024``."""
     number, unit = re.fullmatch("([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()

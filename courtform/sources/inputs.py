@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform import schemas
+from courtform.operators.task_size import in_small_splits
 
 INPUT_SCHEMAS = {
     "games": schemas.GAMES,
@@ -38,11 +39,15 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they arrive, in batches that suit the size of the cluster."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-        # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+        def open_stream(spark: SparkSession) -> DataFrame:
+            reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+            if files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            else:
+                cores = spark.sparkContext.defaultParallelism
+                reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+            # A file stream refuses the path of a single file, but accepts a pattern matching it.
+            return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+        return in_small_splits(self.spark, open_stream)

@@ -37,8 +37,8 @@ MAX_FOLDERS_PER_MONTH = 32
 # Monthly files of this mean size need no gathering, so the tasks that read rows write them.
 WELL_FILLED_BYTES = 256 << 10
 WELL_FILLED_ROWS = 10_000
-# Spark divides neither a row group nor the splits of a stream's batch, so the rows of a longer
-# split are sorted in slices, a task each.
+# Spark divides neither a row group nor the splits that a stream's batch comes in, so the rows of a
+# longer split are sorted in slices, a task each.
 _MAX_SORTED_ROWS = 1_000_000
 # Without a shuffle, each of those tasks reads the whole split. With more of them, a shuffle pays.
 _MAX_READS_PER_SPLIT = 8

@@ -9,13 +9,15 @@ from courtform.jobs.merge import corrections_of, stored_rows
 from courtform.jobs.tables import PLAYER_BOX
 from courtform.operators import sieve
 from courtform.operators.changes import corrected, winning
+from courtform.operators.task_size import MAX_TASK_BYTES
 from courtform.sources.inputs import Inputs
 from courtform.streaming import loads as streams
 from tests.comparison import assert_same_rows
 from tests.samples import frame
-from tests.test_scaling import LINES, costs, lines
+from tests.test_scaling import LINES, RELOADED, assert_latest, costs, lines
 
 LOADS = "name string, loaded int, points int"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -74,3 +76,37 @@ def test_many_corrections_apply_as_few_do(spark, hashes):
     corrections = frame(spark, changes, f"{LOADS}, is_new boolean, revision long")
     table = corrections, ["name"], frame(spark, [(name, 0, 0) for name in cases], LOADS)
     assert_same_rows(corrected(*table, are_many=True).collect(), corrected(*table).collect())
+
+
+def test_a_large_file_is_stored_without_shuffling_its_lines(
+    spark, store, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.files.minPartitionNum", "1")
+    configure(SPLIT_BYTES, "1g")
+    monkeypatch.setitem(MAX_TASK_BYTES, SPLIT_BYTES, 128 << 10)
+    monkeypatch.setattr("courtform.sources.store._MAX_SORTED_ROWS", 3_000)
+    monkeypatch.setattr("courtform.sources.store.WELL_FILLED_ROWS", 500)
+    inputs = Inputs(spark, str(tmp_path))
+    loads = lines(spark, LINES, 1).union(lines(spark, RELOADED, 2)).coalesce(1)
+    loads.write.option("parquet.block.row.count.limit", 500).parquet(inputs.path("player_box"))
+    with costs(spark) as spent:
+        streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
+    assert_latest(stored_rows(store, PLAYER_BOX))
+    assert spent["whole_shuffles"] == 1
+    assert spark.conf.get(SPLIT_BYTES) == "1g"
+
+
+def test_a_stream_runs_in_its_session_and_with_its_settings(
+    spark, store, inputs, tmp_path, configure
+):
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    # A corrupt file, made up for the test.
+    (tmp_path / "player_box.parquet" / "broken.parquet").write_text("not Parquet at all")
+    query = streams.maintain_players(store, inputs.stream("player_box"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert spark.streams.get(query.id).isActive
+    finally:
+        query.stop()
+    assert stored_rows(store, PLAYER_BOX).count() == LINES
+    assert not spark.catalog.listTables("global_temp", "stream_*")
