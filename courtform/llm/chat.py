@@ -108,7 +108,9 @@ def _long_dialogues(rows: DataFrame, template: Template) -> DataFrame:
         (F.sum(size).over(up_to_block) - F.col(size)).alias(f"{size}_before")
         for size in ("turns", "length")
     )
-    return _placed(views.join(sizes.select(*_VIEW, "block", *before), [*_VIEW, "block"]), template)
+    # Left to choose, Spark may broadcast the turns to the one task that holds their blocks' sizes.
+    origins = sizes.select(*_VIEW, "block", *before).hint("shuffle_hash")
+    return _placed(views.join(origins, [*_VIEW, "block"]), template)
 
 
 def _message(template: Template) -> dict[str, Column]:
