@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtform.jobs.archive import PageIndex
 from courtform.jobs.merge import (
+    SMALL_BATCH_ROWS,
     Backlog,
     deduplicate,
     is_blank,
@@ -193,7 +194,8 @@ def merge_loads(store: Store, table: Table, rows: DataFrame, backlog: Table = CH
     """`merge_latest` into a raw table, noting the games in which more than a load time changes."""
 
     def note(changes: DataFrame) -> None:
-        Backlog(store, backlog).add(effective(changes.drop("load_datetime"), table.key))
+        are_many = store.exists(backlog) and changes.count() > SMALL_BATCH_ROWS
+        Backlog(store, backlog).add(effective(changes.drop("load_datetime"), table.key, are_many))
 
     return merge_latest(store, table, rows, note=note, is_scan=True)
 

@@ -54,9 +54,15 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return effective(versions(old, new), key)
 
 
-def effective(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes without those that put an equal row in the place of a key's only one."""
+def effective(changes: DataFrame, key: Sequence[str], are_many: bool = False) -> DataFrame:
+    """The changes without those that put an equal row in the place of a key's only one.
+
+    If they ``are_many``, they are read three times, and only rows that may be equal are shuffled.
+    """
     content = ", ".join(f"`{name}`" for name in changes.columns if name != IS_NEW)
+    if are_many:
+        may_be_equal = F.expr(f"count(*) > 2 OR bit_xor(hash({content})) = 0")
+        return settle_doubts(changes, key, may_be_equal, partial(effective, key=key))
     same_key = Window.partitionBy(*key).orderBy(IS_NEW)
     whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     version = F.struct(IS_NEW, "row")

@@ -3,12 +3,13 @@
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.jobs.merge import corrections_of, stored_rows
 from courtform.jobs.tables import PLAYER_BOX
 from courtform.operators import sieve
-from courtform.operators.changes import corrected, winning
+from courtform.operators.changes import corrected, effective, winning
 from courtform.operators.task_size import MAX_TASK_BYTES
 from courtform.sources.inputs import Inputs
 from courtform.streaming import loads as streams
@@ -36,22 +37,28 @@ def hashes(request, monkeypatch) -> None:
         monkeypatch.setattr(sieve, "_place", lambda key_hash: place(f"({key_hash} & 63)"))
 
 
-def test_many_corrections_are_merged_and_read_without_shuffling_them(spark, store, inputs):
-    streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
+def reload_all(inputs: Inputs) -> tuple[DataFrame, int]:
+    """Deliver a correction of every line. Returns them, and the bytes that shuffling them takes."""
     # Made-up text that does not compress, so that whole lines outweigh their keys.
     remarks = F.concat(*(F.sha2(F.concat("player", F.lit(n)), 512) for n in range(8)))
-    reloads = lines(spark, LINES, 2).withColumn("reason", remarks)
+    reloads = lines(inputs.spark, LINES, 2).withColumn("reason", remarks)
     reloads.write.parquet(inputs.path("player_box"), "append")
-    with costs(spark) as once:
+    with costs(inputs.spark) as spent:
         reloads.repartition(*PLAYER_BOX.key).write.format("noop").mode("overwrite").save()
+    return reloads, spent["bytes"]
+
+
+def test_many_corrections_are_merged_and_read_without_shuffling_them(spark, store, inputs):
+    streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
+    reloads, shuffled_once = reload_all(inputs)
     with costs(spark) as merging:
         streams.maintain_players(store, inputs.stream("player_box")).awaitTermination()
     with costs(spark) as reading:
         current = stored_rows(store, PLAYER_BOX).collect()
     assert sorted(current) == sorted(reloads.collect())
     assert store.read(corrections_of(PLAYER_BOX)).count() == 2 * LINES
-    assert merging["bytes"] < once["bytes"] / 2
-    assert reading["bytes"] < once["bytes"] / 10
+    assert merging["bytes"] < shuffled_once / 2
+    assert reading["bytes"] < shuffled_once / 10
 
 
 def test_many_arrivals_win_and_lose_as_few_do(spark, hashes):
@@ -110,3 +117,36 @@ def test_a_stream_runs_in_its_session_and_with_its_settings(
         query.stop()
     assert stored_rows(store, PLAYER_BOX).count() == LINES
     assert not spark.catalog.listTables("global_temp", "stream_*")
+
+
+def test_lineups_follow_many_corrections_without_shuffling_the_lines(spark, store, inputs):
+    number = "int(substring(player_stat_key, 2, 5))"
+    sides_of_ten = {
+        "game_key": F.expr(f"format_string('G%05d-20210105', {number} div 10)"),
+        "starter_flag": F.expr(f"{number} % 10 < 5"),
+        "h_or_a": F.lit("h"),
+        "mp": F.lit("24:00"),
+        "plus_minus": F.col("pts"),
+    }
+    arrivals = inputs.stream("player_box").withColumns(sides_of_ten)
+    streams.maintain_lineups(store, arrivals).awaitTermination()
+    _, shuffled_once = reload_all(inputs)
+    with costs(spark) as spent:
+        streams.maintain_lineups(store, arrivals).awaitTermination()
+    margins = stored_rows(store, streams.LINEUPS).groupBy("bench_plus_minus").count()
+    assert dict(margins.collect()) == {10: LINES // 10}
+    assert spent["bytes"] < shuffled_once / 2
+
+
+def test_many_changes_take_effect_as_few_do(spark, hashes):
+    loads = [(None, None), (None, 1), (1, None), (1, 1)]
+    sides = [[], *([load] for load in loads), [(1, 1), (1, 1)]]
+    cases = zip([*map(str, range(35)), None], product(sides, sides), strict=True)
+    rows = [
+        (name, *load, is_new)
+        for name, case in cases
+        for is_new, side in zip([False, True], case)
+        for load in side
+    ]
+    changes = frame(spark, rows, f"{LOADS}, is_new boolean"), ["name"]
+    assert_same_rows(effective(*changes, are_many=True).collect(), effective(*changes).collect())
